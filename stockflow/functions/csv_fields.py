@@ -1,27 +1,26 @@
 """Strict CSV splitting and field conversion.
 
 Spark's CSV reader forgives broken quoting and its casts accept text such as ``yes`` or ``1d``. A
-warehouse load has to refuse those, so the accepted forms are spelled out here. Conversions yield
-*canonical text*, which casts safely to the column's type, or null where the field is invalid.
+warehouse load has to refuse those, so the accepted forms are spelled out here. The per-field
+expressions are SQL text, which reaches the JVM in one call per table rather than in thousands.
 """
 
 from __future__ import annotations
 
-import math
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import MONTH_PATTERN
-from stockflow.schema import Kind
+from stockflow.schema import Field, Kind
 
 # Possessive quantifiers keep matching linear and off the stack, however long a description is.
 _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
 _WELL_QUOTED_LINE = rf"\A(?:{_FIELD})*+\z"
 
 # The accepted ways to write numbers, days and months.
-_NUMBER = r"\A[+-]?+([0-9]++[.]?+[0-9]*+|[.][0-9]++)([eE][+-]?+[0-9]++)?\z"
+_NUMBER = r"\A[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?\z"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DAY_FIRST = r"\A([0-9]{1,2})([/.-])([0-9]{1,2})\2(?!0000)([0-9]{4})\z"
@@ -42,33 +41,48 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def clean_code(text: Column) -> Column:
-    """Drop trailing blanks and upper-case a-z, so that keys can be compared exactly."""
-    return F.translate(F.rtrim(text), string.ascii_lowercase, string.ascii_uppercase)
+def cleaned_sql(text: str, field: Field) -> str:
+    """A code loses trailing blanks and has a-z upper-cased, so that keys compare exactly."""
+    if field.kind not in (Kind.CODE, Kind.IDENTIFIER, Kind.MONTH):
+        return text
+    upper = f"translate({text}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+    return f"rtrim({upper})"
 
 
-def canonical_text(text: Column, kind: Column, width: Column) -> Column:
-    """The canonical text of a non-empty field of the given kind and width, or null."""
-    fits = width.isNull() | (F.length(text) <= width)
-    is_finite = F.abs(text.try_cast("double")) < math.inf
-    fits_32_bits = text.try_cast("int").isNotNull()
-    return (
-        F.when(kind == Kind.NUMBER.value, F.when(text.rlike(_NUMBER) & is_finite, text))
-        .when(kind == Kind.CODE.value, F.when(fits, F.rpad(text, width, " ")))
-        .when(kind == Kind.DATE.value, _canonical_day(text))
-        .when(kind == Kind.MONTH.value, _canonical_month(text))
-        .when(kind == Kind.FLAG.value, F.when(text.isin("0", "1"), text))
-        .when(kind == Kind.INTEGER.value, F.when(text.rlike(_INTEGER) & fits_32_bits, text))
-        .when(kind != Kind.SERIAL.value, F.when(fits, text))
-    )
+def converted_sql(text: str, field: Field) -> str:
+    """The typed value of cleaned text: the default if it is empty, and null if it is invalid."""
+    match field.kind:
+        case Kind.SERIAL:
+            return "CAST(NULL AS BIGINT)"
+        case Kind.FLAG:
+            return f"CASE {text} WHEN '1' THEN true WHEN '0' THEN false END"
+        case Kind.INTEGER:
+            return f"CAST(try_cast({_matching(text, _INTEGER)} AS INT) AS BIGINT)"
+        case Kind.NUMBER:
+            number = f"try_cast({_matching(text, _NUMBER)} AS DOUBLE)"
+            return f"IF(abs({number}) < double('infinity'), {number}, NULL)"
+        case Kind.DATE:
+            return f"try_cast({_year_first(text, _ISO_DAY, _DAY_FIRST, '$4-$3-$1')} AS DATE)"
+        case Kind.MONTH:
+            return _year_first(text, MONTH_PATTERN, _MONTH_FIRST, "$2-$1")
+        case _:
+            return _bounded(text, field)
+
 
+def _matching(text: str, pattern: str) -> str:
+    return f"IF({text} RLIKE r'{pattern}', {text}, NULL)"
 
-def _canonical_day(text: Column) -> Column:
-    reordered = F.regexp_replace(text, _DAY_FIRST, "$4-$3-$1")
-    year_first = F.when(text.rlike(_DAY_FIRST), reordered).when(text.rlike(_ISO_DAY), text)
-    return year_first.try_cast("date").cast("string")
+
+def _year_first(text: str, year_first: str, year_last: str, reordered: str) -> str:
+    return (
+        f"CASE WHEN {text} RLIKE r'{year_last}' "
+        f"THEN regexp_replace({text}, r'{year_last}', '{reordered}') "
+        f"WHEN {text} RLIKE r'{year_first}' THEN {text} END"
+    )
 
 
-def _canonical_month(text: Column) -> Column:
-    reordered = F.regexp_replace(text, _MONTH_FIRST, "$2-$1")
-    return F.when(text.rlike(MONTH_PATTERN), text).when(text.rlike(_MONTH_FIRST), reordered)
+def _bounded(text: str, field: Field) -> str:
+    default = f"'{field.default}'" if field.default else "NULL"
+    fits = f"length({text}) <= {field.width}" if field.width else "true"
+    value = f"rpad({text}, {field.width})" if field.kind is Kind.CODE else text
+    return f"CASE WHEN {text} = '' THEN {default} WHEN {fits} THEN {value} END"

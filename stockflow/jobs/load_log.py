@@ -10,9 +10,10 @@ from stockflow.jobs.loading import Load
 from stockflow.jobs.repair import repair_integrity
 from stockflow.operators.frames import count_rows, local_frame
 from stockflow.schema import TABLES
-from stockflow.sources.warehouse import Draft, Snapshot
+from stockflow.sources.warehouse import Draft, Snapshot, read_folders
 
 _LOAD_LOG = "load_log"
+_MEASURES = ["loaded", "rejected", "backfilled", "final"]
 _LOAD_LOG_SCHEMA = (
     "delivery_no bigint, table_name string, rows_loaded bigint, lines_rejected bigint, "
     "rows_backfilled bigint, rows_final bigint"
@@ -26,11 +27,16 @@ def table_sizes(tables: Snapshot, names: Iterable[str] = TABLES) -> dict[str, in
 
 def close_delivery(draft: Draft, delivery_no: int, loads: Iterable[Load]) -> Snapshot:
     """Repair the loaded draft, log the delivery and make all its changes visible together."""
-    counts = {load.table: (load.rows_loaded, load.lines_rejected) for load in loads}
-    backfilled = repair_integrity(draft, delivery_no)
+    written = {}
+    for table, rows in repair_integrity(draft, delivery_no).items():
+        written[table, "backfilled"] = rows
+    for load in loads:
+        for measure, folders in (("loaded", load.loaded), ("rejected", load.rejected)):
+            written[load.table, measure] = read_folders(draft.spark, folders, "line_no bigint")
+    counts = count_rows(written | {(table, "final"): draft[table] for table in TABLES})
     entries = [
-        (delivery_no, table, *counts.get(table, (0, 0)), backfilled.get(table, 0), rows)
-        for table, rows in table_sizes(draft).items()
+        (delivery_no, table, *(counts.get((table, measure), 0) for measure in _MEASURES))
+        for table in TABLES
     ]
     draft.append(_LOAD_LOG, local_frame(draft.spark, entries, _LOAD_LOG_SCHEMA).coalesce(1))
     draft.manifest.deliveries.append(delivery_no)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.rules import is_placeholder
+from stockflow.operators.frames import union_all
 from stockflow.operators.keys import assign_ids
 from stockflow.plans.admission import REPLACED, admit
 from stockflow.schema import EXTRACTS, SNAPSHOT_TABLES, TABLES, TableSpec
 from stockflow.session import in_parallel
 from stockflow.sources.deliveries import Delivery
 from stockflow.sources.files import Folder
-from stockflow.sources.parsing import QUARANTINE_SCHEMA
+from stockflow.sources.parsing import QUARANTINE_SCHEMA, rejected, sound
 from stockflow.sources.warehouse import Draft, Snapshot, Warehouse, provisional, read_folders
 
 QUARANTINE = "quarantine"
@@ -22,12 +23,12 @@ QUARANTINE = "quarantine"
 
 @dataclass(frozen=True)
 class Load:
-    """The outcome of a load, with the folders of every dataset that it changed."""
+    """A finished load: where its rows and its rejected lines went, and the datasets after it."""
 
     table: str
-    rows_loaded: int
-    lines_rejected: int
-    folders: dict[str, list[str]]
+    loaded: list[str]
+    rejected: list[str]
+    datasets: dict[str, list[str]]
 
 
 def create_tables(warehouse: Warehouse) -> Draft:
@@ -40,57 +41,45 @@ def create_tables(warehouse: Warehouse) -> Draft:
 def seed_dimension(draft: Draft, table: str, rows: DataFrame) -> Load:
     """Make typed rows that are kept by hand the content of a table."""
     _truncate(draft, table)
-    loaded = draft.append(provisional(table), rows.to(TABLES[table].schema))
-    return _outcome(draft, table, loaded, 0)
+    written = {provisional(table): draft.write(table, rows.to(TABLES[table].schema))}
+    return _finish(draft, table, written)
 
 
-def replace_load(draft: Draft, parsed: DataFrame, file_name: str) -> Load:
-    """Make a file's kept lines the whole content of its table."""
-    _truncate(draft, EXTRACTS[file_name].name)
-    return append_load(draft, parsed, file_name)
+def replace_load(draft: Draft, table: str, lines: DataFrame) -> Load:
+    """Make the kept ones among an extract's judged lines the whole content of a table."""
+    _truncate(draft, table)
+    return append_load(draft, table, lines)
 
 
-def append_load(draft: Draft, parsed: DataFrame, file_name: str) -> Load:
-    """Add a file's kept lines to its table and the others to the quarantine, in one write.
+def append_load(draft: Draft, table: str, lines: DataFrame) -> Load:
+    """Add an extract's kept lines to a table and the others to the quarantine, in one write.
 
     Real rows that the table holds are left alone. Movements must be those of a single delivery.
     """
-    spec = EXTRACTS[file_name]
-    held = draft[spec.name] if draft.folders(spec.name) else None
-    lines = admit(parsed, file_name, held)
-    loads = F.col("fault").isNull()
+    spec = TABLES[table]
+    admitted = admit(lines, spec, draft[table] if draft.folders(table) else None)
     if spec.has_serial_key:
-        numbered = assign_ids(lines.where(loads), spec.key[0], _highest_id(draft, spec), "line_no")
-        lines = numbered.unionByName(lines.where(~loads))
-
-    tally = Observation()
-    lines = lines.withColumn("line_text", F.when(~loads, F.col("line_text"))).observe(
-        tally,
-        F.count_if(loads).alias("loaded"),
-        F.count_if(~loads).alias("rejected"),
-        F.count_if(loads & (F.col("origin") == REPLACED)).alias("replaced"),
-    )
-    written = _write_sorted_out(draft, spec, lines)
-    counts = tally.get
-    if counts["replaced"]:
+        numbered = assign_ids(sound(admitted), spec.key[0], _highest_id(draft, spec), "line_no")
+        admitted = union_all([numbered, rejected(admitted)])
+    text_if_rejected = F.when(F.col("fault").isNotNull(), F.col("line_text"))
+    written = _write_sorted_out(draft, spec, admitted.withColumn("line_text", text_if_rejected))
+    if spec.placeholder and draft.folders(provisional(table)):
         _drop_replaced_placeholders(draft, spec, written)
-    _list_folders(draft, written)
-    return _outcome(draft, spec.name, counts["loaded"], counts["rejected"])
+    return _finish(draft, table, written)
 
 
-def load_extract(draft: Draft, delivery: Delivery, file_name: str) -> Load:
+def load_extract(draft: Draft, file_name: str, lines: DataFrame) -> Load:
     """Load a file the way its table is refreshed: snapshots are replaced, the rest grows."""
-    load = replace_load if EXTRACTS[file_name].name in SNAPSHOT_TABLES else append_load
-    return load(draft, delivery.lines, file_name)
+    table = EXTRACTS[file_name].name
+    return (replace_load if table in SNAPSHOT_TABLES else append_load)(draft, table, lines)
 
 
 def load_delivery(draft: Draft, delivery: Delivery) -> list[Load]:
     """Load all files of a delivery side by side; no two of them may feed the same table."""
-    if len({EXTRACTS[name].name for name in delivery.files}) < len(delivery.files):
-        raise ValueError(f"two of {sorted(delivery.files)} feed the same table")
-    return in_parallel(
-        draft.spark, lambda name: load_extract(draft, delivery, name), sorted(delivery.files)
-    )
+    if len({EXTRACTS[name].name for name in delivery}) < len(delivery):
+        raise ValueError(f"two of {sorted(delivery)} feed the same table")
+    loads = in_parallel(draft.spark, lambda name: load_extract(draft, name, delivery[name]), delivery)
+    return list(loads.values())
 
 
 def quarantined_lines(tables: Snapshot) -> DataFrame:
@@ -132,13 +121,20 @@ def _write_sorted_out(draft: Draft, spec: TableSpec, lines: DataFrame) -> dict[s
     }
 
 
+def _table_folders(written: dict[str, str]) -> list[str]:
+    return [folder for dataset, folder in written.items() if not dataset.startswith(QUARANTINE)]
+
+
 def _drop_replaced_placeholders(draft: Draft, spec: TableSpec, written: dict[str, str]) -> None:
-    """Rewrite the provisional section without the new keys. Its real rows leave it for good."""
+    """Rewrite the provisional section without the replaced rows. Real rows leave it for good."""
     section = provisional(spec.name)
-    new_folders = [written[dataset] for dataset in (spec.name, section) if dataset in written]
-    arrived = read_folders(draft.spark, new_folders, spec.schema)
-    staying = draft.with_lineage(section).join(arrived, spec.key, "left_anti")
-    rewritten = _write_sorted_out(draft, spec, staying.withColumn("fault", F.lit(None).cast("string")))
+    held = draft.with_lineage(section)
+    arrived = read_folders(draft.spark, _table_folders(written), held.schema)
+    replacements = arrived.where(F.col("origin") == REPLACED)
+    if replacements.isEmpty():
+        return
+    staying = held.join(replacements, spec.key, "left_anti").selectExpr("*", "string(NULL) AS fault")
+    rewritten = _write_sorted_out(draft, spec, staying)
     draft.manifest.folders[section] = []
     _list_folders(draft, rewritten)
 
@@ -148,7 +144,10 @@ def _list_folders(draft: Draft, written: dict[str, str]) -> None:
         draft.manifest.folders.setdefault(dataset, []).append(folder)
 
 
-def _outcome(draft: Draft, table: str, loaded: int, rejected: int) -> Load:
+def _finish(draft: Draft, table: str, written: dict[str, str]) -> Load:
+    _list_folders(draft, written)
+    loaded = _table_folders(written)
+    quarantined = [folder for folder in written.values() if folder not in loaded]
     folders = draft.manifest.folders
-    changed = {name: list(folders.setdefault(name, [])) for name in _datasets(table).values()}
-    return Load(table, loaded, rejected, changed)
+    datasets = {name: list(folders.setdefault(name, [])) for name in _datasets(table).values()}
+    return Load(table, loaded, quarantined, datasets)

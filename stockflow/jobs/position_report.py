@@ -44,7 +44,7 @@ def run_refreshed_stock_position(spark: SparkSession, data_dir: str) -> DataFram
     update_position_report(draft)
     draft.publish()
     inputs = [file_of(table) for table in ("mb51", "mb52", "zmrp")]
-    for delivery in Archive.beside(tables, inputs).deliveries():
+    for delivery in Archive.beside(tables, inputs).deliveries().values():
         draft = warehouse.draft()
         load_delivery(draft, delivery)
         update_position_report(draft)

@@ -16,7 +16,7 @@ from stockflow.operators.frames import local_frame, union_all
 from stockflow.schema import HISTORY_TABLES, MATERIAL_USERS, SNAPSHOT_TABLES, file_of
 from stockflow.session import in_parallel
 from stockflow.sources.archive import Archive
-from stockflow.sources.deliveries import fingerprint, present_extracts, read_delivery
+from stockflow.sources.deliveries import fingerprint, present_extracts, read_extract
 from stockflow.sources.warehouse import Draft, Snapshot, Warehouse, open_tables, scratch_warehouse
 
 REFRESHED_FILES = [file_of(table) for table in (*HISTORY_TABLES, *SNAPSHOT_TABLES)]
@@ -45,23 +45,19 @@ def load_resumably(
     """
     spark, root = draft.spark, draft.root
     attempt = f"_receipts/v{draft.manifest.version}-delivery{delivery_no}"
-    receipts = {
-        name: f"{attempt}/{name}-{fingerprint(spark, extract_dir, name)}.json"
-        for name in present_extracts(spark, extract_dir, file_names)
-    }
-    outstanding = [name for name, receipt in receipts.items() if not root.exists(receipt)]
-    delivery = read_delivery(spark, extract_dir, delivery_no, outstanding)
 
     def load_once(name: str) -> Load:
-        if name in outstanding:
-            load = load_extract(draft, delivery, name)
-            root.create_json(receipts[name], asdict(load))
+        receipt = f"{attempt}/{name}-{fingerprint(spark, extract_dir, name)}.json"
+        if root.exists(receipt):
+            load = Load(**root.read_json(receipt))
+            draft.manifest.folders.update(load.datasets)
         else:
-            load = Load(**root.read_json(receipts[name]))
-            draft.manifest.folders.update(load.folders)
+            load = load_extract(draft, name, read_extract(spark, extract_dir, delivery_no, name))
+            root.create_json(receipt, asdict(load))
         return load
 
-    return in_parallel(spark, load_once, receipts)
+    loads = in_parallel(spark, load_once, present_extracts(spark, extract_dir, file_names))
+    return list(loads.values())
 
 
 def prepare_rehearsal(spark: SparkSession, data_dir: str) -> tuple[Warehouse, dict[int, str]]:
@@ -107,10 +103,11 @@ def run_worklist_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     warehouse = scratch_warehouse(tables)
     worklists = [local_frame(spark, [], "material_id string, delivery_no bigint")]
-    for delivery in Archive.beside(tables, [file_of(name) for name in MATERIAL_USERS]).deliveries():
+    archive = Archive.beside(tables, [file_of(table) for table in MATERIAL_USERS])
+    for number, delivery in archive.deliveries().items():
         draft = warehouse.draft()
         load_delivery(draft, delivery)
-        report_and_backfill_materials(draft, delivery.number)
-        listed = read_worklist(draft.publish(), delivery.number)
-        worklists.append(listed.withColumn("delivery_no", F.lit(delivery.number)))
+        report_and_backfill_materials(draft, number)
+        listed = read_worklist(draft.publish(), number)
+        worklists.append(listed.withColumn("delivery_no", F.lit(number)))
     return union_all(worklists)

@@ -1,12 +1,13 @@
 """Repairing the dimensions: placeholder rows for the keys that other tables point at in vain.
 
-A backfill only adds rows, and a second run adds none. Each returns how many it added.
+A backfill only adds rows, and a second run adds none. Each returns the rows that it added.
 """
 
 from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from stockflow.plans.views import missing_materials
 from stockflow.schema import DEFAULT_CATEGORY, FOREIGN_KEYS, TABLES, file_of
 from stockflow.session import in_parallel
 from stockflow.sources.archive import Archive
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import materialize, scratch_path
 from stockflow.sources.warehouse import (
     Draft,
     Snapshot,
@@ -34,6 +35,8 @@ from stockflow.sources.warehouse import (
 
 VIOLATIONS = "violations"
 
+Backfill = Callable[[Draft], DataFrame]
+
 _JOB = "repair"
 _APPENDED_CHILDREN = ["mb51", "mcba"]
 
@@ -45,7 +48,7 @@ def unrepaired(draft: Draft) -> Tables:
 
 def insert_missing(
     draft: Draft, table: str, candidates: DataFrame, fill: Mapping[str, object] | None = None
-) -> int:
+) -> DataFrame:
     """Add a row for each candidate key that the table lacks: ``fill``, and null elsewhere."""
     spec = TABLES[table]
     given = {name: F.col(name) for name in spec.key} | dict(fill or {})
@@ -54,60 +57,60 @@ def insert_missing(
     return draft.append(provisional(table), absent.select(*row, F.lit(BACKFILLED).alias("origin")))
 
 
-def backfill_materials(draft: Draft, missing: DataFrame | None = None) -> int:
+def backfill_materials(draft: Draft, missing: DataFrame | None = None) -> DataFrame:
     """Give every material that is used but unknown a placeholder master record."""
     if missing is None:
         missing = missing_materials(unrepaired(draft))
     return insert_missing(draft, "zmm001", missing.dropna(), TABLES["zmm001"].placeholder)
 
 
-def backfill_similarity_groups(draft: Draft) -> int:
+def backfill_similarity_groups(draft: Draft) -> DataFrame:
     """Make every material without a group of similar materials a group of its own."""
     return insert_missing(draft, "picps", draft["zmm001"], {"pic_number": F.col("material_id")})
 
 
-def backfill_categories(draft: Draft) -> int:
+def backfill_categories(draft: Draft) -> DataFrame:
     """Give every material without a category the default one."""
     fill = {"monos_category": DEFAULT_CATEGORY}
     return insert_missing(draft, "monos_categories", draft["zmm001"], fill)
 
 
-def backfill_valuations(draft: Draft) -> int:
+def backfill_valuations(draft: Draft) -> DataFrame:
     """Add an empty plant valuation wherever the stock history has none."""
     return insert_missing(draft, "sp99", unrepaired(draft)["mcba"])
 
 
-def backfill_planning(draft: Draft) -> int:
+def backfill_planning(draft: Draft) -> DataFrame:
     """Add an empty planning row for every stocked warehouse and material that has none."""
     return insert_missing(draft, "zmrp", draft["mb52"])
 
 
-def report_and_backfill_materials(draft: Draft, delivery_no: int | None = None) -> int:
+def backfill_from_master(draft: Draft) -> dict[str, DataFrame]:
+    """Give all materials of the master a similarity group and a category."""
+    backfills = {"picps": backfill_similarity_groups, "monos_categories": backfill_categories}
+    return _side_by_side(draft, backfills)
+
+
+def _side_by_side(draft: Draft, backfills: Mapping[str, Backfill]) -> dict[str, DataFrame]:
+    return in_parallel(draft.spark, lambda table: backfills[table](draft), backfills)
+
+
+def report_and_backfill_materials(draft: Draft, delivery_no: int | None = None) -> DataFrame:
     """Write the worklist first and only then backfill, since a placeholder hides what is missing."""
     missing = materialize(missing_materials(unrepaired(draft)))
     export_worklist(draft, missing, delivery_no)
     return backfill_materials(draft, missing)
 
 
-def repair_integrity(draft: Draft, delivery_no: int | None = None) -> dict[str, int]:
+def repair_integrity(draft: Draft, delivery_no: int | None = None) -> dict[str, DataFrame]:
     """Export the worklist, run the five backfills and store the violations that remain.
 
     Returns the rows added per table. The work grows with the history appended since the last
     repair, not with all of it.
     """
-    # The second two need the completed material master.
-    waves: list[dict[str, Callable[[Draft], int]]] = [
-        {
-            "zmm001": lambda draft: report_and_backfill_materials(draft, delivery_no),
-            "sp99": backfill_valuations,
-            "zmrp": backfill_planning,
-        },
-        {"picps": backfill_similarity_groups, "monos_categories": backfill_categories},
-    ]
-    added = {}
-    for wave in waves:
-        counts = in_parallel(draft.spark, lambda backfill: backfill(draft), wave.values())
-        added.update(zip(wave, counts, strict=True))
+    materials = partial(report_and_backfill_materials, delivery_no=delivery_no)
+    first = {"zmm001": materials, "sp99": backfill_valuations, "zmrp": backfill_planning}
+    added = _side_by_side(draft, first) | backfill_from_master(draft)
     draft.replace(VIOLATIONS, _remaining_violations(draft))
     draft.mark_seen(_APPENDED_CHILDREN, _JOB)
     return added
@@ -128,17 +131,24 @@ def _remaining_violations(draft: Draft) -> DataFrame:
     return integrity.without_parent(keys, draft)
 
 
-def complete_scratch_warehouse(tables: Snapshot) -> Warehouse:
-    """A scratch warehouse with all twelve tables; absent categories come from the first delivery."""
-    warehouse = scratch_warehouse(tables)
+def adopt_tables(tables: Snapshot, root: str) -> Warehouse:
+    """Start a warehouse from existing tables; absent categories come from the first delivery."""
+    warehouse = Warehouse(tables.spark, root)
+    draft = warehouse.draft_from(tables)
     if "monos_categories" not in tables:
-        draft, extract = warehouse.draft(), file_of("monos_categories")
-        replace_load(draft, Archive.beside(tables, [extract]).first().parsed(), extract)
-        draft.publish()
+        extract = file_of("monos_categories")
+        lines = Archive.beside(tables, [extract]).first().parsed(extract)
+        replace_load(draft, "monos_categories", lines)
+    draft.publish()
     return warehouse
 
 
-def _rehearse(warehouse: Warehouse, table: str, *backfills: Callable[[Draft], int]) -> DataFrame:
+def complete_scratch_warehouse(tables: Snapshot) -> Warehouse:
+    """A throwaway warehouse with all twelve tables."""
+    return adopt_tables(tables, scratch_path(tables.spark, "warehouse"))
+
+
+def _rehearse(warehouse: Warehouse, table: str, *backfills: Backfill) -> DataFrame:
     draft = warehouse.draft()
     for backfill in backfills:
         backfill(draft)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.values import or_zero
 from stockflow.plans.admission import kept_rows
-from stockflow.schema import STOCK_KEY, STOCK_STATES, file_of
+from stockflow.schema import STOCK_KEY, STOCK_STATES, TABLES, file_of
 from stockflow.sources.archive import Archive
 from stockflow.sources.scratch import materialize
 from stockflow.sources.warehouse import Draft, Snapshot, open_tables, scratch_warehouse
@@ -59,9 +59,9 @@ def run_stock_snapshot_versions(spark: SparkSession, data_dir: str) -> DataFrame
     """The versions after merging the stored stock and then each archived snapshot in turn."""
     tables, extract = open_tables(spark, data_dir), file_of("mb52")
     snapshots: dict[int | None, DataFrame] = {None: tables["mb52"]}
-    for delivery in Archive.beside(tables, [extract]).deliveries():
-        if delivery.files:
-            snapshots[delivery.number] = kept_rows(delivery.lines, extract)
+    for number, delivery in Archive.beside(tables, [extract]).deliveries().items():
+        if extract in delivery:
+            snapshots[number] = kept_rows(delivery[extract], TABLES["mb52"])
     warehouse = scratch_warehouse(tables)
     for delivery_no, snapshot in snapshots.items():
         draft = warehouse.draft()

@@ -15,8 +15,8 @@ from stockflow.operators.frames import local_frame, union_all
 from stockflow.plans import admission
 from stockflow.schema import EXTRACTS, FACT_TABLES, HISTORY_TABLES
 from stockflow.sources.deliveries import Delivery, read_delivery
-from stockflow.sources.parsing import QUARANTINE_COLUMNS, QUARANTINE_SCHEMA
-from stockflow.sources.warehouse import Snapshot, Tables, Warehouse
+from stockflow.sources.parsing import QUARANTINE_SCHEMA, rejected
+from stockflow.sources.warehouse import Snapshot, Warehouse
 
 _OBJECTIONS = "objections"
 
@@ -34,22 +34,21 @@ class Verdict:
         return not any(astuple(self))
 
 
-def find_objections(tables: Tables, delivery: Delivery) -> DataFrame:
+def find_objections(tables: Snapshot, delivery: Delivery) -> DataFrame:
     """Each line that is faulty, repeats a key or names an unknown location or movement type."""
-    found = [local_frame(delivery.lines.sparkSession, [], QUARANTINE_SCHEMA)]
-    for file_name in sorted(delivery.files):
-        table = EXTRACTS[file_name].name
-        held = tables[table] if table in HISTORY_TABLES else None
-        judged = admission.admit(delivery.lines, file_name, held)
-        found.append(judged.where(F.col("fault").isNotNull()).select(*QUARANTINE_COLUMNS))
-        if table in FACT_TABLES:
-            found.append(admission.unknown_parents(delivery.lines, table, tables))
+    found = [local_frame(tables.spark, [], QUARANTINE_SCHEMA)]
+    for file_name, lines in delivery.items():
+        spec = EXTRACTS[file_name]
+        held = tables[spec.name] if spec.name in HISTORY_TABLES else None
+        found.append(rejected(admission.admit(lines, spec, held)))
+        if spec.name in FACT_TABLES:
+            found.append(admission.unknown_parents(lines, spec.name, tables))
     return union_all(found)
 
 
-def stored_objections(tables: Snapshot, delivery_no: int) -> DataFrame:
-    """The lines for which a delivery was refused when it was last submitted."""
-    return tables.read(f"{_OBJECTIONS}/{delivery_no}", QUARANTINE_SCHEMA)
+def stored_objections(tables: Snapshot) -> DataFrame:
+    """The lines for which deliveries were refused when they were last submitted."""
+    return tables.read(_OBJECTIONS, QUARANTINE_SCHEMA)
 
 
 def refresh_all_or_nothing(
@@ -64,8 +63,9 @@ def refresh_all_or_nothing(
     if delivery_no in draft.manifest.deliveries:
         return Verdict()
     delivery = read_delivery(spark, extract_dir, delivery_no, REFRESHED_FILES)
-    draft.replace(f"{_OBJECTIONS}/{delivery_no}", find_objections(draft, delivery))
-    verdict = _tally(stored_objections(draft, delivery_no))
+    objections = f"{_OBJECTIONS}/{delivery_no}"
+    draft.replace(objections, find_objections(draft, delivery))
+    verdict = _tally(draft.read(objections, QUARANTINE_SCHEMA))
     if verdict.published:
         close_delivery(draft, delivery_no, load_delivery(draft, delivery))
     else:

@@ -7,17 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.jobs.loading import append_load
-from stockflow.jobs.repair import (
-    backfill_categories,
-    backfill_similarity_groups,
-    complete_scratch_warehouse,
-)
+from stockflow.jobs.repair import backfill_from_master, complete_scratch_warehouse
 from stockflow.operators.frames import union_all
 from stockflow.plans.admission import STORED
 from stockflow.schema import MASTER_SUPPLEMENT, TABLES
 from stockflow.session import in_parallel
 from stockflow.sources.archive import Archive
-from stockflow.sources.deliveries import read_delivery
+from stockflow.sources.deliveries import Delivery, read_delivery
 from stockflow.sources.warehouse import Snapshot, Warehouse, open_tables
 
 
@@ -28,13 +24,15 @@ def supplement_master(spark: SparkSession, extract_dirs: Mapping[int, str], root
     changes. New materials get a similarity group and a category. Applying a file twice is harmless.
     """
 
-    def read(number: int) -> DataFrame:
-        return read_delivery(spark, extract_dirs[number], number, [MASTER_SUPPLEMENT]).lines
+    def read(number: int) -> Delivery:
+        return read_delivery(spark, extract_dirs[number], number, [MASTER_SUPPLEMENT])
 
     draft = Warehouse(spark, root).draft()
-    if extract_dirs:
-        append_load(draft, union_all(in_parallel(spark, read, extract_dirs)), MASTER_SUPPLEMENT)
-    in_parallel(spark, lambda fill: fill(draft), [backfill_similarity_groups, backfill_categories])
+    deliveries = in_parallel(spark, read, extract_dirs).values()
+    extracts = [delivery[MASTER_SUPPLEMENT] for delivery in deliveries if delivery]
+    if extracts:
+        append_load(draft, "zmm001", union_all(extracts))
+    backfill_from_master(draft)
     return draft.publish()
 
 

@@ -22,7 +22,7 @@ from stockflow.sources.warehouse import Snapshot, open_tables, scratch_warehouse
 
 def _load_in_turn(tables: Snapshot, archive: Archive) -> Snapshot:
     warehouse = scratch_warehouse(tables)
-    for delivery in archive.deliveries():
+    for delivery in archive.deliveries().values():
         draft = warehouse.draft()
         load_delivery(draft, delivery)
         draft.publish()
@@ -36,7 +36,7 @@ def _load_newest(tables: Snapshot, table: str) -> DataFrame:
 def _load_backlog(tables: Snapshot, table: str) -> DataFrame:
     """Append all deliveries of a keyed table at once, so its history is searched only once."""
     draft = scratch_warehouse(tables).draft()
-    append_load(draft, Archive.beside(tables, [file_of(table)]).parsed(), file_of(table))
+    append_load(draft, table, Archive.beside(tables).parsed(file_of(table)))
     return draft.publish().with_lineage(table)
 
 

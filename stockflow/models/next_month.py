@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -82,7 +82,7 @@ def _backtest(mcba: DataFrame, outcome: str) -> _Backtest:
             _features().alias("features"),
             next_outcome.alias("outcome"),
         )
-    ).withColumn("features", array_to_vector("features"))
+    )
     actual = mcba.where(month == target).select(*STOCK_KEY, F.col(outcome).alias("outcome"))
     to_predict = rows.where(month == base).drop("outcome").join(actual, STOCK_KEY, "left")
     return _Backtest(
@@ -91,6 +91,13 @@ def _backtest(mcba: DataFrame, outcome: str) -> _Backtest:
     )
 
 
+def _linear_score(estimator: LinearRegression | LogisticRegression, examples: DataFrame) -> Column:
+    """Fit a linear model and return it as a plain expression, which Spark can compile."""
+    model = estimator.fit(examples.select(array_to_vector("features").alias("features"), "label"))
+    terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients))
+    return sum(terms, F.lit(model.intercept))
+
+
 def forecast_monthly_issues(tables: Tables) -> DataFrame:
     """Forecast each series' issues in the latest month by ridge regression on log quantities.
 
@@ -100,11 +107,11 @@ def forecast_monthly_issues(tables: Tables) -> DataFrame:
     examples = data.training.where(F.col("outcome") >= 0).withColumn("label", F.log1p("outcome"))
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
-        scored, predicted = data.base, not_negative("issued_quantity")
+        predicted = not_negative("issued_quantity")
     else:
-        scored = LinearRegression(regParam=_RIDGE, solver="normal").fit(examples).transform(data.base)
-        predicted = F.expm1(F.least(not_negative("prediction"), F.lit(_MAX_LOG)))
-    return scored.select(
+        score = _linear_score(LinearRegression(regParam=_RIDGE, solver="normal"), examples)
+        predicted = F.expm1(F.least(not_negative(score), F.lit(_MAX_LOG)))
+    return data.base.select(
         *STOCK_KEY,
         "target_month",
         F.round(predicted, _DIGITS).alias("predicted_quantity"),
@@ -122,11 +129,11 @@ def predict_stockout(tables: Tables) -> DataFrame:
     examples = in_stock(data.training).withColumn("label", ran_out.cast("double"))
     total, stockouts = examples.agg(F.count("*"), F.count_if(ran_out)).first()
     if 0 < stockouts < total:
-        model = LogisticRegression(regParam=_RIDGE, maxIter=30).fit(examples)
-        scored, risk = model.transform(in_stock(data.base)), vector_to_array("probability")[1]
+        log_odds = _linear_score(LogisticRegression(regParam=_RIDGE, maxIter=30), examples)
+        risk = 1 / (1 + F.exp(-log_odds))
     else:
-        scored, risk = in_stock(data.base), F.lit((stockouts + 1) / (total + 2))
-    return scored.select(
+        risk = F.lit((stockouts + 1) / (total + 2))
+    return in_stock(data.base).select(
         *STOCK_KEY, "target_month", F.round(risk, _DIGITS).alias("risk"), ran_out.alias("ran_out")
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,13 +28,20 @@ def usage_profiles(mcba: DataFrame) -> DataFrame:
     )
 
 
-def _standardised(profiles: DataFrame) -> Column:
-    moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _FEATURES)).first()
-    scaled = [
+def _standardised(profiles: DataFrame) -> list[Column]:
+    moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _FEATURES))
+    return [
         (F.col(name) - mean) / (deviation or 1.0)
-        for name, (mean, deviation) in zip(_FEATURES, moments, strict=True)
+        for name, (mean, deviation) in zip(_FEATURES, moments.first(), strict=True)
     ]
-    return array_to_vector(F.array(*scaled))
+
+
+def _nearest_centre(point: list[Column], model: KMeansModel) -> Column:
+    def distance(centre: Iterable[float]) -> Column:
+        return sum((value - float(mean)) ** 2 for value, mean in zip(point, centre, strict=True))
+
+    distances = F.array(*map(distance, model.clusterCenters()))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def segment_materials(tables: Tables, segments: int = 6, starts: int = 3) -> DataFrame:
@@ -43,14 +52,16 @@ def segment_materials(tables: Tables, segments: int = 6, starts: int = 3) -> Dat
     profiles = materialize(usage_profiles(tables["mcba"]))
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", _standardised(profiles))
+    point = _standardised(profiles)
+    points = profiles.select(array_to_vector(F.array(*point)).alias("features"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, predictionCol="segment").fit(points)
+        # The block solver fails when there are fewer distinct points than segments.
+        return KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, solver="row").fit(points)
 
-    models = in_parallel(profiles.sparkSession, fit, range(starts))
+    models = in_parallel(profiles.sparkSession, fit, range(starts)).values()
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    return profiles.withColumn("segment", _nearest_centre(point, best))
 
 
 def run_segment_materials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+Label = TypeVar("Label")
+
 
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence[object]], schema: T.StructType | str
@@ -26,7 +28,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def count_rows(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+def count_rows(frames: Mapping[Label, DataFrame]) -> dict[Label, int]:
     """The row count of each frame, all taken in one query."""
-    named = union_all(frame.select(F.lit(name).alias("name")) for name, frame in frames.items())
-    return dict.fromkeys(frames, 0) | dict(named.groupBy("name").count().collect())
+    tagged = union_all(rows.selectExpr(f"{at} AS at") for at, rows in enumerate(frames.values()))
+    counts = dict(tagged.groupBy("at").count().collect())
+    return {label: counts.get(at, 0) for at, label in enumerate(frames)}

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.rules import is_placeholder
 from stockflow.operators.frames import union_all
+from stockflow.operators.keys import distinct_keys
 from stockflow.schema import EXTRACTS, FOREIGN_KEYS, SEEDED_TABLES, TableSpec, file_of
 from stockflow.sources.archive import Archive
-from stockflow.sources.parsing import QUARANTINE_COLUMNS, coerce_types, sound_rows
+from stockflow.sources.parsing import QUARANTINE_COLUMNS, sound
 from stockflow.sources.warehouse import Tables
 
 # Why a sound line is objected to.
@@ -21,19 +22,17 @@ REPEATED_KEY, KEY_EXISTS, UNKNOWN_PARENT = "repeated_key", "key_exists", "unknow
 STORED, ADDED, REPLACED, BACKFILLED = "stored", "added", "replaced", "backfilled"
 
 
-def admit(parsed: DataFrame, file_name: str, held: DataFrame | None = None) -> DataFrame:
-    """The typed lines of a file, with a ``fault`` on those that cannot load and an ``origin``.
+def admit(lines: DataFrame, spec: TableSpec, held: DataFrame | None = None) -> DataFrame:
+    """Judged lines, with a ``fault`` also on sound ones that cannot load, and an ``origin``.
 
     Of the sound lines with one key the earliest loads, unless a row of ``held``, the table's
     present content, has that key. A placeholder there is no obstacle: the line replaces it.
     """
-    spec = EXTRACTS[file_name]
-    lines = coerce_types(parsed, file_name)
     if spec.has_serial_key:
         return lines.withColumn("origin", F.lit(ADDED))
 
     lines = lines.withColumn("_arrival", F.struct("delivery_no", "line_no"))
-    contested = _contested_keys(lines.where(F.col("fault").isNull()), spec, held)
+    contested = _contested_keys(sound(lines), spec, held)
     conflict = F.when(F.col("_arrival") > F.col("_first"), REPEATED_KEY).when(
         ~F.col("_replaceable"), KEY_EXISTS
     )
@@ -45,11 +44,13 @@ def admit(parsed: DataFrame, file_name: str, held: DataFrame | None = None) -> D
     return judged.drop("_arrival", "_first", "_replaceable")
 
 
-def _contested_keys(sound: DataFrame, spec: TableSpec, held: DataFrame | None) -> DataFrame:
-    """Keys with several claimants. They are usually few, so the lines need not be shuffled."""
-    claims = [sound.select(*spec.key, "_arrival", F.lit(None).cast("boolean").alias("_replaceable"))]
+def _contested_keys(lines: DataFrame, spec: TableSpec, held: DataFrame | None) -> DataFrame:
+    """Keys with several claimants, each with its earliest line and the kind of row that holds it."""
+    claims = [lines.selectExpr(*spec.key, "_arrival", "CAST(NULL AS BOOLEAN) AS _replaceable")]
     if held is not None:
-        claims.append(held.select(*spec.key, is_placeholder(spec).alias("_replaceable")))
+        # A delivery is small beside the history, so Spark can often spare the history a shuffle.
+        claimed = held.join(distinct_keys(lines, spec.key), spec.key, "left_semi")
+        claims.append(claimed.select(*spec.key, is_placeholder(spec).alias("_replaceable")))
     keys = union_all(claims).groupBy(*spec.key)
     summary = keys.agg(
         F.min("_arrival").alias("_first"),
@@ -59,10 +60,9 @@ def _contested_keys(sound: DataFrame, spec: TableSpec, held: DataFrame | None) -
     return summary.where(F.col("_claims") > 1).drop("_claims")
 
 
-def kept_rows(parsed: DataFrame, file_name: str) -> DataFrame:
-    """The rows that a file would put into an empty table."""
-    kept = admit(parsed, file_name).where(F.col("fault").isNull())
-    return kept.select(*EXTRACTS[file_name].columns)
+def kept_rows(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that judged lines would put into an empty table."""
+    return sound(admit(lines, spec)).select(*spec.columns)
 
 
 def unknown_parents(parsed: DataFrame, table: str, tables: Tables) -> DataFrame:
@@ -70,7 +70,7 @@ def unknown_parents(parsed: DataFrame, table: str, tables: Tables) -> DataFrame:
 
     Those two dimensions are kept by hand, so no backfill would mend such a line.
     """
-    lines = sound_rows(parsed, file_of(table))
+    lines = sound(parsed)
     offences = []
     for constraint in FOREIGN_KEYS:
         if constraint.child == table and constraint.parent in SEEDED_TABLES:
@@ -88,5 +88,5 @@ def with_categories(tables: Tables) -> Tables:
     if "monos_categories" in tables:
         return tables
     file_name = file_of("monos_categories")
-    parsed = Archive.beside(tables, [file_name]).first().parsed()
-    return ChainMap({"monos_categories": kept_rows(parsed, file_name)}, tables)
+    parsed = Archive.beside(tables, [file_name]).first().parsed(file_name)
+    return ChainMap({"monos_categories": kept_rows(parsed, EXTRACTS[file_name])}, tables)

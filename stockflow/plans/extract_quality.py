@@ -6,66 +6,92 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.rules import is_placeholder
-from stockflow.operators.frames import union_all
+from stockflow.functions.values import sum_or_zero
+from stockflow.operators.frames import local_frame, union_all
 from stockflow.schema import ARCHIVE_TABLE, EXTRACTS, MASTER_SUPPLEMENT, Kind, TableSpec, file_of
 from stockflow.sources import parsing
 from stockflow.sources.warehouse import Tables, open_tables
 
 _APPENDED_FILES = [file_of("mcba"), file_of("sp99"), MASTER_SUPPLEMENT]
-_FIELD_FAULTS = [parsing.MISSING, parsing.BAD_VALUE, parsing.TOO_LONG]
+# Each count of the profile, with the states of a field that it takes in.
+_PROFILED_STATES = {
+    "empty_fields": [parsing.EMPTY, parsing.MISSING],
+    "missing_fields": [parsing.MISSING],
+    "bad_value_fields": [parsing.BAD_VALUE],
+    "too_long_fields": [parsing.TOO_LONG],
+}
 
 
 def faulty_lines(tables: Tables) -> DataFrame:
     """Every archived line that cannot be loaded, with the reason and the column at fault."""
-    parsed = parsing.parse_lines(parsing.data_lines(tables[ARCHIVE_TABLE]))
-    return parsed.where(F.col("fault").isNotNull()).select(*parsing.QUARANTINE_COLUMNS)
+    archive = tables[ARCHIVE_TABLE]
+    return union_all(parsing.rejected(parsing.parse_file(archive, name)) for name in EXTRACTS)
 
 
 def profile_extract_columns(tables: Tables) -> DataFrame:
-    """Count each delivered column's empty and faulty fields, to spot a broken export early."""
-    judged = parsing.judge_fields(parsing.data_lines(tables[ARCHIVE_TABLE]))
-    cells = judged.select("delivery_no", "file_name", F.inline("cells"))
+    """Count each delivered column's empty and faulty fields, to spot a broken export early.
+
+    Lines fall into few patterns of field states, so they are counted before fields are listed.
+    """
+    archive = tables[ARCHIVE_TABLE]
+    judged = union_all(
+        parsing.field_states(parsing.data_lines(archive, name), spec)
+        for name, spec in EXTRACTS.items()
+    )
+    patterns = judged.groupBy("delivery_no", "file_name", "states").agg(
+        F.count("states").alias("lines")
+    )
+    layouts = local_frame(
+        archive.sparkSession,
+        [
+            (name, position, field.name)
+            for name, spec in EXTRACTS.items()
+            for position, field in enumerate(spec.fields, start=1)
+            if field.kind is not Kind.SERIAL
+        ],
+        "file_name string, position int, column_name string",
+    )
+
+    def fields_in(states: list[str]) -> Column:
+        letter = F.substring("states", F.col("position"), 1)
+        matches = letter.isin([parsing.STATE_LETTERS[state] for state in states])
+        return sum_or_zero(F.when(matches, F.col("lines")))
+
     return (
-        cells.where(F.col("name") != "movement_id")
-        .groupBy("delivery_no", "file_name", F.col("name").alias("column_name"))
+        patterns.where(F.col("lines") > 0)
+        .join(layouts, "file_name")
+        .groupBy("delivery_no", "file_name", "column_name")
         .agg(
-            F.count("*").alias("fields"),
-            F.count_if("empty").alias("empty_fields"),
-            *(F.count_if(F.col("fault") == f).alias(f"{f}_fields") for f in _FIELD_FAULTS),
+            F.sum("lines").alias("fields"),
+            *(fields_in(states).alias(name) for name, states in _PROFILED_STATES.items()),
         )
     )
 
 
-def _delivered_key(spec: TableSpec) -> Column:
-    def part(name: str) -> Column:
-        position = spec.columns.index(name)
-        text = F.col("values")[position]
-        is_integer = spec.fields[position].kind is Kind.INTEGER
-        return text.cast("long").cast("string") if is_integer else text
-
-    return F.array(*(part(name) for name in spec.key))
+def _key(spec: TableSpec) -> Column:
+    return F.array(*(F.col(name).cast("string") for name in spec.key)).alias("key")
 
 
 def check_primary_keys(tables: Tables) -> DataFrame:
     """Keys that a delivery would load twice, within a file or, if appended, against older rows."""
-    keyed = {name: spec for name, spec in EXTRACTS.items() if not spec.has_serial_key}
-    parsed = parsing.parse_lines(parsing.data_lines(tables[ARCHIVE_TABLE], keyed), keyed)
-    key = F.coalesce(
-        *(F.when(F.col("file_name") == name, _delivered_key(spec)) for name, spec in keyed.items())
-    )
-    delivered = parsed.where(F.col("fault").isNull()).select(*parsing.LINE_KEY, key.alias("key"))
+    archive = tables[ARCHIVE_TABLE]
+    delivered = [
+        parsing.sound(parsing.parse_file(archive, name)).select(*parsing.LINE_KEY, _key(spec))
+        for name, spec in EXTRACTS.items()
+        if not spec.has_serial_key
+    ]
 
     def stored(file_name: str) -> DataFrame:
         spec = EXTRACTS[file_name]
         real = tables[spec.name].where(~is_placeholder(spec))
-        return real.select(F.lit(file_name).alias("file_name"), F.array(*spec.key).alias("key"))
+        return real.select(F.lit(file_name).alias("file_name"), _key(spec))
 
     # Stored rows have no delivery number and so come before every delivery.
     arrivals = Window.partitionBy("file_name", "key").orderBy(F.asc_nulls_first("delivery_no"))
     earlier = F.sum("line_count").over(arrivals) - F.col("line_count")
     appended = F.col("file_name").isin(_APPENDED_FILES)
     return (
-        union_all([delivered, *map(stored, _APPENDED_FILES)])
+        union_all([*delivered, *map(stored, _APPENDED_FILES)])
         .groupBy("file_name", "key", "delivery_no")
         .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
         .select(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,43 +16,43 @@ from stockflow.schema import FOREIGN_KEYS, TABLES, Field, ForeignKey, Kind, Tabl
 from stockflow.sources.parsing import BAD_VALUE, MISSING, TOO_LONG
 from stockflow.sources.warehouse import Tables, open_tables
 
-VIOLATION_SCHEMA = "constraint_name string, parent string, key array<string>, child_rows bigint"
+# Keys of all lengths share these columns, so that one aggregation and one join check them all.
+_KEY_PARTS = ["key_1", "key_2", "key_3"]
+VIOLATION_SCHEMA = (
+    "constraint_name string, parent string, key_1 string, key_2 string, key_3 string, "
+    "key_length int, child_rows bigint"
+)
 
 
-def referenced_keys(tables: Tables, constraints: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
+def _padded(columns: Sequence[str]) -> list[str]:
+    return [f"{value} AS {part}" for part, value in zip_longest(_KEY_PARTS, columns, fillvalue="''")]
+
+
+def referenced_keys(tables: Tables) -> DataFrame:
     """One row per child row and foreign key, unless a part of that key is null.
 
     A child table is scanned once, however many foreign keys it has.
     """
-
-    def pointer(constraint: ForeignKey) -> Column:
-        return F.struct(
-            F.lit(constraint.name).alias("constraint_name"),
-            F.lit(constraint.parent).alias("parent"),
-            F.array(*constraint.columns).alias("key"),
-        )
-
-    children = dict.fromkeys(constraint.child for constraint in constraints)
-    pointers = union_all(
-        tables[child].select(F.inline(F.array(*(pointer(c) for c in constraints if c.child == child))))
-        for child in children
-    )
-    complete = pointers.where(F.size(F.array_compact("key")) == F.size("key"))
-    return complete.withColumn("child_rows", F.lit(1).cast("long"))
-
-
-def without_parent(
-    keys: DataFrame, tables: Tables, constraints: Sequence[ForeignKey] = FOREIGN_KEYS
-) -> DataFrame:
+    pointers = defaultdict(list)
+    for key in FOREIGN_KEYS:
+        parts = [f"'{key.name}' AS constraint_name", f"'{key.parent}' AS parent"]
+        parts += [*_padded(key.columns), f"{len(key.columns)} AS key_length"]
+        pointers[key.child].append(f"struct({', '.join(parts)})")
+    return union_all(
+        tables[child].selectExpr(f"inline(array({', '.join(structs)}))", "1L AS child_rows")
+        for child, structs in pointers.items()
+    ).dropna(subset=_KEY_PARTS)
+
+
+def without_parent(keys: DataFrame, tables: Tables) -> DataFrame:
     """Add up rows from :func:`referenced_keys` and keep the keys that their parent table lacks."""
     parents = union_all(
-        tables[name].select(F.lit(name).alias("parent"), F.array(*TABLES[name].key).alias("key"))
-        for name in dict.fromkeys(constraint.parent for constraint in constraints)
-    )
-    counted = keys.groupBy("constraint_name", "parent", "key").agg(
-        F.sum("child_rows").alias("child_rows")
+        tables[name].selectExpr(f"'{name}' AS parent", *_padded(TABLES[name].key))
+        for name in dict.fromkeys(key.parent for key in FOREIGN_KEYS)
     )
-    return counted.join(parents, ["parent", "key"], "left_anti").select(*counted.columns)
+    distinct = keys.groupBy("constraint_name", "parent", *_KEY_PARTS, "key_length")
+    counted = distinct.agg(F.sum("child_rows").alias("child_rows"))
+    return counted.join(parents, ["parent", *_KEY_PARTS], "left_anti").select(*counted.columns)
 
 
 def foreign_key_violations(tables: Tables) -> DataFrame:
@@ -60,8 +62,8 @@ def foreign_key_violations(tables: Tables) -> DataFrame:
 
 def describe_violations(violations: DataFrame) -> DataFrame:
     """Stored violations with their keys as readable text."""
-    key_text = F.array_join("key", "|").alias("key_text")
-    return violations.select("constraint_name", key_text, "child_rows")
+    key_text = F.array_join(F.slice(F.array(*_KEY_PARTS), 1, F.col("key_length")), "|")
+    return violations.select("constraint_name", key_text.alias("key_text"), "child_rows")
 
 
 def check_foreign_keys(tables: Tables) -> DataFrame:

@@ -22,6 +22,10 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A refresh plans more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No jars are added per session, and a class loader per session slows all code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every Column operation makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -46,8 +50,8 @@ def task_rows(spark: SparkSession) -> int:
 
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Call ``work`` for every item at once, so that independent Spark jobs share the cluster."""
+) -> dict[Item, Result]:
+    """``work`` of every item, all done at once so that independent Spark jobs share the cluster."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        return {item: future.result() for item, future in futures.items()}

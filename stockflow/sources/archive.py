@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from stockflow.operators.frames import local_frame
 from stockflow.schema import ARCHIVE_SCHEMA, ARCHIVE_TABLE, EXTRACTS
+from stockflow.session import in_parallel
 from stockflow.sources.deliveries import Delivery
 from stockflow.sources.files import Folder
-from stockflow.sources.parsing import data_lines, parse_lines
+from stockflow.sources.parsing import data_lines, parse_file
 from stockflow.sources.scratch import materialize, scratch_path
 from stockflow.sources.warehouse import Tables
 
@@ -30,11 +31,11 @@ class Archive:
         return cls(tables[ARCHIVE_TABLE], file_names)
 
     @cached_property
-    def contents(self) -> dict[int, frozenset[str]]:
+    def contents(self) -> dict[int, list[str]]:
         """Every delivery in order of arrival, with those of the files that it holds."""
         wanted = F.when(F.col("file_name").isin(self.file_names), F.col("file_name"))
         listed = self.lines.groupBy("delivery_no").agg(F.collect_set(wanted)).collect()
-        return {number: frozenset(names) for number, names in sorted(listed)}
+        return {number: sorted(names) for number, names in sorted(listed)}
 
     def first(self) -> Archive:
         """The earliest delivery alone."""
@@ -49,18 +50,17 @@ class Archive:
         part.contents = {number: self.contents[number] for number in numbers}
         return part
 
-    def parsed(self) -> DataFrame:
-        """The data lines of all the deliveries, parsed once."""
-        lines = data_lines(self.lines, self.file_names)
-        return materialize(parse_lines(lines, self.file_names), partition_by="file_name")
+    def parsed(self, file_name: str) -> DataFrame:
+        """The judged, typed lines of one file from all the deliveries, parsed once."""
+        return materialize(parse_file(self.lines, file_name))
 
-    def deliveries(self) -> list[Delivery]:
-        """The deliveries, ready to load, with the line numbers that the archive gives them."""
-        parsed = self.parsed()
-        return [
-            Delivery(number, names, parsed.where(F.col("delivery_no") == number))
+    def deliveries(self) -> dict[int, Delivery]:
+        """The deliveries by number, ready to load, with the line numbers of the archive."""
+        parsed = in_parallel(self.lines.sparkSession, self.parsed, self.file_names)
+        return {
+            number: {name: parsed[name].where(F.col("delivery_no") == number) for name in names}
             for number, names in self.contents.items()
-        ]
+        }
 
     def restore(self) -> dict[int, str]:
         """Write the deliveries back out as scratch folders of CSV extracts, and name those."""
@@ -72,7 +72,7 @@ class Archive:
         ]
         target = Folder(spark, scratch_path(spark, "extracts"))
         (
-            data_lines(self.lines, self.file_names)
+            data_lines(self.lines, *self.file_names)
             .unionByName(local_frame(spark, headers, ARCHIVE_SCHEMA))
             .orderBy("delivery_no", "file_name", F.asc_nulls_first("line_no"))
             .drop("line_no")

@@ -7,27 +7,21 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.operators.frames import local_frame, union_all
-from stockflow.schema import ARCHIVE_SCHEMA
+from stockflow.operators.frames import local_frame
+from stockflow.schema import EXTRACTS
+from stockflow.session import in_parallel
 from stockflow.sources.files import Folder
-from stockflow.sources.parsing import HEADER_LINE, parse_lines
+from stockflow.sources.parsing import coerce_types, data_lines
 from stockflow.sources.scratch import materialize
 
-_SPLIT = ["file_name", "_part", "_split_start"]
+# The judged, typed lines of each file that a delivery holds, by file name.
+Delivery = dict[str, DataFrame]
 
-
-@dataclass(frozen=True)
-class Delivery:
-    """The files that a delivery holds, header-only ones included, and their parsed lines."""
-
-    number: int
-    files: frozenset[str]
-    lines: DataFrame
+_SPLIT = ["_part", "_split_start"]
 
 
 def present_extracts(spark: SparkSession, folder: str, file_names: Iterable[str]) -> list[str]:
@@ -45,34 +39,37 @@ def fingerprint(spark: SparkSession, folder: str, file_name: str) -> str:
 
 
 def read_delivery(
-    spark: SparkSession, folder: str, number: int, file_names: Iterable[str]
+    spark: SparkSession, folder: str, delivery_no: int, file_names: Iterable[str]
 ) -> Delivery:
-    """Read and parse those of the named extracts that are present, in one parallel pass."""
+    """Read those of the named extracts that are present, side by side."""
     present = present_extracts(spark, folder, file_names)
-    if not present:
-        return Delivery(number, frozenset(), parse_lines(local_frame(spark, [], ARCHIVE_SCHEMA)))
-    raw = union_all(_read_extract(spark, folder, name) for name in present)
-    staged = materialize(parse_lines(raw, present), partition_by="file_name")
-    lines = _number_lines(staged).withColumn("delivery_no", F.lit(number).cast("long"))
-    return Delivery(number, frozenset(present), lines.where(F.col("line_no") != HEADER_LINE))
-
-
-def _read_extract(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
-    """Raw lines with their place in the file. An unclosed quote cannot swallow the next line."""
-    return spark.read.text(f"{folder}/{file_name}", lineSep="\n").select(
-        F.lit(file_name).alias("file_name"),
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_name").alias("_part"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        F.monotonically_increasing_id().alias("_row"),
+    return in_parallel(spark, lambda name: read_extract(spark, folder, delivery_no, name), present)
+
+
+def read_extract(spark: SparkSession, folder: str, delivery_no: int, file_name: str) -> DataFrame:
+    """The numbered data lines of an extract, judged and typed by its table's declaration.
+
+    The file is cut into lines before it is cut into fields. So it can be read in parallel, and an
+    unclosed quote cannot swallow the lines after it.
+    """
+    raw = spark.read.text(f"{folder}/{file_name}", lineSep="\n").selectExpr(
+        "value AS line_text",
+        "_metadata.file_name AS _part",
+        "_metadata.file_block_start AS _split_start",
+        "monotonically_increasing_id() AS _row",
     )
+    staged = materialize(coerce_types(raw, EXTRACTS[file_name]))
+    source = {"delivery_no": F.lit(delivery_no).cast("long"), "file_name": F.lit(file_name)}
+    return data_lines(_number_lines(staged).withColumns(source), file_name)
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` without sorting: the rows of a split are consecutive, so offsets suffice."""
-    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.min("_row").alias("first"))
-    file_order = Window.partitionBy("file_name").orderBy(F.length("_part"), "_part", "_split_start")
-    first_line_no = F.sum("lines").over(file_order) - F.col("lines") + 1
-    offsets = materialize(splits.select(*_SPLIT, (first_line_no - F.col("first")).alias("_offset")))
-    numbered = lines.join(offsets, _SPLIT).withColumn("line_no", F.col("_row") + F.col("_offset"))
-    return numbered.drop("_part", "_split_start", "_row", "_offset")
+    """Add ``line_no`` without a sort: a split's rows are consecutive, so it needs one offset."""
+    splits = lines.groupBy(*_SPLIT).agg(F.min("_row"), F.count("*")).collect()
+    offsets, next_line_no = [], 1
+    for part, start, first_row, rows in sorted(splits, key=lambda split: (len(split[0]), split)):
+        offsets.append((part, start, next_line_no - first_row))
+        next_line_no += rows
+    schema = "_part string, _split_start bigint, _offset bigint"
+    numbered = lines.join(local_frame(lines.sparkSession, offsets, schema), _SPLIT, "left")
+    return numbered.withColumn("line_no", F.expr("_row + _offset")).drop(*_SPLIT, "_row", "_offset")

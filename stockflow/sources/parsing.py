@@ -1,24 +1,22 @@
 """From raw extract lines to judged, typed rows.
 
-The table layouts enter the plan as data, so one pass judges the lines of all files and no line's
-verdict depends on another line. The same expressions serve batch loads and streams.
+No line's verdict depends on another line, so the same expressions serve batch loads and streams.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.csv_fields import canonical_text, clean_code, split_fields
-from stockflow.schema import EXTRACTS, Field, Kind
+from stockflow.functions.csv_fields import cleaned_sql, converted_sql, split_fields
+from stockflow.schema import EXTRACTS, Field, Kind, TableSpec
 
 HEADER_LINE = 1
 
 # Why a line is faulty.
 SHAPE, MISSING, BAD_VALUE, TOO_LONG = "shape", "missing", "bad_value", "too_long"
+EMPTY = "empty"
+STATE_LETTERS = {EMPTY: "e", MISSING: "m", BAD_VALUE: "b", TOO_LONG: "t"}
 
 LINE_KEY = ["delivery_no", "file_name", "line_no"]
 QUARANTINE_COLUMNS = [*LINE_KEY, "fault", "column_name", "line_text"]
@@ -27,94 +25,85 @@ QUARANTINE_SCHEMA = (
     "fault string, column_name string, line_text string"
 )
 
-_LAYOUTS_TYPE = (
-    "map<string, array<struct<name: string, kind: string, width: int, is_code: boolean, "
-    "fallback: string, if_empty: string, if_invalid: string>>>"
-)
+_WELL_SHAPED = "_well_shaped"
 
 
-def _rule(field: Field) -> dict[str, object]:
-    ignored = field.kind is Kind.SERIAL
-    textual = field.kind in (Kind.CODE, Kind.IDENTIFIER, Kind.TEXT)
-    return {
-        "name": field.name,
-        "kind": field.kind.value,
-        "width": field.width,
-        "is_code": field.kind in (Kind.CODE, Kind.IDENTIFIER, Kind.MONTH),
-        "fallback": field.default,
-        "if_empty": MISSING if field.required and not ignored else None,
-        "if_invalid": None if ignored else TOO_LONG if textual else BAD_VALUE,
-    }
+def data_lines(lines: DataFrame, *file_names: str) -> DataFrame:
+    """The numbered lines of the named files, without their headers."""
+    return lines.where(F.col("file_name").isin(*file_names) & (F.col("line_no") != HEADER_LINE))
+
 
+def coerce_types(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add the table's typed columns from ``line_text``, and the line's ``fault``, if it has one.
+
+    Where a field is at fault, the leftmost one decides and is named in ``column_name``.
+    """
+    cases = [(f"NOT {_WELL_SHAPED}", SHAPE, "NULL")] + [
+        (condition, fault, f"'{field.name}'")
+        for field in spec.fields
+        for fault, condition in _fault_conditions(field).items()
+    ]
+    verdict = " ".join(
+        f"WHEN {condition} THEN struct('{fault}' AS fault, {column} AS column_name)"
+        for condition, fault, column in cases
+    )
+    # Unpacking through a generator stops Spark from copying the parser into filters on the verdict.
+    unpacked = f"inline_outer(array(CASE {verdict} END))"
+    return _convert(lines, spec).selectExpr(*lines.columns, *spec.columns, unpacked)
 
-def _layout(file_names: Collection[str]) -> Column:
-    """The rules for the fields of each line's file; Spark folds the JSON into a constant."""
-    layouts = {name: [_rule(field) for field in EXTRACTS[name].fields] for name in file_names}
-    return F.from_json(F.lit(json.dumps(layouts)), _LAYOUTS_TYPE)[F.col("file_name")]
 
+def parse_file(lines: DataFrame, file_name: str) -> DataFrame:
+    """The judged, typed data lines of one file among the numbered lines of many."""
+    return coerce_types(data_lines(lines, file_name), EXTRACTS[file_name])
 
-def data_lines(lines: DataFrame, file_names: Collection[str] = EXTRACTS) -> DataFrame:
-    """The lines of the named files, without their headers."""
-    return lines.where(F.col("file_name").isin(list(file_names)) & (F.col("line_no") != HEADER_LINE))
 
+def sound(parsed: DataFrame) -> DataFrame:
+    """The judged lines that have no fault."""
+    return parsed.where(F.col("fault").isNull())
 
-def judge_fields(lines: DataFrame, file_names: Collection[str] = EXTRACTS) -> DataFrame:
-    """Add ``cells`` to lines of the named files; null for a line of the wrong shape.
 
-    A cell has its column's ``name``, whether the field was ``empty``, its canonical text as
-    ``value`` (after any default) and its ``fault``, if it has one.
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The judged lines that have a fault, in the form that the quarantine keeps."""
+    return parsed.where(F.col("fault").isNotNull()).select(*QUARANTINE_COLUMNS)
+
+
+def field_states(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add ``states``, one letter per field as in :data:`STATE_LETTERS`; null for a shape fault.
+
+    A field without a fault is ``e`` if it is empty and ``.`` otherwise.
     """
-    layout = _layout(file_names)
-
-    def clean(text: Column, rule: Column) -> Column:
-        return F.when(rule["is_code"], clean_code(text)).otherwise(text)
-
-    def convert(text: Column, rule: Column) -> Column:
-        canonical = canonical_text(text, rule["kind"], rule["width"])
-        value = F.when(text == "", rule["fallback"]).otherwise(canonical)
-        return F.struct((text == "").alias("empty"), value.alias("value"))
-
-    def judge(cell: Column, rule: Column) -> Column:
-        reason = F.when(cell["empty"], rule["if_empty"]).otherwise(rule["if_invalid"])
-        return F.struct(
-            rule["name"].alias("name"),
-            cell["empty"].alias("empty"),
-            cell["value"].alias("value"),
-            F.when(cell["value"].isNull(), reason).alias("fault"),
-        )
-
-    cells = F.col("_fields")
-    for step in (clean, convert, judge):
-        cells = F.zip_with(cells, layout, step)
-    well_shaped = F.size("_fields") == F.size(layout)
-    # Exploding a one-element array stops Spark from copying the parser into later filters.
-    return (
-        lines.withColumn("_fields", split_fields(F.col("line_text")))
-        .withColumn("cells", F.explode(F.array(F.when(well_shaped, cells))))
-        .drop("_fields")
-    )
 
+    def letter(field: Field) -> str:
+        conditions = {**_fault_conditions(field), EMPTY: f"{_text(field)} = ''"}
+        cases = [f"WHEN {test} THEN '{STATE_LETTERS[state]}'" for state, test in conditions.items()]
+        return f"CASE {' '.join(cases)} ELSE '.' END"
 
-def parse_lines(lines: DataFrame, file_names: Collection[str] = EXTRACTS) -> DataFrame:
-    """Add canonical ``values`` and, for a faulty line, the leftmost ``fault`` and ``column_name``."""
-    first = F.get(F.filter("cells", lambda cell: cell["fault"].isNotNull()), 0)
-    verdict = {
-        "values": F.col("cells.value"),
-        "fault": F.when(F.col("cells").isNull(), SHAPE).otherwise(first["fault"]),
-        "column_name": first["name"],
-    }
-    return judge_fields(lines, file_names).withColumns(verdict).drop("cells")
+    states = f"IF({_WELL_SHAPED}, concat({', '.join(map(letter, spec.fields))}), NULL) AS states"
+    return _convert(lines, spec).selectExpr(*lines.columns, states)
 
 
-def coerce_types(parsed: DataFrame, file_name: str) -> DataFrame:
-    """The parsed lines of one file with their verdicts and the typed columns of its table."""
-    typed = [
-        f"CAST(`values`[{position}] AS {field.data_type.simpleString()}) AS {field.name}"
-        for position, field in enumerate(EXTRACTS[file_name].fields)
+def _convert(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add whether the line is well shaped and, for every field, its cleaned text and its value."""
+    texts = [
+        f"{cleaned_sql(f'get(_fields, {position})', field)} AS {_text(field)}"
+        for position, field in enumerate(spec.fields)
     ]
-    return parsed.where(F.col("file_name") == file_name).selectExpr(*QUARANTINE_COLUMNS, *typed)
+    well_shaped = f"array_size(_fields) <=> {len(spec.fields)} AS {_WELL_SHAPED}"
+    values = [f"{converted_sql(_text(field), field)} AS {field.name}" for field in spec.fields]
+    split = lines.withColumn("_fields", split_fields(F.col("line_text")))
+    return split.selectExpr(*lines.columns, well_shaped, *texts).selectExpr("*", *values)
 
 
-def sound_rows(parsed: DataFrame, file_name: str) -> DataFrame:
-    """The typed rows of one file's lines that have no fault."""
-    return coerce_types(parsed, file_name).where(F.col("fault").isNull())
+def _text(field: Field) -> str:
+    return f"_{field.name}_text"
+
+
+def _fault_conditions(field: Field) -> dict[str, str]:
+    """The faults that a field can have, each with the SQL condition under which it does."""
+    if field.kind is Kind.SERIAL:
+        return {}
+    textual = field.kind in (Kind.CODE, Kind.IDENTIFIER, Kind.TEXT)
+    faults = {TOO_LONG if textual else BAD_VALUE: f"{field.name} IS NULL AND {_text(field)} != ''"}
+    if field.required and not field.default:
+        faults[MISSING] = f"{_text(field)} = ''"
+    return faults

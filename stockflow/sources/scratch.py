@@ -33,12 +33,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark)}/{unique_name(purpose)}"
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a written copy, which outlives any executor.
 
     Unlike a checkpoint, the copy can be pruned by column and has a size that Spark can plan with.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -13,8 +13,7 @@ import copy
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stockflow.operators.frames import local_frame
@@ -93,11 +92,11 @@ class Snapshot(Tables):
         """Whether what ``job`` worked out from the rows it has seen still holds."""
         return job in self.manifest.seen
 
-    def unseen(self, dataset: str, job: str, schema: str | None = None) -> DataFrame:
-        """The rows appended since ``job`` last marked the dataset as seen."""
+    def unseen(self, table: str, job: str) -> DataFrame:
+        """The rows appended to a table since ``job`` last marked it as seen."""
         seen = set(self.manifest.seen.get(job, []))
-        fresh = [path for path in self.folders(dataset) if path not in seen]
-        return read_folders(self.spark, fresh, schema or SCHEMAS[dataset])
+        fresh = [path for path in self.folders(table) if path not in seen]
+        return read_folders(self.spark, fresh, SCHEMAS[table])
 
 
 class Draft(Snapshot):
@@ -116,13 +115,11 @@ class Draft(Snapshot):
         rows.write.parquet(folder)
         return folder
 
-    def append(self, dataset: str, rows: DataFrame) -> int:
-        """Add rows to a dataset and say how many they were."""
-        written = Observation()
-        folder = self.write(dataset, rows.observe(written, F.count("*").alias("rows")))
-        added = written.get["rows"]
-        self.manifest.folders.setdefault(dataset, []).extend([folder] if added else [])
-        return added
+    def append(self, dataset: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a dataset, and return them as they were written."""
+        folder = self.write(dataset, rows)
+        self.manifest.folders.setdefault(dataset, []).append(folder)
+        return read_folders(self.spark, [folder], rows.schema)
 
     def replace(self, dataset: str, rows: DataFrame) -> None:
         """Make the rows all that the dataset holds."""
@@ -168,13 +165,13 @@ class Warehouse:
         """A draft that starts with nothing, whatever the warehouse holds now."""
         return Draft(self.spark, self.root, Manifest(self.latest_version() + 1))
 
-    def adopt(self, tables: Snapshot) -> Snapshot:
-        """Make existing tables the warehouse's content by pointing at their files, not copying."""
+    def draft_from(self, tables: Snapshot) -> Draft:
+        """A draft that starts as tables stored elsewhere. It points at their files, uncopied."""
         draft = self.blank_draft()
         for dataset, folders in tables.manifest.folders.items():
             if _table_of(dataset) in TABLES:
                 draft.manifest.folders[dataset] = list(folders)
-        return draft.publish()
+        return draft
 
 
 def _table_of(dataset: str) -> str:
@@ -215,5 +212,5 @@ def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
 def scratch_warehouse(tables: Snapshot) -> Warehouse:
     """A throwaway warehouse that starts from the given tables and never writes to them."""
     warehouse = Warehouse(tables.spark, scratch_path(tables.spark, "warehouse"))
-    warehouse.adopt(tables)
+    warehouse.draft_from(tables).publish()
     return warehouse

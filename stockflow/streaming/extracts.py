@@ -7,20 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.functions.values import sum_or_zero
-from stockflow.jobs.loading import QUARANTINE
 from stockflow.operators.frames import union_all
 from stockflow.plans.views import ledger_entries
 from stockflow.schema import ARCHIVE_TABLE, STOCK_KEY, file_of
-from stockflow.sources.parsing import QUARANTINE_COLUMNS, data_lines, parse_lines, sound_rows
-from stockflow.sources.warehouse import Draft, Tables, open_tables
+from stockflow.sources.parsing import QUARANTINE_COLUMNS, QUARANTINE_SCHEMA, parse_file, sound
+from stockflow.sources.warehouse import Tables, open_tables
 from stockflow.streaming.tables import KeyedTable, Sink, stream_table
 
 _MOVEMENTS = file_of("mb51")
-_LEDGER = "ledger"
-_LEDGER_SCHEMA = (
+_INGESTED_SCHEMA = (
     "delivery_no bigint, line_no bigint, location_id string, material_id string, quantity double, "
     "movement_type string, entry_date date, requisition_date date, movement_value_euro double, "
-    "reservation_id string, mrp_priority string"
+    f"reservation_id string, mrp_priority string, rejection struct<{QUARANTINE_SCHEMA}>, "
+    "sound boolean"
 )
 
 STOCK_BALANCES = KeyedTable(
@@ -30,28 +29,26 @@ STOCK_BALANCES = KeyedTable(
 )
 
 
-def _parsed_movements(lines: DataFrame) -> DataFrame:
-    return parse_lines(data_lines(lines, [_MOVEMENTS]), [_MOVEMENTS])
-
-
 def start_movement_ingest(lines: DataFrame, tables: Tables, sink: Sink) -> StreamingQuery:
-    """Turn arriving movement lines into a growing euro ledger; faulty ones go to the quarantine."""
+    """Turn arriving movement lines into a growing euro ledger; faulty ones go to the quarantine.
 
-    def write(draft: Draft, parsed: DataFrame) -> None:
-        parsed.persist()
-        try:
-            movements = sound_rows(parsed, _MOVEMENTS)
-            draft.append(_LEDGER, ledger_entries(movements, tables, "delivery_no", "line_no"))
-            draft.append(QUARANTINE, parsed.dropna(subset="fault").select(*QUARANTINE_COLUMNS))
-        finally:
-            parsed.unpersist()
-
-    return sink.start(_parsed_movements(lines), write)
+    Both are partitions of one output, so a line is parsed once and committed once.
+    """
+    is_sound = F.col("fault").isNull()
+    verdict = {"sound": is_sound, "rejection": F.when(~is_sound, F.struct(*QUARANTINE_COLUMNS))}
+    parsed = parse_file(lines, _MOVEMENTS).withColumns(verdict)
+    entries = ledger_entries(parsed, tables, "delivery_no", "line_no", *verdict)
+    return sink.start_appending(entries, partition_by="sound")
 
 
 def read_ledger(sink: Sink) -> DataFrame:
     """The ledger that :func:`start_movement_ingest` has written so far."""
-    return sink.snapshot().read(_LEDGER, _LEDGER_SCHEMA)
+    return sink.appended(_INGESTED_SCHEMA).where("sound").drop("sound", "rejection")
+
+
+def read_quarantine(sink: Sink) -> DataFrame:
+    """The lines that :func:`start_movement_ingest` has set aside so far, with the reasons."""
+    return sink.appended(_INGESTED_SCHEMA).where("NOT sound").select("rejection.*")
 
 
 def start_stock_balance(lines: DataFrame, opening: DataFrame, sink: Sink) -> StreamingQuery:
@@ -59,10 +56,8 @@ def start_stock_balance(lines: DataFrame, opening: DataFrame, sink: Sink) -> Str
 
     The snapshot is a stream as well, so it enters the state once and no later batch reads it.
     """
-    movements = sound_rows(_parsed_movements(lines), _MOVEMENTS)
-    changes = union_all(
-        [opening.select(*STOCK_KEY, "unrestricted"), movements.select(*STOCK_KEY, "line_no", "quantity")]
-    )
+    movements = sound(parse_file(lines, _MOVEMENTS)).select(*STOCK_KEY, "line_no", "quantity")
+    changes = union_all([opening.select(*STOCK_KEY, "unrestricted"), movements])
     balances = changes.groupBy(*STOCK_KEY).agg(
         sum_or_zero("unrestricted").alias("opening_stock"),
         F.count("line_no").alias("movements"),

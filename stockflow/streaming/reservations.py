@@ -16,7 +16,6 @@ from stockflow.schema import RESERVATION_KEY
 from stockflow.sources.warehouse import Draft
 from stockflow.streaming.tables import Sink, stream_table
 
-_JOB = "pairing"
 _LINES, _ISSUES, _PAIRS = "lines", "issues", "pairs"
 _MATCH_KEY = ["reservation_id", "material_id"]
 _SCHEMAS = {
@@ -44,10 +43,8 @@ def start_reservation_issues(
 
     def write(draft: Draft, arrived: DataFrame) -> None:
         old_lines = draft.read(_LINES, _SCHEMAS[_LINES])
-        draft.append(_LINES, arrived.select(*lines.columns).dropna())
-        draft.append(_ISSUES, arrived.select(*issues.columns).dropna())
-        new_lines = draft.unseen(_LINES, _JOB, _SCHEMAS[_LINES])
-        new_issues = draft.unseen(_ISSUES, _JOB, _SCHEMAS[_ISSUES])
+        new_lines = draft.append(_LINES, arrived.select(*lines.columns).dropna())
+        new_issues = draft.append(_ISSUES, arrived.select(*issues.columns).dropna())
         all_issues = draft.read(_ISSUES, _SCHEMAS[_ISSUES])
 
         after_new_lines = _near(F.col("entry_date"), new_lines, "creation_date", 0, max_days)
@@ -57,7 +54,6 @@ def start_reservation_issues(
             _pairs(old_lines.where(before_new_issues), new_issues, max_days),
         ]
         draft.append(_PAIRS, union_all(pairs))
-        draft.mark_seen([_LINES, _ISSUES], _JOB)
 
     return sink.start(union_all([lines, issues]), write)
 

@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stockflow.sources.scratch import scratch_path
-from stockflow.sources.warehouse import SCHEMAS, Draft, Manifest, Snapshot, Warehouse
+from stockflow.sources.warehouse import SCHEMAS, Draft, Manifest, Snapshot, Warehouse, read_folders
 
-_ROWS = "rows"
+_ROWS, _APPENDED = "rows", "appended"
 # Changed rows pile up in one folder per batch; at this many folders they are merged into one.
 _MERGE_AT = 16
 
@@ -67,8 +67,22 @@ class Sink:
             else:
                 raise RuntimeError(f"batch {batch_id} cannot follow version {published} of {root}")
 
-        writer = stream.writeStream.outputMode("update").foreachBatch(commit)
-        return writer.option("checkpointLocation", f"{root}/_checkpoint").trigger(**self._trigger).start()
+        return self._launch(stream.writeStream.outputMode("update").foreachBatch(commit))
+
+    def start_appending(self, stream: DataFrame, partition_by: str) -> StreamingQuery:
+        """Append the rows with Spark's own file sink, for a stream that never changes a row."""
+        files = stream.writeStream.format("parquet").partitionBy(partition_by)
+        return self._launch(files.option("path", f"{self._warehouse.root.path}/{_APPENDED}"))
+
+    def appended(self, schema: str) -> DataFrame:
+        """The rows that :meth:`start_appending` has committed."""
+        root = self._warehouse.root
+        folders = [f"{root.path}/{_APPENDED}"] if root.exists(_APPENDED) else []
+        return read_folders(self._warehouse.spark, folders, schema)
+
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        checkpoint = f"{self._warehouse.root.path}/_checkpoint"
+        return writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
 
 
 class KeyedTable:
