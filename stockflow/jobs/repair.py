@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stockflow.jobs.loading import replace_load
 from stockflow.jobs.worklist import export_worklist
-from stockflow.operators.frames import local_frame
+from stockflow.operators.frames import count_rows, local_frame
 from stockflow.operators.keys import orphan_keys
 from stockflow.plans import integrity
 from stockflow.plans.admission import BACKFILLED
@@ -187,7 +187,7 @@ def run_repair_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per foreign key: the rows that violate it before and after the repair, and parents added."""
     warehouse = complete_scratch_warehouse(open_tables(spark, data_dir))
     before, draft = warehouse.snapshot(), warehouse.draft()
-    added = repair_integrity(draft)
+    added = count_rows(repair_integrity(draft))
     stages = {
         "violations_before": integrity.foreign_key_violations(before),
         "violations_after": stored_violations(draft.publish()),
