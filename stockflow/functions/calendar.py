@@ -13,6 +13,11 @@ def month_of(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def month_start(day: Column | str) -> Column:
+    """The first day of a date's month, which is much cheaper to group by than its text."""
+    return F.trunc(day, "month")
+
+
 def is_month(month: str) -> Column:
     """Whether the text is a real month written yyyy-MM."""
     return F.col(month).rlike(MONTH_PATTERN)

@@ -8,6 +8,7 @@ from stockflow.jobs.load_log import close_delivery, load_log
 from stockflow.jobs.loading import create_tables, load_delivery, seed_dimension
 from stockflow.plans.views import publish_views
 from stockflow.schema import EXTRACTED_TABLES, file_of
+from stockflow.session import together
 from stockflow.sources.archive import Archive
 from stockflow.sources.deliveries import read_delivery
 from stockflow.sources.files import Folder
@@ -30,14 +31,14 @@ def initial_load(
     Rejected lines go to the quarantine, missing materials to the worklist, and the dimensions are
     repaired. The result appears as one new version, over which the nine views are published.
     """
-    delivery = read_delivery(spark, extract_dir, delivery_no, _INITIAL_FILES)
     draft = create_tables(Warehouse(spark, root))
-    loads = [
-        seed_dimension(draft, "locations", locations),
-        seed_dimension(draft, "movement_types", movement_types),
-        *load_delivery(draft, delivery),
-    ]
-    built = close_delivery(draft, delivery_no, loads)
+    delivery, *seeds = together(
+        spark,
+        lambda: read_delivery(spark, extract_dir, delivery_no, _INITIAL_FILES),
+        lambda: seed_dimension(draft, "locations", locations),
+        lambda: seed_dimension(draft, "movement_types", movement_types),
+    )
+    built = close_delivery(draft, delivery_no, [*seeds, *load_delivery(draft, delivery)])
     publish_views(built)
     return built
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
 from stockflow.jobs.loading import Load
-from stockflow.jobs.repair import repair_integrity
+from stockflow.jobs.repair import backfill_dimensions, record_violations
 from stockflow.operators.frames import count_rows, local_frame
 from stockflow.schema import TABLES
+from stockflow.session import together
 from stockflow.sources.warehouse import Draft, Snapshot, read_folders
 
 _LOAD_LOG = "load_log"
@@ -27,20 +28,30 @@ def table_sizes(tables: Snapshot, names: Iterable[str] = TABLES) -> dict[str, in
 
 def close_delivery(draft: Draft, delivery_no: int, loads: Iterable[Load]) -> Snapshot:
     """Repair the loaded draft, log the delivery and make all its changes visible together."""
-    written = {}
-    for table, rows in repair_integrity(draft, delivery_no).items():
-        written[table, "backfilled"] = rows
+    backfilled = backfill_dimensions(draft, delivery_no)
+    together(
+        draft.spark,
+        lambda: record_violations(draft),
+        lambda: _log_delivery(draft, delivery_no, loads, backfilled),
+    )
+    draft.manifest.deliveries.append(delivery_no)
+    return draft.publish()
+
+
+def _log_delivery(
+    draft: Draft, delivery_no: int, loads: Iterable[Load], backfilled: Mapping[str, DataFrame]
+) -> None:
+    written = {(table, "final"): draft[table] for table in TABLES}
+    written |= {(table, "backfilled"): rows for table, rows in backfilled.items()}
     for load in loads:
         for measure, folders in (("loaded", load.loaded), ("rejected", load.rejected)):
             written[load.table, measure] = read_folders(draft.spark, folders, "line_no bigint")
-    counts = count_rows(written | {(table, "final"): draft[table] for table in TABLES})
+    counts = count_rows(written)
     entries = [
         (delivery_no, table, *(counts.get((table, measure), 0) for measure in _MEASURES))
         for table in TABLES
     ]
     draft.append(_LOAD_LOG, local_frame(draft.spark, entries, _LOAD_LOG_SCHEMA).coalesce(1))
-    draft.manifest.deliveries.append(delivery_no)
-    return draft.publish()
 
 
 def load_log(tables: Snapshot) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.rules import is_placeholder
 from stockflow.operators.frames import union_all
-from stockflow.operators.keys import assign_ids
+from stockflow.operators.numbering import assign_ids
 from stockflow.plans.admission import REPLACED, admit
 from stockflow.schema import EXTRACTS, SNAPSHOT_TABLES, TABLES, TableSpec
 from stockflow.session import in_parallel

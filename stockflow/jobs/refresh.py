@@ -14,7 +14,7 @@ from stockflow.jobs.repair import complete_scratch_warehouse, report_and_backfil
 from stockflow.jobs.worklist import read_worklist
 from stockflow.operators.frames import local_frame, union_all
 from stockflow.schema import HISTORY_TABLES, MATERIAL_USERS, SNAPSHOT_TABLES, file_of
-from stockflow.session import in_parallel
+from stockflow.session import in_parallel, together
 from stockflow.sources.archive import Archive
 from stockflow.sources.deliveries import fingerprint, present_extracts, read_extract
 from stockflow.sources.warehouse import Draft, Snapshot, Warehouse, open_tables, scratch_warehouse
@@ -60,10 +60,14 @@ def load_resumably(
     return list(loads.values())
 
 
-def prepare_rehearsal(spark: SparkSession, data_dir: str) -> tuple[Warehouse, dict[int, str]]:
+def prepare_rehearsal(
+    spark: SparkSession, data_dir: str, file_names: Sequence[str] = REFRESHED_FILES
+) -> tuple[Warehouse, dict[int, str]]:
     """A scratch warehouse of a folder's tables, and its archived deliveries as CSV folders."""
     tables = open_tables(spark, data_dir)
-    return complete_scratch_warehouse(tables), Archive.beside(tables, REFRESHED_FILES).restore()
+    archive = Archive.beside(tables, file_names)
+    warehouse, folders = together(spark, lambda: complete_scratch_warehouse(tables), archive.restore)
+    return warehouse, folders
 
 
 def run_periodic_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Repairing the dimensions: placeholder rows for the keys that other tables point at in vain.
 
-A backfill only adds rows, and a second run adds none. Each returns the rows that it added.
+A backfill only adds rows, and a second run adds none. Each returns the rows that it added. The work
+grows with the history appended since the last repair, not with all of it.
 """
 
 from __future__ import annotations
@@ -102,17 +103,32 @@ def report_and_backfill_materials(draft: Draft, delivery_no: int | None = None)
     return backfill_materials(draft, missing)
 
 
-def repair_integrity(draft: Draft, delivery_no: int | None = None) -> dict[str, DataFrame]:
-    """Export the worklist, run the five backfills and store the violations that remain.
-
-    Returns the rows added per table. The work grows with the history appended since the last
-    repair, not with all of it.
-    """
+def backfill_dimensions(draft: Draft, delivery_no: int | None = None) -> dict[str, DataFrame]:
+    """Export the worklist and run the five backfills. Returns the rows added to each table."""
     materials = partial(report_and_backfill_materials, delivery_no=delivery_no)
     first = {"zmm001": materials, "sp99": backfill_valuations, "zmrp": backfill_planning}
-    added = _side_by_side(draft, first) | backfill_from_master(draft)
-    draft.replace(VIOLATIONS, _remaining_violations(draft))
+    return _side_by_side(draft, first) | backfill_from_master(draft)
+
+
+def record_violations(draft: Draft) -> None:
+    """Check the foreign keys of a backfilled draft, store what still breaks them and call it done.
+
+    Only new history is checked. Its parents never lose keys, so the older findings stand.
+    """
+    found = integrity.foreign_key_violations(draft, children=unrepaired(draft))
+    if draft.has_seen(_JOB):
+        of_history = [key.name for key in FOREIGN_KEYS if key.child in _APPENDED_CHILDREN]
+        known = stored_violations(draft).where(F.col("constraint_name").isin(of_history))
+        keys = found.unionByName(known).groupBy("constraint_name", "key")
+        found = keys.agg(F.sum("child_rows").alias("child_rows"))
+    draft.replace(VIOLATIONS, found)
     draft.mark_seen(_APPENDED_CHILDREN, _JOB)
+
+
+def repair_integrity(draft: Draft) -> dict[str, DataFrame]:
+    """Backfill the dimensions and record the violations that remain. Returns the rows added."""
+    added = backfill_dimensions(draft)
+    record_violations(draft)
     return added
 
 
@@ -121,16 +137,6 @@ def stored_violations(tables: Snapshot) -> DataFrame:
     return tables.read(VIOLATIONS, integrity.VIOLATION_SCHEMA)
 
 
-def _remaining_violations(draft: Draft) -> DataFrame:
-    """Old history is represented by its known violations; its other keys keep their parents."""
-    keys = integrity.referenced_keys(unrepaired(draft))
-    if draft.has_seen(_JOB):
-        of_history = [key.name for key in FOREIGN_KEYS if key.child in _APPENDED_CHILDREN]
-        known = stored_violations(draft).where(F.col("constraint_name").isin(of_history))
-        keys = keys.unionByName(known)
-    return integrity.without_parent(keys, draft)
-
-
 def adopt_tables(tables: Snapshot, root: str) -> Warehouse:
     """Start a warehouse from existing tables; absent categories come from the first delivery."""
     warehouse = Warehouse(tables.spark, root)

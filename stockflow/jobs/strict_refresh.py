@@ -6,7 +6,6 @@ from collections import Counter
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockflow.jobs.load_log import close_delivery, table_sizes
 from stockflow.jobs.loading import load_delivery

@@ -7,14 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.jobs.loading import append_load
-from stockflow.jobs.repair import backfill_from_master, complete_scratch_warehouse
+from stockflow.jobs.refresh import prepare_rehearsal
+from stockflow.jobs.repair import backfill_from_master
 from stockflow.operators.frames import union_all
 from stockflow.plans.admission import STORED
 from stockflow.schema import MASTER_SUPPLEMENT, TABLES
 from stockflow.session import in_parallel
-from stockflow.sources.archive import Archive
 from stockflow.sources.deliveries import Delivery, read_delivery
-from stockflow.sources.warehouse import Snapshot, Warehouse, open_tables
+from stockflow.sources.warehouse import Snapshot, Warehouse
 
 
 def supplement_master(spark: SparkSession, extract_dirs: Mapping[int, str], root: str) -> Snapshot:
@@ -38,9 +38,8 @@ def supplement_master(spark: SparkSession, extract_dirs: Mapping[int, str], root
 
 def run_supplement_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master after all archived supplements, with each record's origin, group and category."""
-    tables = open_tables(spark, data_dir)
-    folders = Archive.beside(tables, [MASTER_SUPPLEMENT]).restore()
-    merged = supplement_master(spark, folders, complete_scratch_warehouse(tables).root.path)
+    warehouse, folders = prepare_rehearsal(spark, data_dir, [MASTER_SUPPLEMENT])
+    merged = supplement_master(spark, folders, warehouse.root.path)
     return (
         merged.with_lineage("zmm001")
         .select(*TABLES["zmm001"].columns, "origin")

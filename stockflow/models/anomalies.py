@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.values import not_negative, or_zero, to_euro
+from stockflow.functions.values import not_negative, or_default, or_zero, to_euro
 from stockflow.operators.lookups import lookup, with_exchange_rate
-from stockflow.operators.ordered import SLICE, running, running_count
+from stockflow.operators.numbering import with_rank
+from stockflow.operators.skew import join_null_safe, join_summary
 from stockflow.schema import STOCK_KEY
 from stockflow.sources.scratch import materialize
 from stockflow.sources.warehouse import Tables, open_tables
@@ -52,7 +53,7 @@ def _with_signals(tables: Tables) -> DataFrame:
     unit_price = F.try_divide(F.abs(to_euro("movement_value")), F.abs("quantity"))
     return with_exchange_rate(tables["mb51"], tables["locations"], tables["zfi"]).withColumns(
         {
-            "cell_key": F.struct(*_CELL),
+            "cell": F.xxhash64(*(or_default(name, "") for name in _CELL)),
             "size": F.log1p(F.abs("quantity")),
             "price": F.log(unit_price + 0.01),
             "timing": F.asinh(F.datediff("entry_date", "requisition_date")),
@@ -60,43 +61,54 @@ def _with_signals(tables: Tables) -> DataFrame:
     )
 
 
-def _learn_profiles(measured: DataFrame, zmm001: DataFrame) -> DataFrame:
+def _powers(value: Column) -> list[Column]:
+    return [F.when(value.isNotNull(), 1.0), value, value * value]
+
+
+def _peer_sums(measured: DataFrame, zmm001: DataFrame) -> DataFrame:
     """One row per cell, with a struct of sums ``of_<peers>`` for itself and each wider group."""
-    powers = [
-        F.sum(F.pow(signal.name, power)).alias(f"{signal.name}_{power}")
+    sums = [
+        F.sum(term).alias(f"{signal.name}_{power}")
         for signal in _SIGNALS
-        for power in range(3)
+        for power, term in enumerate(_powers(F.col(signal.name)))
     ]
-    summed = measured.groupBy(*_CELL).agg(F.count("*").alias("movements"), *powers)
+    summed = measured.groupBy("cell", *_CELL).agg(F.count("*").alias("movements"), *sums)
     cells = materialize(lookup(summed, zmm001, ["material_id"], "material_group"))
     totals = F.struct(*(F.sum(name).alias(name) for name in _SUMS))
-    profiles = cells.withColumn("of_cell", F.struct(*_SUMS))
-    for peers, columns in _PEERS.items():
-        key = F.struct(*columns).alias("peer_key")
-        wider = cells.groupBy(key).agg(totals.alias(f"of_{peers}"))
-        profiles = profiles.withColumn("peer_key", key).join(wider, "peer_key")
-    sums = [f"of_{peers}" for peers in ("cell", *_PEERS)]
-    return materialize(profiles.select(F.struct(*_CELL).alias("cell_key"), *sums))
+    result = cells.withColumn("of_cell", F.struct(*_SUMS))
+    for peers, key in _PEERS.items():
+        wider = materialize(cells.groupBy(*key).agg(totals.alias(f"of_{peers}")))
+        result = join_null_safe(result, wider, key, "left")
+    return result
 
 
-def _deviation(signal: _Signal) -> Column:
-    """Standard deviations from the other peers, among whom the wider group counts as one more."""
-    value = F.col(signal.name)
-    near, wide = F.col(f"of_{signal.peers}"), F.col(f"of_{signal.wider_peers}")
+def _learn_profiles(measured: DataFrame, zmm001: DataFrame) -> DataFrame:
+    """Per cell: how rare its type is, and each signal's sums with the wider group as one more peer."""
 
-    def moment(power: int) -> Column:
-        total, count = f"{signal.name}_{power}", f"{signal.name}_0"
-        return (near[total] - F.pow(value, power) + wide[total] / wide[count]) / near[count]
+    def smoothed(signal: _Signal) -> list[Column]:
+        near, wide = F.col(f"of_{signal.peers}"), F.col(f"of_{signal.wider_peers}")
+        count, *totals = (f"{signal.name}_{power}" for power in range(3))
+        blended = [(near[name] + wide[name] / wide[count]).alias(name) for name in totals]
+        return [near[count].alias(count), *blended]
 
-    variance = not_negative(moment(2) - F.pow(moment(1), 2)) + signal.min_spread**2
-    return or_zero(F.abs(value - moment(1)) / F.sqrt(variance))
+    at_plant = F.col("of_plant_and_type.movements") / F.col("of_plant.movements")
+    type_share = (F.col("of_cell.movements") - 1 + at_plant) / F.col("of_stock_row.movements")
+    sums = [column for signal in _SIGNALS for column in smoothed(signal)]
+    return _peer_sums(measured, zmm001).select("cell", type_share.alias("type_share"), *sums)
+
+
+def _deviation(signal: _Signal) -> Column:
+    """Standard deviations from the peers, once the movement itself is taken out of their sums."""
+    value = F.col(signal.name)
+    count, total, squares = (F.col(f"{signal.name}_{power}") for power in range(3))
+    mean = (total - value) / count
+    variance = not_negative((squares - value * value) / count - mean * mean)
+    return or_zero(F.abs(value - mean) / F.sqrt(variance + signal.min_spread**2))
 
 
 def _type_surprise() -> Column:
-    """How rare the movement's type is for its stock row, as the deviation that is equally rare."""
-    at_plant = F.col("of_plant_and_type.movements") / F.col("of_plant.movements")
-    share = (F.col("of_cell.movements") - 1 + at_plant) / F.col("of_stock_row.movements")
-    return F.sqrt(F.abs(2 * F.log(share)))
+    """The deviation that would be about as rare as the movement's type is for its stock row."""
+    return F.sqrt(F.abs(2 * F.log("type_share")))
 
 
 def unusual_movements(tables: Tables) -> DataFrame:
@@ -107,13 +119,14 @@ def unusual_movements(tables: Tables) -> DataFrame:
     """
     measured = _with_signals(tables)
     aspects = {signal.name: _deviation(signal) for signal in _SIGNALS} | {"type": _type_surprise()}
-    judged = measured.join(_learn_profiles(measured, tables["zmm001"]), "cell_key").select(
+    profiles = _learn_profiles(measured, tables["zmm001"])
+    judged = join_summary(measured, profiles, ["cell"], "left").select(
         "movement_id",
         *_CELL,
         "entry_date",
         "quantity",
         to_euro("movement_value").alias("movement_value_euro"),
-        *(F.round(score, 4).alias(f"{name}_score") for name, score in aspects.items()),
+        *((F.rint(score * 1000) / 1000).alias(f"{name}_score") for name, score in aspects.items()),
     )
     scores = {name: F.col(f"{name}_score") for name in aspects}
     labelled = [F.struct(score.alias("z"), F.lit(name).alias("name")) for name, score in scores.items()]
@@ -122,8 +135,7 @@ def unusual_movements(tables: Tables) -> DataFrame:
         F.sqrt(sum(score * score for score in scores.values())).alias("score"),
         F.greatest(*labelled)["name"].alias("reason"),
     )
-    most_first = [F.desc("score"), "movement_id"]
-    return running(materialize(scored), [], most_first, {"audit_rank": running_count()}).drop(SLICE)
+    return with_rank(materialize(scored), [F.desc("score"), "movement_id"], "audit_rank")
 
 
 def run_unusual_movements(spark: SparkSession, data_dir: str) -> DataFrame:

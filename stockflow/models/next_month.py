@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import month_number
 from stockflow.functions.values import not_negative, or_default
 from stockflow.operators.filters import in_stock, latest_months
+from stockflow.operators.ordered import Frame, monthly_series
 from stockflow.schema import STOCK_KEY
 from stockflow.sources.scratch import materialize
 from stockflow.sources.warehouse import Tables, open_tables
@@ -39,38 +40,38 @@ class _Backtest:
 
 def _features() -> Column:
     """How a series looks at the end of a month, from that month and earlier ones only."""
-    series = Window.partitionBy(*STOCK_KEY).orderBy("month_of_stock")
-    quarter, year = series.rowsBetween(-2, 0), series.rowsBetween(-11, 0)
+    series = monthly_series("month_of_stock")
+    so_far = series.rowsBetween(*Frame.THROUGH.value)
     issued, stock = not_negative("issued_quantity"), not_negative("stock_quantity")
-    level = F.avg(F.log1p(issued)).over(year)
-    youth = 1 / F.count("*").over(year)
+    level = F.avg(F.log1p(issued)).over(so_far)
+    youth = 1 / F.count("*").over(so_far)
 
     def share_of_months(condition: Column) -> Column:
-        return F.avg(or_default(condition, False).cast("double")).over(year)
+        return F.count_if(condition).over(so_far) * youth
 
     def pressure(demand: Column) -> Column:
         return or_default(F.try_divide(demand, demand + stock), 0.0)
 
     return F.array(
         F.log1p(issued),
-        F.avg(F.log1p(issued)).over(quarter),
+        F.avg(F.log1p(issued)).over(series.rowsBetween(-3, 0)),
         level,
         youth,
         level * youth,
-        F.log1p(F.avg(issued).over(year)),
+        F.log1p(F.avg(issued).over(so_far)),
         F.log1p(stock),
         F.log1p(not_negative("received_quantity")),
         share_of_months(issued > 0),
         share_of_months(F.col("stock_quantity") <= 0),
-        pressure(F.avg(issued).over(year)),
-        pressure(F.max(issued).over(year)),
+        pressure(F.avg(issued).over(so_far)),
+        pressure(F.max(issued).over(so_far)),
     )
 
 
 def _backtest(mcba: DataFrame, outcome: str) -> _Backtest:
     target, base, *_ = [*latest_months(mcba, 2), None, None]
     month = F.col("month_of_stock")
-    series = Window.partitionBy(*STOCK_KEY).orderBy(month)
+    series = monthly_series("month_of_stock")
     number = month_number("month_of_stock")
     next_outcome = F.when(F.lead(number).over(series) == number + 1, F.lead(outcome).over(series))
     rows = materialize(

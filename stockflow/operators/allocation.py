@@ -26,6 +26,7 @@ from stockflow.operators.ordered import (
     running_sum,
     split_groups,
 )
+from stockflow.operators.skew import join_summary
 from stockflow.session import task_rows
 from stockflow.sources.scratch import materialize
 
@@ -100,7 +101,7 @@ def _granted_positions(sliced: DataFrame) -> DataFrame:
         summed = materialize(over_slices(waiting, {"_taken": taken}))
         turning_point = F.min(F.struct(POSITION, left_after)).alias("_turn")
         turns = summed.where(small != fits).groupBy(GROUP).agg(turning_point)
-        judged = summed.join(turns, GROUP, "left")
+        judged = join_summary(summed, turns, [GROUP], "left")
         granted.append(judged.where(fits & ~beyond).select(POSITION))
         later = judged.where(beyond).select(*line, "_turn.stock")
         waiting = materialize(later.where(quantity <= stock))
@@ -129,9 +130,8 @@ def release_kits(needs: DataFrame) -> DataFrame:
 def _certain_kits(waiting: DataFrame) -> DataFrame:
     """Kits that fail even if no earlier one takes anything, or succeed even if all do."""
     refused = waiting.where(F.col("quantity") > F.col("stock")).select("kit").distinct()
-    possible = waiting.join(refused, "kit", "left_anti")
-    demand = {"queued": running_sum("quantity")}
-    queues = running(possible, ["item"], _KIT_TURN, demand, sized_by=waiting)
+    possible = join_summary(waiting, refused, ["kit"], "left_anti")
+    queues = running(possible, ["item"], _KIT_TURN, {"queued": running_sum("quantity")})
     safe = F.bool_and(F.col("queued") <= F.col("stock")).alias("released")
     released = queues.groupBy("kit").agg(safe).where("released")
     return released.unionByName(refused.withColumn("released", F.lit(False)))
@@ -141,7 +141,7 @@ def _replayed_kits(waiting: DataFrame) -> DataFrame:
     """The first kits of each competing set, as many as fit a task, decided one by one."""
     demand = waiting.groupBy("item", "stock").agg(F.sum("quantity").alias("demand"))
     scarce = demand.where(F.col("demand") > F.col("stock"))
-    contested = materialize(waiting.join(scarce, "item", "left_semi"))
+    contested = materialize(join_summary(waiting, scarce.select("item"), ["item"], "left_semi"))
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rivals, left = None, {}
@@ -188,5 +188,5 @@ def _still_waiting(waiting: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     served = waiting.join(verdicts.where("released"), "kit", "left_semi")
     taken = served.groupBy("item").agg(F.sum("quantity").alias("taken"))
-    undecided = waiting.join(verdicts, "kit", "left_anti").join(taken, "item", "left")
+    undecided = join_summary(waiting.join(verdicts, "kit", "left_anti"), taken, ["item"], "left")
     return undecided.withColumn("stock", F.col("stock") - or_zero("taken")).select(*_NEED_COLUMNS)

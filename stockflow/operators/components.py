@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.frames import union_all
+from stockflow.operators.skew import join_summary
 from stockflow.session import task_rows
 from stockflow.sources.scratch import materialize
 
@@ -16,12 +17,12 @@ from stockflow.sources.scratch import materialize
 def with_component(members: DataFrame, links: DataFrame, member: str, name: str) -> DataFrame:
     """Add the column ``name``: the lowest member that each member is joined to by any chain.
 
-    ``links`` has the text column ``member`` and a column ``link`` of any type; members with an
+    ``links`` has distinct rows of the text ``member`` and a ``link`` of any type; members with an
     equal link are joined. Each is tied to its link's lowest member only, so a link that very many
     share costs as many edges as it has members.
     """
     hubs = links.groupBy("link").agg(F.min(member).alias("b"))
-    stars = links.join(hubs, "link").select(F.col(member).alias("a"), "b")
+    stars = join_summary(links, hubs, ["link"]).select(F.col(member).alias("a"), "b")
     labels = connected_components(stars).toDF(member, name)
     return members.join(labels, member, "left").withColumn(name, F.coalesce(name, member))
 
@@ -48,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         labels = materialize(_relabel(merge, "label", labels))
     lowest = labels.groupBy("label").agg(F.min("node").alias("lowest"))
-    return labels.join(lowest, "label").select("node", F.col("lowest").alias("label"))
+    return join_summary(labels, lowest, ["label"]).select("node", F.col("lowest").alias("label"))
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:

@@ -1,15 +1,12 @@
-"""Set operations on keys, and assigning new ones."""
+"""Set operations on keys."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from stockflow.operators.frames import union_all
-from stockflow.operators.ordered import running, running_sum
-from stockflow.session import task_rows
 
 
 def distinct_keys(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -25,19 +22,3 @@ def union_keys(frames: Iterable[DataFrame], key: list[str]) -> DataFrame:
 def orphan_keys(child: DataFrame, parent: DataFrame, key: list[str]) -> DataFrame:
     """Each key of ``child`` that ``parent`` lacks, once. A key with a null is always an orphan."""
     return distinct_keys(child, key).join(parent, key, "left_anti")
-
-
-def assign_ids(rows: DataFrame, name: str, after: int, order_by: str) -> DataFrame:
-    """Number the rows ``after + 1``, ``after + 2``, ... along a unique whole-number column.
-
-    That column is cut into blocks that each fit a task, so the rows are never sorted as a whole,
-    and a retried task hands out the same ids again.
-    """
-    block = F.expr(f"{order_by} div {task_rows(rows.sparkSession)}")
-    blocked = rows.withColumn("_block", block)
-    sizes = blocked.groupBy("_block").count()
-    ends = running(sizes, [], ["_block"], {"_end": running_sum("count")})
-    offsets = ends.select("_block", (F.col("_end") - F.col("count") + after).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_block").orderBy(order_by))
-    numbered = blocked.join(offsets, "_block").withColumn(name, F.col("_offset") + within)
-    return numbered.drop("_block", "_offset")

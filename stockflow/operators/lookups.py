@@ -1,7 +1,7 @@
 """Many-to-one lookups that enrich fact rows and keep every one of them.
 
-No lookup forces a broadcast. Each joins a pruned table or an aggregate, so Spark broadcasts it if
-its measured size allows and otherwise shuffles, splitting the partitions of hot keys.
+No lookup forces a broadcast. Each joins a pruned table, so Spark broadcasts it if its measured size
+allows and otherwise shuffles, splitting the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.rules import NEVER_MOVED
 from stockflow.functions.values import or_default, or_zero, plant_price
 from stockflow.operators.filters import physical_locations, real_movements
-from stockflow.schema import LOCATION_KEY, PLANNING_KEY, STOCK_KEY, VALUATION_KEY
+from stockflow.schema import LOCATION_KEY, PLANNING_KEY, STOCK_KEY, VALUATION_KEY, finest_first
 
 POOL_KEY = [*LOCATION_KEY, "material_category"]
 
@@ -64,7 +64,7 @@ def with_last_movement(
 def with_plant_valuation(rows: DataFrame, sp99: DataFrame) -> DataFrame:
     """Add ``unit_price_euro``, the plant's price of the material in the row's month."""
     prices = sp99.withColumn("unit_price_euro", plant_price())
-    return lookup(rows, prices, VALUATION_KEY, "unit_price_euro")
+    return lookup(rows, prices, finest_first(VALUATION_KEY), "unit_price_euro")
 
 
 def with_on_hand(rows: DataFrame, mb52: DataFrame) -> DataFrame:
@@ -80,18 +80,6 @@ def with_material_category(rows: DataFrame, picps: DataFrame) -> DataFrame:
     return grouped.withColumn("material_category", category).drop("pic_number")
 
 
-def similar_stock(mb52: DataFrame, picps: DataFrame) -> DataFrame:
-    """``total_similar_stock``: usable stock pooled per location and category."""
-    pools = with_material_category(mb52, picps).groupBy(*POOL_KEY)
-    return pools.agg(F.sum("unrestricted").alias("total_similar_stock"))
-
-
-def with_similar_stock(rows: DataFrame, pooled: DataFrame) -> DataFrame:
-    """Add the result of :func:`similar_stock` to categorised rows, else 0."""
-    stocked = lookup(rows, pooled, POOL_KEY, "total_similar_stock")
-    return stocked.withColumn("total_similar_stock", or_zero("total_similar_stock"))
-
-
 def resolve_plant(zmrp: DataFrame, locations: DataFrame) -> DataFrame:
     """Add ``plant_id`` from the warehouse code alone: one row per plant that has the code."""
     return lookup(zmrp, physical_locations(locations), ["warehouse_id"], "plant_id")

@@ -12,20 +12,19 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockflow.functions.values import as_column
+from stockflow.operators.skew import KEY_NUMBER, hot_keys, join_null_safe
+from stockflow.schema import STOCK_KEY, finest_first
 from stockflow.session import task_rows
 from stockflow.sources.scratch import materialize
 
-# Columns of sliced rows: the group's keys as one struct, which joins even where a key is null; a
-# number that rises in the group's order; and the slice, which rises with it.
+# Columns of sliced rows: a number for the group, a number that rises in the group's order, and the
+# slice, which rises with it.
 GROUP, POSITION, SLICE = "_group", "_position", "_slice"
 
-# Groups are sized on a sample in which one that just fills a task has this many rows.
-_SAMPLED_ROWS = 100
-
 
 class Frame(Enum):
     """The rows of its group over which a row's aggregate runs."""
@@ -75,15 +74,13 @@ def running(
     keys: Sequence[str],
     order: Sequence[Column | str],
     aggregates: Mapping[str, Running],
-    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add a column per aggregate, run over the rows with the same ``keys`` in ``order``.
 
     Null keys form groups, and ``order`` should be unique within a group. The result also has
-    :data:`SLICE`, which is 0 for a group that stayed whole. See :func:`split_groups` for
-    ``sized_by``.
+    :data:`SLICE`, which is 0 for a group that stayed whole.
     """
-    whole, sliced = split_groups(rows, keys, order, sized_by)
+    whole, sliced = split_groups(rows, keys, order)
     result = _over_windows(whole, keys, order, aggregates).withColumn(SLICE, F.lit(0).cast("long"))
     if sliced is None:
         return result
@@ -94,54 +91,44 @@ def split_groups(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    sized_by: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit a task, and the sliced rows of the others, if any.
-
-    ``sized_by`` may give rows that are cheaper to compute and whose groups are at least as large.
-    """
-    limit = task_rows(rows.sparkSession)
-    group = F.struct(*keys) if keys else F.lit(0)
-    fraction = min(1.0, _SAMPLED_ROWS / limit)
-    sample = (rows if sized_by is None else sized_by).select(group.alias(GROUP)).sample(fraction, 0)
-    crowded = sample.groupBy(GROUP).count().where(F.col("count") > limit * fraction).select(GROUP)
-    if crowded.isEmpty():
+    """The rows of the groups that fit a task, and the sliced rows of the others, if any."""
+    hot = hot_keys(rows, keys)
+    if hot is None:
         return rows, None
-
-    # Both are written out, so that every later reader sees the same sample and the same slices.
-    crowded = materialize(crowded)
-    grouped = rows.withColumn(GROUP, group)
+    if keys:
+        numbered = hot.select(*keys, F.col(KEY_NUMBER).alias(GROUP))
+        whole = join_null_safe(rows, hot, keys, "left_anti")
+        crowded = join_null_safe(rows, numbered, keys)
+    else:
+        whole, crowded = rows.limit(0), rows.withColumn(GROUP, F.lit(0))
+    # Written out, so that every later reader and every retried task sees the same slices.
     sliced = materialize(
-        grouped.join(crowded, GROUP, "left_semi")
-        .orderBy(*keys, *order)
+        crowded.orderBy(GROUP, *order)
         .withColumn(POSITION, F.monotonically_increasing_id())
-        .withColumn(SLICE, F.expr(f"{POSITION} div {limit}"))
+        .withColumn(SLICE, F.expr(f"{POSITION} div {task_rows(rows.sparkSession)}"))
     )
-    return grouped.join(crowded, GROUP, "left_anti").drop(GROUP), sliced
+    return whole, sliced
 
 
 def over_slices(sliced: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
     """Add the aggregates to sliced rows from :func:`split_groups`, or to a selection of them."""
-    result = _over_windows(sliced, [GROUP, SLICE], [POSITION], aggregates)
+    result = _over_windows(sliced, [SLICE, GROUP], [POSITION], aggregates)
     for per, named in _by_subdivision(aggregates):
-        part = F.struct(GROUP, *per).alias("_part")
-        totals = sliced.groupBy(part, SLICE).agg(
+        key = [SLICE, GROUP, *per]
+        totals = sliced.groupBy(*key).agg(
             *(spec.aggregate(spec.value).alias(name) for name, spec in named.items())
         )
         carry = F.struct(*(_carried(name, spec).alias(name) for name, spec in named.items()))
-        carries = totals.select("_part", SLICE, carry.alias("_carry"))
-        result = (
-            result.withColumn("_part", part)
-            .join(carries, ["_part", SLICE])
-            .withColumns({name: _with_carry(name, spec) for name, spec in named.items()})
-            .drop("_part", "_carry")
-        )
+        carries = materialize(totals.select(*key, carry.alias("_carry")))
+        merged = {name: _with_carry(name, spec) for name, spec in named.items()}
+        result = join_null_safe(result, carries, key, "left").withColumns(merged).drop("_carry")
     return result
 
 
 def _carried(name: str, spec: Running) -> Column:
     frame = Frame.WHOLE if spec.frame is Frame.WHOLE else Frame.BEFORE
-    slices = Window.partitionBy("_part").orderBy(SLICE).rowsBetween(*frame.value)
+    slices = Window.partitionBy(GROUP, *spec.per).orderBy(SLICE).rowsBetween(*frame.value)
     return spec.aggregate(F.col(name)).over(slices)
 
 
@@ -157,7 +144,7 @@ def _over_windows(
     aggregates: Mapping[str, Running],
 ) -> DataFrame:
     for per, named in _by_subdivision(aggregates):
-        window = Window.partitionBy(*keys, *per).orderBy(*order)
+        window = Window.partitionBy(*finest_first(keys), *per).orderBy(*order)
         rows = rows.withColumns(
             {
                 name: spec.aggregate(spec.value).over(window.rowsBetween(*spec.frame.value))
@@ -167,6 +154,11 @@ def _over_windows(
     return rows
 
 
+def monthly_series(month: str) -> WindowSpec:
+    """The window over a material's months at a location, whose size the calendar bounds."""
+    return Window.partitionBy(*finest_first(STOCK_KEY)).orderBy(month)
+
+
 def _by_subdivision(
     aggregates: Mapping[str, Running],
 ) -> list[tuple[tuple[str, ...], dict[str, Running]]]:

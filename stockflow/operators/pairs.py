@@ -9,10 +9,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.values import or_default, or_zero
+from stockflow.functions.values import or_zero
 from stockflow.operators.frames import union_all
 from stockflow.operators.ordered import top_per_group
-from stockflow.session import task_rows
+from stockflow.operators.skew import join_summary, tile_side, tiled_join
 from stockflow.sources.scratch import materialize
 
 # Sets of up to this many words are matched on several words at once; see `_signatures`.
@@ -20,36 +20,6 @@ _SHORT_SET = 16
 _WORDS_PER_SIGNATURE = 3
 
 
-def _tile_side(rows: DataFrame) -> int:
-    """How many rows can be joined with as many others within one task."""
-    return math.isqrt(task_rows(rows.sparkSession))
-
-
-def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A many-to-many inner join in which the matches of a crowded key spread over many tasks.
-
-    Spark judges skew by input bytes and misses a key whose few rows multiply. So the left rows of
-    such a key are salted into tiles, and its right rows go to every tile.
-    """
-    tiles = F.ceil(F.count("*") / _tile_side(left)).cast("int").alias("_tiles")
-    crowded = left.groupBy(key).agg(tiles).where(F.col("_tiles") > 1)
-    if crowded.isEmpty():
-        return left.join(right, key)
-
-    tile_count = or_default("_tiles", 1)
-    salt = F.pmod(F.hash(*left.columns), tile_count)
-    every_tile = F.explode(F.sequence(F.lit(0), tile_count - 1))
-    # An explicit partition count keeps Spark from merging the small inputs back together.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted, copied = (
-        side.join(crowded, key, "left")
-        .select(*side.columns, tile.alias("_tile"))
-        .repartition(partitions, key, "_tile")
-        for side, tile in ((left, salt), (right, every_tile))
-    )
-    return salted.join(copied, [key, "_tile"]).drop("_tile")
-
-
 def frequent_pairs(memberships: DataFrame, minimum: int) -> DataFrame:
     """Items ``a < b`` that are ``together`` in at least ``minimum`` baskets, with that count.
 
@@ -58,14 +28,15 @@ def frequent_pairs(memberships: DataFrame, minimum: int) -> DataFrame:
     where those are big, they yield no pairs and are only looked up for the pairs found elsewhere.
     """
     frequent = memberships.groupBy("item").count().where(F.col("count") >= minimum)
-    held = materialize(memberships.join(frequent, "item", "left_semi"))
-    big = held.groupBy("basket").count().where(F.col("count") > _tile_side(held))
+    held = materialize(join_summary(memberships, frequent, ["item"], "left_semi"))
+    big = held.groupBy("basket").count().where(F.col("count") > tile_side(held))
     if big.isEmpty():
         return _count_pairs(held).where(F.col("together") >= minimum)
 
     largest_first = [F.desc("count"), "basket"]
-    deferred = top_per_group(held.join(big, "basket"), ["item"], largest_first, minimum - 1, "rank")
-    deferred = materialize(deferred.select("basket", "item"))
+    in_big = join_summary(held, big, ["basket"])
+    ranked = top_per_group(in_big, ["item"], largest_first, minimum - 1, "rank")
+    deferred = materialize(ranked.select("basket", "item"))
     found = materialize(_count_pairs(held.join(deferred, ["basket", "item"], "left_anti")))
     also_shared = union_all(
         found.join(deferred.withColumnRenamed("item", own), own).join(
@@ -136,7 +107,7 @@ def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
     words = sets.select("id", F.explode("words").alias("word"))
-    counted = words.join(words.groupBy("word").count(), "word")
+    counted = join_summary(words, words.groupBy("word").count(), ["word"])
     ranked = F.sort_array(F.collect_list(F.struct("count", "word")))
     return counted.groupBy("id").agg(ranked["word"].alias("words"))
 

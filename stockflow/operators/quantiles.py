@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.ordered import Frame, running, running_sum
+from stockflow.sources.scratch import materialize
 
 
 def exact_quantiles(
@@ -20,9 +21,9 @@ def exact_quantiles(
     Null values are ignored.
     """
     known = rows.where(F.col(value).isNotNull())
-    histogram = known.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    histogram = materialize(known.groupBy(*keys, value).agg(F.count("*").alias("_copies")))
     positions = {"_end": running_sum("_copies"), "_all": running_sum("_copies", Frame.WHOLE)}
-    placed = running(histogram, keys, [value], positions, sized_by=known)
+    placed = running(histogram, keys, [value], positions)
     return placed.groupBy(*keys).agg(
         F.sum("_copies").alias("count"),
         (F.sum(F.col(value) * F.col("_copies")) / F.sum("_copies")).alias("mean"),

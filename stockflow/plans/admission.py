@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stockflow.functions.rules import is_placeholder
 from stockflow.operators.frames import union_all
 from stockflow.operators.keys import distinct_keys
-from stockflow.schema import EXTRACTS, FOREIGN_KEYS, SEEDED_TABLES, TableSpec, file_of
+from stockflow.operators.skew import join_summary
+from stockflow.schema import EXTRACTS, FOREIGN_KEYS, SEEDED_TABLES, TableSpec, file_of, finest_first
 from stockflow.sources.archive import Archive
 from stockflow.sources.parsing import QUARANTINE_COLUMNS, sound
 from stockflow.sources.warehouse import Tables
@@ -40,18 +41,19 @@ def admit(lines: DataFrame, spec: TableSpec, held: DataFrame | None = None) -> D
         "fault": F.coalesce("fault", conflict),
         "origin": F.when(F.col("_replaceable"), REPLACED).otherwise(ADDED),
     }
-    judged = lines.join(contested, spec.key, "left").withColumns(verdict)
+    judged = join_summary(lines, contested, spec.key, "left").withColumns(verdict)
     return judged.drop("_arrival", "_first", "_replaceable")
 
 
 def _contested_keys(lines: DataFrame, spec: TableSpec, held: DataFrame | None) -> DataFrame:
     """Keys with several claimants, each with its earliest line and the kind of row that holds it."""
-    claims = [lines.selectExpr(*spec.key, "_arrival", "CAST(NULL AS BOOLEAN) AS _replaceable")]
+    key = finest_first(spec.key)
+    claims = [lines.selectExpr(*key, "_arrival", "CAST(NULL AS BOOLEAN) AS _replaceable")]
     if held is not None:
         # A delivery is small beside the history, so Spark can often spare the history a shuffle.
-        claimed = held.join(distinct_keys(lines, spec.key), spec.key, "left_semi")
-        claims.append(claimed.select(*spec.key, is_placeholder(spec).alias("_replaceable")))
-    keys = union_all(claims).groupBy(*spec.key)
+        claimed = held.join(distinct_keys(lines, key), key, "left_semi")
+        claims.append(claimed.select(*key, is_placeholder(spec).alias("_replaceable")))
+    keys = union_all(claims).groupBy(*key)
     summary = keys.agg(
         F.min("_arrival").alias("_first"),
         F.bool_and("_replaceable").alias("_replaceable"),

@@ -1,16 +1,14 @@
-"""How stock is used up over the months: turnover, stockouts and demand rates.
-
-A series has one row per month at most, so the calendar bounds the windows and lists used here.
-"""
+"""How stock is used up over the months: turnover, stockouts and demand rates."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.values import QUANTITY_TOLERANCE, or_default, sum_or_zero
 from stockflow.operators.filters import calendar_months, latest_months
 from stockflow.operators.lookups import with_mrp_priority
+from stockflow.operators.ordered import Frame, monthly_series
 from stockflow.schema import STOCK_KEY
 from stockflow.sources.warehouse import Tables, open_tables
 
@@ -42,7 +40,7 @@ def inventory_turnover(tables: Tables, months: int = 12) -> DataFrame:
 
 def stockout_spells(tables: Tables) -> DataFrame:
     """Runs of consecutive months that a material ended out of stock, and whether it recovered."""
-    series = Window.partitionBy(*STOCK_KEY).orderBy("month_number")
+    series = monthly_series("month_number")
     month, stock = F.col("month_number"), F.col("stock_quantity")
     restocked_next = (F.lead(month).over(series) == month + 1) & (F.lead(stock).over(series) > 0)
     spells = (
@@ -69,8 +67,8 @@ def intermittent_demand_rate(tables: Tables, weight: float = 0.1) -> DataFrame:
     Issue sizes and the gaps between issues are smoothed separately. Smoothing is written as the
     weighted sum that it unrolls to, in which each later issue shrinks all earlier weights.
     """
-    series = Window.partitionBy(*STOCK_KEY)
-    in_order = series.orderBy("month_number")
+    in_order = monthly_series("month_number")
+    series = in_order.rowsBetween(*Frame.WHOLE.value)
     previous = F.coalesce(F.lag("month_number").over(in_order), F.col("first_month") - 1)
     later_issues = F.count("*").over(series) - F.row_number().over(in_order)
     initial_share = F.when(F.row_number().over(in_order) == 1, 1.0).otherwise(weight)

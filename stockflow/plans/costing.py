@@ -16,6 +16,7 @@ from stockflow.functions.values import (
 from stockflow.operators.filters import usable_prices
 from stockflow.operators.frames import union_all
 from stockflow.operators.ordered import SLICE, Frame, running, running_max, running_sum
+from stockflow.operators.skew import join_summary
 from stockflow.plans.movements import POSTING_ORDER
 from stockflow.schema import STOCK_KEY
 from stockflow.sources.warehouse import Tables, open_tables
@@ -55,16 +56,15 @@ def movements_at_plant_price(tables: Tables) -> DataFrame:
 
     A price holds until the next one, so a movement meets at most one of its material's periods.
     """
-    key = ["plant_id", "material_id"]
+    key = ["material_id", "plant_id"]
     next_month = F.lead("month_of_stock").over(Window.partitionBy(*key).orderBy("month_of_stock"))
     prices = usable_prices(tables["sp99"]).withColumn("superseded_in", next_month)
-    movements = tables["mb51"].withColumn("entry_month", month_of("entry_date"))
-    applies = [
-        *(movements[name] == prices[name] for name in key),
-        F.col("entry_month") >= F.col("month_of_stock"),
-        or_default(F.col("entry_month") < F.col("superseded_in"), True),
-    ]
-    return movements.join(prices, applies, "left").select(
+    entered = month_of("entry_date").alias("entered_in")
+    movements = tables["mb51"].select(*key, "movement_id", "quantity", entered)
+    applies = (F.col("entered_in") >= F.col("month_of_stock")) & or_default(
+        F.col("entered_in") < F.col("superseded_in"), True
+    )
+    return join_summary(movements, prices, key, "left", where=applies).select(
         "movement_id",
         F.col("month_of_stock").alias("price_month"),
         "unit_price_euro",

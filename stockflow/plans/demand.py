@@ -13,6 +13,7 @@ from stockflow.operators.filters import open_lines
 from stockflow.operators.lookups import lookup, with_mrp_priority, with_on_hand
 from stockflow.operators.ordered import running, running_sum
 from stockflow.operators.pairs import frequent_pairs
+from stockflow.operators.skew import join_summary
 from stockflow.plans.views import with_leftovers
 from stockflow.schema import LOCATION_KEY, PLANNING_KEY, RESERVATION_KEY, STOCK_KEY
 from stockflow.sources.scratch import materialize
@@ -137,7 +138,7 @@ def materials_reserved_together(tables: Tables, min_together: int = 3) -> DataFr
     """
     lines = _undeleted_lines(tables).dropna(subset="material_id")
     held = materialize(lines.select("reservation_id", "material_id").toDF("basket", "item").distinct())
-    support = held.groupBy("item").count()
+    support = materialize(held.groupBy("item").count())
     reservations = held.agg(F.count_distinct("basket")).scalar()
     by_chance = F.col("reservations_a").cast("double") * F.col("reservations_b")
     return (
@@ -161,13 +162,14 @@ def reservation_clusters(tables: Tables) -> DataFrame:
     documents = lines.unpivot(
         "reservation_id", ["maintenance_order", "purchase_requisition"], "kind", "number"
     ).dropna()
-    links = documents.distinct().select("reservation_id", F.struct("kind", "number").alias("link"))
+    link = F.concat_ws(":", "number", "kind").alias("link")
+    links = documents.select("reservation_id", link).distinct()
     reservations = lines.groupBy("reservation_id").agg(F.count_if(is_open_line()).alias("open"))
     clustered = with_component(reservations, links, "reservation_id", "cluster_id")
     clusters = clustered.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_reservations"), F.sum("open").alias("cluster_open_lines")
     )
-    return clustered.join(clusters, "cluster_id").select("reservation_id", *clusters.columns)
+    return join_summary(clustered.select("reservation_id", "cluster_id"), clusters, ["cluster_id"])
 
 
 def run_material_shortages(spark: SparkSession, data_dir: str) -> DataFrame:

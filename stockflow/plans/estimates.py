@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.calendar import month_of
+from stockflow.functions.calendar import month_of, month_start
 from stockflow.functions.values import to_euro
 from stockflow.operators.filters import real_movements
 from stockflow.operators.lookups import with_exchange_rate
@@ -27,11 +27,12 @@ def approx_active_materials(tables: Tables) -> DataFrame:
     cells = (
         real_movements(tables["mb51"])
         .dropna(subset="entry_date")
-        .groupBy("plant_id", month_of("entry_date").alias("entry_month"))
+        .groupBy("plant_id", month_start("entry_date").alias("entry_month"))
         .agg(
             F.count("*").alias("movements"),
             F.hll_sketch_agg(F.xxhash64("material_id"), _LOG_ENTRIES).alias("materials"),
         )
+        .withColumn("entry_month", month_of("entry_month"))
     )
     levels = cells.cube("plant_id", "entry_month").agg(
         F.lit(_LEVELS)[F.grouping_id()].alias("level_name"),

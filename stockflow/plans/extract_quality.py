@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.rules import is_placeholder
-from stockflow.functions.values import sum_or_zero
+from stockflow.functions.values import or_zero, sum_or_zero
 from stockflow.operators.frames import local_frame, union_all
-from stockflow.schema import ARCHIVE_TABLE, EXTRACTS, MASTER_SUPPLEMENT, Kind, TableSpec, file_of
+from stockflow.operators.lookups import lookup
+from stockflow.schema import ARCHIVE_TABLE, EXTRACTS, MASTER_SUPPLEMENT, Kind, file_of, finest_first
 from stockflow.sources import parsing
 from stockflow.sources.warehouse import Tables, open_tables
 
@@ -68,42 +69,33 @@ def profile_extract_columns(tables: Tables) -> DataFrame:
     )
 
 
-def _key(spec: TableSpec) -> Column:
-    return F.array(*(F.col(name).cast("string") for name in spec.key)).alias("key")
-
-
 def check_primary_keys(tables: Tables) -> DataFrame:
     """Keys that a delivery would load twice, within a file or, if appended, against older rows."""
-    archive = tables[ARCHIVE_TABLE]
-    delivered = [
-        parsing.sound(parsing.parse_file(archive, name)).select(*parsing.LINE_KEY, _key(spec))
-        for name, spec in EXTRACTS.items()
-        if not spec.has_serial_key
-    ]
+    keyed = [name for name, spec in EXTRACTS.items() if not spec.has_serial_key]
+    return union_all(_repeated_keys(tables, name) for name in keyed)
 
-    def stored(file_name: str) -> DataFrame:
-        spec = EXTRACTS[file_name]
-        real = tables[spec.name].where(~is_placeholder(spec))
-        return real.select(F.lit(file_name).alias("file_name"), _key(spec))
 
-    # Stored rows have no delivery number and so come before every delivery.
-    arrivals = Window.partitionBy("file_name", "key").orderBy(F.asc_nulls_first("delivery_no"))
-    earlier = F.sum("line_count").over(arrivals) - F.col("line_count")
-    appended = F.col("file_name").isin(_APPENDED_FILES)
-    return (
-        union_all([*delivered, *map(stored, _APPENDED_FILES)])
-        .groupBy("file_name", "key", "delivery_no")
-        .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
-        .select(
-            "delivery_no",
-            "file_name",
-            "first_line_no",
-            F.array_join("key", "|").alias("key_text"),
-            "line_count",
-            F.when(appended, earlier).otherwise(0).alias("earlier_rows"),
-        )
-        .where("delivery_no IS NOT NULL AND line_count + earlier_rows > 1")
+def _repeated_keys(tables: Tables, file_name: str) -> DataFrame:
+    spec = EXTRACTS[file_name]
+    key = finest_first(spec.key)
+    lines = parsing.sound(parsing.parse_file(tables[ARCHIVE_TABLE], file_name))
+    claims = lines.groupBy(*key, "delivery_no").agg(
+        F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no")
     )
+    earlier = F.lit(0).cast("long")
+    if file_name in _APPENDED_FILES:
+        real = tables[spec.name].where(~is_placeholder(spec))
+        claims = lookup(claims, real.withColumn("stored", F.lit(1)), key, "stored")
+        so_far = F.sum("line_count").over(Window.partitionBy(*key).orderBy("delivery_no"))
+        earlier = or_zero("stored") + so_far - F.col("line_count")
+    return claims.select(
+        "delivery_no",
+        F.lit(file_name).alias("file_name"),
+        "first_line_no",
+        F.concat_ws("|", *spec.key).alias("key_text"),
+        "line_count",
+        earlier.alias("earlier_rows"),
+    ).where("line_count + earlier_rows > 1")
 
 
 def run_profile_extract_columns(spark: SparkSession, data_dir: str) -> DataFrame:

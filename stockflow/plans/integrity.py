@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from itertools import zip_longest
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,57 +10,42 @@ from pyspark.sql import functions as F
 from stockflow.functions.calendar import is_month
 from stockflow.operators.frames import union_all
 from stockflow.plans.admission import with_categories
-from stockflow.schema import FOREIGN_KEYS, TABLES, Field, ForeignKey, Kind, TableSpec
+from stockflow.schema import FOREIGN_KEYS, TABLES, Field, Kind, TableSpec, finest_first
 from stockflow.sources.parsing import BAD_VALUE, MISSING, TOO_LONG
 from stockflow.sources.warehouse import Tables, open_tables
 
-# Keys of all lengths share these columns, so that one aggregation and one join check them all.
-_KEY_PARTS = ["key_1", "key_2", "key_3"]
-VIOLATION_SCHEMA = (
-    "constraint_name string, parent string, key_1 string, key_2 string, key_3 string, "
-    "key_length int, child_rows bigint"
-)
+VIOLATION_SCHEMA = "constraint_name string, key array<string>, child_rows bigint"
 
 
-def _padded(columns: Sequence[str]) -> list[str]:
-    return [f"{value} AS {part}" for part, value in zip_longest(_KEY_PARTS, columns, fillvalue="''")]
+def foreign_key_violations(tables: Tables, children: Tables | None = None) -> DataFrame:
+    """Each child key without a parent, with its number of rows. A key with a null part passes.
 
-
-def referenced_keys(tables: Tables) -> DataFrame:
-    """One row per child row and foreign key, unless a part of that key is null.
-
-    A child table is scanned once, however many foreign keys it has.
+    ``children`` may narrow the rows to check. Keys are counted before they meet their parent, so a
+    hot one costs nothing extra.
     """
-    pointers = defaultdict(list)
-    for key in FOREIGN_KEYS:
-        parts = [f"'{key.name}' AS constraint_name", f"'{key.parent}' AS parent"]
-        parts += [*_padded(key.columns), f"{len(key.columns)} AS key_length"]
-        pointers[key.child].append(f"struct({', '.join(parts)})")
-    return union_all(
-        tables[child].selectExpr(f"inline(array({', '.join(structs)}))", "1L AS child_rows")
-        for child, structs in pointers.items()
-    ).dropna(subset=_KEY_PARTS)
-
-
-def without_parent(keys: DataFrame, tables: Tables) -> DataFrame:
-    """Add up rows from :func:`referenced_keys` and keep the keys that their parent table lacks."""
-    parents = union_all(
-        tables[name].selectExpr(f"'{name}' AS parent", *_padded(TABLES[name].key))
-        for name in dict.fromkeys(key.parent for key in FOREIGN_KEYS)
-    )
-    distinct = keys.groupBy("constraint_name", "parent", *_KEY_PARTS, "key_length")
-    counted = distinct.agg(F.sum("child_rows").alias("child_rows"))
-    return counted.join(parents, ["parent", *_KEY_PARTS], "left_anti").select(*counted.columns)
-
+    children = tables if children is None else children
+
+    def violations_of(parent: str) -> DataFrame:
+        key = TABLES[parent].key
+        constraints = [constraint for constraint in FOREIGN_KEYS if constraint.parent == parent]
+        pointers = union_all(
+            children[constraint.child].selectExpr(
+                f"'{constraint.name}' AS constraint_name",
+                *(f"{own} AS {name}" for own, name in zip(constraint.columns, key, strict=True)),
+            )
+            for constraint in constraints
+        )
+        counted = pointers.dropna().groupBy("constraint_name", *key).count()
+        orphans = counted.join(tables[parent], finest_first(key), "left_anti")
+        return orphans.select("constraint_name", F.array(*key).alias("key"), "count")
 
-def foreign_key_violations(tables: Tables) -> DataFrame:
-    """Each child key without a parent, in the form that the warehouse stores."""
-    return without_parent(referenced_keys(tables), tables)
+    parents = dict.fromkeys(constraint.parent for constraint in FOREIGN_KEYS)
+    return union_all(map(violations_of, parents)).withColumnRenamed("count", "child_rows")
 
 
 def describe_violations(violations: DataFrame) -> DataFrame:
     """Stored violations with their keys as readable text."""
-    key_text = F.array_join(F.slice(F.array(*_KEY_PARTS), 1, F.col("key_length")), "|")
+    key_text = F.array_join("key", "|")
     return violations.select("constraint_name", key_text.alias("key_text"), "child_rows")
 
 

@@ -14,6 +14,7 @@ from stockflow.operators.frames import union_all
 from stockflow.operators.keys import union_keys
 from stockflow.operators.lookups import with_exchange_rate
 from stockflow.operators.pairs import similar_sets
+from stockflow.operators.skew import join_summary
 from stockflow.schema import TABLES
 from stockflow.sources.scratch import materialize
 from stockflow.sources.warehouse import Tables, open_tables
@@ -61,16 +62,14 @@ def missing_material_impact(tables: Tables) -> DataFrame:
 def material_families(tables: Tables) -> DataFrame:
     """Materials chained by a shared similarity group or description, with their pooled stock."""
     master, picps = tables["zmm001"], tables["picps"]
-    wording = words("material_description", separators=" ")
+    wording = F.array_join(words("material_description", separators=" "), " ")
+    long_enough = F.col("material_description").rlike(rf"\A(?: *+[^ ]++){{{MIN_WORDS}}}")
 
     def linked_by(rows: DataFrame, kind: str, value: Column) -> DataFrame:
-        link = F.struct(F.lit(kind).alias("kind"), value.alias("value"))
-        return rows.select("material_id", link.alias("link"))
+        return rows.select("material_id", F.concat_ws(":", value, F.lit(kind)).alias("link"))
 
-    described = master.where(F.size(wording) >= MIN_WORDS)
-    links = linked_by(picps, "group", F.col("pic_number")).unionByName(
-        linked_by(described, "description", F.array_join(wording, " "))
-    )
+    by_group = linked_by(picps, "group", F.col("pic_number"))
+    links = materialize(by_group.union(linked_by(master.where(long_enough), "wording", wording)))
     materials = union_keys([master, picps], ["material_id"])
     members = with_component(materials, links, "material_id", "family_id")
     stock = tables["mb52"].groupBy("material_id").agg(F.sum("unrestricted").alias("stock"))
@@ -79,7 +78,7 @@ def material_families(tables: Tables) -> DataFrame:
         .groupBy("family_id")
         .agg(F.count("*").alias("family_size"), sum_or_zero("stock").alias("family_stock"))
     )
-    return members.join(families, "family_id").select("material_id", *families.columns)
+    return join_summary(members, families, ["family_id"])
 
 
 def near_duplicate_materials(tables: Tables, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -90,10 +89,10 @@ def near_duplicate_materials(tables: Tables, threshold: Fraction = Fraction(4, 5
     """
     word_set = F.sort_array(F.array_distinct(words("material_description", separators=" ,")))
     worded = tables["zmm001"].select("material_id", word_set.alias("words"))
-    described = materialize(worded.where(F.size("words") >= MIN_WORDS))
+    described = materialize(worded).where(F.size("words") >= MIN_WORDS)
     leaders = materialize(described.groupBy("words").agg(F.min("material_id").alias("id")))
     copies = (
-        described.join(leaders, "words")
+        join_summary(described, leaders, ["words"])
         .where(F.col("material_id") != F.col("id"))
         .select("id", "material_id", F.lit(1.0))
     )

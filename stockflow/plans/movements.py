@@ -7,14 +7,16 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.calendar import month_of
+from stockflow.functions.calendar import month_of, month_start
 from stockflow.functions.rules import REVERSED_TYPES
 from stockflow.functions.values import inflow, label, or_zero, outflow, to_euro
 from stockflow.operators.filters import real_movements, timed_receipts
 from stockflow.operators.lookups import lookup, with_exchange_rate
 from stockflow.operators.ordered import Frame, running, running_max, running_sum, top_per_group
 from stockflow.operators.quantiles import exact_quantiles
+from stockflow.operators.skew import join_summary
 from stockflow.schema import STOCK_KEY
+from stockflow.sources.scratch import materialize
 from stockflow.sources.warehouse import Tables, open_tables
 
 # A movement that was loaded late still takes the place of its date.
@@ -36,12 +38,13 @@ def monthly_movement_summary(tables: Tables) -> DataFrame:
     rated = with_exchange_rate(tables["mb51"], tables["locations"], tables["zfi"])
     return (
         lookup(rated, tables["movement_types"], ["movement_type"], "movement_type_group")
-        .groupBy("plant_id", month_of("entry_date").alias("entry_month"), "movement_type_group")
+        .groupBy("plant_id", month_start("entry_date").alias("entry_month"), "movement_type_group")
         .agg(
             F.count("*").alias("movements"),
             F.count_distinct("material_id").alias("materials"),
             *euro_flows(),
         )
+        .withColumn("entry_month", month_of("entry_month"))
     )
 
 
@@ -129,8 +132,12 @@ def match_reversals(tables: Tables) -> DataFrame:
     cancellable = ~F.col("is_reversal") & F.isnotnull("entry_date") & F.isnotnull("quantity")
     latest = {"original": running_max(F.when(cancellable, F.struct(*POSTING_ORDER)))}
     twins = [*STOCK_KEY, "reservation_id", "posting_type", "quantity", "movement_value"]
+    # Few postings are ever reversed. Hashes of those that are keep most others out of the sort.
+    twin_hash = F.xxhash64(*twins).alias("twin_hash")
+    reversed_twins = postings.where("is_reversal").select(twin_hash).distinct()
+    relevant = join_summary(postings.select("*", twin_hash), reversed_twins, ["twin_hash"], "left_semi")
     return (
-        running(postings, twins, POSTING_ORDER, latest)
+        running(materialize(relevant), twins, POSTING_ORDER, latest)
         .where("is_reversal")
         .select(
             F.col("movement_id").alias("reversal_id"),
@@ -152,7 +159,7 @@ def price_outliers(tables: Tables, factor: float = 10, min_movements: int = 10)
     judged = medians.where((F.col("count") >= min_movements) & (median > 0))
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
     return (
-        priced.join(judged, "material_id")
+        join_summary(priced, judged.select("material_id", median), ["material_id"])
         .select(*priced.columns, median, direction.alias("direction"))
         .dropna(subset="direction")
     )

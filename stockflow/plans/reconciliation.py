@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.calendar import month_of
+from stockflow.functions.calendar import is_month, month_start
 from stockflow.functions.rules import is_placeholder
 from stockflow.functions.values import (
     inflow,
@@ -18,9 +18,12 @@ from stockflow.functions.values import (
     value_at_plant_price,
 )
 from stockflow.operators.filters import calendar_months
+from stockflow.operators.frames import union_all
 from stockflow.operators.keys import distinct_keys
 from stockflow.operators.lookups import with_exchange_rate
-from stockflow.schema import STOCK_KEY, TABLES, VALUATION_KEY
+from stockflow.operators.ordered import monthly_series
+from stockflow.schema import STOCK_KEY, TABLES, VALUATION_KEY, finest_first
+from stockflow.sources.scratch import materialize
 from stockflow.sources.warehouse import Tables, open_tables
 
 _BALANCE_KEY = [*STOCK_KEY, "month_of_stock"]
@@ -56,20 +59,28 @@ def reconcile_movements_with_history(tables: Tables) -> DataFrame:
     history = tables["mcba"]
     moved = (
         tables["mb51"]
-        .dropna(subset=["warehouse_id", "quantity", "entry_date"])
-        .groupBy(*STOCK_KEY, month_of("entry_date").alias("month_of_stock"))
-        .agg(inflow("quantity").alias("moved_in"), outflow("quantity").alias("moved_out"))
-        .join(distinct_keys(history, ["month_of_stock"]), "month_of_stock", "left_semi")
+        .dropna(subset=["warehouse_id", "quantity"])
+        .select(*STOCK_KEY, month_start("entry_date").alias("first_day"), "quantity")
+        .join(_months_of(history), "first_day")
+    )
+    booked = history.select(
+        *_BALANCE_KEY, "received_quantity", "issued_quantity", F.lit(True).alias("booked")
     )
     status = (
-        F.when(F.col("booked").isNull(), "no_history")
-        .when(F.col("moved_in").isNull(), "no_movements")
+        F.when(F.count("booked") == 0, "no_history")
+        .when(F.count("quantity") == 0, "no_movements")
         .otherwise("differs")
     )
-    flows = ["moved_in", "moved_out", "received_quantity", "issued_quantity"]
     return (
-        moved.join(history.withColumn("booked", F.lit(True)), _BALANCE_KEY, "full")
-        .select(*_BALANCE_KEY, *(or_zero(name).alias(name) for name in flows), status.alias("status"))
+        union_all([moved, booked])
+        .groupBy(*_BALANCE_KEY)
+        .agg(
+            inflow("quantity").alias("moved_in"),
+            outflow("quantity").alias("moved_out"),
+            sum_or_zero("received_quantity").alias("received_quantity"),
+            sum_or_zero("issued_quantity").alias("issued_quantity"),
+            status.alias("status"),
+        )
         .where(
             quantities_differ("moved_in", "received_quantity")
             | quantities_differ("moved_out", "issued_quantity")
@@ -77,6 +88,13 @@ def reconcile_movements_with_history(tables: Tables) -> DataFrame:
     )
 
 
+def _months_of(history: DataFrame) -> DataFrame:
+    """The real months that occur in a history, each with its ``first_day``."""
+    first_day = F.when(is_month("month_of_stock"), F.col("month_of_stock").try_cast("date"))
+    months = distinct_keys(history, ["month_of_stock"])
+    return materialize(months.withColumn("first_day", first_day))
+
+
 def reconcile_plant_valuation(tables: Tables) -> DataFrame:
     """Per plant and month: warehouse against plant quantities, and the two euro valuations.
 
@@ -84,14 +102,15 @@ def reconcile_plant_valuation(tables: Tables) -> DataFrame:
     """
     rated = with_exchange_rate(tables["mcba"], tables["locations"], tables["zfi"])
     quantity, by_rate = F.col("stock_quantity"), to_euro("stock_value")
-    in_warehouses = rated.groupBy(*VALUATION_KEY).agg(
+    key = finest_first(VALUATION_KEY)
+    in_warehouses = rated.groupBy(*key).agg(
         sum_or_zero(quantity).alias("warehouse_quantity"),
         F.sum(F.when(by_rate.isNotNull(), quantity)).alias("rated_quantity"),
         F.sum(F.when(quantity.isNotNull(), by_rate)).alias("rated_value"),
     )
     valued = tables["sp99"].where(~is_placeholder(TABLES["sp99"]))
     at_plant = valued.select(
-        *VALUATION_KEY,
+        *key,
         or_zero("quantity").alias("plant_quantity"),
         plant_price().alias("unit_price_euro"),
     )
@@ -100,7 +119,7 @@ def reconcile_plant_valuation(tables: Tables) -> DataFrame:
     mismatch = quantities_differ("warehouse_quantity", "plant_quantity")
     priced = F.col("unit_price_euro").isNotNull()
     return (
-        in_warehouses.join(at_plant, VALUATION_KEY, "full")
+        in_warehouses.join(at_plant, key, "full")
         .groupBy("plant_id", "month_of_stock")
         .agg(
             F.count_if(in_history & in_valuation).alias("materials_compared"),
@@ -115,7 +134,7 @@ def reconcile_plant_valuation(tables: Tables) -> DataFrame:
 
 def stock_rollforward_breaks(tables: Tables) -> DataFrame:
     """Monthly balances that are not the previous balance plus receipts minus issues."""
-    series = Window.partitionBy(*STOCK_KEY).orderBy("month_number")
+    series = monthly_series("month_number")
     opening = F.lag("stock_quantity").over(series)
     expected = opening + or_zero("received_quantity") - or_zero("issued_quantity")
     skipped = F.col("month_number") - F.lag("month_number").over(series) - 1

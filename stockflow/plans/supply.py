@@ -11,6 +11,7 @@ from stockflow.operators.filters import open_lines
 from stockflow.operators.frames import union_all
 from stockflow.operators.lookups import POOL_KEY, lookup, with_material_category, with_on_hand
 from stockflow.operators.ordered import Frame, top_per_group
+from stockflow.operators.skew import join_summary
 from stockflow.plans.demand import SERVING_ORDER
 from stockflow.schema import LOCATION_KEY, RESERVATION_KEY, STOCK_KEY
 from stockflow.sources.warehouse import Tables, open_tables
@@ -59,7 +60,8 @@ def substitute_suggestions(tables: Tables, choices: int = 3) -> DataFrame:
         *pool, F.col("material_id").alias("substitute_id"), surplus.alias("spare_quantity")
     )
     most_first = [F.desc("spare_quantity"), "substitute_id"]
-    return shortages.join(top_per_group(spares, pool, most_first, choices, "choice"), pool).select(
+    best = top_per_group(spares, pool, most_first, choices, "choice")
+    return join_summary(shortages, best, pool).select(
         *STOCK_KEY,
         "choice",
         "substitute_id",
@@ -137,7 +139,8 @@ def release_complete_orders(tables: Tables) -> DataFrame:
     wanted = lines.groupBy("maintenance_order", *STOCK_KEY).agg(
         F.sum("remaining_quantity").alias("quantity")
     )
-    needs = with_on_hand(wanted.join(orders, "maintenance_order"), tables["mb52"]).select(
+    dated = join_summary(wanted, orders, ["maintenance_order"])
+    needs = with_on_hand(dated, tables["mb52"]).select(
         F.col("maintenance_order").alias("kit"),
         F.col("due_date").alias("due"),
         F.struct(*STOCK_KEY).alias("item"),

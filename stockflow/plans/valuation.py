@@ -15,28 +15,49 @@ from stockflow.sources.scratch import materialize
 from stockflow.sources.warehouse import Tables, open_tables
 
 _GEOGRAPHY = ["continent", "country", "plant_id", "warehouse_id"]
-# Level names by the number of geography columns that are summed away.
-_LEVELS = ["warehouse", "plant", "country", "continent", "total"]
+# Level names by depth, which is the number of geography columns that a level uses.
+_LEVELS = ["total", "continent", "country", "plant", "warehouse"]
 
 
 def stock_value_rollup(tables: Tables) -> DataFrame:
-    """Monthly stock and issue values in euros at every level from warehouse to whole company."""
+    """Monthly stock and issue values in euros at every level from warehouse to whole company.
+
+    Distinct counts do not add up, but first sightings do. With a material's stocked locations in
+    geographic order, each is its first in every area that the previous one lay outside of. So the
+    balances are shuffled once, not once per level.
+    """
     rated = with_exchange_rate(
         tables["mcba"], tables["locations"], tables["zfi"], "continent", "country"
     )
-    levels = [["month_of_stock", *_GEOGRAPHY[:depth]] for depth in range(len(_LEVELS))]
-    stocked_material = F.when(F.col("stock_quantity") > 0, F.col("material_id"))
-    measures = {
-        "stock_value_euro": sum_or_zero(to_euro("stock_value")),
-        "issued_value_euro": sum_or_zero(to_euro("issued_value")),
-        "unrated_rows": F.count_if(F.col("exchange_rate").isNull()),
-        "materials_in_stock": F.count_distinct(stocked_material),
-    }
-    level_name = F.lit(_LEVELS)[F.bit_count(F.grouping_id())].alias("level_name")
+    stocked = F.col("stock_quantity") > 0
+    tour = Window.partitionBy("material_id", "month_of_stock", stocked).orderBy(*_GEOGRAPHY)
+    new_from_depth = F.when(F.row_number().over(tour) == 1, 0)
+    for depth, area in enumerate(_GEOGRAPHY, start=1):
+        new_from_depth = new_from_depth.when(~F.lag(area).over(tour).eqNullSafe(F.col(area)), depth)
+    warehouses = (
+        rated.withColumn("new_from_depth", F.when(stocked, new_from_depth))
+        .groupBy("month_of_stock", *_GEOGRAPHY, "new_from_depth")
+        .agg(
+            sum_or_zero(to_euro("stock_value")).alias("stock_value_euro"),
+            sum_or_zero(to_euro("issued_value")).alias("issued_value_euro"),
+            F.count_if(F.col("exchange_rate").isNull()).alias("unrated_rows"),
+            F.count("*").alias("rows"),
+        )
+    )
+
+    areas = [
+        F.when(F.col("depth") >= depth, F.col(area)).alias(area)
+        for depth, area in enumerate(_GEOGRAPHY, start=1)
+    ]
+    sightings = F.when(F.col("new_from_depth") <= F.col("depth"), F.col("rows"))
+    additive = ["stock_value_euro", "issued_value_euro", "unrated_rows"]
     return (
-        rated.groupingSets(levels, "month_of_stock", *_GEOGRAPHY)
-        .agg(level_name, *(measure.alias(name) for name, measure in measures.items()))
-        .select("month_of_stock", "level_name", *_GEOGRAPHY, *measures)
+        warehouses.select("*", F.posexplode(F.lit(_LEVELS)).alias("depth", "level_name"))
+        .groupBy("month_of_stock", "level_name", *areas)
+        .agg(
+            *(F.sum(name).alias(name) for name in additive),
+            sum_or_zero(sightings).alias("materials_in_stock"),
+        )
     )
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.rules import due_date, open_quantity
-from stockflow.functions.values import label, location_id, to_euro, value_at_plant_price
+from stockflow.functions.values import label, location_id, or_zero, to_euro, value_at_plant_price
 from stockflow.operators import lookups
 from stockflow.operators.filters import in_stock, latest_period
 from stockflow.operators.frames import union_all
 from stockflow.operators.keys import orphan_keys, union_keys
-from stockflow.operators.ordered import running, running_sum
-from stockflow.schema import MATERIAL_USERS, RESERVATION_KEY, STOCK_STATES
+from stockflow.operators.ordered import Frame, running, running_sum
+from stockflow.schema import MATERIAL_USERS, RESERVATION_KEY, STOCK_KEY, STOCK_STATES
 from stockflow.sources.warehouse import Tables, open_tables
 
 
@@ -75,21 +75,24 @@ def with_leftovers(lines: DataFrame, mb52: DataFrame, picps: DataFrame) -> DataF
     ``leftover_stock`` counts the line's own material and ``leftover_similar_stock`` its whole
     category; a negative leftover is a shortage. ``delivery_date`` becomes the line's due date.
     """
-    demand = lookups.with_material_category(lines, picps).withColumns(
+    demand = lines.withColumns(
         {"delivery_date": due_date(), "corrected_remaining_quantity": open_quantity()}
     )
-    # A material has one category, so a single shuffle by pool serves both running sums.
+    # Stock rows travel with the lines, and a material has one category. So a single shuffle by
+    # pool yields both stock totals and both running demands.
+    rows = union_all([demand, mb52.select(*STOCK_KEY, "unrestricted").dropna()])
     queued = running(
-        demand,
+        lookups.with_material_category(rows, picps),
         lookups.POOL_KEY,
         ["delivery_date", *RESERVATION_KEY],
         {
+            "total_similar_stock": running_sum(or_zero("unrestricted"), Frame.WHOLE),
             "pool_demand": running_sum("corrected_remaining_quantity"),
+            "total_stock": running_sum(or_zero("unrestricted"), Frame.WHOLE, per=["material_id"]),
             "own_demand": running_sum("corrected_remaining_quantity", per=["material_id"]),
         },
     )
-    pooled = lookups.with_similar_stock(queued, lookups.similar_stock(mb52, picps))
-    return lookups.with_on_hand(pooled, mb52).withColumns(
+    return queued.where(F.col("unrestricted").isNull()).withColumns(
         {
             "leftover_stock": F.col("total_stock") - F.col("own_demand"),
             "leftover_similar_stock": F.col("total_similar_stock") - F.col("pool_demand"),

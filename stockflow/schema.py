@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
@@ -24,6 +24,11 @@ UNKNOWN_DATE = datetime.date(1900, 1, 1)
 DEFAULT_CATEGORY = "NOT MONO"
 
 
+def finest_first(key: Sequence[str]) -> list[str]:
+    """A key with the material first: Spark sorts fastest if the first column tells rows apart."""
+    return sorted(key, key=lambda name: name != "material_id")
+
+
 class Kind(str, Enum):
     """How a CSV field is cleaned, checked and typed."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join two large tables by hashing, not sorting, where the measured partitions are small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # No row is ever too late for the streams, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,3 +57,8 @@ def in_parallel(
     with ThreadPoolExecutor() as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
         return {item: future.result() for item, future in futures.items()}
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, which run at the same time."""
+    return list(in_parallel(spark, lambda step: step(), steps).values())

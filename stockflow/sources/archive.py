@@ -13,7 +13,7 @@ from stockflow.schema import ARCHIVE_SCHEMA, ARCHIVE_TABLE, EXTRACTS
 from stockflow.session import in_parallel
 from stockflow.sources.deliveries import Delivery
 from stockflow.sources.files import Folder
-from stockflow.sources.parsing import data_lines, parse_file
+from stockflow.sources.parsing import coerce_types, data_lines
 from stockflow.sources.scratch import materialize, scratch_path
 from stockflow.sources.warehouse import Tables
 
@@ -52,7 +52,9 @@ class Archive:
 
     def parsed(self, file_name: str) -> DataFrame:
         """The judged, typed lines of one file from all the deliveries, parsed once."""
-        return materialize(parse_file(self.lines, file_name))
+        # A file's lines lie together in the archive, which would leave the parsing to a few tasks.
+        lines = data_lines(self.lines, file_name).hint("rebalance")
+        return materialize(coerce_types(lines, EXTRACTS[file_name]))
 
     def deliveries(self) -> dict[int, Delivery]:
         """The deliveries by number, ready to load, with the line numbers of the archive."""

@@ -1,6 +1,6 @@
 """Reading a delivery: a folder of UTF-8 CSV extracts, one per table.
 
-An extract is a file, or a folder of parts that make up the file in the order of their names.
+An extract is a file, or a folder of numbered parts that together make up the file.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.operators.frames import local_frame
+from stockflow.operators.numbering import number_runs
 from stockflow.schema import EXTRACTS
 from stockflow.session import in_parallel
 from stockflow.sources.files import Folder
@@ -21,8 +21,6 @@ from stockflow.sources.scratch import materialize
 # The judged, typed lines of each file that a delivery holds, by file name.
 Delivery = dict[str, DataFrame]
 
-_SPLIT = ["_part", "_split_start"]
-
 
 def present_extracts(spark: SparkSession, folder: str, file_names: Iterable[str]) -> list[str]:
     """Those of the named extracts that the folder holds, spelled exactly."""
@@ -54,22 +52,12 @@ def read_extract(spark: SparkSession, folder: str, delivery_no: int, file_name:
     """
     raw = spark.read.text(f"{folder}/{file_name}", lineSep="\n").selectExpr(
         "value AS line_text",
+        "length(_metadata.file_name) AS _name_length",
         "_metadata.file_name AS _part",
         "_metadata.file_block_start AS _split_start",
         "monotonically_increasing_id() AS _row",
     )
     staged = materialize(coerce_types(raw, EXTRACTS[file_name]))
+    numbered = number_runs(staged, ["_name_length", "_part", "_split_start"], "_row", "line_no")
     source = {"delivery_no": F.lit(delivery_no).cast("long"), "file_name": F.lit(file_name)}
-    return data_lines(_number_lines(staged).withColumns(source), file_name)
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no`` without a sort: a split's rows are consecutive, so it needs one offset."""
-    splits = lines.groupBy(*_SPLIT).agg(F.min("_row"), F.count("*")).collect()
-    offsets, next_line_no = [], 1
-    for part, start, first_row, rows in sorted(splits, key=lambda split: (len(split[0]), split)):
-        offsets.append((part, start, next_line_no - first_row))
-        next_line_no += rows
-    schema = "_part string, _split_start bigint, _offset bigint"
-    numbered = lines.join(local_frame(lines.sparkSession, offsets, schema), _SPLIT, "left")
-    return numbered.withColumn("line_no", F.expr("_row + _offset")).drop(*_SPLIT, "_row", "_offset")
+    return data_lines(numbered.withColumns(source), file_name)

@@ -33,9 +33,6 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._fs.exists(self._resolve(name))
 
-    def is_file(self, name: str = ".") -> bool:
-        return self._fs.getFileStatus(self._resolve(name)).isFile()
-
     def make(self, name: str = ".") -> None:
         self._fs.mkdirs(self._resolve(name))
 

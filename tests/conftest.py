@@ -25,10 +25,23 @@ def spark():
 
 
 @pytest.fixture
-def limit_task_rows(spark):
+def setting(spark):
+    """Call with a name and a value to change a session setting for one test."""
+    changed = []
+
+    def change(name, value):
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def limit_task_rows(setting):
     """Call with a small number to make a few rows take the paths meant for huge groups."""
-    yield lambda rows: spark.conf.set(TASK_ROWS_SETTING, str(rows))
-    spark.conf.unset(TASK_ROWS_SETTING)
+    return lambda rows: setting(TASK_ROWS_SETTING, str(rows))
 
 
 @pytest.fixture(scope="session")

@@ -8,14 +8,17 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stockflow.operators.allocation import allocate_lines, release_kits
 from stockflow.operators.components import connected_components
 from stockflow.operators.frames import local_frame
-from stockflow.operators.keys import assign_ids, orphan_keys
+from stockflow.operators.keys import orphan_keys
+from stockflow.operators.numbering import assign_ids, with_rank
 from stockflow.operators.ordered import SLICE, Frame, running, running_count, running_max, running_sum
 from stockflow.operators.pairs import frequent_pairs, similar_sets
 from stockflow.operators.quantiles import exact_quantiles
+from stockflow.operators.skew import hot_keys, join_summary
 from stockflow.session import DEFAULT_TASK_ROWS
 from tests.comparing import assert_rows
 
@@ -82,6 +85,31 @@ def test_ids_are_dense_and_follow_the_order(spark, limit, rng):
     assert_rows(assign_ids(frame, "id", 40, "place").select("id", "place"), enumerate(places, 41))
 
 
+def test_ranks_run_on_across_partitions(spark, setting, rng):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    values = rng.sample(range(5000), 300)
+    ranked = with_rank(local_frame(spark, zip(values), "value long"), [F.desc("value")], "rank")
+    assert_rows(ranked.select("rank", "value"), enumerate(sorted(values, reverse=True), 1))
+
+
+def test_a_hot_key_is_salted_when_its_summary_cannot_be_broadcast(spark, setting, limit_task_rows):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    limit_task_rows(20)
+    rows = spark.range(900).selectExpr("id", "IF(id < 600, 0, nullif(id % 50, 7)) AS key")
+    sizes = rows.groupBy("key").count()
+    joined = join_summary(rows, sizes, ["key"], "left")
+    assert_rows(joined, rows.join(sizes, "key", "left").select(joined.columns).collect())
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"))
+    assert max(row.rows for row in per_task.collect()) < 300
+
+
+def test_very_many_hot_keys_are_all_found(spark, limit_task_rows):
+    limit_task_rows(2)
+    rows = spark.range(4502).selectExpr("id div 3 AS key")
+    assert_rows(hot_keys(rows, ["key"]).select("key"), zip(range(1500)))
+
+
 def test_a_null_key_is_an_orphan_even_beside_a_null_parent(spark):
     child = local_frame(spark, [("a",), ("b",), ("b",), (None,), (None,)], "key string")
     parent = local_frame(spark, [("a",), (None,)], "key string")

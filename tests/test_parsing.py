@@ -87,14 +87,11 @@ def test_whatever_a_csv_writer_writes_comes_back_whole(spark):
     assert_rows(parse(spark, spec, written.getvalue().splitlines()).select(*"xyz"), rows)
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, setting, tmp_path):
     lines = [f"G,M{number}" if number % 50 else "" for number in range(2, 3000)]
     folder = write_extracts(tmp_path, {"picps.csv": lines})
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
-        extract = read_extract(spark, folder, 4, "picps.csv")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    setting("spark.sql.files.maxPartitionBytes", "2000")
+    extract = read_extract(spark, folder, 4, "picps.csv")
     assert_rows(extract.select("line_no", "line_text"), enumerate(lines, start=2))
 
 

@@ -19,19 +19,13 @@ def plan(spark, sample_dir, capsys):
     return plan
 
 
-@pytest.fixture
-def nothing_is_small(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def shuffles(plan_text):
     return len(re.findall(r"^\(\d+\) Exchange", plan_text, re.MULTILINE))
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_forced_broadcast_cross_join_or_row_at_a_time_python(plan, nothing_is_small, name):
+def test_no_forced_broadcast_cross_join_or_row_at_a_time_python(plan, setting, name):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert not re.findall("Broadcast|CartesianProduct|BatchEvalPython", plan(name))
 
 
@@ -46,7 +40,7 @@ def test_no_forced_broadcast_cross_join_or_row_at_a_time_python(plan, nothing_is
         ("moving_average_cost", 1),
         ("running_stock_balance", 1),
         ("stockout_spells", 1),
-        ("reservation_coverage", 2),
+        ("reservation_coverage", 1),
     ],
 )
 def test_shuffles_are_shared(plan, name, expected):

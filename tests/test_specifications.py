@@ -8,7 +8,7 @@ from tests.comparing import assert_matches_spec
 
 QUERIES = named_queries()
 SPECIFIED = [name for name in QUERIES if has_spec(name)]
-# Queries that take another path when a group does not fit a task.
+# Queries that take another path when a group does not fit a task and nothing can be broadcast.
 SPLITTING = [
     "abc_classes",
     "allocate_whole_lines",
@@ -18,12 +18,15 @@ SPLITTING = [
     "material_families",
     "material_shortages",
     "materials_reserved_together",
+    "merge_plant_valuations",
+    "movements_at_plant_price",
     "near_duplicate_materials",
     "price_outliers",
     "receipt_lead_times",
     "reservation_clusters",
     "reservation_coverage",
     "running_stock_balance",
+    "substitute_suggestions",
 ]
 
 
@@ -33,7 +36,8 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", SPLITTING)
-def test_splitting_groups_changes_no_result(spark, awkward_dir, limit_task_rows, name):
+def test_splitting_groups_changes_no_result(spark, awkward_dir, setting, limit_task_rows, name):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     limit_task_rows(1 if name == "match_reversals" else 4)
     assert_matches_spec(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
