@@ -23,8 +23,8 @@ _WELL_QUOTED_LINE = rf"\A(?:{_FIELD})*+\z"
 _NUMBER = r"\A[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?\z"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_DAY_FIRST = r"\A([0-9]{1,2})([/.-])([0-9]{1,2})\2(?!0000)([0-9]{4})\z"
-_MONTH_FIRST = r"\A(0[1-9]|1[0-2])[.](?!0000)([0-9]{4})\z"
+_DAY_FIRST = r"\A[0-9]{1,2}+([/.-])[0-9]{1,2}+\1(?!0000)[0-9]{4}\z"
+_MONTH_FIRST = r"\A(?:0[1-9]|1[0-2])[.](?!0000)[0-9]{4}\z"
 
 
 def split_fields(line: Column) -> Column:
@@ -46,7 +46,8 @@ def cleaned_sql(text: str, field: Field) -> str:
     if field.kind not in (Kind.CODE, Kind.IDENTIFIER, Kind.MONTH):
         return text
     upper = f"translate({text}, '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
-    return f"rtrim({upper})"
+    # Few codes have small letters, and looking for one is much cheaper than translating.
+    return f"rtrim(IF({text} RLIKE '[a-z]', {upper}, {text}))"
 
 
 def converted_sql(text: str, field: Field) -> str:
@@ -60,11 +61,15 @@ def converted_sql(text: str, field: Field) -> str:
             return f"CAST(try_cast({_matching(text, _INTEGER)} AS INT) AS BIGINT)"
         case Kind.NUMBER:
             number = f"try_cast({_matching(text, _NUMBER)} AS DOUBLE)"
-            return f"IF(abs({number}) < double('infinity'), {number}, NULL)"
+            overflowed = f"isnan({number} - {number})"
+            return f"IF({overflowed}, NULL, {number})"
         case Kind.DATE:
-            return f"try_cast({_year_first(text, _ISO_DAY, _DAY_FIRST, '$4-$3-$1')} AS DATE)"
+            separator = f"substr({text}, -5, 1)"
+            day = f"substring_index({text}, {separator}, 1)"
+            month = f"substring_index(substring_index({text}, {separator}, 2), {separator}, -1)"
+            return f"try_cast({_year_first(text, _ISO_DAY, _DAY_FIRST, month, day)} AS DATE)"
         case Kind.MONTH:
-            return _year_first(text, MONTH_PATTERN, _MONTH_FIRST, "$2-$1")
+            return _year_first(text, MONTH_PATTERN, _MONTH_FIRST, f"substr({text}, 1, 2)")
         case _:
             return _bounded(text, field)
 
@@ -73,12 +78,10 @@ def _matching(text: str, pattern: str) -> str:
     return f"IF({text} RLIKE r'{pattern}', {text}, NULL)"
 
 
-def _year_first(text: str, year_first: str, year_last: str, reordered: str) -> str:
-    return (
-        f"CASE WHEN {text} RLIKE r'{year_last}' "
-        f"THEN regexp_replace({text}, r'{year_last}', '{reordered}') "
-        f"WHEN {text} RLIKE r'{year_first}' THEN {text} END"
-    )
+def _year_first(text: str, year_first: str, year_last: str, *after_year: str) -> str:
+    """Text in the first form as it is, and in the second with its year moved to the front."""
+    reordered = f"concat_ws('-', substr({text}, -4), {', '.join(after_year)})"
+    return f"IF({text} RLIKE r'{year_last}', {reordered}, {_matching(text, year_first)})"
 
 
 def _bounded(text: str, field: Field) -> str:

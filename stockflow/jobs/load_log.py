@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -28,32 +28,43 @@ def table_sizes(tables: Snapshot, names: Iterable[str] = TABLES) -> dict[str, in
 
 def close_delivery(draft: Draft, delivery_no: int, loads: Iterable[Load]) -> Snapshot:
     """Repair the loaded draft, log the delivery and make all its changes visible together."""
-    backfilled = backfill_dimensions(draft, delivery_no)
+    unrepaired = {folder for table in TABLES for folder in draft.folders(table)}
+    backfill_dimensions(draft, delivery_no)
     together(
         draft.spark,
         lambda: record_violations(draft),
-        lambda: _log_delivery(draft, delivery_no, loads, backfilled),
+        lambda: _log_delivery(draft, delivery_no, loads, unrepaired),
     )
     draft.manifest.deliveries.append(delivery_no)
     return draft.publish()
 
 
 def _log_delivery(
-    draft: Draft, delivery_no: int, loads: Iterable[Load], backfilled: Mapping[str, DataFrame]
+    draft: Draft, delivery_no: int, loads: Iterable[Load], unrepaired: set[str]
 ) -> None:
-    written = {(table, "final"): draft[table] for table in TABLES}
-    written |= {(table, "backfilled"): rows for table, rows in backfilled.items()}
+    written = {(table, "final"): set(draft.folders(table)) for table in TABLES}
+    written |= {(table, "backfilled"): written[table, "final"] - unrepaired for table in TABLES}
     for load in loads:
-        for measure, folders in (("loaded", load.loaded), ("rejected", load.rejected)):
-            written[load.table, measure] = read_folders(draft.spark, folders, "line_no bigint")
-    counts = count_rows(written)
-    entries = [
-        (delivery_no, table, *(counts.get((table, measure), 0) for measure in _MEASURES))
-        for table in TABLES
-    ]
+        written[load.table, "loaded"] = set(load.loaded)
+        written[load.table, "rejected"] = set(load.rejected)
+    sizes = _folder_sizes(draft, set().union(*written.values()))
+
+    def rows(table: str, measure: str) -> int:
+        return sum(sizes[folder] for folder in written.get((table, measure), ()))
+
+    entries = [(delivery_no, table, *(rows(table, name) for name in _MEASURES)) for table in TABLES]
     draft.append(_LOAD_LOG, local_frame(draft.spark, entries, _LOAD_LOG_SCHEMA).coalesce(1))
 
 
+def _folder_sizes(draft: Draft, folders: set[str]) -> dict[str, int]:
+    """The rows in each folder. Folders never change, so each is counted once and remembered."""
+    known = draft.manifest.row_counts
+    new = {path: read_folders(draft.spark, [path], "line_no long") for path in folders - set(known)}
+    sizes = known | count_rows(new)
+    draft.manifest.row_counts = {folder: sizes[folder] for folder in sorted(folders)}
+    return draft.manifest.row_counts
+
+
 def load_log(tables: Snapshot) -> DataFrame:
     """Per delivery and table: rows loaded, lines rejected, rows backfilled and rows afterwards."""
     return tables.read(_LOAD_LOG, _LOAD_LOG_SCHEMA)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from stockflow.operators.frames import union_all
 from stockflow.operators.numbering import assign_ids
 from stockflow.plans.admission import REPLACED, admit
 from stockflow.schema import EXTRACTS, SNAPSHOT_TABLES, TABLES, TableSpec
-from stockflow.session import in_parallel
+from stockflow.session import together
 from stockflow.sources.deliveries import Delivery
 from stockflow.sources.files import Folder
 from stockflow.sources.parsing import QUARANTINE_SCHEMA, rejected, sound
@@ -78,8 +79,8 @@ def load_delivery(draft: Draft, delivery: Delivery) -> list[Load]:
     """Load all files of a delivery side by side; no two of them may feed the same table."""
     if len({EXTRACTS[name].name for name in delivery}) < len(delivery):
         raise ValueError(f"two of {sorted(delivery)} feed the same table")
-    loads = in_parallel(draft.spark, lambda name: load_extract(draft, name, delivery[name]), delivery)
-    return list(loads.values())
+    loads = [partial(load_extract, draft, name, lines) for name, lines in delivery.items()]
+    return together(draft.spark, *loads)
 
 
 def quarantined_lines(tables: Snapshot) -> DataFrame:
@@ -106,14 +107,19 @@ def _highest_id(draft: Draft, spec: TableSpec) -> int:
 
 
 def _write_sorted_out(draft: Draft, spec: TableSpec, lines: DataFrame) -> dict[str, str]:
-    """Write real rows, placeholders and rejected lines apart; returns each dataset's new folder."""
+    """Write real rows, placeholders and rejected lines apart; returns each dataset's new folder.
+
+    A history is written in date order, so that a reader of some months can skip the others.
+    """
     sort = (
         F.when(F.col("fault").isNotNull(), "rejected")
         .when(is_placeholder(spec), "placeholder")
         .otherwise("real")
     )
     target = Folder(draft.spark, draft.new_folder(spec.name))
-    lines.withColumn("sort", sort).write.parquet(target.path, partitionBy="sort")
+    order = ["sort", spec.period] if spec.period else ["sort"]
+    sorted_out = lines.withColumn("sort", sort).sortWithinPartitions(*order)
+    sorted_out.write.parquet(target.path, partitionBy="sort")
     return {
         dataset: f"{target.path}/sort={name}"
         for name, dataset in _datasets(spec.name).items()
@@ -133,8 +139,8 @@ def _drop_replaced_placeholders(draft: Draft, spec: TableSpec, written: dict[str
     replacements = arrived.where(F.col("origin") == REPLACED)
     if replacements.isEmpty():
         return
-    staying = held.join(replacements, spec.key, "left_anti").selectExpr("*", "string(NULL) AS fault")
-    rewritten = _write_sorted_out(draft, spec, staying)
+    staying = held.join(replacements, spec.key, "left_anti")
+    rewritten = _write_sorted_out(draft, spec, staying.selectExpr("*", "string(NULL) AS fault"))
     draft.manifest.folders[section] = []
     _list_folders(draft, rewritten)
 

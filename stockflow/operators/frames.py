@@ -30,6 +30,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def count_rows(frames: Mapping[Label, DataFrame]) -> dict[Label, int]:
     """The row count of each frame, all taken in one query."""
+    if not frames:
+        return {}
     tagged = union_all(rows.selectExpr(f"{at} AS at") for at, rows in enumerate(frames.values()))
     counts = dict(tagged.groupBy("at").count().collect())
     return {label: counts.get(at, 0) for at, label in enumerate(frames)}

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stockflow.functions.values import as_column
-from stockflow.operators.skew import KEY_NUMBER, hot_keys, join_null_safe
+from stockflow.operators.frames import union_all
+from stockflow.operators.skew import KEY_NUMBER, hot_keys, join_null_safe, spread
 from stockflow.schema import STOCK_KEY, finest_first
 from stockflow.session import task_rows
 from stockflow.sources.scratch import materialize
@@ -74,17 +75,19 @@ def running(
     keys: Sequence[str],
     order: Sequence[Column | str],
     aggregates: Mapping[str, Running],
+    per_slice: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add a column per aggregate, run over the rows with the same ``keys`` in ``order``.
 
     Null keys form groups, and ``order`` should be unique within a group. The result also has
-    :data:`SLICE`, which is 0 for a group that stayed whole.
+    :data:`SLICE`, which is 0 for a group that stayed whole. ``per_slice`` gets the result while
+    each slice's rows still lie together, so it can group by keys and slice without a shuffle.
     """
     whole, sliced = split_groups(rows, keys, order)
-    result = _over_windows(whole, keys, order, aggregates).withColumn(SLICE, F.lit(0).cast("long"))
-    if sliced is None:
-        return result
-    return result.unionByName(over_slices(sliced, aggregates).drop(GROUP, POSITION))
+    parts = [_over_windows(whole, keys, order, aggregates).withColumn(SLICE, F.lit(0).cast("long"))]
+    if sliced is not None:
+        parts.append(over_slices(sliced, aggregates).drop(GROUP, POSITION))
+    return union_all(map(per_slice, parts) if per_slice else parts)
 
 
 def split_groups(
@@ -113,7 +116,7 @@ def split_groups(
 
 def over_slices(sliced: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
     """Add the aggregates to sliced rows from :func:`split_groups`, or to a selection of them."""
-    result = _over_windows(sliced, [SLICE, GROUP], [POSITION], aggregates)
+    result = _over_windows(spread(sliced, SLICE), [SLICE, GROUP], [POSITION], aggregates)
     for per, named in _by_subdivision(aggregates):
         key = [SLICE, GROUP, *per]
         totals = sliced.groupBy(*key).agg(

@@ -49,6 +49,17 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle by a key into partitions that Spark will not merge, however well they compress."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *key)
+
+
+def joined_once(joined: DataFrame, table: DataFrame) -> DataFrame:
+    """A join to ``table`` that will be read repeatedly: written out if it takes a shuffle."""
+    return joined if is_small(table) else materialize(joined)
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,
@@ -95,12 +106,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     crowded = _keys_over(left, [key], tile_side(left))
     if crowded is None:
         return left.join(right, key)
-    # An explicit partition count keeps Spark from merging the small inputs back together.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted, copied = (
-        side.repartition(partitions, key, _SALT)
-        for side in _salted(left, right, [key], crowded)
-    )
+    salted, copied = (spread(side, key, _SALT) for side in _salted(left, right, [key], crowded))
     return salted.join(copied, [key, _SALT]).drop(_SALT)
 
 

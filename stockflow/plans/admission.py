@@ -46,10 +46,12 @@ def admit(lines: DataFrame, spec: TableSpec, held: DataFrame | None = None) -> D
 
 
 def _contested_keys(lines: DataFrame, spec: TableSpec, held: DataFrame | None) -> DataFrame:
-    """Keys with several claimants, each with its earliest line and the kind of row that holds it."""
+    """Keys with several claimants: each one's earliest line and the kind of row that holds it."""
     key = finest_first(spec.key)
     claims = [lines.selectExpr(*key, "_arrival", "CAST(NULL AS BOOLEAN) AS _replaceable")]
     if held is not None:
+        if spec.period:
+            held = held.where(F.col(spec.period) >= lines.agg(F.min(spec.period)).scalar())
         # A delivery is small beside the history, so Spark can often spare the history a shuffle.
         claimed = held.join(distinct_keys(lines, key), key, "left_semi")
         claims.append(claimed.select(*key, is_placeholder(spec).alias("_replaceable")))

@@ -18,7 +18,7 @@ from stockflow.operators.frames import union_all
 from stockflow.operators.ordered import SLICE, Frame, running, running_max, running_sum
 from stockflow.operators.skew import join_summary
 from stockflow.plans.movements import POSTING_ORDER
-from stockflow.schema import STOCK_KEY
+from stockflow.schema import STOCK_KEY, finest_first
 from stockflow.sources.warehouse import Tables, open_tables
 
 _POSTING = [*STOCK_KEY, *POSTING_ORDER, "quantity", "movement_value"]
@@ -91,14 +91,28 @@ def _followed_by(first: Column, second: Column) -> Column:
     )
 
 
-def _combine_effects(runs: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct(*order, "effect")))["effect"]
+def _chained(effect: Column, *order: str) -> Column:
+    """Aggregate: the effect of a group's effects, one after the other."""
+    in_order = F.sort_array(F.collect_list(F.struct(*order, effect.alias("effect"))))["effect"]
     nothing = _effect(F.lit(1.0), F.lit(0.0), F.lit(0.0), F.lit(0.0))
-    return runs.groupBy(*keys).agg(
-        F.sum("movements").alias("movements"),
-        F.max_by("closing_quantity", F.struct(*order)).alias("closing_quantity"),
-        F.bool_or("received").alias("received"),
-        F.aggregate(in_order, nothing, _followed_by).alias("effect"),
+    return F.aggregate(in_order, nothing, _followed_by)
+
+
+def _slice_effects(movements: DataFrame) -> DataFrame:
+    """One row per slice of a material's movements, which have their ``stock_before``."""
+    quantity, held = F.col("quantity"), not_negative("stock_before")
+    received = quantity > 0
+    effect = _effect(
+        F.when(received, held / (held + quantity)).otherwise(1.0),
+        F.when(received, F.col("movement_value") / (held + quantity)).otherwise(0.0),
+        F.when(received, 0.0).otherwise(-quantity),
+        F.lit(0.0),
+    )
+    return movements.groupBy(*finest_first(STOCK_KEY), SLICE).agg(
+        F.count("*").alias("movements"),
+        F.sum(quantity).alias("net_quantity"),
+        F.bool_or(received).alias("received"),
+        _chained(effect, *POSTING_ORDER).alias("effect"),
     )
 
 
@@ -108,27 +122,16 @@ def moving_average_cost(tables: Tables) -> DataFrame:
     Given the stock before it, every movement is a linear function of the price before it. Such
     functions compose, so a long history is replayed in bounded slices that are then chained.
     """
-    quantity, stock = F.col("quantity"), or_zero("stock_before")
-    moved = tables["mb51"].where((quantity != 0) & F.col("entry_date").isNotNull())
-    before = {"stock_before": running_sum(quantity, Frame.BEFORE)}
-
-    received, held = quantity > 0, not_negative(stock)
-    effect = _effect(
-        F.when(received, held / (held + quantity)).otherwise(1.0),
-        F.when(received, F.col("movement_value") / (held + quantity)).otherwise(0.0),
-        F.when(received, 0.0).otherwise(-quantity),
-        F.lit(0.0),
-    )
-    steps = running(moved.select(*_POSTING), STOCK_KEY, POSTING_ORDER, before).withColumns(
-        {
-            "movements": F.lit(1),
-            "closing_quantity": stock + quantity,
-            "received": received,
-            "effect": effect,
-        }
+    moved = tables["mb51"].where((F.col("quantity") != 0) & F.col("entry_date").isNotNull())
+    before = {"stock_before": running_sum("quantity", Frame.BEFORE)}
+    slices = running(moved.select(*_POSTING), STOCK_KEY, POSTING_ORDER, before, _slice_effects)
+    cards = slices.groupBy(*STOCK_KEY).agg(
+        F.sum("movements").alias("movements"),
+        F.sum("net_quantity").alias("closing_quantity"),
+        F.bool_or("received").alias("received"),
+        _chained(F.col("effect"), SLICE).alias("effect"),
     )
-    slices = _combine_effects(steps, [*STOCK_KEY, SLICE], POSTING_ORDER)
-    return _combine_effects(slices, STOCK_KEY, [SLICE]).select(
+    return cards.select(
         *STOCK_KEY,
         "movements",
         "closing_quantity",

@@ -11,7 +11,7 @@ from stockflow.operators.filters import open_lines
 from stockflow.operators.frames import union_all
 from stockflow.operators.lookups import POOL_KEY, lookup, with_material_category, with_on_hand
 from stockflow.operators.ordered import Frame, top_per_group
-from stockflow.operators.skew import join_summary
+from stockflow.operators.skew import join_summary, joined_once
 from stockflow.plans.demand import SERVING_ORDER
 from stockflow.schema import LOCATION_KEY, RESERVATION_KEY, STOCK_KEY
 from stockflow.sources.warehouse import Tables, open_tables
@@ -121,7 +121,7 @@ def allocate_whole_lines(tables: Tables) -> DataFrame:
         F.col("remaining_quantity").alias("quantity"),
         _available().alias("stock"),
     )
-    return allocate_lines(lines, STOCK_KEY, SERVING_ORDER).select(
+    return allocate_lines(joined_once(lines, tables["mb52"]), STOCK_KEY, SERVING_ORDER).select(
         *RESERVATION_KEY,
         *STOCK_KEY,
         F.col("quantity").alias("remaining_quantity"),

@@ -14,6 +14,7 @@ from stockflow.operators.filters import in_stock, latest_period
 from stockflow.operators.frames import union_all
 from stockflow.operators.keys import orphan_keys, union_keys
 from stockflow.operators.ordered import Frame, running, running_sum
+from stockflow.operators.skew import joined_once
 from stockflow.schema import MATERIAL_USERS, RESERVATION_KEY, STOCK_KEY, STOCK_STATES
 from stockflow.sources.warehouse import Tables, open_tables
 
@@ -82,7 +83,7 @@ def with_leftovers(lines: DataFrame, mb52: DataFrame, picps: DataFrame) -> DataF
     # pool yields both stock totals and both running demands.
     rows = union_all([demand, mb52.select(*STOCK_KEY, "unrestricted").dropna()])
     queued = running(
-        lookups.with_material_category(rows, picps),
+        joined_once(lookups.with_material_category(rows, picps), picps),
         lookups.POOL_KEY,
         ["delivery_date", *RESERVATION_KEY],
         {

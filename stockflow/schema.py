@@ -72,12 +72,14 @@ class TableSpec:
     """A table's declaration.
 
     ``placeholder`` holds the values that mark a row as a stand-in, which a real row may replace.
+    ``period`` names the column that dates the rows of a history.
     """
 
     name: str
     key: list[str]
     fields: list[Field]
     placeholder: Mapping[str, object] | None = None
+    period: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -196,6 +198,7 @@ _SPECS = [
             _MONTH,
         ],
         placeholder=dict.fromkeys(["quantity", "unit", "total_euro_value", "currency"]),
+        period="month_of_stock",
     ),
     TableSpec(
         "mb52",
@@ -216,6 +219,7 @@ _SPECS = [
             Field("movement_value", Kind.NUMBER, required=True),
             Field("reservation_id", Kind.IDENTIFIER, 15),
         ],
+        period="entry_date",
     ),
     TableSpec(
         "mcba",
@@ -229,6 +233,7 @@ _SPECS = [
             *_of_kind(Kind.NUMBER, "issued_quantity", "received_quantity", "stock_quantity"),
             *_of_kind(Kind.NUMBER, "stock_value", "received_value", "issued_value"),
         ],
+        period="month_of_stock",
     ),
     TableSpec(
         "zmrp",

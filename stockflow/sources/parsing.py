@@ -47,9 +47,8 @@ def coerce_types(lines: DataFrame, spec: TableSpec) -> DataFrame:
         f"WHEN {condition} THEN struct('{fault}' AS fault, {column} AS column_name)"
         for condition, fault, column in cases
     )
-    # Unpacking through a generator stops Spark from copying the parser into filters on the verdict.
-    unpacked = f"inline_outer(array(CASE {verdict} END))"
-    return _convert(lines, spec).selectExpr(*lines.columns, *spec.columns, unpacked)
+    judged = _unpacked(f"CASE {verdict} END")
+    return _convert(lines, spec).selectExpr(*lines.columns, *spec.columns, judged)
 
 
 def parse_file(lines: DataFrame, file_name: str) -> DataFrame:
@@ -79,7 +78,16 @@ def field_states(lines: DataFrame, spec: TableSpec) -> DataFrame:
         return f"CASE {' '.join(cases)} ELSE '.' END"
 
     states = f"IF({_WELL_SHAPED}, concat({', '.join(map(letter, spec.fields))}), NULL) AS states"
-    return _convert(lines, spec).selectExpr(*lines.columns, states)
+    return _convert(lines, spec).selectExpr(*lines.columns, _unpacked(f"struct({states})"))
+
+
+def _unpacked(struct: str) -> str:
+    """The fields of a struct as columns, by way of a generator.
+
+    Spark then keeps the parser as a step of its own. It would otherwise copy it into every filter
+    on those columns, and merge it into methods too large for the JVM to compile.
+    """
+    return f"inline_outer(array({struct}))"
 
 
 def _convert(lines: DataFrame, spec: TableSpec) -> DataFrame:

@@ -24,13 +24,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 @cache
-def _run_folder(spark: SparkSession) -> str:
-    return Folder(spark, checkpoint_root(spark)).make_temporary("stockflow")
+def _run_folder(spark: SparkSession, root: str) -> str:
+    return Folder(spark, root).make_temporary("stockflow")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused shared path. What is written there lasts until the application ends."""
-    return f"{_run_folder(spark)}/{unique_name(purpose)}"
+    return f"{_run_folder(spark, checkpoint_root(spark))}/{unique_name(purpose)}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

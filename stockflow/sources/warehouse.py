@@ -43,12 +43,16 @@ def provisional(table: str) -> str:
 
 @dataclass
 class Manifest:
-    """One version: its datasets' folders, the deliveries in it and what each job has seen."""
+    """One version: its datasets' folders, the deliveries in it and what each job has seen.
+
+    ``row_counts`` remembers the sizes of folders, so that history is not counted again.
+    """
 
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     deliveries: list[int] = field(default_factory=list)
     seen: dict[str, list[str]] = field(default_factory=dict)
+    row_counts: dict[str, int] = field(default_factory=dict)
 
 
 class Snapshot(Tables):

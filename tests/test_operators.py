@@ -64,6 +64,14 @@ def test_running_aggregates(spark, limit, rng):
     assert max(row["count"] for row in result.groupBy("key", SLICE).count().collect()) <= limit
 
 
+def test_the_slices_of_a_hot_group_are_not_merged_back_into_one_task(spark, limit_task_rows):
+    limit_task_rows(100)
+    rows = spark.range(6000).withColumn("key", F.lit("hot"))
+    placed = running(rows, ["key"], ["id"], {"place": running_count()})
+    tasks = Counter(task for task, _ in placed.select(F.spark_partition_id(), "place").collect())
+    assert max(tasks.values()) < 2000
+
+
 def test_exact_quantiles(spark, limit, rng):
     rows = [(skewed_key(rng), float(rng.choice([5, rng.randrange(200)]))) for _ in range(400)]
     groups = defaultdict(list)
