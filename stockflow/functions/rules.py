@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockflow.functions.values import or_default
+from stockflow.functions.values import or_default, or_zero
 from stockflow.schema import TableSpec
 
 # Opening balances, count differences and revaluations: postings by which nothing moves.
@@ -31,6 +31,11 @@ def is_real_movement(excluded: Sequence[str] = BOOKKEEPING_TYPES) -> Column:
     return ~F.col("movement_type").isin(*excluded)
 
 
+def book_stock() -> Column:
+    """What the books carry of a stock row: free or blocked, but not what is still under way."""
+    return or_zero("unrestricted") + or_zero("blocked")
+
+
 def _is_closed() -> Column:
     return or_default(F.col("is_deleted") | F.col("is_final_issue"), False)
 

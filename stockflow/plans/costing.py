@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import month_of
+from stockflow.functions.rules import REPORT_DAY
 from stockflow.functions.values import (
     NEGLIGIBLE_QUANTITY,
     not_negative,
     or_default,
     or_zero,
+    to_euro,
     value_at_plant_price,
 )
 from stockflow.operators.filters import usable_prices
 from stockflow.operators.frames import union_all
+from stockflow.operators.lookups import with_exchange_rate
 from stockflow.operators.ordered import SLICE, Frame, running, running_max, running_sum
 from stockflow.operators.skew import join_summary
 from stockflow.plans.movements import POSTING_ORDER
 from stockflow.schema import STOCK_KEY, finest_first
 from stockflow.sources.warehouse import Tables, open_tables
 
+# The share of its cost that stock has lost once it is more than so many days old.
+WRITE_DOWN_SHARES = {180: 0.25, 365: 0.5, 730: 1.0}
+
 _POSTING = [*STOCK_KEY, *POSTING_ORDER, "quantity", "movement_value"]
 
 
@@ -51,6 +60,38 @@ def fifo_stock_layers(tables: Tables) -> DataFrame:
     )
 
 
+def stock_write_downs(
+    tables: Tables,
+    report_day: datetime.date = REPORT_DAY,
+    shares: Mapping[int, float] = WRITE_DOWN_SHARES,
+) -> DataFrame:
+    """The provision for ageing stock: what to write off the cost of each stock row with old goods.
+
+    Goods age from their own inflow, so a small recent receipt does not make a whole pile young.
+    Stock that no inflow explains has neither age nor cost.
+    """
+    age = F.datediff(F.lit(report_day), "entry_date")
+    lost = F.greatest(F.lit(0.0), *(F.when(age > days, share) for days, share in shares.items()))
+    aged = (
+        fifo_stock_layers(tables)
+        .groupBy(*STOCK_KEY)
+        .agg(
+            F.min("entry_date").alias("oldest_inflow"),
+            F.sum(F.when(lost > 0, F.col("layer_quantity"))).alias("aged_quantity"),
+            F.sum("layer_value").alias("cost"),
+            F.sum(lost * F.col("layer_value")).alias("write_down"),
+        )
+        .dropna(subset="aged_quantity")
+    )
+    return with_exchange_rate(aged, tables["locations"], tables["zfi"]).select(
+        *STOCK_KEY,
+        "oldest_inflow",
+        "aged_quantity",
+        to_euro("cost").alias("cost_euro"),
+        to_euro("write_down").alias("write_down_euro"),
+    )
+
+
 def movements_at_plant_price(tables: Tables) -> DataFrame:
     """Each movement valued at the plant's latest euro price up to its month, never a later one.
 
@@ -153,3 +194,8 @@ def run_movements_at_plant_price(spark: SparkSession, data_dir: str) -> DataFram
 def run_moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`moving_average_cost` over the tables in a folder."""
     return moving_average_cost(open_tables(spark, data_dir))
+
+
+def run_stock_write_downs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`stock_write_downs` over the tables in a folder."""
+    return stock_write_downs(open_tables(spark, data_dir))

@@ -69,6 +69,33 @@ def profile_extract_columns(tables: Tables) -> DataFrame:
     )
 
 
+def compare_deliveries(tables: Tables) -> DataFrame:
+    """Each delivered file against its earlier copies, to catch one that is cut short or re-sent.
+
+    Both would load without a fault: a short snapshot erases stock, and re-sent movements count
+    twice. ``size_ratio`` compares the data lines with those of the previous copy, and
+    ``resent_lines`` counts those whose exact text came in any earlier one.
+    """
+    is_data = F.col("line_no") != parsing.HEADER_LINE
+    lines = F.col("data_lines")
+    first_sent = F.min("delivery_no").over(Window.partitionBy("line_text", "file_name"))
+    copies = Window.partitionBy("file_name").orderBy("delivery_no")
+    return (
+        tables[ARCHIVE_TABLE]
+        .where(F.col("file_name").isin(*EXTRACTS))
+        .groupBy("line_text", "file_name", "delivery_no")
+        .agg(F.count_if(is_data).alias("data_lines"))
+        .withColumn("resent", F.when(F.col("delivery_no") > first_sent, lines))
+        .groupBy("delivery_no", "file_name")
+        .agg(F.sum(lines).alias("data_lines"), sum_or_zero("resent").alias("resent_lines"))
+        .select(
+            "*",
+            F.lag("delivery_no").over(copies).alias("previous_delivery_no"),
+            F.try_divide(lines, F.lag(lines).over(copies)).alias("size_ratio"),
+        )
+    )
+
+
 def check_primary_keys(tables: Tables) -> DataFrame:
     """Keys that a delivery would load twice, within a file or, if appended, against older rows."""
     keyed = [name for name, spec in EXTRACTS.items() if not spec.has_serial_key]
@@ -106,3 +133,8 @@ def run_profile_extract_columns(spark: SparkSession, data_dir: str) -> DataFrame
 def run_check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`check_primary_keys` over the tables in a folder."""
     return check_primary_keys(open_tables(spark, data_dir))
+
+
+def run_compare_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`compare_deliveries` over the tables in a folder."""
+    return compare_deliveries(open_tables(spark, data_dir))

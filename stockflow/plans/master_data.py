@@ -59,6 +59,25 @@ def missing_material_impact(tables: Tables) -> DataFrame:
     )
 
 
+def mismatched_group_units(tables: Tables) -> DataFrame:
+    """Materials that are kept in another unit than most of their group of similar materials.
+
+    Pooled stock adds up a group's quantities, so such a member makes its coverage misleading. Of
+    equally common units the first as text counts as the group's.
+    """
+    units = tables["zmm001"].select("material_id", "unit").dropna()
+    members = tables["picps"].join(units, "material_id")
+    commonest = F.min(F.struct(-F.col("count"), "unit"))["unit"]
+    mixed = (
+        members.groupBy("pic_number", "unit")
+        .count()
+        .groupBy("pic_number")
+        .agg(commonest.alias("group_unit"), F.count("*").alias("group_units"))
+        .where(F.col("group_units") > 1)
+    )
+    return join_summary(members, mixed, ["pic_number"], where=F.col("unit") != F.col("group_unit"))
+
+
 def material_families(tables: Tables) -> DataFrame:
     """Materials chained by a shared similarity group or description, with their pooled stock."""
     master, picps = tables["zmm001"], tables["picps"]
@@ -121,3 +140,8 @@ def run_material_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_near_duplicate_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`near_duplicate_materials` over the tables in a folder."""
     return near_duplicate_materials(open_tables(spark, data_dir))
+
+
+def run_mismatched_group_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`mismatched_group_units` over the tables in a folder."""
+    return mismatched_group_units(open_tables(spark, data_dir))

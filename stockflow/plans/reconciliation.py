@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import is_month, month_start
-from stockflow.functions.rules import is_placeholder
+from stockflow.functions.rules import book_stock, is_placeholder
 from stockflow.functions.values import (
     inflow,
     or_zero,
@@ -17,7 +17,7 @@ from stockflow.functions.values import (
     to_euro,
     value_at_plant_price,
 )
-from stockflow.operators.filters import calendar_months
+from stockflow.operators.filters import calendar_months, latest_period
 from stockflow.operators.frames import union_all
 from stockflow.operators.keys import distinct_keys
 from stockflow.operators.lookups import with_exchange_rate
@@ -132,6 +132,31 @@ def reconcile_plant_valuation(tables: Tables) -> DataFrame:
     )
 
 
+def reconcile_stock_snapshot(tables: Tables) -> DataFrame:
+    """Stock rows on which the current snapshot and the history's latest month disagree.
+
+    The stock position is read from the one and its value from the other, so each difference is
+    stock that is shown but not valued, or valued but not there.
+    """
+    counted = tables["mb52"].select(*STOCK_KEY, book_stock().alias("counted"))
+    closed = or_zero("stock_quantity").alias("closed")
+    status = (
+        F.when(F.count("closed") == 0, "no_history")
+        .when(F.count("counted") == 0, "no_snapshot")
+        .otherwise("differs")
+    )
+    return (
+        union_all([counted, latest_period(tables["mcba"]).select(*STOCK_KEY, closed)])
+        .groupBy(*STOCK_KEY)
+        .agg(
+            sum_or_zero("counted").alias("snapshot_quantity"),
+            sum_or_zero("closed").alias("history_quantity"),
+            status.alias("status"),
+        )
+        .where(quantities_differ("snapshot_quantity", "history_quantity"))
+    )
+
+
 def stock_rollforward_breaks(tables: Tables) -> DataFrame:
     """Monthly balances that are not the previous balance plus receipts minus issues."""
     series = monthly_series("month_number")
@@ -153,7 +178,7 @@ def stock_rollforward_breaks(tables: Tables) -> DataFrame:
 
 
 def reservation_fulfilment(tables: Tables) -> DataFrame:
-    """What each reservation says was withdrawn of a material, against the movements posted to it."""
+    """What each reservation says was withdrawn of a material, against the movements posted."""
     key = ["reservation_id", "material_id"]
     reserved = (
         tables["zmb25"]
@@ -202,3 +227,8 @@ def run_stock_rollforward_breaks(spark: SparkSession, data_dir: str) -> DataFram
 def run_reservation_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`reservation_fulfilment` over the tables in a folder."""
     return reservation_fulfilment(open_tables(spark, data_dir))
+
+
+def run_reconcile_stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`reconcile_stock_snapshot` over the tables in a folder."""
+    return reconcile_stock_snapshot(open_tables(spark, data_dir))

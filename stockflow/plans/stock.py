@@ -7,9 +7,17 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.rules import REPORT_DAY
-from stockflow.functions.values import location_id, or_zero, value_at_plant_price
+from stockflow.functions.rules import REPORT_DAY, book_stock
+from stockflow.functions.values import (
+    inflow,
+    location_id,
+    or_zero,
+    outflow,
+    sum_or_zero,
+    value_at_plant_price,
+)
 from stockflow.operators.filters import open_lines, usable_prices
+from stockflow.operators.frames import union_all
 from stockflow.operators.keys import distinct_keys
 from stockflow.operators.lookups import last_movement, with_last_movement
 from stockflow.operators.ordered import Frame, running, running_count
@@ -17,6 +25,9 @@ from stockflow.plans.views import current_balances
 from stockflow.schema import LOCATION_KEY, STOCK_KEY
 from stockflow.sources.warehouse import Tables, open_tables
 
+# The day to which stock is rolled back unless another is given: the last half-year's end.
+AUDIT_DAY = datetime.date(2020, 6, 30)
+
 
 def _idle_days(report_day: datetime.date) -> Column:
     return F.datediff(F.lit(report_day), "last_movement")
@@ -70,6 +81,26 @@ def dead_stock(
     )
 
 
+def stock_at_date(tables: Tables, day: datetime.date = AUDIT_DAY) -> DataFrame:
+    """The book stock at the end of a past day, for an audit that falls between two snapshots.
+
+    The current snapshot is rolled back over the movements since, so older ones are never read.
+    """
+    now = tables["mb52"].select(*STOCK_KEY, book_stock().alias("stock"))
+    since = tables["mb51"].where(F.col("entry_date") > day).select(*STOCK_KEY, "quantity")
+    then = F.col("stock_now") - F.col("received_since") + F.col("issued_since")
+    return (
+        union_all([now, since])
+        .groupBy(*STOCK_KEY)
+        .agg(
+            sum_or_zero("stock").alias("stock_now"),
+            inflow("quantity").alias("received_since"),
+            outflow("quantity").alias("issued_since"),
+        )
+        .withColumn("stock_then", then)
+    )
+
+
 def stock_count_sample(tables: Tables, seed: int = 0, one_in: int = 20) -> DataFrame:
     """A random twentieth, rounded up, of each location's stocked materials for a physical count.
 
@@ -77,7 +108,8 @@ def stock_count_sample(tables: Tables, seed: int = 0, one_in: int = 20) -> DataF
     ``weight`` is the number of rows that a drawn one stands for.
     """
     stock = tables["mb52"].where(F.col("unrestricted") > 0)
-    lots = stock.select(*STOCK_KEY, "unrestricted", F.xxhash64(F.lit(seed), *STOCK_KEY).alias("lot"))
+    lot = F.xxhash64(F.lit(seed), *STOCK_KEY)
+    lots = stock.select(*STOCK_KEY, "unrestricted", lot.alias("lot"))
     places = {"place": running_count(), "population_rows": running_count(Frame.WHOLE)}
     drawn = F.ceil(F.col("population_rows") / one_in)
     weight = F.col("population_rows") / drawn
@@ -101,3 +133,8 @@ def run_dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stock_count_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`stock_count_sample` over the tables in a folder."""
     return stock_count_sample(open_tables(spark, data_dir))
+
+
+def run_stock_at_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`stock_at_date` over the tables in a folder."""
+    return stock_at_date(open_tables(spark, data_dir))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.values import or_zero, sum_or_zero, to_euro
-from stockflow.operators.filters import in_stock, latest_months
+from stockflow.operators.filters import calendar_months, in_stock, latest_months
 from stockflow.operators.lookups import lookup, with_currency_rate, with_exchange_rate
-from stockflow.operators.ordered import Frame, running, running_count, running_sum
+from stockflow.operators.ordered import Frame, monthly_series, running, running_count, running_sum
 from stockflow.plans.admission import with_categories
 from stockflow.schema import DEFAULT_CATEGORY, LOCATION_KEY, UNKNOWN_GROUP
 from stockflow.sources.scratch import materialize
@@ -123,6 +123,51 @@ def category_stock_trend(tables: Tables) -> DataFrame:
     )
 
 
+def stock_value_bridge(tables: Tables) -> DataFrame:
+    """Why each plant's stock value in euros changed from one month to the next.
+
+    The opening value plus four effects is the closing value: of balances that ``started`` or
+    ``ended``, of changes in ``volume`` at last month's prices, and of changes in ``price``. Only
+    balances with a quantity and a euro value take part.
+    """
+    series = monthly_series("month_number")
+    month, quantity, euros = F.col("month_number"), F.col("stock_quantity"), F.col("euros")
+    continued = F.lag(month).over(series) == month - 1
+    old_price = F.try_divide(F.lag(euros).over(series), F.lag(quantity).over(series))
+    balances = (
+        with_exchange_rate(calendar_months(tables["mcba"]), tables["locations"], tables["zfi"])
+        .withColumn("euros", to_euro("stock_value"))
+        .dropna(subset=["euros", "stock_quantity"])
+        .withColumns(
+            {
+                "before": F.when(continued, F.lag(euros).over(series)),
+                "at_old_price": F.when(continued, F.coalesce(quantity * old_price, euros)),
+                "goes_on": F.lead(month).over(series).eqNullSafe(month + 1),
+            }
+        )
+    )
+    totals = balances.groupBy("plant_id", "month_of_stock", month).agg(
+        sum_or_zero("before").alias("carried"),
+        sum_or_zero(F.when(F.col("before").isNull(), euros)).alias("started_euro"),
+        sum_or_zero(F.when(~F.col("goes_on"), -euros)).alias("ending"),
+        sum_or_zero(F.col("at_old_price") - F.col("before")).alias("volume_euro"),
+        sum_or_zero(euros - F.col("at_old_price")).alias("price_euro"),
+        F.sum(euros).alias("closing_euro"),
+    )
+    months = Window.partitionBy("plant_id").orderBy(month)
+    ended = or_zero(F.when(F.lag(month).over(months) == month - 1, F.lag("ending").over(months)))
+    return totals.select(
+        "plant_id",
+        "month_of_stock",
+        (F.col("carried") - ended).alias("opening_euro"),
+        "started_euro",
+        ended.alias("ended_euro"),
+        "volume_euro",
+        "price_euro",
+        "closing_euro",
+    )
+
+
 def restate_history(tables: Tables, new_rates: DataFrame) -> DataFrame:
     """The stock value per currency and month at the stored exchange rates and at new ones."""
     totals = (
@@ -152,3 +197,8 @@ def run_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_category_stock_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`category_stock_trend` over the tables in a folder."""
     return category_stock_trend(open_tables(spark, data_dir))
+
+
+def run_stock_value_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`stock_value_bridge` over the tables in a folder."""
+    return stock_value_bridge(open_tables(spark, data_dir))
