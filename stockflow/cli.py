@@ -3,23 +3,32 @@
 from __future__ import annotations
 
 import argparse
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.catalog import named_queries, summary
+from stockflow.jobs.derived import update_derived_tables
 from stockflow.jobs.initial import initial_load
 from stockflow.jobs.load_log import load_log
 from stockflow.jobs.loading import quarantined_lines
+from stockflow.jobs.position_report import position_report
 from stockflow.jobs.refresh import refresh
-from stockflow.jobs.repair import adopt_tables, stored_violations
+from stockflow.jobs.repair import adopt_tables, repair_warehouse, stored_violations
+from stockflow.jobs.stock_versions import stock_versions
 from stockflow.jobs.strict_refresh import refresh_all_or_nothing, stored_objections
 from stockflow.jobs.supplement import supplement_master
 from stockflow.jobs.worklist import read_worklist
+from stockflow.plans import extract_quality
 from stockflow.plans.integrity import describe_violations
 from stockflow.plans.views import publish_views
+from stockflow.schema import ARCHIVE_TABLE, SEEDED_TABLES
 from stockflow.session import build_session
-from stockflow.sources.warehouse import Snapshot, Warehouse, open_tables
+from stockflow.sources.deliveries import read_lines
+from stockflow.sources.warehouse import Snapshot, Tables, Warehouse, open_tables
+from stockflow.streaming.inbox import STREAMS
+from stockflow.streaming.tables import Sink
 
 _RECORDS: dict[str, Callable[[Snapshot], DataFrame]] = {
     "loads": load_log,
@@ -27,6 +36,14 @@ _RECORDS: dict[str, Callable[[Snapshot], DataFrame]] = {
     "objections": stored_objections,
     "violations": lambda tables: describe_violations(stored_violations(tables)),
     "worklist": read_worklist,
+    "position": position_report,
+    "stock_versions": stock_versions,
+}
+_INSPECTIONS: dict[str, Callable[[Tables], DataFrame]] = {
+    "faults": extract_quality.faulty_lines,
+    "columns": extract_quality.profile_extract_columns,
+    "keys": extract_quality.check_primary_keys,
+    "sizes": extract_quality.compare_deliveries,
 }
 
 
@@ -39,6 +56,12 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     adopt_tables(open_tables(spark, args.tables), args.warehouse)
 
 
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    lines = read_lines(spark, dict(enumerate(args.extracts, start=1)))
+    tables = ChainMap({ARCHIVE_TABLE: lines}, open_tables(spark, args.tables))
+    _emit(_INSPECTIONS[args.aspect](tables), args)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     if not args.all_or_nothing:
         refresh(spark, args.extracts, args.delivery, args.warehouse)
@@ -52,6 +75,22 @@ def _supplement(spark: SparkSession, args: argparse.Namespace) -> None:
     supplement_master(spark, {args.delivery: args.extracts}, args.warehouse)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    paths = {table: getattr(args, table) for table in SEEDED_TABLES}
+    dimensions = {table: spark.read.parquet(path) for table, path in paths.items() if path}
+    repair_warehouse(spark, args.warehouse, dimensions)
+
+
+def _derive(spark: SparkSession, args: argparse.Namespace) -> None:
+    update_derived_tables(spark, args.warehouse)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    stream, sink = STREAMS[args.name], Sink(spark, args.sink, args.interval)
+    stream.follow(spark, args.inbox, open_tables(spark, args.tables), sink).awaitTermination()
+    _emit(stream.read(sink), args)
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     _emit(_RECORDS[args.record](Warehouse(spark, args.warehouse).snapshot()), args)
 
@@ -100,15 +139,27 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("--locations", required=True, help="a Parquet table of the locations")
     init.add_argument("--movement-types", required=True, help="a Parquet table of movement types")
     command("adopt", _adopt, "start a warehouse from existing tables", warehouse, tables)
+    inspect = command("inspect", _inspect, "look over extracts before a load", tables, result)
+    inspect.add_argument("aspect", choices=_INSPECTIONS)
+    inspect.add_argument("extracts", nargs="+", help="folders of CSV extracts, oldest first")
     apply = command("refresh", _refresh, "apply a delivery", delivery)
     apply.add_argument("--all-or-nothing", action="store_true", help="refuse it over any bad line")
     command("supplement", _supplement, "merge requested master records", delivery)
-    show = command("show", _show, "show what the loads have recorded", warehouse, result)
+    repair = command("repair", _repair, "backfill the dimensions and check all keys", warehouse)
+    repair.add_argument("--locations", help="first replace the locations with this table")
+    repair.add_argument("--movement-types", help="first replace the movement types with this table")
+    command("derive", _derive, "update the stock position and the stock versions", warehouse)
+    show = command("show", _show, "show what the jobs have recorded", warehouse, result)
     show.add_argument("record", choices=_RECORDS)
     query = command("query", _query, "run a query by name", tables, result)
     query.add_argument("name", choices=named_queries(), metavar="name")
     sql = command("sql", _sql, "run SQL over the tables and the nine views", tables, result)
     sql.add_argument("statement")
+    stream = command("stream", _stream, "start or resume a stream", tables, result)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("inbox", help="the folder whose <table>.parquet subfolders receive files")
+    stream.add_argument("sink", help="the folder for the stream's checkpoint and result")
+    stream.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
     return parser
 
 

@@ -24,8 +24,8 @@ def update_position_report(draft: Draft) -> None:
     """
     dates = last_movement(draft.unseen("mb51", _REPORT))
     if draft.has_seen(_REPORT):
-        old_and_new = dates.unionByName(draft.read(_LAST_MOVEMENTS, dates.schema))
-        dates = old_and_new.groupBy(*PLANNING_KEY).agg(F.max("last_movement").alias("last_movement"))
+        both = dates.unionByName(draft.read(_LAST_MOVEMENTS, dates.schema))
+        dates = both.groupBy(*PLANNING_KEY).agg(F.max("last_movement").alias("last_movement"))
     draft.replace(_LAST_MOVEMENTS, dates)
     draft.mark_seen(["mb51"], _REPORT)
     draft.replace(_REPORT, stock_position(draft, draft.read(_LAST_MOVEMENTS, dates.schema)))
@@ -33,6 +33,8 @@ def update_position_report(draft: Draft) -> None:
 
 def position_report(tables: Snapshot) -> DataFrame:
     """The report as it was last written."""
+    if _REPORT not in tables:
+        raise FileNotFoundError("no stock position report has been written in this warehouse yet")
     return tables.spark.read.parquet(*tables.manifest.folders[_REPORT])
 
 

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.jobs.loading import replace_load
+from stockflow.jobs.loading import replace_load, seed_dimension
 from stockflow.jobs.worklist import export_worklist
 from stockflow.operators.frames import count_rows, local_frame
 from stockflow.operators.keys import orphan_keys
@@ -97,9 +97,13 @@ def _side_by_side(draft: Draft, backfills: Mapping[str, Backfill]) -> dict[str,
 
 
 def report_and_backfill_materials(draft: Draft, delivery_no: int | None = None) -> DataFrame:
-    """Write the worklist first and only then backfill, since a placeholder hides what is missing."""
-    missing = materialize(missing_materials(unrepaired(draft)))
-    export_worklist(draft, missing, delivery_no)
+    """Write the worklist and only then backfill, since a placeholder hides what is missing.
+
+    Between deliveries, the last worklist stays current unless more materials are missing.
+    """
+    missing = materialize(missing_materials(unrepaired(draft)).dropna())
+    if delivery_no is not None or not missing.isEmpty():
+        export_worklist(draft, missing, delivery_no)
     return backfill_materials(draft, missing)
 
 
@@ -132,6 +136,15 @@ def repair_integrity(draft: Draft) -> dict[str, DataFrame]:
     return added
 
 
+def repair_warehouse(spark: SparkSession, root: str, dimensions: Tables | None = None) -> Snapshot:
+    """Repair the warehouse between deliveries, after replacing any hand-kept ``dimensions``."""
+    draft = Warehouse(spark, root).draft()
+    for table, rows in (dimensions or {}).items():
+        seed_dimension(draft, table, rows)
+    repair_integrity(draft)
+    return draft.publish()
+
+
 def stored_violations(tables: Snapshot) -> DataFrame:
     """The foreign key violations that the last repair could not mend."""
     return tables.read(VIOLATIONS, integrity.VIOLATION_SCHEMA)

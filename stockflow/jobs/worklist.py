@@ -27,7 +27,9 @@ def export_worklist(draft: Draft, missing: DataFrame, delivery_no: int | None =
 
 def read_worklist(tables: Snapshot, delivery_no: int | None = None) -> DataFrame:
     """The ids on the current worklist, or on that of a delivery."""
-    folders = tables.manifest.folders[_dataset(delivery_no)]
+    folders = tables.folders(_dataset(delivery_no))
+    if not folders:
+        raise FileNotFoundError(f"{_dataset(delivery_no)} has not been written in this warehouse")
     return tables.spark.read.text(folders, lineSep="\n").toDF("material_id")
 
 

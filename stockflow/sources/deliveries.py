@@ -6,14 +6,16 @@ An extract is a file, or a folder of numbered parts that together make up the fi
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.operators.frames import local_frame, union_all
 from stockflow.operators.numbering import number_runs
-from stockflow.schema import EXTRACTS
-from stockflow.session import in_parallel
+from stockflow.schema import ARCHIVE_SCHEMA, EXTRACTS
+from stockflow.session import in_parallel, together
 from stockflow.sources.files import Folder
 from stockflow.sources.parsing import coerce_types, data_lines
 from stockflow.sources.scratch import materialize
@@ -50,14 +52,33 @@ def read_extract(spark: SparkSession, folder: str, delivery_no: int, file_name:
     The file is cut into lines before it is cut into fields. So it can be read in parallel, and an
     unclosed quote cannot swallow the lines after it.
     """
-    raw = spark.read.text(f"{folder}/{file_name}", lineSep="\n").selectExpr(
+    parsed = coerce_types(_placed_lines(spark, folder, file_name), EXTRACTS[file_name])
+    return data_lines(_numbered(parsed, delivery_no, file_name), file_name)
+
+
+def read_lines(spark: SparkSession, folders: Mapping[int, str]) -> DataFrame:
+    """The raw lines of all extracts in the folders, given by delivery number, as an archive."""
+    extracts = [
+        partial(_numbered, _placed_lines(spark, folder, file_name), delivery_no, file_name)
+        for delivery_no, folder in folders.items()
+        for file_name in present_extracts(spark, folder, EXTRACTS)
+    ]
+    return union_all([local_frame(spark, [], ARCHIVE_SCHEMA), *together(spark, *extracts)])
+
+
+def _placed_lines(spark: SparkSession, folder: str, file_name: str) -> DataFrame:
+    """Each line with its split of the file and its place in that split."""
+    return spark.read.text(f"{folder}/{file_name}", lineSep="\n").selectExpr(
         "value AS line_text",
         "length(_metadata.file_name) AS _name_length",
         "_metadata.file_name AS _part",
         "_metadata.file_block_start AS _split_start",
         "monotonically_increasing_id() AS _row",
     )
-    staged = materialize(coerce_types(raw, EXTRACTS[file_name]))
-    numbered = number_runs(staged, ["_name_length", "_part", "_split_start"], "_row", "line_no")
+
+
+def _numbered(placed: DataFrame, delivery_no: int, file_name: str) -> DataFrame:
+    # Shorter names first, so that part 9 comes before part 10.
+    split = ["_name_length", "_part", "_split_start"]
     source = {"delivery_no": F.lit(delivery_no).cast("long"), "file_name": F.lit(file_name)}
-    return data_lines(numbered.withColumns(source), file_name)
+    return number_runs(materialize(placed), split, "_row", "line_no").withColumns(source)

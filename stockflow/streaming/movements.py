@@ -61,7 +61,7 @@ def start_weekly_movement_value(movements: DataFrame, tables: Tables, sink: Sink
     return sink.start(weeks, WEEKLY_VALUES.upsert)
 
 
-def start_missing_materials(movements: DataFrame, zmm001: DataFrame, sink: Sink) -> StreamingQuery:
+def start_missing_materials(movements: DataFrame, tables: Tables, sink: Sink) -> StreamingQuery:
     """Report a requestable, unknown material in the first batch that names it, and never again.
 
     The written list is the memory. Streaming de-duplication would send all rows of a busy material
@@ -69,7 +69,7 @@ def start_missing_materials(movements: DataFrame, zmm001: DataFrame, sink: Sink)
     """
 
     def write(draft: Draft, named: DataFrame) -> None:
-        known = zmm001.select("material_id").union(reported_materials(draft))
+        known = tables["zmm001"].select("material_id").union(reported_materials(draft))
         draft.append(_REPORTED, orphan_keys(named, known, ["material_id"]))
 
     return sink.start(filter_material_prefix(movements).select("material_id"), write)
@@ -97,6 +97,5 @@ def run_weekly_movement_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_missing_materials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported materials after streaming a folder's movements."""
     sink, movements = Sink.scratch(spark), stream_table(spark, data_dir, "mb51")
-    master = open_tables(spark, data_dir)["zmm001"]
-    start_missing_materials(movements, master, sink).awaitTermination()
+    start_missing_materials(movements, open_tables(spark, data_dir), sink).awaitTermination()
     return reported_materials(sink.snapshot())

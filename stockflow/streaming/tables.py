@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from stockflow.sources.files import Folder
 from stockflow.sources.scratch import scratch_path
 from stockflow.sources.warehouse import SCHEMAS, Draft, Manifest, Snapshot, Warehouse, read_folders
 
@@ -21,6 +22,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that arrive as, or in, ``<table>.parquet``, with the declared schema."""
+    if not Folder(spark, data_dir).exists(f"{table}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no {table}.parquet for a stream to watch")
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # Files moved in with an old modification time must count too.
     reader = reader.option("maxFileAge", "36500d")
@@ -50,7 +53,7 @@ class Sink:
             return Snapshot(self._warehouse.spark, Manifest())
         return self._warehouse.snapshot()
 
-    def start(self, stream: DataFrame, write: Callable[[Draft, DataFrame], object]) -> StreamingQuery:
+    def start(self, stream: DataFrame, write: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
         """Have ``write`` put each batch's new or changed rows into a draft, and publish that."""
         root = self._warehouse.root.path
 

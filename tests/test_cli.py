@@ -3,8 +3,8 @@
 import pytest
 
 from stockflow.cli import main
-from tests.building import write_extracts
-from tests.comparing import assert_rows
+from tests.building import table, write_extracts
+from tests.comparing import assert_matches_spec, assert_rows
 
 
 def test_list_describes_every_query(capsys):
@@ -14,8 +14,20 @@ def test_list_describes_every_query(capsys):
     assert ":func:" not in listing
 
 
-def test_build_refresh_and_ask(spark, sample_dir, tmp_path, capsys):
-    root, output = str(tmp_path / "warehouse"), str(tmp_path / "result")
+@pytest.fixture
+def ask(spark, tmp_path_factory):
+    """Call with a command's arguments to get its whole result."""
+
+    def ask(*arguments):
+        output = str(tmp_path_factory.mktemp("answer") / "result")
+        main([*arguments, "--output", output])
+        return spark.read.parquet(output)
+
+    return ask
+
+
+def test_build_refresh_and_ask(spark, sample_dir, tmp_path, capsys, ask):
+    root = str(tmp_path / "warehouse")
     first = write_extracts(tmp_path / "first", {"mb52.csv": ["P001,,F1,2,,,"]})
     second = write_extracts(tmp_path / "second", {"mb52.csv": ["P001,,F2,3,,,", "broken"]})
     dimensions = [
@@ -23,13 +35,45 @@ def test_build_refresh_and_ask(spark, sample_dir, tmp_path, capsys):
         f"--movement-types={sample_dir}/movement_types.parquet",
     ]
     main(["init", root, first, "--delivery=1", *dimensions])
+    main(["derive", root])
     with pytest.raises(SystemExit, match="refused"):
         main(["refresh", root, second, "--delivery=2", "--all-or-nothing"])
     main(["refresh", root, second, "--delivery=2"])
+    main(["derive", root])
+    main(["derive", root])
 
-    main(["query", root, "stock_position", "--output", output])
-    assert_rows(spark.read.parquet(output).select("material_id", "unrestricted"), [("F2", 3.0)])
+    for position in (ask("query", root, "stock_position"), ask("show", root, "position")):
+        assert_rows(position.select("material_id", "unrestricted"), [("F2", 3.0)])
+    versions = ask("show", root, "stock_versions")
+    assert_rows(
+        versions.select("material_id", "from_delivery_no", "to_delivery_no"),
+        [("F1", 1, 2), ("F2", 2, None)],
+    )
     main(["show", root, "quarantine"])
     assert "broken" in capsys.readouterr().out
     main(["sql", root, "SELECT location_id FROM mb52_view JOIN picps USING (material_id)"])
     assert "P001USTK" in capsys.readouterr().out
+
+    assert "P001|USTK" in [row.key_text for row in ask("show", root, "violations").collect()]
+    table(spark, "locations", "warehouse_id", ("USTK",)).write.parquet(str(tmp_path / "locations"))
+    main(["repair", root, f"--locations={tmp_path}/locations"])
+    assert ask("show", root, "violations").isEmpty()
+    assert_rows(ask("show", root, "worklist"), [("F2",)])
+
+
+def test_extracts_can_be_inspected_before_they_are_loaded(empty_dir, tmp_path, ask):
+    first = write_extracts(tmp_path / "first", {"mb52.csv": ["P001,,F1,2,,,", "p001,,f1 ,3,,,"]})
+    second = write_extracts(tmp_path / "second", {"mb52.csv": ["P001,,F1,many,,,"]})
+
+    def inspect(aspect):
+        return ask("inspect", empty_dir, aspect, first, second).drop("file_name", "line_text")
+
+    assert_rows(inspect("faults"), [(2, 2, "bad_value", "unrestricted")])
+    assert_rows(inspect("keys"), [(1, 2, "P001|USTK|F1", 2, 0)])
+    assert_rows(inspect("sizes"), [(1, 2, 0, None, None), (2, 1, 0, 1, 0.5)])
+
+
+def test_a_stream_that_is_run_again_counts_nothing_twice(awkward_dir, tmp_path, ask):
+    for _ in range(2):
+        result = ask("stream", awkward_dir, "last_movement", awkward_dir, str(tmp_path))
+        assert_matches_spec(result, "stream_last_movement", awkward_dir)

@@ -8,44 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from stockflow.sources.warehouse import Draft, open_tables
 from stockflow.sql_specs import spec_sql
-from stockflow.streaming import extracts, movements, reservations
+from stockflow.streaming import extracts
 from stockflow.streaming import tables as stream_tables
+from stockflow.streaming.inbox import STREAMS
 from stockflow.streaming.tables import Sink, stream_table
 from tests.comparing import assert_matches_spec, assert_rows, query
 
-# For each stream: the tables that arrive, how to start it and how to read its result.
-STREAMS = {
-    "stream_movement_ingest": (
-        ["extract_lines"],
-        extracts.start_movement_ingest,
-        extracts.read_ledger,
-    ),
-    "stream_stock_balance": (
-        ["extract_lines", "mb52"],
-        lambda lines, opening, _, sink: extracts.start_stock_balance(lines, opening, sink),
-        lambda sink: extracts.STOCK_BALANCES.read(sink.snapshot()),
-    ),
-    "stream_last_movement": (
-        ["mb51"],
-        lambda moved, _, sink: movements.start_last_movement(moved, sink),
-        lambda sink: movements.LAST_MOVEMENTS.read(sink.snapshot()),
-    ),
-    "stream_weekly_movement_value": (
-        ["mb51"],
-        movements.start_weekly_movement_value,
-        lambda sink: movements.WEEKLY_VALUES.read(sink.snapshot()),
-    ),
-    "stream_missing_materials": (
-        ["mb51"],
-        lambda moved, tables, sink: movements.start_missing_materials(moved, tables["zmm001"], sink),
-        lambda sink: movements.reported_materials(sink.snapshot()),
-    ),
-    "stream_reservation_issues": (
-        ["zmb25", "mb51"],
-        lambda lines, moved, _, sink: reservations.start_reservation_issues(lines, moved, sink),
-        reservations.read_reservation_issues,
-    ),
-}
+ARRIVING = ["extract_lines", "mb51", "mb52", "zmb25"]
 PARTS = 3
 
 
@@ -54,11 +23,11 @@ class Feed:
 
     def __init__(self, spark, name, data_dir, folder):
         self.spark, self.data_dir, self.folder = spark, data_dir, folder
-        self.arriving, self.start, self.read = STREAMS[name]
+        self.name, self.stream = name, STREAMS[name]
         self.sink = Sink(spark, str(folder / "sink"))
 
     def arrive(self, part):
-        for table in self.arriving:
+        for table in ARRIVING:
             rows = pq.read_table(f"{self.data_dir}/{table}.parquet")
             order = random.Random(5).sample(range(len(rows)), len(rows))
             inbox = self.folder / f"{table}.parquet"
@@ -67,8 +36,13 @@ class Feed:
         self.catch_up()
 
     def catch_up(self):
-        streams = [stream_table(self.spark, str(self.folder), table) for table in self.arriving]
-        self.start(*streams, open_tables(self.spark, self.data_dir), self.sink).awaitTermination()
+        standing = open_tables(self.spark, self.data_dir)
+        self.stream.follow(self.spark, str(self.folder), standing, self.sink).awaitTermination()
+
+    def assert_complete(self):
+        result = self.stream.read(self.sink)
+        assert not result.isEmpty()
+        assert_matches_spec(result, f"stream_{self.name}", self.data_dir)
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -77,8 +51,7 @@ def test_order_batches_and_restarts_do_not_matter(spark, awkward_dir, tmp_path,
     for part in range(PARTS):
         feed.arrive(part)
     feed.catch_up()
-    assert not feed.read(feed.sink).isEmpty()
-    assert_matches_spec(feed.read(feed.sink), name, awkward_dir)
+    feed.assert_complete()
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before_publishing", "after_publishing"])
@@ -100,11 +73,16 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(
         patch.setattr(Draft, "publish", crash)
         feed.arrive(1)
     feed.arrive(2)
-    assert_matches_spec(feed.read(feed.sink), name, awkward_dir)
+    feed.assert_complete()
+
+
+def test_a_mistyped_inbox_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="mb51.parquet"):
+        stream_table(spark, str(tmp_path), "mb51")
 
 
 def test_faulty_lines_are_set_aside_with_their_reason(spark, awkward_dir, tmp_path):
     sink, lines = Sink(spark, str(tmp_path)), stream_table(spark, awkward_dir, "extract_lines")
     extracts.start_movement_ingest(lines, open_tables(spark, awkward_dir), sink).awaitTermination()
     faulty = f"FROM ({spec_sql('quarantine_faulty_lines')}) WHERE file_name = 'mb51.csv'"
-    assert_rows(extracts.read_quarantine(sink), [row.values() for row in query(awkward_dir, faulty)])
+    assert_rows(extracts.read_quarantine(sink), map(dict.values, query(awkward_dir, faulty)))
