@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import datetime
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.sources.warehouse import open_tables
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 # Each package that holds queries, with the prefix that their names get.
 _PACKAGES = {"plans": "", "jobs": "", "models": "", "streaming": "stream_"}
+# The types of parameter that can be given as text, and how to read each.
+_READERS = {int: int, float: float, Fraction: Fraction, datetime.date: datetime.date.fromisoformat}
 
 
 def named_queries(*packages: str) -> dict[str, Query]:
-    """The queries of the given packages, by default of all, as functions of a session and folder."""
+    """The queries of the given packages, or of all, as functions of a session and a folder."""
     found = {}
     for package_name in packages or _PACKAGES:
         package = importlib.import_module(f"stockflow.{package_name}")
@@ -26,8 +33,32 @@ def named_queries(*packages: str) -> dict[str, Query]:
     return found
 
 
+def _report(query: Query) -> Callable[..., DataFrame] | None:
+    """The function from tables to a DataFrame that the query binds to a folder; jobs have none."""
+    namesake = getattr(inspect.getmodule(query), query.__name__.removeprefix("run_"), None)
+    types = getattr(namesake, "__annotations__", {})
+    return namesake if "tables" in types and types["return"] == "DataFrame" else None
+
+
 def summary(query: Query) -> str:
-    """The first line of the documentation of a query, or of the report that it binds."""
-    report = query.__globals__.get(query.__name__.removeprefix("run_"))
-    documented = report if query.__doc__.startswith(":func:") else query
-    return documented.__doc__.splitlines()[0]
+    """What the query returns, in one line."""
+    return inspect.getdoc(_report(query) or query).splitlines()[0]
+
+
+def options(query: Query) -> dict[str, object]:
+    """The parameters of a query that can be given as text, with their defaults."""
+    parameters = inspect.signature(_report(query) or query).parameters.values()
+    return {each.name: each.default for each in parameters if type(each.default) in _READERS}
+
+
+def with_options(query: Query, *assignments: str) -> Query:
+    """The query with options changed, each given as ``name=value``."""
+    defaults, chosen = options(query), {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in defaults:
+            raise ValueError(f"there is no option {name}; found {sorted(defaults)}")
+        chosen[name] = _READERS[type(defaults[name])](text)
+    if not chosen:
+        return query
+    return lambda spark, data_dir: _report(query)(open_tables(spark, data_dir), **chosen)

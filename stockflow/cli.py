@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.catalog import named_queries, summary
+from stockflow.catalog import named_queries, options, summary, with_options
 from stockflow.jobs.derived import update_derived_tables
 from stockflow.jobs.initial import initial_load
 from stockflow.jobs.load_log import load_log
@@ -45,6 +45,18 @@ _INSPECTIONS: dict[str, Callable[[Tables], DataFrame]] = {
     "keys": extract_quality.check_primary_keys,
     "sizes": extract_quality.compare_deliveries,
 }
+_WRITE_OPTIONS = {
+    "parquet": {},
+    "json": {},
+    "text": {},
+    # Codes end in blanks that matter, and other programs expect a quote to be doubled.
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
 
 
 def _init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +108,11 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _emit(named_queries()[args.name](spark, args.tables), args)
+    try:
+        query = with_options(named_queries()[args.name], *args.set)
+    except ValueError as error:
+        raise SystemExit(f"{args.name}: {error}") from error
+    _emit(query(spark, args.tables), args)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,7 +125,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _emit(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
-        result.write.parquet(args.output)
+        result.write.save(args.output, args.format, **_WRITE_OPTIONS[args.format])
     else:
         result.show(args.rows, truncate=False)
 
@@ -123,7 +139,8 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("extracts", help="the folder of CSV extracts")
     delivery.add_argument("--delivery", type=int, required=True, help="the delivery's number")
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="write the whole result to this new Parquet folder")
+    result.add_argument("--output", help="write the whole result to this new folder")
+    result.add_argument("--format", choices=_WRITE_OPTIONS, default="parquet", help="of the output")
     result.add_argument("--rows", type=int, default=50, help="otherwise, how many rows to print")
 
     parser = argparse.ArgumentParser(prog="stockflow", description="An inventory warehouse.")
@@ -153,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("record", choices=_RECORDS)
     query = command("query", _query, "run a query by name", tables, result)
     query.add_argument("name", choices=named_queries(), metavar="name")
+    query.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
     sql = command("sql", _sql, "run SQL over the tables and the nine views", tables, result)
     sql.add_argument("statement")
     stream = command("stream", _stream, "start or resume a stream", tables, result)
@@ -168,6 +186,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
-            print(f"{name}: {summary(query)}")
+            defaults = [f"[{option}={value}]" for option, value in options(query).items()]
+            print(f"{name}: {summary(query)}", *defaults)
     else:
         args.action(build_session(), args)

@@ -29,10 +29,10 @@ def table_sizes(tables: Snapshot, names: Iterable[str] = TABLES) -> dict[str, in
 def close_delivery(draft: Draft, delivery_no: int, loads: Iterable[Load]) -> Snapshot:
     """Repair the loaded draft, log the delivery and make all its changes visible together."""
     unrepaired = {folder for table in TABLES for folder in draft.folders(table)}
-    backfill_dimensions(draft, delivery_no)
+    repair = backfill_dimensions(draft, delivery_no)
     together(
         draft.spark,
-        lambda: record_violations(draft),
+        lambda: record_violations(draft, repair),
         lambda: _log_delivery(draft, delivery_no, loads, unrepaired),
     )
     draft.manifest.deliveries.append(delivery_no)

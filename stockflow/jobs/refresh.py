@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,8 @@ def prepare_rehearsal(
     """A scratch warehouse of a folder's tables, and its archived deliveries as CSV folders."""
     tables = open_tables(spark, data_dir)
     archive = Archive.beside(tables, file_names)
-    warehouse, folders = together(spark, lambda: complete_scratch_warehouse(tables), archive.restore)
+    branch = partial(complete_scratch_warehouse, tables)
+    warehouse, folders = together(spark, branch, archive.restore)
     return warehouse, folders
 
 

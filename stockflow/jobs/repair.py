@@ -7,8 +7,8 @@ grows with the history appended since the last repair, not with all of it.
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from stockflow.plans import integrity
 from stockflow.plans.admission import BACKFILLED
 from stockflow.plans.views import missing_materials
 from stockflow.schema import DEFAULT_CATEGORY, FOREIGN_KEYS, TABLES, file_of
-from stockflow.session import in_parallel
+from stockflow.session import in_parallel, together
 from stockflow.sources.archive import Archive
 from stockflow.sources.scratch import materialize, scratch_path
 from stockflow.sources.warehouse import (
@@ -42,38 +42,48 @@ _JOB = "repair"
 _APPENDED_CHILDREN = ["mb51", "mcba"]
 
 
-def unrepaired(draft: Draft) -> Tables:
-    """The draft's tables without the history that an earlier repair has been through."""
-    return ChainMap({table: draft.unseen(table, _JOB) for table in _APPENDED_CHILDREN}, draft)
+@dataclass(frozen=True)
+class Repair:
+    """The foreign key violations that a repair ``found``, and the rows it ``added`` by table."""
 
+    found: DataFrame
+    added: dict[str, DataFrame]
 
-def insert_missing(
-    draft: Draft, table: str, candidates: DataFrame, fill: Mapping[str, object] | None = None
-) -> DataFrame:
+
+def unrepaired(tables: Snapshot) -> Tables:
+    """The tables without the history that an earlier repair has been through."""
+    return ChainMap({table: tables.unseen(table, _JOB) for table in _APPENDED_CHILDREN}, tables)
+
+
+def insert_missing(draft: Draft, table: str, candidates: DataFrame, **fill: object) -> DataFrame:
     """Add a row for each candidate key that the table lacks: ``fill``, and null elsewhere."""
+    return _insert(draft, table, orphan_keys(candidates, draft[table], TABLES[table].key), **fill)
+
+
+def _insert(draft: Draft, table: str, absent_keys: DataFrame, **fill: object) -> DataFrame:
     spec = TABLES[table]
-    given = {name: F.col(name) for name in spec.key} | dict(fill or {})
+    given = {name: F.col(name) for name in spec.key} | fill
     row = [F.lit(given.get(f.name)).cast(f.data_type).alias(f.name) for f in spec.fields]
-    absent = orphan_keys(candidates, draft[table], spec.key)
-    return draft.append(provisional(table), absent.select(*row, F.lit(BACKFILLED).alias("origin")))
+    origin = F.lit(BACKFILLED).alias("origin")
+    return draft.append(provisional(table), absent_keys.select(*row, origin))
 
 
 def backfill_materials(draft: Draft, missing: DataFrame | None = None) -> DataFrame:
     """Give every material that is used but unknown a placeholder master record."""
     if missing is None:
         missing = missing_materials(unrepaired(draft))
-    return insert_missing(draft, "zmm001", missing.dropna(), TABLES["zmm001"].placeholder)
+    return _insert(draft, "zmm001", missing.dropna(), **TABLES["zmm001"].placeholder)
 
 
 def backfill_similarity_groups(draft: Draft) -> DataFrame:
     """Make every material without a group of similar materials a group of its own."""
-    return insert_missing(draft, "picps", draft["zmm001"], {"pic_number": F.col("material_id")})
+    return insert_missing(draft, "picps", draft["zmm001"], pic_number=F.col("material_id"))
 
 
 def backfill_categories(draft: Draft) -> DataFrame:
     """Give every material without a category the default one."""
-    fill = {"monos_category": DEFAULT_CATEGORY}
-    return insert_missing(draft, "monos_categories", draft["zmm001"], fill)
+    master = draft["zmm001"]
+    return insert_missing(draft, "monos_categories", master, monos_category=DEFAULT_CATEGORY)
 
 
 def backfill_valuations(draft: Draft) -> DataFrame:
@@ -89,10 +99,6 @@ def backfill_planning(draft: Draft) -> DataFrame:
 def backfill_from_master(draft: Draft) -> dict[str, DataFrame]:
     """Give all materials of the master a similarity group and a category."""
     backfills = {"picps": backfill_similarity_groups, "monos_categories": backfill_categories}
-    return _side_by_side(draft, backfills)
-
-
-def _side_by_side(draft: Draft, backfills: Mapping[str, Backfill]) -> dict[str, DataFrame]:
     return in_parallel(draft.spark, lambda table: backfills[table](draft), backfills)
 
 
@@ -107,33 +113,54 @@ def report_and_backfill_materials(draft: Draft, delivery_no: int | None = None)
     return backfill_materials(draft, missing)
 
 
-def backfill_dimensions(draft: Draft, delivery_no: int | None = None) -> dict[str, DataFrame]:
-    """Export the worklist and run the five backfills. Returns the rows added to each table."""
-    materials = partial(report_and_backfill_materials, delivery_no=delivery_no)
-    first = {"zmm001": materials, "sp99": backfill_valuations, "zmrp": backfill_planning}
-    return _side_by_side(draft, first) | backfill_from_master(draft)
+def backfill_dimensions(draft: Draft, delivery_no: int | None = None) -> Repair:
+    """Check all foreign keys, export the worklist and backfill five tables.
 
+    The check also tells which valuations and planning rows are lacking, which spares a second
+    join of the two largest keyed tables.
+    """
+    before, added = draft.freeze(), {}
 
-def record_violations(draft: Draft) -> None:
-    """Check the foreign keys of a backfilled draft, store what still breaks them and call it done.
+    def mend_materials() -> None:
+        added["zmm001"] = report_and_backfill_materials(draft, delivery_no)
+        added.update(backfill_from_master(draft))
 
-    Only new history is checked. Its parents never lose keys, so the older findings stand.
+    def check_and_mend_the_rest() -> DataFrame:
+        found = materialize(_all_violations(before))
+        for table in ("sp99", "zmrp"):
+            added[table] = _insert(draft, table, integrity.wanted_keys(found, table))
+        return found
+
+    found, _ = together(draft.spark, check_and_mend_the_rest, mend_materials)
+    return Repair(found, added)
+
+
+def _all_violations(tables: Snapshot) -> DataFrame:
+    """Only new history is checked. Its parents never lose keys, so the older findings stand."""
+    found = integrity.foreign_key_violations(tables, children=unrepaired(tables))
+    if not tables.has_seen(_JOB):
+        return found
+    of_history = [key.name for key in FOREIGN_KEYS if key.child in _APPENDED_CHILDREN]
+    known = stored_violations(tables).where(F.col("constraint_name").isin(of_history))
+    keys = found.unionByName(known).groupBy("constraint_name", "key")
+    return keys.agg(F.sum("child_rows").alias("child_rows"))
+
+
+def record_violations(draft: Draft, repair: Repair) -> None:
+    """Check the foreign keys again after the backfills, and store what still breaks them.
+
+    Rows were only added, so a violation is either one from before or that of a new row.
     """
-    found = integrity.foreign_key_violations(draft, children=unrepaired(draft))
-    if draft.has_seen(_JOB):
-        of_history = [key.name for key in FOREIGN_KEYS if key.child in _APPENDED_CHILDREN]
-        known = stored_violations(draft).where(F.col("constraint_name").isin(of_history))
-        keys = found.unionByName(known).groupBy("constraint_name", "key")
-        found = keys.agg(F.sum("child_rows").alias("child_rows"))
-    draft.replace(VIOLATIONS, found)
+    of_new_rows = integrity.foreign_key_violations(draft, children=repair.added)
+    draft.replace(VIOLATIONS, integrity.unmended(repair.found, repair.added).union(of_new_rows))
     draft.mark_seen(_APPENDED_CHILDREN, _JOB)
 
 
-def repair_integrity(draft: Draft) -> dict[str, DataFrame]:
-    """Backfill the dimensions and record the violations that remain. Returns the rows added."""
-    added = backfill_dimensions(draft)
-    record_violations(draft)
-    return added
+def repair_integrity(draft: Draft) -> Repair:
+    """Backfill the dimensions and record the violations that remain."""
+    repair = backfill_dimensions(draft)
+    record_violations(draft, repair)
+    return repair
 
 
 def repair_warehouse(spark: SparkSession, root: str, dimensions: Tables | None = None) -> Snapshot:
@@ -204,11 +231,11 @@ def run_backfill_planning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_repair_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per foreign key: the rows that violate it before and after the repair, and parents added."""
-    warehouse = complete_scratch_warehouse(open_tables(spark, data_dir))
-    before, draft = warehouse.snapshot(), warehouse.draft()
-    added = count_rows(repair_integrity(draft))
+    draft = complete_scratch_warehouse(open_tables(spark, data_dir)).draft()
+    repair = repair_integrity(draft)
+    added = count_rows(repair.added)
     stages = {
-        "violations_before": integrity.foreign_key_violations(before),
+        "violations_before": repair.found,
         "violations_after": stored_violations(draft.publish()),
     }
     gains = [(key.name, added.get(key.parent, 0)) for key in FOREIGN_KEYS]

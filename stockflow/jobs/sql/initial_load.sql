@@ -15,7 +15,8 @@ WITH loaded AS (
     SELECT name,
         (SELECT count(*) FROM loaded WHERE table_name = name) AS rows_loaded,
         (SELECT count(*) FROM repaired WHERE table_name = name) AS rows_final,
-        (SELECT count(*) FROM judged_lines ANTI JOIN kept_lines USING (delivery_no, file_name, line_no)
+        (SELECT count(*) FROM judged_lines ANTI JOIN kept_lines
+            USING (delivery_no, file_name, line_no)
          WHERE file_name = name || '.csv'
             AND delivery_no = (SELECT min(delivery_no) FROM extract_lines)) AS lines_rejected
     FROM unnest(['zfi', 'locations', 'movement_types', 'picps', 'monos_categories', 'zmm001',

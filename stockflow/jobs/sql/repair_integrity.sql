@@ -4,7 +4,8 @@ WITH parents (parent, children, gained) AS (
     SELECT 'movement_types', ['mb51'], NULL
     UNION ALL SELECT 'locations', ['mb51', 'mb52', 'mcba', 'zmb25'], NULL
     UNION ALL SELECT 'zfi', ['locations'], NULL
-    UNION ALL SELECT 'zmm001', ['mb51', 'mb52', 'mcba', 'zmb25'], count(*) FROM backfill_materials WHERE added
+    UNION ALL SELECT 'zmm001', ['mb51', 'mb52', 'mcba', 'zmb25'], count(*)
+        FROM backfill_materials WHERE added
     UNION ALL SELECT 'picps', ['zmm001'], count(*) FROM backfill_similarity_groups WHERE added
     UNION ALL SELECT 'monos_categories', ['zmm001'], count(*) FROM backfill_categories WHERE added
     UNION ALL SELECT 'sp99', ['mcba'], count(*) FROM backfill_valuations WHERE added

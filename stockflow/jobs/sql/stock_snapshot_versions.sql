@@ -4,10 +4,12 @@ WITH snapshots AS (
     FROM extract_lines WHERE file_name = 'mb52.csv' GROUP BY delivery_no
 ), sightings AS (
     SELECT *, 0 AS step FROM mb52
-    UNION ALL SELECT * EXCLUDE (delivery_no, is_newest) FROM delivered_stock JOIN snapshots USING (delivery_no)
+    UNION ALL SELECT * EXCLUDE (delivery_no, is_newest)
+        FROM delivered_stock JOIN snapshots USING (delivery_no)
 ), runs AS (
     SELECT *, step - row_number() OVER (
-        PARTITION BY plant_id, warehouse_id, material_id, unrestricted, blocked, in_transfer, in_transit
+        PARTITION BY plant_id, warehouse_id, material_id,
+            unrestricted, blocked, in_transfer, in_transit
         ORDER BY step) AS run
     FROM sightings
 ), versions AS (

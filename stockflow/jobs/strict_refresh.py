@@ -86,7 +86,7 @@ def run_refresh_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     for number, folder in folders.items():
         verdict = refresh_all_or_nothing(spark, folder, number, warehouse.root.path)
         sizes = table_sizes(warehouse.snapshot(), ["mb51", "mb52"])
-        outcomes.append((number, *astuple(verdict), verdict.published, sizes["mb51"], sizes["mb52"]))
+        outcomes.append((number, *astuple(verdict), verdict.published, *sizes.values()))
     return local_frame(
         spark,
         outcomes,

@@ -32,7 +32,7 @@ _PEERS = {
 
 @dataclass(frozen=True)
 class _Signal:
-    """A measure, its closest peers, those that stand in while these are few, and its least spread."""
+    """A measure, its closest peers, those that stand in if these are few, and its least spread."""
 
     name: str
     peers: str
@@ -83,7 +83,7 @@ def _peer_sums(measured: DataFrame, zmm001: DataFrame) -> DataFrame:
 
 
 def _learn_profiles(measured: DataFrame, zmm001: DataFrame) -> DataFrame:
-    """Per cell: how rare its type is, and each signal's sums with the wider group as one more peer."""
+    """Per cell: how rare its type is, and each signal's sums, with the wider group as one peer."""
 
     def smoothed(signal: _Signal) -> list[Column]:
         near, wide = F.col(f"of_{signal.peers}"), F.col(f"of_{signal.wider_peers}")
@@ -129,7 +129,7 @@ def unusual_movements(tables: Tables) -> DataFrame:
         *((F.rint(score * 1000) / 1000).alias(f"{name}_score") for name, score in aspects.items()),
     )
     scores = {name: F.col(f"{name}_score") for name in aspects}
-    labelled = [F.struct(score.alias("z"), F.lit(name).alias("name")) for name, score in scores.items()]
+    labelled = [F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in scores.items()]
     scored = judged.select(
         "*",
         F.sqrt(sum(score * score for score in scores.values())).alias("score"),

@@ -40,7 +40,8 @@ class LeadTimeModel:
         rows = rows.withColumn("log_days", F.lit(self.baseline))
         for factor, effects in self.effects.items():
             adjusted = F.col("log_days") + or_zero("effect")
-            rows = rows.join(effects, factor, "left").withColumn("log_days", adjusted).drop("effect")
+            joined = rows.join(effects, factor, "left")
+            rows = joined.withColumn("log_days", adjusted).drop("effect")
         return rows
 
 

@@ -24,7 +24,8 @@ def number_runs(rows: DataFrame, run: Sequence[str], counter: str, name: str) ->
         offsets.append((*key, next_number - lowest))
         next_number += count
     shifts = local_frame(rows.sparkSession, offsets, extents.drop("_rows").schema)
-    shifted = rows.join(shifts, list(run), "left").withColumn(name, F.col(counter) + F.col("_offset"))
+    number = F.col(counter) + F.col("_offset")
+    shifted = rows.join(shifts, list(run), "left").withColumn(name, number)
     return shifted.drop(*run, counter, "_offset")
 
 

@@ -52,7 +52,7 @@ def frequent_pairs(memberships: DataFrame, minimum: int) -> DataFrame:
 
 def _count_pairs(memberships: DataFrame) -> DataFrame:
     left, right = (memberships.withColumnRenamed("item", side) for side in "ab")
-    pairs = tiled_join(left, right, "basket").where(F.col("a") < F.col("b"))
+    pairs = tiled_join(left, right, ["basket"]).where(F.col("a") < F.col("b"))
     return pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
 
 
@@ -82,7 +82,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction, min_size: int = 1) -> Dat
         (small_size == large_size) & (F.col("small") < F.col("large"))
     )
     candidates = (
-        tiled_join(larger, smaller, "signature")
+        tiled_join(larger, smaller, ["signature"])
         .where(once & _reaches(small_size, large_size, threshold))
         .select("small", "large")
         .distinct()

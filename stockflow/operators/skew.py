@@ -98,16 +98,16 @@ def tile_side(rows: DataFrame) -> int:
     return math.isqrt(task_rows(rows.sparkSession))
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
     """A many-to-many inner join in which the matches of a crowded key spread over many tasks.
 
     Spark judges skew by input bytes, and so misses a key whose few rows multiply.
     """
-    crowded = _keys_over(left, [key], tile_side(left))
+    crowded = _keys_over(left, key, tile_side(left))
     if crowded is None:
         return left.join(right, key)
-    salted, copied = (spread(side, key, _SALT) for side in _salted(left, right, [key], crowded))
-    return salted.join(copied, [key, _SALT]).drop(_SALT)
+    salted, copied = (spread(side, *key, _SALT) for side in _salted(left, right, key, crowded))
+    return salted.join(copied, [*key, _SALT]).drop(_SALT)
 
 
 def _salted(

@@ -10,6 +10,7 @@ from stockflow.functions.rules import is_open_line
 from stockflow.functions.values import QUANTITY_TOLERANCE, or_default, or_zero
 from stockflow.operators.components import with_component
 from stockflow.operators.filters import open_lines
+from stockflow.operators.keys import distinct_keys
 from stockflow.operators.lookups import lookup, with_mrp_priority, with_on_hand
 from stockflow.operators.ordered import running, running_sum
 from stockflow.operators.pairs import frequent_pairs
@@ -137,7 +138,8 @@ def materials_reserved_together(tables: Tables, min_together: int = 3) -> DataFr
     ``lift`` says how many times more often they meet than chance would have it.
     """
     lines = _undeleted_lines(tables).dropna(subset="material_id")
-    held = materialize(lines.select("reservation_id", "material_id").toDF("basket", "item").distinct())
+    held = materialize(distinct_keys(lines, ["reservation_id", "material_id"]))
+    held = held.toDF("basket", "item")
     support = materialize(held.groupBy("item").count())
     reservations = held.agg(F.count_distinct("basket")).scalar()
     by_chance = F.col("reservations_a").cast("double") * F.col("reservations_b")

@@ -70,7 +70,9 @@ def approx_busiest_materials(tables: Tables) -> DataFrame:
         .groupBy("plant_id")
         .agg(most_frequent.alias("top"), F.count("*").alias("plant_movements"))
         .select(
-            "plant_id", F.inline("top").alias("material_id", "estimated_movements"), "plant_movements"
+            "plant_id",
+            F.inline("top").alias("material_id", "estimated_movements"),
+            "plant_movements",
         )
         .where(F.col("estimated_movements") >= cut_off * F.col("plant_movements"))
     )

@@ -20,29 +20,54 @@ VIOLATION_SCHEMA = "constraint_name string, key array<string>, child_rows bigint
 def foreign_key_violations(tables: Tables, children: Tables | None = None) -> DataFrame:
     """Each child key without a parent, with its number of rows. A key with a null part passes.
 
-    ``children`` may narrow the rows to check. Keys are counted before they meet their parent, so a
-    hot one costs nothing extra.
+    ``children`` may narrow the tables and rows to check. Keys are counted before they meet their
+    parent, so a hot one costs nothing extra.
     """
     children = tables if children is None else children
+    checked = [constraint for constraint in FOREIGN_KEYS if constraint.child in children]
+    rows = {name: children[name] for name in {constraint.child for constraint in checked}}
 
     def violations_of(parent: str) -> DataFrame:
         key = TABLES[parent].key
-        constraints = [constraint for constraint in FOREIGN_KEYS if constraint.parent == parent]
         pointers = union_all(
-            children[constraint.child].selectExpr(
+            rows[constraint.child].selectExpr(
                 f"'{constraint.name}' AS constraint_name",
                 *(f"{own} AS {name}" for own, name in zip(constraint.columns, key, strict=True)),
             )
-            for constraint in constraints
+            for constraint in checked
+            if constraint.parent == parent
         )
         counted = pointers.dropna().groupBy("constraint_name", *key).count()
         orphans = counted.join(tables[parent], finest_first(key), "left_anti")
         return orphans.select("constraint_name", F.array(*key).alias("key"), "count")
 
-    parents = dict.fromkeys(constraint.parent for constraint in FOREIGN_KEYS)
+    parents = dict.fromkeys(constraint.parent for constraint in checked)
     return union_all(map(violations_of, parents)).withColumnRenamed("count", "child_rows")
 
 
+def _constraints_on(parent: str) -> list[str]:
+    return [constraint.name for constraint in FOREIGN_KEYS if constraint.parent == parent]
+
+
+def wanted_keys(violations: DataFrame, parent: str) -> DataFrame:
+    """The keys that a parent table lacks, once for each constraint that they violate."""
+    wanted = violations.where(F.col("constraint_name").isin(_constraints_on(parent)))
+    key = TABLES[parent].key
+    return wanted.select(*(F.col("key")[at].alias(name) for at, name in enumerate(key)))
+
+
+def unmended(violations: DataFrame, added: Tables) -> DataFrame:
+    """The violations that remain after the parent tables have gained the ``added`` rows."""
+    mended = union_all(
+        rows.select(
+            F.explode(F.lit(_constraints_on(parent))).alias("constraint_name"),
+            F.array(*TABLES[parent].key).alias("key"),
+        )
+        for parent, rows in added.items()
+    )
+    return violations.join(mended, ["constraint_name", "key"], "left_anti")
+
+
 def describe_violations(violations: DataFrame) -> DataFrame:
     """Stored violations with their keys as readable text."""
     key_text = F.array_join("key", "|")

@@ -135,7 +135,8 @@ def match_reversals(tables: Tables) -> DataFrame:
     # Few postings are ever reversed. Hashes of those that are keep most others out of the sort.
     twin_hash = F.xxhash64(*twins).alias("twin_hash")
     reversed_twins = postings.where("is_reversal").select(twin_hash).distinct()
-    relevant = join_summary(postings.select("*", twin_hash), reversed_twins, ["twin_hash"], "left_semi")
+    hashed = postings.select("*", twin_hash)
+    relevant = join_summary(hashed, reversed_twins, ["twin_hash"], "left_semi")
     return (
         running(materialize(relevant), twins, POSTING_ORDER, latest)
         .where("is_reversal")
@@ -155,7 +156,8 @@ def price_outliers(tables: Tables, factor: float = 10, min_movements: int = 10)
         "movement_id", "material_id", unit_price.alias("unit_price_euro")
     )
     price, median = F.col("unit_price_euro"), F.col("median_price_euro")
-    medians = exact_quantiles(priced, ["material_id"], "unit_price_euro", {"median_price_euro": 0.5})
+    middle = {"median_price_euro": 0.5}
+    medians = exact_quantiles(priced, ["material_id"], "unit_price_euro", middle)
     judged = medians.where((F.col("count") >= min_movements) & (median > 0))
     direction = F.when(price > median * factor, "high").when(price < median / factor, "low")
     return (

@@ -20,7 +20,7 @@ _DAYS_PER_MONTH = 30
 
 
 def _demand_and_position(tables: Tables, months: int) -> DataFrame:
-    """The mean and variance of monthly issues, and the stock that is there or coming, unreserved."""
+    """The mean and variance of monthly issues, and the unreserved stock on hand or coming."""
     period = latest_months(tables["mcba"], months)
     issued = F.col("issued_quantity")
     issues = tables["mcba"].where(F.col("month_of_stock").isin(period) & (issued > 0))

@@ -4,7 +4,8 @@ WITH RECURSIVE queued AS (
         remaining_quantity, greatest(unrestricted, 0) AS opening,
         dense_rank() OVER (ORDER BY plant_id, warehouse_id, material_id) AS queue,
         row_number() OVER (PARTITION BY plant_id, warehouse_id, material_id
-                           ORDER BY due_date NULLS FIRST, reservation_id, reservation_item_id) AS turn
+                           ORDER BY due_date NULLS FIRST,
+                               reservation_id, reservation_item_id) AS turn
     FROM open_lines LEFT JOIN mb52 USING (plant_id, warehouse_id, material_id)
 ), turns (queue, turn, stock) AS (
     SELECT queue, turn, opening FROM queued WHERE turn = 1

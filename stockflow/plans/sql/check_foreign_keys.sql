@@ -11,7 +11,8 @@ WITH facts AS (
         FROM facts ANTI JOIN locations USING (plant_id, warehouse_id)
     UNION ALL SELECT 'fk_' || child || '_zmm001', material_id
         FROM facts ANTI JOIN zmm001 USING (material_id)
-    UNION ALL SELECT 'fk_locations_zfi', currency FROM locations ANTI JOIN zfi ON currency = from_currency
+    UNION ALL SELECT 'fk_locations_zfi', currency
+        FROM locations ANTI JOIN zfi ON currency = from_currency
     UNION ALL SELECT 'fk_zmm001_picps', material_id FROM zmm001 ANTI JOIN picps USING (material_id)
     UNION ALL SELECT 'fk_zmm001_monos_categories', material_id
         FROM zmm001 ANTI JOIN first_categories USING (material_id)

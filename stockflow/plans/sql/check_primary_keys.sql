@@ -4,10 +4,12 @@ WITH sound AS (
 ), earlier AS (
     SELECT file_name, key, delivery_no FROM sound
     WHERE file_name IN ('mcba.csv', 'sp99.csv', 'ZMM001-Extra.csv')
-    UNION ALL SELECT 'mcba.csv', [plant_id, material_id, warehouse_id, month_of_stock], NULL FROM mcba
+    UNION ALL SELECT 'mcba.csv', [plant_id, material_id, warehouse_id, month_of_stock], NULL
+        FROM mcba
     UNION ALL SELECT 'sp99.csv', [plant_id, material_id, month_of_stock], NULL
         FROM plant_valuations WHERE NOT placeholder
-    UNION ALL SELECT 'ZMM001-Extra.csv', [material_id], NULL FROM master_records WHERE NOT placeholder
+    UNION ALL SELECT 'ZMM001-Extra.csv', [material_id], NULL
+        FROM master_records WHERE NOT placeholder
 ), keys AS (
     SELECT delivery_no, file_name, key, min(line_no) AS first_line_no, count(*) AS line_count
     FROM sound GROUP BY ALL

@@ -2,7 +2,8 @@ WITH inflows AS (
     SELECT * FROM mb51 WHERE quantity > 0 AND entry_date IS NOT NULL
 ), layers AS (
     SELECT plant_id, warehouse_id, material_id, movement_id, entry_date,
-        least(quantity, unrestricted - (sum(quantity) OVER newest_first - quantity)) AS layer_quantity,
+        least(quantity, unrestricted - (sum(quantity) OVER newest_first - quantity))
+            AS layer_quantity,
         movement_value * layer_quantity / quantity AS layer_value
     FROM mb52 JOIN inflows USING (plant_id, warehouse_id, material_id)
     WHERE unrestricted > 0

@@ -1,7 +1,8 @@
 -- uses: calendar_balances
 WITH counted AS (
     SELECT *, 1 + date_diff('month',
-        min(first_day) OVER (PARTITION BY plant_id, warehouse_id, material_id), first_day) AS month_no
+        min(first_day) OVER (PARTITION BY plant_id, warehouse_id, material_id),
+            first_day) AS month_no
     FROM calendar_balances
 ), demands AS (
     SELECT *, month_no - lag(month_no, 1, 0)

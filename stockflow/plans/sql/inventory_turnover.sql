@@ -1,6 +1,7 @@
 -- uses: latest_year
 WITH period AS (
-    SELECT month_of_stock, count(*) OVER () AS n, month_of_stock = max(month_of_stock) OVER () AS closing
+    SELECT month_of_stock, count(*) OVER () AS n,
+        month_of_stock = max(month_of_stock) OVER () AS closing
     FROM latest_year
 ), totals AS (
     SELECT plant_id, material_id, n, coalesce(sum(issued_quantity), 0) AS issued_quantity,

@@ -1,5 +1,6 @@
 WITH RECURSIVE wordings AS (
-    SELECT material_id, trim(regexp_replace(lower(material_description), ' +', ' ', 'g'), ' ') AS text
+    SELECT material_id,
+        trim(regexp_replace(lower(material_description), ' +', ' ', 'g'), ' ') AS text
     FROM zmm001
 ), links AS (
     SELECT material_id, 'group ' || pic_number AS link FROM picps

@@ -1,5 +1,6 @@
 WITH words AS (
-    SELECT DISTINCT material_id, unnest(regexp_extract_all(lower(material_description), '[^ ,]+')) AS word
+    SELECT DISTINCT material_id,
+        unnest(regexp_extract_all(lower(material_description), '[^ ,]+')) AS word
     FROM zmm001
 ), sets AS (
     SELECT material_id, count(*) AS size,

@@ -1,6 +1,7 @@
 -- uses: real_movements, rated_locations
 WITH priced AS (
-    SELECT movement_id, material_id, abs(movement_value * exchange_rate) / abs(quantity) AS unit_price_euro
+    SELECT movement_id, material_id,
+        abs(movement_value * exchange_rate) / abs(quantity) AS unit_price_euro
     FROM real_movements JOIN rated_locations USING (plant_id, warehouse_id)
     WHERE quantity <> 0 AND exchange_rate IS NOT NULL
 ), usual AS (

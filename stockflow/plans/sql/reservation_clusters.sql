@@ -15,7 +15,8 @@ WITH RECURSIVE used AS (
     GROUP BY links.reservation_id
 ), clusters AS (
     SELECT cluster_id, count(DISTINCT reservation_id) AS cluster_reservations,
-        count(*) FILTER (remaining_quantity > 0 AND is_final_issue IS NOT TRUE) AS cluster_open_lines
+        count(*) FILTER (remaining_quantity > 0 AND is_final_issue IS NOT TRUE)
+            AS cluster_open_lines
     FROM lowest JOIN used USING (reservation_id)
     GROUP BY cluster_id
 )

@@ -1,7 +1,8 @@
 -- uses: calendar_balances
 WITH empty AS (
     SELECT *, date_diff('month', DATE '2000-01-01', first_day)
-        - row_number() OVER (PARTITION BY plant_id, warehouse_id, material_id ORDER BY first_day) AS spell
+        - row_number() OVER (PARTITION BY plant_id, warehouse_id, material_id
+            ORDER BY first_day) AS spell
     FROM calendar_balances WHERE stock_quantity <= 0
 ), spells AS (
     SELECT plant_id, warehouse_id, material_id, spell, min(month_of_stock) AS first_month,

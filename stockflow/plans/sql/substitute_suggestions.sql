@@ -2,7 +2,8 @@
 WITH grouped AS (SELECT * FROM stock_and_demand JOIN picps USING (material_id))
 SELECT plant_id, warehouse_id, short.material_id,
     (row_number() OVER (PARTITION BY plant_id, warehouse_id, short.material_id
-                        ORDER BY spare.stock - spare.demand DESC, spare.material_id))::INT AS choice,
+                        ORDER BY spare.stock - spare.demand DESC,
+                            spare.material_id))::INT AS choice,
     spare.material_id AS substitute_id,
     short.demand - short.stock AS shortage,
     spare.stock - spare.demand AS spare_quantity,

@@ -108,7 +108,9 @@ def transfer_plan(tables: Tables) -> DataFrame:
         covering(~F.col("gives")).alias("to"),
         (F.col("end") - F.lead("end", default=0.0).over(downwards)).alias("quantity"),
     )
-    ends = [F.col(end)[part].alias(f"{end}_{part}") for end in ("from", "to") for part in LOCATION_KEY]
+    ends = [
+        F.col(end)[part].alias(f"{end}_{part}") for end in ("from", "to") for part in LOCATION_KEY
+    ]
     moves = stretches.dropna(subset=["from", "to"]).where(F.col("quantity") > NEGLIGIBLE_QUANTITY)
     return moves.select(*market, *ends, "quantity")
 

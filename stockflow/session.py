@@ -12,8 +12,18 @@ from pyspark.sql import SparkSession
 TASK_ROWS_SETTING = "spark.stockflow.taskRows"
 DEFAULT_TASK_ROWS = 200_000
 
-RECOMMENDED_SETTINGS = {
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A refresh plans more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No jars are added per session, and a class loader per session slows all code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every Column operation makes building plans slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These give way to whatever the cluster or ``spark-submit`` has set.
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,12 +34,6 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A refresh plans more distinct stages than the default cache of compiled code holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # No jars are added per session, and a class loader per session slows all code generation.
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Recording a Python call site for every Column operation makes building plans slow.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 Item = TypeVar("Item")
@@ -37,9 +41,13 @@ Result = TypeVar("Result")
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, overridden by ``settings``."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("stockflow").config(map=merged).getOrCreate()
+    """A session with the settings above, overridden by ``settings``."""
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("stockflow").config(map=chosen).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -55,7 +63,9 @@ def in_parallel(
 ) -> dict[Item, Result]:
     """``work`` of every item, all done at once so that independent Spark jobs share the cluster."""
     with ThreadPoolExecutor() as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        futures = {
+            item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
+        }
         return {item: future.result() for item, future in futures.items()}
 
 

@@ -28,7 +28,8 @@ WITH files (file_name, layout) AS (VALUES
     SELECT file_name, unnest(items) AS item, generate_subscripts(items, 1) AS field_no,
         len(items) AS field_count
     FROM (
-        SELECT unnest(if(file_name = 'zmm001.csv', [file_name, 'ZMM001-Extra.csv'], [file_name])) AS file_name,
+        SELECT unnest(if(file_name = 'zmm001.csv', [file_name, 'ZMM001-Extra.csv'], [file_name]))
+            AS file_name,
             regexp_extract_all(layout, '\S+') AS items
         FROM files
     )

@@ -13,7 +13,8 @@ SELECT delivery_no, file_name, line_no, if(well_shaped, field_fault, 'shape') AS
         WHEN 'mb51.csv' THEN [delivery_no::VARCHAR, line_no::VARCHAR]
         WHEN 'zfi.csv' THEN [v['from_currency']]
         WHEN 'mb52.csv' THEN [v['plant_id'], v['warehouse_id'], v['material_id']]
-        WHEN 'mcba.csv' THEN [v['plant_id'], v['material_id'], v['warehouse_id'], v['month_of_stock']]
+        WHEN 'mcba.csv'
+            THEN [v['plant_id'], v['material_id'], v['warehouse_id'], v['month_of_stock']]
         WHEN 'sp99.csv' THEN [v['plant_id'], v['material_id'], v['month_of_stock']]
         WHEN 'zmrp.csv' THEN [v['warehouse_id'], v['material_id']]
         WHEN 'zmb25.csv' THEN [v['reservation_id'], v['reservation_item_id']]

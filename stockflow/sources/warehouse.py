@@ -134,10 +134,14 @@ class Draft(Snapshot):
         """Record that ``job`` has dealt with all rows that the tables hold now."""
         self.manifest.seen[job] = [path for table in tables for path in self.folders(table)]
 
+    def freeze(self) -> Snapshot:
+        """The draft as it is now, whatever happens to it later."""
+        return Snapshot(self.spark, copy.deepcopy(self.manifest))
+
     def publish(self) -> Snapshot:
         """Make the draft current. Raises ``FileExistsError`` if another writer was first."""
         self.root.create_json(_manifest_name(self.manifest.version), asdict(self.manifest))
-        return Snapshot(self.spark, copy.deepcopy(self.manifest))
+        return self.freeze()
 
 
 class Warehouse:

@@ -2,7 +2,7 @@
 
 Either side may come first and no row is ever too late, so nothing could be evicted from the state
 of a stream-to-stream join. Both sides are kept as Parquet instead. Each batch joins its new rows
-to the other side, reading only the dates that can match, and Spark can split a skewed key.
+to the other side, reading only the dates that can match, and splits a crowded key.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockflow.operators.frames import union_all
+from stockflow.operators.skew import tiled_join
 from stockflow.schema import RESERVATION_KEY
 from stockflow.sources.warehouse import Draft
 from stockflow.streaming.tables import Sink, stream_table
@@ -42,17 +43,17 @@ def start_reservation_issues(
     issues = outflows.select(*_MATCH_KEY, "movement_id", "quantity", "entry_date").dropna()
 
     def write(draft: Draft, arrived: DataFrame) -> None:
-        old_lines = draft.read(_LINES, _SCHEMAS[_LINES])
+        earlier = draft.freeze()
         new_lines = draft.append(_LINES, arrived.select(*lines.columns).dropna())
         new_issues = draft.append(_ISSUES, arrived.select(*issues.columns).dropna())
         all_issues = draft.read(_ISSUES, _SCHEMAS[_ISSUES])
 
         after_new_lines = _near(F.col("entry_date"), new_lines, "creation_date", 0, max_days)
-        before_new_issues = _near(F.col("creation_date"), new_issues, "entry_date", -max_days, 0)
-        pairs = [
-            _pairs(new_lines, all_issues.where(after_new_lines), max_days),
-            _pairs(old_lines.where(before_new_issues), new_issues, max_days),
-        ]
+        pairs = [_pairs(new_lines, all_issues.where(after_new_lines), max_days)]
+        if _LINES in earlier:
+            in_reach = _near(F.col("creation_date"), new_issues, "entry_date", -max_days, 0)
+            old_lines = earlier.read(_LINES, _SCHEMAS[_LINES]).where(in_reach)
+            pairs.append(_pairs(old_lines, new_issues, max_days))
         draft.append(_PAIRS, union_all(pairs))
 
     return sink.start(union_all([lines, issues]), write)
@@ -66,7 +67,7 @@ def _near(day: Column, rows: DataFrame, date: str, earliest: int, latest: int) -
 
 def _pairs(lines: DataFrame, issues: DataFrame, max_days: int) -> DataFrame:
     days = F.datediff("entry_date", "creation_date")
-    matching = lines.join(issues, _MATCH_KEY).where(days.between(0, max_days))
+    matching = tiled_join(lines, issues, _MATCH_KEY).where(days.between(0, max_days))
     return matching.select(
         *RESERVATION_KEY,
         "movement_id",

@@ -131,4 +131,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 for line_no in rng.sample(range(1, 50), 30):
                     text = ",".join(_csv_field(rng, value) for value in _row(rng, spec).values())
                     lines.append((delivery_no, name, line_no, text))
-    return stored | {ARCHIVE_TABLE: [dict(zip(_ARCHIVE.names, line, strict=True)) for line in lines]}
+    archive = [dict(zip(_ARCHIVE.names, line, strict=True)) for line in lines]
+    return stored | {ARCHIVE_TABLE: archive}

@@ -27,15 +27,18 @@ def spark():
 @pytest.fixture
 def setting(spark):
     """Call with a name and a value to change a session setting for one test."""
-    changed = []
+    previous = {}
 
     def change(name, value):
-        changed.append(name)
+        previous.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -3,6 +3,7 @@
 import pytest
 
 from stockflow.cli import main
+from stockflow.session import build_session
 from tests.building import table, write_extracts
 from tests.comparing import assert_matches_spec, assert_rows
 
@@ -11,7 +12,7 @@ def test_list_describes_every_query(capsys):
     main(["list"])
     listing = capsys.readouterr().out
     assert "dead_stock: Unreserved stock" in listing and "stream_stock_balance: " in listing
-    assert ":func:" not in listing
+    assert ":func:" not in listing and "[report_day=2020-12-31] [idle_limit=365]" in listing
 
 
 @pytest.fixture
@@ -77,3 +78,17 @@ def test_a_stream_that_is_run_again_counts_nothing_twice(awkward_dir, tmp_path,
     for _ in range(2):
         result = ask("stream", awkward_dir, "last_movement", awkward_dir, str(tmp_path))
         assert_matches_spec(result, "stream_last_movement", awkward_dir)
+
+
+def test_options_reach_the_report(awkward_dir, ask):
+    bands = ask("query", awkward_dir, "stock_ageing_bands", "--set", "report_day=2030-01-01")
+    assert_rows(bands.select("age_band").distinct(), [("366+",)])
+    with pytest.raises(SystemExit, match="no option day"):
+        main(["query", awkward_dir, "stock_ageing_bands", "--set", "day=2030-01-01"])
+
+
+def test_a_setting_made_by_the_user_is_left_alone(spark, setting):
+    name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    assert spark.conf.get(name) == "true"
+    setting(name, "false")
+    assert build_session().conf.get(name) == "false"

@@ -45,7 +45,8 @@ def test_stockout_risk_is_higher_for_what_ran_out(large):
 
 
 @pytest.mark.parametrize(
-    "model, prediction", [(forecast_monthly_issues, "predicted_quantity"), (predict_stockout, "risk")]
+    "model, prediction",
+    [(forecast_monthly_issues, "predicted_quantity"), (predict_stockout, "risk")],
 )
 def test_the_target_month_does_not_leak(awkward, model, prediction):
     mcba = awkward["mcba"]
@@ -93,7 +94,9 @@ def test_suggested_groups_mostly_agree_and_depend_on_the_words_alone(large):
     spaced = F.regexp_replace(F.translate("material_description", "aeiou", "AEIOU"), " ", "  ")
     changes = {"material_description": spaced, "material_group": F.lit("misfiled")}
     master = large["zmm001"].where(F.col("material_group") != "0000000")
-    changed = master.withColumns({c: F.when(is_new, v).otherwise(F.col(c)) for c, v in changes.items()})
+    changed = master.withColumns(
+        {name: F.when(is_new, value).otherwise(F.col(name)) for name, value in changes.items()}
+    )
     assert_rows(
         suggest_material_group({"zmm001": changed}).select("material_id", "suggested_group"),
         zip(rows.material_id, rows.suggested_group, strict=True),
@@ -134,7 +137,9 @@ def test_each_kind_of_oddity_ranks_first_with_its_reason(spark):
         "timing": (902, "A", "201", -5.0, -50.0, day("2020-09-01"), posted),
         "type": (903, "A", "551", -5.0, -50.0, asked, posted),
     }
-    columns = "movement_id material_id movement_type quantity movement_value requisition_date entry_date"
+    columns = (
+        "movement_id material_id movement_type quantity movement_value requisition_date entry_date"
+    )
     given = tables(
         spark,
         mb51=(columns, *usual, *odd.values()),

@@ -15,7 +15,14 @@ from stockflow.operators.components import connected_components
 from stockflow.operators.frames import local_frame
 from stockflow.operators.keys import orphan_keys
 from stockflow.operators.numbering import assign_ids, with_rank
-from stockflow.operators.ordered import SLICE, Frame, running, running_count, running_max, running_sum
+from stockflow.operators.ordered import (
+    SLICE,
+    Frame,
+    running,
+    running_count,
+    running_max,
+    running_sum,
+)
 from stockflow.operators.pairs import frequent_pairs, similar_sets
 from stockflow.operators.quantiles import exact_quantiles
 from stockflow.operators.skew import hot_keys, join_summary
@@ -40,7 +47,7 @@ def skewed_key(rng):
 
 def test_running_aggregates(spark, limit, rng):
     values = [None] * 90 + [rng.choice([None, rng.randint(-9, 9)]) for _ in range(310)]
-    rows = [(skewed_key(rng), rng.choice(["a", None]), at, value) for at, value in enumerate(values)]
+    rows = [(skewed_key(rng), rng.choice(["a", None]), *placed) for placed in enumerate(values)]
     aggregates = {
         "total": running_sum("value"),
         "part_total": running_sum("value", per=["part"]),
@@ -59,7 +66,8 @@ def test_running_aggregates(spark, limit, rng):
         group = [row for row in rows if row[0] == key]
         so_far = [row for row in group if row[2] <= at]
         of_part = [row for row in so_far if row[1] == part]
-        expected.append((at, over(sum, so_far), over(sum, of_part), over(max, so_far[:-1]), len(group)))
+        totals = over(sum, so_far), over(sum, of_part)
+        expected.append((at, *totals, over(max, so_far[:-1]), len(group)))
     assert_rows(result.select("at", *aggregates), expected)
     assert max(row["count"] for row in result.groupBy("key", SLICE).count().collect()) <= limit
 
@@ -81,8 +89,8 @@ def test_exact_quantiles(spark, limit, rng):
     assert_rows(
         exact_quantiles(frame, ["key"], "value", {"least": 0, "median": 0.5, "high": 0.9}),
         [
-            (key, len(values), statistics.fmean(values), *np.quantile(values, [0, 0.5, 0.9]).tolist())
-            for key, values in groups.items()
+            (key, len(group), statistics.fmean(group), *np.quantile(group, [0, 0.5, 0.9]).tolist())
+            for key, group in groups.items()
         ],
     )
 
@@ -171,8 +179,8 @@ def test_lines_are_allocated_as_if_one_by_one(spark, limit, rng):
         left[key] -= quantity * fits
         rows.append((key, turn, quantity, opening[key]))
         expected.append((turn, fits, left[key]))
-    frame = local_frame(spark, reversed(rows), "key string, turn int, quantity double, stock double")
-    allocated = allocate_lines(frame, ["key"], ["turn"])
+    schema = "key string, turn int, quantity double, stock double"
+    allocated = allocate_lines(local_frame(spark, reversed(rows), schema), ["key"], ["turn"])
     assert_rows(allocated.select("turn", "allocated", "stock_after"), expected)
 
 

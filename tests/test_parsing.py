@@ -17,7 +17,10 @@ from tests.comparing import assert_rows
 CASES = {
     Field("x", Kind.NUMBER): {
         "accepted": {"1.": 1.0, ".5": 0.5, "-2E+2": -200.0, '"+3"': 3.0, "1e-999": 0.0, "": None},
-        "bad_value": ['"1,5"', "NaN", "Infinity", "1d", "1e999", " 1", "1 ", ".", "1\r", "0x1", "١"],
+        "bad_value": [
+            *['"1,5"', "NaN", "Infinity", "1d", "1e999", ".", "0x1", "١"],
+            *[" 1", "1 ", "1\r"],
+        ],
     },
     Field("x", Kind.INTEGER, required=True): {
         "accepted": {"+7": 7, "-2147483648": -(2**31), "0" * 30 + "5": 5},
@@ -43,7 +46,13 @@ CASES = {
         "missing": ["  "],
     },
     Field("x", Kind.CODE, 4, required=True, default="USTK"): {
-        "accepted": {"w1": "W1  ", "abcd   ": "ABCD", " éß": " éß ", "  ": "USTK", "😀" * 4: "😀" * 4},
+        "accepted": {
+            "w1": "W1  ",
+            "abcd   ": "ABCD",
+            " éß": " éß ",
+            "  ": "USTK",
+            "😀" * 4: "😀" * 4,
+        },
         "too_long": ["abcde", " abcd", "abcd\t"],
     },
     Field("x", Kind.TEXT, 8): {
@@ -79,7 +88,9 @@ def test_leftmost_field_decides_and_the_movement_id_is_never_at_fault(spark):
 
 def test_whatever_a_csv_writer_writes_comes_back_whole(spark):
     rng = random.Random(1)
-    rows = [["".join(rng.choices('a,"\\ é', k=rng.randint(1, 6))) for _ in "xyz"] for _ in range(300)]
+    rows = [
+        ["".join(rng.choices('a,"\\ é', k=rng.randint(1, 6))) for _ in "xyz"] for _ in range(300)
+    ]
     rows.append(['"a",' * 50_000, "b", "c"])
     written = io.StringIO()
     csv.writer(written, lineterminator="\n").writerows(rows)

@@ -50,7 +50,8 @@ def test_shuffles_are_shared(plan, name, expected):
 def test_stock_position_reads_only_what_it_needs_of_the_movements(plan):
     [scan] = [part for part in plan("stock_position").split("\n\n") if "mb51.parquet" in part]
     assert "Not(In(movement_type" in scan
-    assert "struct<warehouse_id:string,material_id:string,movement_type:string,entry_date:date>" in scan
+    columns = "warehouse_id:string,material_id:string,movement_type:string,entry_date:date"
+    assert f"struct<{columns}>" in scan
 
 
 def test_intermediate_results_lie_in_the_shared_checkpoint_folder(spark):

@@ -23,6 +23,10 @@ def movement(material="F1", plant="P001", movement_type="101"):
     return f"9,{plant},W001,{material},1,{movement_type},1/2/2021,,5,"
 
 
+def recorded_violations(tables):
+    return describe_violations(stored_violations(tables))
+
+
 def dimensions(spark):
     return {
         "locations": table(spark, "locations", "currency", (None,)),
@@ -58,7 +62,7 @@ def test_initial_load_resets_the_warehouse_and_publishes_views(spark, warehouse,
     assert_rows(built["mb51"].select("movement_id", "material_id"), [(1, "F1")])
     assert_rows(read_worklist(built), [("F1",)])
     assert_rows(quarantined_lines(built), [(1, "mb51.csv", 3, "shape", None, "broken")])
-    assert_rows(describe_violations(stored_violations(built)), [("fk_mb52_locations", "P001|USTK", 1)])
+    assert_rows(recorded_violations(built), [("fk_mb52_locations", "P001|USTK", 1)])
     assert_rows(spark.sql("SELECT material FROM zmm001_view"), [("F1 - ",), ("9X - ",)])
     assert warehouse.snapshot(old.manifest.version)["mb51"].first().material_id == "F0"
 
@@ -87,16 +91,17 @@ def test_histories_grow_snapshots_are_replaced_and_placeholders_give_way(deliver
     assert_rows(faults, [(1, 3, "repeated_key"), (2, 2, "key_exists")])
     assert_rows(read_worklist(after, 1), [("F1",)])
     assert_rows(read_worklist(after), [("42",)])
-    for violations in (describe_violations(stored_violations(after)), check_foreign_keys(after)):
+    for violations in (recorded_violations(after), check_foreign_keys(after)):
         assert_rows(violations, [("fk_mb51_locations", "P404|W001", 2)])
 
 
 def test_a_second_repair_adds_nothing_but_notices_changed_dimensions(spark, warehouse, deliver):
     deliver(1, {"mb51.csv": [movement(), movement(movement_type="201")]})
     draft = warehouse.draft()
-    seed_dimension(draft, "movement_types", table(spark, "movement_types", "movement_type", ("201",)))
-    assert not any(count_rows(repair_integrity(draft)).values())
-    assert_rows(describe_violations(stored_violations(draft)), [("fk_mb51_movement_types", "101", 1)])
+    issues_only = table(spark, "movement_types", "movement_type", ("201",))
+    seed_dimension(draft, "movement_types", issues_only)
+    assert not any(count_rows(repair_integrity(draft).added).values())
+    assert_rows(recorded_violations(draft), [("fk_mb51_movement_types", "101", 1)])
 
 
 def test_a_crashed_refresh_shows_nothing_and_resumes_without_reading_again(
@@ -135,7 +140,11 @@ def test_a_refused_delivery_changes_no_table_and_can_be_sent_again(warehouse, de
     assert all(refused.folders(name) == before.folders(name) for name in TABLES)
     assert_rows(
         stored_objections(refused).select("file_name", "line_no", "fault"),
-        [("mb51.csv", 3, "unknown_parent"), ("mb51.csv", 4, "shape"), ("zfi.csv", 3, "repeated_key")],
+        [
+            ("mb51.csv", 3, "unknown_parent"),
+            ("mb51.csv", 4, "shape"),
+            ("zfi.csv", 3, "repeated_key"),
+        ],
     )
 
     good = {"mb51.csv": [movement(movement_type="")], "zfi.csv": []}
@@ -144,7 +153,7 @@ def test_a_refused_delivery_changes_no_table_and_can_be_sent_again(warehouse, de
     assert stored_objections(warehouse.snapshot()).isEmpty()
 
 
-def test_a_supplement_replaces_a_placeholder_but_no_real_record(spark, warehouse, deliver, tmp_path):
+def test_a_supplement_replaces_placeholders_only(spark, warehouse, deliver, tmp_path):
     deliver(1, {"mb51.csv": [movement()]})
     for number, description in enumerate(["Bolt", "Nut"], start=2):
         files = {MASTER_SUPPLEMENT: [f"f1,{description},G,,,z1,1/1/2020,1/1/2020"]}

@@ -57,14 +57,16 @@ class Model:
     def is_unknown(self, name, row):
         types = {*self.tables["movement_types"], (None,)}
         unknown_type = name == "mb51" and (row["movement_type"],) not in types
-        return unknown_type or (row["plant_id"], row["warehouse_id"]) not in self.tables["locations"]
+        location = row["plant_id"], row["warehouse_id"]
+        return unknown_type or location not in self.tables["locations"]
 
 
 def deliveries(data_dir):
     """The judged lines of the refreshed tables, by delivery and table."""
     refreshed = {f"{name}.csv": name for name in [*HISTORY_TABLES, *SNAPSHOT_TABLES]}
     found = {}
-    for file in query(data_dir, "SELECT DISTINCT delivery_no, file_name FROM extract_lines ORDER BY 1"):
+    listing = "SELECT DISTINCT delivery_no, file_name FROM extract_lines ORDER BY delivery_no"
+    for file in query(data_dir, listing):
         files = found.setdefault(file["delivery_no"], {})
         if file["file_name"] in refreshed:
             files[refreshed[file["file_name"]]] = []
@@ -77,7 +79,9 @@ def deliveries(data_dir):
 def test_periodic_refresh(spark, data_dir):
     model = Model(data_dir)
     expected = [
-        (number, *entry) for number, files in deliveries(data_dir).items() for entry in model.apply(files)
+        (number, *entry)
+        for number, files in deliveries(data_dir).items()
+        for entry in model.apply(files)
     ]
     assert_rows(run_periodic_refresh(spark, data_dir), expected)
 
@@ -97,12 +101,12 @@ def test_all_or_nothing(spark, data_dir):
     for number, files in deliveries(data_dir).items():
         lines = [(name, line) for name, file in files.items() for line in file]
         faulty = sum(bool(line["fault"]) for _, line in lines)
-        facts = [(name, line["v"]) for name, line in lines if name in FACT_TABLES and not line["fault"]]
-        unknown = sum(model.is_unknown(name, row) for name, row in facts)
+        sound = [(name, line["v"]) for name, line in lines if not line["fault"]]
+        unknown = sum(model.is_unknown(name, row) for name, row in sound if name in FACT_TABLES)
         trial = copy.deepcopy(model)
         conflicts = sum(rejected for _, _, rejected, _, _ in trial.apply(files)) - faulty
         published = not (faulty or conflicts or unknown)
         model = trial if published else model
-        sizes = model.sizes()
-        expected.append((number, faulty, conflicts, unknown, published, sizes["mb51"], sizes["mb52"]))
+        sizes = [model.sizes()[name] for name in ("mb51", "mb52")]
+        expected.append((number, faulty, conflicts, unknown, published, *sizes))
     assert_rows(run_refresh_all_or_nothing(spark, data_dir), expected)

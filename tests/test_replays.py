@@ -23,9 +23,9 @@ def stock_key(row):
 @pytest.mark.parametrize("limit", [DEFAULT_TASK_ROWS, 20])
 def test_moving_average_cost(spark, data_dir, limit_task_rows, limit):
     limit_task_rows(limit)
-    moved = "FROM mb51 WHERE quantity <> 0 AND entry_date IS NOT NULL ORDER BY entry_date, movement_id"
+    moved = "FROM mb51 WHERE quantity <> 0 AND entry_date IS NOT NULL"
     cards = defaultdict(lambda: (0, 0.0, None, 0.0))
-    for row in query(data_dir, moved):
+    for row in query(data_dir, f"{moved} ORDER BY entry_date, movement_id"):
         count, stock, price, cost = cards[stock_key(row)]
         quantity, value = row["quantity"], row["movement_value"]
         if quantity < 0:
@@ -33,7 +33,8 @@ def test_moving_average_cost(spark, data_dir, limit_task_rows, limit):
         else:
             price = value / quantity if stock <= 0 else (stock * price + value) / (stock + quantity)
         cards[stock_key(row)] = (count + 1, stock + quantity, price, cost)
-    assert_rows(run_moving_average_cost(spark, data_dir), [key + card for key, card in cards.items()])
+    expected = [key + card for key, card in cards.items()]
+    assert_rows(run_moving_average_cost(spark, data_dir), expected)
 
 
 def test_release_complete_orders(spark, data_dir):
@@ -66,7 +67,8 @@ def test_count_sample_is_exact_in_size_fair_and_repeatable(spark, large_dir, lim
         large_dir,
         """SELECT *, count(*) OVER location AS n,
                (row_number() OVER (location ORDER BY material_id) - 0.5) / n AS by_id,
-               (row_number() OVER (location ORDER BY unrestricted, material_id) - 0.5) / n AS by_stock
+               (row_number() OVER (location ORDER BY unrestricted, material_id) - 0.5) / n
+                   AS by_stock
            FROM mb52 WHERE unrestricted > 0
            WINDOW location AS (PARTITION BY plant_id, warehouse_id)""",
     )

@@ -34,7 +34,10 @@ def test_reservations_use_up_own_and_pooled_stock_in_due_order(spark):
     )
     assert_rows(
         views.reservation_coverage(given).select(
-            "reservation_id", "corrected_remaining_quantity", "leftover_stock", "leftover_similar_stock"
+            "reservation_id",
+            "corrected_remaining_quantity",
+            "leftover_stock",
+            "leftover_similar_stock",
         ),
         [
             ("R1", 4.0, 6.0, 11.0),
@@ -95,7 +98,8 @@ def test_stock_is_valued_by_rate_and_by_plant_price(spark):
 
 
 def test_no_earlier_month_stands_in_for_a_latest_one_without_stock(spark):
-    balances = ("material_id month_of_stock stock_quantity", ("A", "2020-11", 3.0), ("A", "2020-12", 0.0))
+    columns = "material_id month_of_stock stock_quantity"
+    balances = (columns, ("A", "2020-11", 3.0), ("A", "2020-12", 0.0))
     assert views.current_stock_valuation(tables(spark, mcba=balances)).isEmpty()
 
 
