@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections import ChainMap
 from collections.abc import Callable, Sequence
 
@@ -189,4 +190,6 @@ def main(argv: Sequence[str] | None = None) -> None:
             defaults = [f"[{option}={value}]" for option, value in options(query).items()]
             print(f"{name}: {summary(query)}", *defaults)
     else:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("stockflow").setLevel(logging.INFO)
         args.action(build_session(), args)

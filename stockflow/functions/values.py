@@ -73,6 +73,11 @@ def to_euro(value: str, rate: str = "exchange_rate") -> Column:
     return F.col(value) * F.col(rate)
 
 
+def to_cents(euros: Column) -> Column:
+    """A sum rounded half up to cents, once it is rid of the noise that adding doubles leaves."""
+    return F.round(F.round(euros, 9), 2)
+
+
 def plant_price() -> Column:
     """The euro price per unit of a plant valuation row; null where its quantity is 0."""
     return F.try_divide("total_euro_value", "quantity")

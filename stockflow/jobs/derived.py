@@ -16,7 +16,7 @@ def update_derived_tables(spark: SparkSession, root: str) -> Snapshot:
     Run this after every refresh, since the next one replaces the snapshot. A repeat is harmless.
     """
     draft = Warehouse(spark, root).draft()
-    latest_delivery = next(reversed(draft.manifest.deliveries), None)
+    latest_delivery = draft.manifest.newest_delivery.get("mb52")
     together(
         spark,
         lambda: update_position_report(draft),

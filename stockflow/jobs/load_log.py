@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +26,7 @@ def table_sizes(tables: Snapshot, names: Iterable[str] = TABLES) -> dict[str, in
     return count_rows({name: tables[name] for name in names})
 
 
-def close_delivery(draft: Draft, delivery_no: int, loads: Iterable[Load]) -> Snapshot:
+def close_delivery(draft: Draft, delivery_no: int, loads: Sequence[Load]) -> Snapshot:
     """Repair the loaded draft, log the delivery and make all its changes visible together."""
     unrepaired = {folder for table in TABLES for folder in draft.folders(table)}
     repair = backfill_dimensions(draft, delivery_no)
@@ -35,7 +35,7 @@ def close_delivery(draft: Draft, delivery_no: int, loads: Iterable[Load]) -> Sna
         lambda: record_violations(draft, repair),
         lambda: _log_delivery(draft, delivery_no, loads, unrepaired),
     )
-    draft.manifest.deliveries.append(delivery_no)
+    draft.mark_delivered(delivery_no, [load.table for load in loads])
     return draft.publish()
 
 

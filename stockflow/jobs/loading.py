@@ -59,11 +59,12 @@ def append_load(draft: Draft, table: str, lines: DataFrame) -> Load:
     """
     spec = TABLES[table]
     admitted = admit(lines, spec, draft[table] if draft.folders(table) else None)
+    text_if_rejected = F.when(F.col("fault").isNotNull(), F.col("line_text"))
+    admitted = admitted.withColumn("line_text", text_if_rejected)
     if spec.has_serial_key:
         numbered = assign_ids(sound(admitted), spec.key[0], _highest_id(draft, spec), "line_no")
         admitted = union_all([numbered, rejected(admitted)])
-    text_if_rejected = F.when(F.col("fault").isNotNull(), F.col("line_text"))
-    written = _write_sorted_out(draft, spec, admitted.withColumn("line_text", text_if_rejected))
+    written = _write_sorted_out(draft, spec, admitted)
     if spec.placeholder and draft.folders(provisional(table)):
         _drop_replaced_placeholders(draft, spec, written)
     return _finish(draft, table, written)

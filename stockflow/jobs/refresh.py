@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
@@ -20,6 +21,8 @@ from stockflow.sources.archive import Archive
 from stockflow.sources.deliveries import fingerprint, present_extracts, read_extract
 from stockflow.sources.warehouse import Draft, Snapshot, Warehouse, open_tables, scratch_warehouse
 
+_log = logging.getLogger(__name__)
+
 REFRESHED_FILES = [file_of(table) for table in (*HISTORY_TABLES, *SNAPSHOT_TABLES)]
 
 
@@ -33,8 +36,17 @@ def refresh(spark: SparkSession, extract_dir: str, delivery_no: int, root: str)
     warehouse = Warehouse(spark, root)
     draft = warehouse.draft()
     if delivery_no in draft.manifest.deliveries:
+        _log.info("delivery %d has been applied before; nothing to do", delivery_no)
         return warehouse.snapshot()
-    return close_delivery(draft, delivery_no, load_resumably(draft, extract_dir, delivery_no))
+    loads = load_resumably(draft, extract_dir, delivery_no, files_to_apply(draft, delivery_no))
+    return close_delivery(draft, delivery_no, loads)
+
+
+def files_to_apply(tables: Snapshot, delivery_no: int) -> list[str]:
+    """A delivery that comes late still adds to the histories, but displaces no newer snapshot."""
+    newest = tables.manifest.newest_delivery
+    current = [table for table in SNAPSHOT_TABLES if newest.get(table, delivery_no) <= delivery_no]
+    return [file_of(table) for table in (*HISTORY_TABLES, *current)]
 
 
 def load_resumably(
@@ -50,6 +62,7 @@ def load_resumably(
     def load_once(name: str) -> Load:
         receipt = f"{attempt}/{name}-{fingerprint(spark, extract_dir, name)}.json"
         if root.exists(receipt):
+            _log.info("%s was loaded by an earlier attempt", name)
             load = Load(**root.read_json(receipt))
             draft.manifest.folders.update(load.datasets)
         else:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.jobs.load_log import close_delivery, table_sizes
 from stockflow.jobs.loading import load_delivery
-from stockflow.jobs.refresh import REFRESHED_FILES, prepare_rehearsal
+from stockflow.jobs.refresh import files_to_apply, prepare_rehearsal
 from stockflow.operators.frames import local_frame, union_all
 from stockflow.plans import admission
 from stockflow.schema import EXTRACTS, FACT_TABLES, HISTORY_TABLES
@@ -61,7 +61,7 @@ def refresh_all_or_nothing(
     draft = Warehouse(spark, root).draft()
     if delivery_no in draft.manifest.deliveries:
         return Verdict()
-    delivery = read_delivery(spark, extract_dir, delivery_no, REFRESHED_FILES)
+    delivery = read_delivery(spark, extract_dir, delivery_no, files_to_apply(draft, delivery_no))
     objections = f"{_OBJECTIONS}/{delivery_no}"
     draft.replace(objections, find_objections(draft, delivery))
     verdict = _tally(draft.read(objections, QUARANTINE_SCHEMA))

@@ -17,6 +17,7 @@ from stockflow.operators.lookups import lookup, with_exchange_rate
 from stockflow.operators.numbering import with_rank
 from stockflow.operators.skew import join_null_safe, join_summary
 from stockflow.schema import STOCK_KEY
+from stockflow.session import in_parallel
 from stockflow.sources.scratch import materialize
 from stockflow.sources.warehouse import Tables, open_tables
 
@@ -75,10 +76,13 @@ def _peer_sums(measured: DataFrame, zmm001: DataFrame) -> DataFrame:
     summed = measured.groupBy("cell", *_CELL).agg(F.count("*").alias("movements"), *sums)
     cells = materialize(lookup(summed, zmm001, ["material_id"], "material_group"))
     totals = F.struct(*(F.sum(name).alias(name) for name in _SUMS))
+
+    def sums_of(peers: str) -> DataFrame:
+        return materialize(cells.groupBy(*_PEERS[peers]).agg(totals.alias(f"of_{peers}")))
+
     result = cells.withColumn("of_cell", F.struct(*_SUMS))
-    for peers, key in _PEERS.items():
-        wider = materialize(cells.groupBy(*key).agg(totals.alias(f"of_{peers}")))
-        result = join_null_safe(result, wider, key, "left")
+    for peers, wider in in_parallel(cells.sparkSession, sums_of, _PEERS).items():
+        result = join_null_safe(result, wider, _PEERS[peers], "left")
     return result
 
 

@@ -11,6 +11,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockflow.operators.skew import join_summary
 from stockflow.schema import UNKNOWN_GROUP
 from stockflow.sources.scratch import materialize
 from stockflow.sources.warehouse import Tables, open_tables
@@ -21,6 +22,8 @@ CUT_OFF = datetime.date(2020, 1, 1)
 _ANY = ""
 # A word's groups are smoothed as if it had been seen this often more, in the prior proportions.
 _SMOOTHING = 10.0
+# On a scale from chance (0) to certainty (1), how well a word must tell the group to be used.
+_MIN_AGREEMENT = 0.1
 
 
 def _each_word() -> Column:
@@ -28,23 +31,40 @@ def _each_word() -> Column:
     return F.explode(F.array_union(pieces, F.lit([_ANY]))).alias("word")
 
 
+def _telling_words(counts: DataFrame) -> DataFrame:
+    """Words for which two descriptions that have them share a group more often than by chance.
+
+    The others, such as sizes and colours, occur in all groups. They would add only noise, and a
+    vote for every group from nearly every description.
+    """
+    seen, total = F.col("count").cast("double"), F.sum("count").cast("double")
+    same_group = (F.sum(seen * (seen - 1)) + 1) / (total * (total - 1) + 1)
+    chance = counts.where(F.col("word") == _ANY).agg(same_group).scalar()
+    agreements = counts.groupBy("word").agg(same_group.alias("same_group"))
+    telling = F.col("same_group") >= _MIN_AGREEMENT + (1 - _MIN_AGREEMENT) * chance
+    return agreements.where(telling | (F.col("word") == _ANY)).select("word")
+
+
 def fit_groups(materials: DataFrame) -> DataFrame:
-    """The ``evidence``, in log odds, that each ``word`` gives for each ``group`` it was seen in."""
+    """The ``evidence``, in log odds, that each telling ``word`` gives for each ``group``."""
     seen = materials.select(F.col("material_group").alias("group"), _each_word())
     counts = materialize(seen.groupBy("group", "word").count())
     sizes = counts.where(F.col("word") == _ANY)
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
     lift = F.log1p(F.col("count") / (_SMOOTHING * F.col("prior")))
     evidence = F.when(F.col("word") == _ANY, F.log("prior")).otherwise(lift)
-    with_prior = counts.join(sizes.select("group", share.alias("prior")), "group")
-    return with_prior.select("word", "group", evidence.alias("evidence"))
+    return (
+        counts.join(_telling_words(counts), "word", "left_semi")
+        .join(sizes.select("group", share.alias("prior")), "group")
+        .select("word", "group", evidence.alias("evidence"))
+    )
 
 
 def classify(materials: DataFrame, model: DataFrame) -> DataFrame:
     """Each material's likeliest group, with its probability as ``confidence``."""
     # Summed as decimals, the scores do not depend on the order of the rows, so ties are stable.
     score = F.sum(F.col("evidence").cast("decimal(18, 9)")).cast("double").alias("score")
-    votes = materials.select("material_id", _each_word()).join(model, "word")
+    votes = join_summary(materials.select("material_id", _each_word()), model, ["word"])
     behind = F.max("score").over(Window.partitionBy("material_id")) - F.col("score")
     return (
         votes.groupBy("material_id", "group")

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.frames import local_frame
-from stockflow.operators.ordered import running, running_sum
-from stockflow.session import task_rows
 from stockflow.sources.scratch import materialize
 
 
@@ -30,23 +28,15 @@ def number_runs(rows: DataFrame, run: Sequence[str], counter: str, name: str) ->
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add each row's place, from 1, in a total order of all rows."""
+    """Add each row's place, from 1, in a total order of all rows.
+
+    The rows are range-sorted and written out, so a retried task hands out the same places again.
+    """
     places = {"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*order).withColumns(places))
     return number_runs(placed, ["_partition"], "_place", name)
 
 
 def assign_ids(rows: DataFrame, name: str, after: int, order_by: str) -> DataFrame:
-    """Number the rows ``after + 1``, ``after + 2``, ... along a unique whole-number column.
-
-    That column is cut into blocks that each fit a task, so the rows are never sorted as a whole,
-    and a retried task hands out the same ids again.
-    """
-    block = F.expr(f"{order_by} div {task_rows(rows.sparkSession)}")
-    blocked = rows.withColumn("_block", block)
-    sizes = blocked.groupBy("_block").count()
-    ends = running(sizes, [], ["_block"], {"_end": running_sum("count")})
-    offsets = ends.select("_block", (F.col("_end") - F.col("count") + after).alias("_offset"))
-    within = F.row_number().over(Window.partitionBy("_block").orderBy(order_by))
-    numbered = blocked.join(offsets, "_block").withColumn(name, F.col("_offset") + within)
-    return numbered.drop("_block", "_offset")
+    """Number the rows ``after + 1``, ``after + 2``, ... along a unique column."""
+    return with_rank(rows, [order_by], name).withColumn(name, F.col(name) + after)

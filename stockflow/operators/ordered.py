@@ -95,23 +95,26 @@ def split_groups(
     keys: Sequence[str],
     order: Sequence[Column | str],
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit a task, and the sliced rows of the others, if any."""
+    """The rows of the groups that fit a task, and the sliced rows of the others, if any.
+
+    Without keys, all rows are one group, which is always sliced.
+    """
+    if not keys:
+        return rows.limit(0), _sliced(rows.withColumn(GROUP, F.lit(0)), order)
     hot = hot_keys(rows, keys)
     if hot is None:
         return rows, None
-    if keys:
-        numbered = hot.select(*keys, F.col(KEY_NUMBER).alias(GROUP))
-        whole = join_null_safe(rows, hot, keys, "left_anti")
-        crowded = join_null_safe(rows, numbered, keys)
-    else:
-        whole, crowded = rows.limit(0), rows.withColumn(GROUP, F.lit(0))
-    # Written out, so that every later reader and every retried task sees the same slices.
-    sliced = materialize(
+    crowded = join_null_safe(rows, hot.select(*keys, F.col(KEY_NUMBER).alias(GROUP)), keys)
+    return join_null_safe(rows, hot, keys, "left_anti"), _sliced(crowded, order)
+
+
+def _sliced(crowded: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Written out, so that every later reader and every retried task sees the same slices."""
+    return materialize(
         crowded.orderBy(GROUP, *order)
         .withColumn(POSITION, F.monotonically_increasing_id())
-        .withColumn(SLICE, F.expr(f"{POSITION} div {task_rows(rows.sparkSession)}"))
+        .withColumn(SLICE, F.expr(f"{POSITION} div {task_rows(crowded.sparkSession)}"))
     )
-    return whole, sliced
 
 
 def over_slices(sliced: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import month_of, month_start
 from stockflow.functions.rules import REVERSED_TYPES
-from stockflow.functions.values import inflow, label, or_zero, outflow, to_euro
+from stockflow.functions.values import inflow, label, or_zero, outflow, to_cents, to_euro
 from stockflow.operators.filters import real_movements, timed_receipts
 from stockflow.operators.lookups import lookup, with_exchange_rate
 from stockflow.operators.ordered import Frame, running, running_max, running_sum, top_per_group
@@ -57,7 +57,7 @@ def top_consumed_materials(tables: Tables, count: int = 20) -> DataFrame:
         .dropna(subset=["entry_date", "project", "exchange_rate"])
         .groupBy("project", F.year("entry_date").alias("entry_year"), "material_id")
         .agg(
-            F.round(-F.sum(to_euro("movement_value")), 2).alias("consumed_euro"),
+            to_cents(-F.sum(to_euro("movement_value"))).alias("consumed_euro"),
             F.count("*").alias("movements"),
         )
         .where(F.col("consumed_euro") > 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.values import or_zero, sum_or_zero, to_euro
+from stockflow.functions.values import or_zero, sum_or_zero, to_cents, to_euro
 from stockflow.operators.filters import calendar_months, in_stock, latest_months
 from stockflow.operators.lookups import lookup, with_currency_rate, with_exchange_rate
 from stockflow.operators.ordered import Frame, monthly_series, running, running_count, running_sum
@@ -73,7 +73,7 @@ def abc_classes(
     values = materialize(
         with_exchange_rate(period, tables["locations"], tables["zfi"])
         .groupBy("material_id")
-        .agg(F.round(F.sum(to_euro("issued_value")), 2).alias("issued_value_euro"))
+        .agg(to_cents(F.sum(to_euro("issued_value"))).alias("issued_value_euro"))
         .where(F.col("issued_value_euro") > 0)
     )
     # Whole cents add up exactly, so a share that sits on a class limit falls on the right side.

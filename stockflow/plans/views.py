@@ -16,6 +16,7 @@ from stockflow.operators.keys import orphan_keys, union_keys
 from stockflow.operators.ordered import Frame, running, running_sum
 from stockflow.operators.skew import joined_once
 from stockflow.schema import MATERIAL_USERS, RESERVATION_KEY, STOCK_KEY, STOCK_STATES
+from stockflow.session import in_parallel
 from stockflow.sources.warehouse import Tables, open_tables
 
 
@@ -215,9 +216,10 @@ VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
 
 def publish_views(tables: Tables) -> list[str]:
     """Make the views queryable by name in the session's SQL, replacing any of the same names."""
-    for name, view in VIEWS.items():
-        view(tables).createOrReplaceTempView(name)
-    return list(VIEWS)
+    views = in_parallel(tables["locations"].sparkSession, lambda name: VIEWS[name](tables), VIEWS)
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return list(views)
 
 
 def describe_views(spark: SparkSession, names: Iterable[str]) -> DataFrame:

@@ -10,6 +10,7 @@ A dataset named ``a/b`` is a section of ``a``: it can be replaced alone, and rea
 from __future__ import annotations
 
 import copy
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -21,6 +22,8 @@ from stockflow.schema import ARCHIVE_SCHEMA, ARCHIVE_TABLE, TABLES
 from stockflow.sources.files import Folder, unique_name
 from stockflow.sources.scratch import scratch_path
 
+_log = logging.getLogger(__name__)
+
 # What the reports read: a :class:`Snapshot`, or any dictionary of DataFrames by table name.
 Tables = Mapping[str, DataFrame]
 
@@ -45,12 +48,14 @@ def provisional(table: str) -> str:
 class Manifest:
     """One version: its datasets' folders, the deliveries in it and what each job has seen.
 
-    ``row_counts`` remembers the sizes of folders, so that history is not counted again.
+    ``newest_delivery`` is the highest number that has fed each table. ``row_counts`` remembers the
+    sizes of folders, so that history is not counted again.
     """
 
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     deliveries: list[int] = field(default_factory=list)
+    newest_delivery: dict[str, int] = field(default_factory=dict)
     seen: dict[str, list[str]] = field(default_factory=dict)
     row_counts: dict[str, int] = field(default_factory=dict)
 
@@ -61,6 +66,7 @@ class Snapshot(Tables):
     def __init__(self, spark: SparkSession, manifest: Manifest):
         self.spark = spark
         self.manifest = manifest
+        self._opened: dict[tuple, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self:
@@ -86,7 +92,14 @@ class Snapshot(Tables):
 
     def read(self, dataset: str, schema: T.StructType | str) -> DataFrame:
         """Any dataset, which is empty if it was never written."""
-        return read_folders(self.spark, self.folders(dataset), schema)
+        return self._open(self.folders(dataset), schema)
+
+    def _open(self, folders: Sequence[str], schema: T.StructType | str) -> DataFrame:
+        """Listing a large table's files takes a while, so it is done once."""
+        key = (schema, *folders)
+        if key not in self._opened:
+            self._opened[key] = read_folders(self.spark, folders, schema)
+        return self._opened[key]
 
     def with_lineage(self, dataset: str) -> DataFrame:
         """A table or a section, with the delivery, line and kind of change behind each row."""
@@ -100,7 +113,7 @@ class Snapshot(Tables):
         """The rows appended to a table since ``job`` last marked it as seen."""
         seen = set(self.manifest.seen.get(job, []))
         fresh = [path for path in self.folders(table) if path not in seen]
-        return read_folders(self.spark, fresh, SCHEMAS[table])
+        return self._open(fresh, SCHEMAS[table])
 
 
 class Draft(Snapshot):
@@ -134,6 +147,12 @@ class Draft(Snapshot):
         """Record that ``job`` has dealt with all rows that the tables hold now."""
         self.manifest.seen[job] = [path for table in tables for path in self.folders(table)]
 
+    def mark_delivered(self, delivery_no: int, tables: Sequence[str]) -> None:
+        """Record that a delivery has been applied, and to which tables."""
+        self.manifest.deliveries.append(delivery_no)
+        newest = self.manifest.newest_delivery
+        newest.update({table: max(delivery_no, newest.get(table, delivery_no)) for table in tables})
+
     def freeze(self) -> Snapshot:
         """The draft as it is now, whatever happens to it later."""
         return Snapshot(self.spark, copy.deepcopy(self.manifest))
@@ -141,6 +160,7 @@ class Draft(Snapshot):
     def publish(self) -> Snapshot:
         """Make the draft current. Raises ``FileExistsError`` if another writer was first."""
         self.root.create_json(_manifest_name(self.manifest.version), asdict(self.manifest))
+        _log.info("published version %d of %s", self.manifest.version, self.root.path)
         return self.freeze()
 
 

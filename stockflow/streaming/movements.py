@@ -17,7 +17,7 @@ from stockflow.operators.lookups import with_exchange_rate
 from stockflow.plans.movements import POSTING_ORDER, euro_flows
 from stockflow.schema import LOCATION_KEY, PLANNING_KEY
 from stockflow.sources.warehouse import Draft, Snapshot, Tables, open_tables
-from stockflow.streaming.tables import KeyedTable, Sink, stream_table
+from stockflow.streaming.tables import KeyedTable, Sink, append_batch, stream_table
 
 LAST_MOVEMENTS = KeyedTable(
     PLANNING_KEY,
@@ -70,7 +70,7 @@ def start_missing_materials(movements: DataFrame, tables: Tables, sink: Sink) ->
 
     def write(draft: Draft, named: DataFrame) -> None:
         known = tables["zmm001"].select("material_id").union(reported_materials(draft))
-        draft.append(_REPORTED, orphan_keys(named, known, ["material_id"]))
+        append_batch(draft, _REPORTED, orphan_keys(named, known, ["material_id"]))
 
     return sink.start(filter_material_prefix(movements).select("material_id"), write)
 

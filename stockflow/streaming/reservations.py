@@ -15,7 +15,7 @@ from stockflow.operators.frames import union_all
 from stockflow.operators.skew import tiled_join
 from stockflow.schema import RESERVATION_KEY
 from stockflow.sources.warehouse import Draft
-from stockflow.streaming.tables import Sink, stream_table
+from stockflow.streaming.tables import Sink, append_batch, stream_table
 
 _LINES, _ISSUES, _PAIRS = "lines", "issues", "pairs"
 _MATCH_KEY = ["reservation_id", "material_id"]
@@ -44,8 +44,8 @@ def start_reservation_issues(
 
     def write(draft: Draft, arrived: DataFrame) -> None:
         earlier = draft.freeze()
-        new_lines = draft.append(_LINES, arrived.select(*lines.columns).dropna())
-        new_issues = draft.append(_ISSUES, arrived.select(*issues.columns).dropna())
+        new_lines = append_batch(draft, _LINES, arrived.select(*lines.columns).dropna())
+        new_issues = append_batch(draft, _ISSUES, arrived.select(*issues.columns).dropna())
         all_issues = draft.read(_ISSUES, _SCHEMAS[_ISSUES])
 
         after_new_lines = _near(F.col("entry_date"), new_lines, "creation_date", 0, max_days)
@@ -54,7 +54,7 @@ def start_reservation_issues(
             in_reach = _near(F.col("creation_date"), new_issues, "entry_date", -max_days, 0)
             old_lines = earlier.read(_LINES, _SCHEMAS[_LINES]).where(in_reach)
             pairs.append(_pairs(old_lines, new_issues, max_days))
-        draft.append(_PAIRS, union_all(pairs))
+        append_batch(draft, _PAIRS, union_all(pairs))
 
     return sink.start(union_all([lines, issues]), write)
 

@@ -14,7 +14,7 @@ from stockflow.sources.scratch import scratch_path
 from stockflow.sources.warehouse import SCHEMAS, Draft, Manifest, Snapshot, Warehouse, read_folders
 
 _ROWS, _APPENDED = "rows", "appended"
-# Changed rows pile up in one folder per batch; at this many folders they are merged into one.
+# Every batch writes a folder of its own; this many folders are merged into one.
 _MERGE_AT = 16
 
 
@@ -88,6 +88,21 @@ class Sink:
         return writer.option("checkpointLocation", checkpoint).trigger(**self._trigger).start()
 
 
+def append_batch(draft: Draft, dataset: str, rows: DataFrame) -> DataFrame:
+    """Append to a dataset that every batch adds to, and return the rows as they were written.
+
+    Folders that hold equally many batches are merged, so both the number of folders and the number
+    of times that a row is rewritten grow only with the logarithm of the stream's age.
+    """
+    written = draft.append(dataset, rows)
+    folders, batches = draft.manifest.folders[dataset], draft.manifest.version
+    while batches % _MERGE_AT == 0:
+        youngest = read_folders(draft.spark, folders[-_MERGE_AT:], rows.schema)
+        folders[-_MERGE_AT:] = [draft.write(dataset, youngest)]
+        batches //= _MERGE_AT
+    return written
+
+
 class KeyedTable:
     """A table with one row per key, into which a stream upserts.
 

@@ -14,7 +14,11 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
+            # One JVM compiles the code of hundreds of queries.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -103,6 +103,11 @@ def test_suggested_groups_mostly_agree_and_depend_on_the_words_alone(large):
     )
 
 
+def test_a_small_master_is_enough_to_learn_the_groups(spark, sample_dir):
+    rows = suggest_material_group(open_tables(spark, sample_dir)).toPandas()
+    assert (rows.suggested_group == rows.material_group).mean() >= 0.8
+
+
 def test_a_description_without_known_words_gets_the_commonest_group(spark):
     old, new = day("2019-01-01"), day("2020-01-01")
     master = (

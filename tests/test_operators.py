@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stockflow.operators.allocation import allocate_lines, release_kits
@@ -108,6 +109,20 @@ def test_ranks_run_on_across_partitions(spark, setting, rng):
     assert_rows(ranked.select("rank", "value"), enumerate(sorted(values, reverse=True), 1))
 
 
+def test_tasks_that_die_midway_change_no_id_and_no_running_total(spark, limit_task_rows):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor went away")
+
+    limit_task_rows(50)
+    rows = spark.range(400, numPartitions=2).mapInArrow(dying_once, "id long")
+    numbered = assign_ids(rows, "number", 10, "id")
+    assert_rows(numbered, [(n, n + 11) for n in range(400)])
+    summed = running(rows, [], ["id"], {"total": running_sum("id")})
+    assert_rows(summed.select("id", "total"), enumerate(itertools.accumulate(range(400))))
+
+
 def test_a_hot_key_is_salted_when_its_summary_cannot_be_broadcast(spark, setting, limit_task_rows):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -8,6 +8,8 @@ from stockflow.catalog import named_queries
 from stockflow.sources.scratch import checkpoint_root, materialize
 
 REPORTS = named_queries("plans")
+# A window's description starts with its partition columns, or else with its order or frame.
+UNPARTITIONED_WINDOW = r"windowspecdefinition\((?:\w+#\w+ (?:ASC|DESC)|specifiedwindowframe)"
 
 
 @pytest.fixture
@@ -24,9 +26,11 @@ def shuffles(plan_text):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_forced_broadcast_cross_join_or_row_at_a_time_python(plan, setting, name):
+def test_no_forced_broadcast_cross_join_global_window_or_row_udf(plan, setting, name):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    assert not re.findall("Broadcast|CartesianProduct|BatchEvalPython", plan(name))
+    text = plan(name)
+    assert not re.findall("Broadcast|CartesianProduct|BatchEvalPython", text)
+    assert not re.findall(UNPARTITIONED_WINDOW, text)
 
 
 @pytest.mark.parametrize(

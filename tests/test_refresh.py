@@ -95,6 +95,16 @@ def test_histories_grow_snapshots_are_replaced_and_placeholders_give_way(deliver
         assert_rows(violations, [("fk_mb51_locations", "P404|W001", 2)])
 
 
+@pytest.mark.parametrize("job", [refresh, refresh_all_or_nothing])
+def test_a_late_delivery_adds_history_but_displaces_no_newer_snapshot(warehouse, deliver, job):
+    deliver(2, {"mb52.csv": ["P001,W001,NEW,1,,,"]}, job)
+    late = {"mb51.csv": [movement()], "mb52.csv": ["P001,W001,OLD,1,,,"], "zfi.csv": ["EUR,,,1"]}
+    deliver(1, late, job)
+    after = warehouse.snapshot()
+    assert_rows(after["mb52"].select("material_id"), [("NEW",)])
+    assert table_sizes(after, ["mb51", "zfi"]) == {"mb51": 1, "zfi": 1}
+
+
 def test_a_second_repair_adds_nothing_but_notices_changed_dimensions(spark, warehouse, deliver):
     deliver(1, {"mb51.csv": [movement(), movement(movement_type="201")]})
     draft = warehouse.draft()

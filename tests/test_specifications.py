@@ -1,8 +1,11 @@
 """Every query whose result SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stockflow.catalog import named_queries
+from stockflow.session import RECOMMENDED_SETTINGS, TASK_ROWS_SETTING
 from stockflow.sql_specs import has_spec
 from tests.comparing import assert_matches_spec
 
@@ -19,34 +22,60 @@ SPLITTING = [
     "material_shortages",
     "materials_reserved_together",
     "merge_plant_valuations",
+    "mismatched_group_units",
     "movements_at_plant_price",
     "near_duplicate_materials",
     "price_outliers",
     "receipt_lead_times",
+    "reorder_points",
     "reservation_clusters",
     "reservation_coverage",
     "running_stock_balance",
     "substitute_suggestions",
 ]
+CASES = [
+    *((name, tables) for name in SPECIFIED for tables in ("sample", "awkward")),
+    *((name, "split") for name in SPLITTING),
+    *((name, "empty") for name in QUERIES),
+]
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_spec(QUERIES[name](spark, data_dir), name, data_dir)
-
-
-@pytest.mark.parametrize("name", SPLITTING)
-def test_splitting_groups_changes_no_result(spark, awkward_dir, setting, limit_task_rows, name):
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    limit_task_rows(1 if name == "match_reversals" else 4)
-    assert_matches_spec(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def settings_for(name, tables):
+    if tables != "split":
+        return RECOMMENDED_SETTINGS
+    return RECOMMENDED_SETTINGS | {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        TASK_ROWS_SETTING: "1" if name == "match_reversals" else "4",
+    }
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def check(session, name, data_dir, settings):
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    result = QUERIES[name](session, data_dir)
     if has_spec(name):
-        assert_matches_spec(result, name, empty_dir)
+        assert_matches_spec(result, name, data_dir)
     else:
+        # Queries without SQL meet only the empty tables here.
         counts = [value for row in result.collect() for value in row if isinstance(value, int)]
         assert not any(counts)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected cases under way, side by side, since one alone leaves most cores idle."""
+    dirs = {"sample": sample_dir, "awkward": awkward_dir, "split": awkward_dir, "empty": empty_dir}
+    pool = ThreadPoolExecutor(max_workers=6)
+    started = {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            arguments = spark.newSession(), name, dirs[tables], settings_for(name, tables)
+            started[name, tables] = pool.submit(check, *arguments)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name, tables", CASES)
+def test_query_returns_what_is_specified(outcomes, name, tables):
+    outcomes[name, tables].result()

@@ -6,12 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stockflow.sources.warehouse import Draft, open_tables
+from stockflow.sources.warehouse import Draft, Warehouse, open_tables
 from stockflow.sql_specs import spec_sql
 from stockflow.streaming import extracts
 from stockflow.streaming import tables as stream_tables
 from stockflow.streaming.inbox import STREAMS
-from stockflow.streaming.tables import Sink, stream_table
+from stockflow.streaming.tables import Sink, append_batch, stream_table
 from tests.comparing import assert_matches_spec, assert_rows, query
 
 ARRIVING = ["extract_lines", "mb51", "mb52", "zmb25"]
@@ -76,6 +76,17 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(
     feed.assert_complete()
 
 
+def test_an_old_stream_has_all_its_rows_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_tables, "_MERGE_AT", 3)
+    warehouse = Warehouse(spark, str(tmp_path))
+    for batch in range(13):
+        draft = warehouse.draft() if batch else warehouse.blank_draft()
+        append_batch(draft, "rows", spark.range(batch, batch + 1))
+        written = draft.publish()
+    assert len(written.folders("rows")) == 3
+    assert_rows(written.read("rows", "id long"), zip(range(13)))
+
+
 def test_a_mistyped_inbox_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="mb51.parquet"):
         stream_table(spark, str(tmp_path), "mb51")
