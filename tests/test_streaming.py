@@ -55,7 +55,7 @@ def test_order_batches_and_restarts_do_not_matter(spark, awkward_dir, tmp_path,
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before_publishing", "after_publishing"])
-@pytest.mark.parametrize("name", ["stream_last_movement", "stream_reservation_issues"])
+@pytest.mark.parametrize("name", ["last_movement", "missing_materials", "reservation_issues"])
 def test_a_crash_neither_loses_nor_doubles_a_batch(
     spark, awkward_dir, tmp_path, monkeypatch, name, published
 ):
