@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.values import not_negative, or_default, or_zero, to_euro
+from stockflow.functions.values import not_negative, or_zero, to_euro
 from stockflow.operators.lookups import lookup, with_exchange_rate
 from stockflow.operators.numbering import with_rank
 from stockflow.operators.skew import join_null_safe, join_summary
@@ -22,6 +22,8 @@ from stockflow.sources.scratch import materialize
 from stockflow.sources.warehouse import Tables, open_tables
 
 _CELL = [*STOCK_KEY, "movement_type"]
+# A cell's hash is cheap to join on and never null. With the material, it cannot clash in practice.
+_CELL_KEY = ["cell", "material_id"]
 _PEERS = {
     "stock_row": STOCK_KEY,
     "material": ["material_id"],
@@ -54,7 +56,7 @@ def _with_signals(tables: Tables) -> DataFrame:
     unit_price = F.try_divide(F.abs(to_euro("movement_value")), F.abs("quantity"))
     return with_exchange_rate(tables["mb51"], tables["locations"], tables["zfi"]).withColumns(
         {
-            "cell": F.xxhash64(*(or_default(name, "") for name in _CELL)),
+            "cell": F.xxhash64(*_CELL, *map(F.isnull, _CELL)),
             "size": F.log1p(F.abs("quantity")),
             "price": F.log(unit_price + 0.01),
             "timing": F.asinh(F.datediff("entry_date", "requisition_date")),
@@ -98,7 +100,7 @@ def _learn_profiles(measured: DataFrame, zmm001: DataFrame) -> DataFrame:
     at_plant = F.col("of_plant_and_type.movements") / F.col("of_plant.movements")
     type_share = (F.col("of_cell.movements") - 1 + at_plant) / F.col("of_stock_row.movements")
     sums = [column for signal in _SIGNALS for column in smoothed(signal)]
-    return _peer_sums(measured, zmm001).select("cell", type_share.alias("type_share"), *sums)
+    return _peer_sums(measured, zmm001).select(*_CELL_KEY, type_share.alias("type_share"), *sums)
 
 
 def _deviation(signal: _Signal) -> Column:
@@ -124,7 +126,7 @@ def unusual_movements(tables: Tables) -> DataFrame:
     measured = _with_signals(tables)
     aspects = {signal.name: _deviation(signal) for signal in _SIGNALS} | {"type": _type_surprise()}
     profiles = _learn_profiles(measured, tables["zmm001"])
-    judged = join_summary(measured, profiles, ["cell"], "left").select(
+    judged = join_summary(measured, profiles, _CELL_KEY, "left").select(
         "movement_id",
         *_CELL,
         "entry_date",

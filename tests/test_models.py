@@ -159,3 +159,9 @@ def test_every_movement_is_scored_and_ranked_once(awkward):
     rows = unusual_movements(awkward).toPandas().sort_values("audit_rank")
     assert list(rows.audit_rank) == list(range(1, awkward["mb51"].count() + 1))
     assert np.isfinite(rows.score).all() and rows.score.is_monotonic_decreasing
+
+
+def test_a_null_and_an_empty_code_do_not_share_a_profile(spark):
+    columns = "movement_id material_id warehouse_id movement_type"
+    moved = (columns, (1, "A", None, "101"), (2, "A", "", "101"), (3, "A", "101", None))
+    assert_rows(unusual_movements(tables(spark, mb51=moved)).select("movement_id"), zip([1, 2, 3]))
