@@ -42,7 +42,7 @@ def stockout_spells(tables: Tables) -> DataFrame:
     """Runs of consecutive months that a material ended out of stock, and whether it recovered."""
     series = monthly_series("month_number")
     month, stock = F.col("month_number"), F.col("stock_quantity")
-    restocked_next = (F.lead(month).over(series) == month + 1) & (F.lead(stock).over(series) > 0)
+    restocked_next = F.lead(F.when(stock > 0, month)).over(series) == month + 1
     spells = (
         calendar_months(tables["mcba"])
         .withColumn("restocked_next", or_default(restocked_next, False))

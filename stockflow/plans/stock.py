@@ -60,7 +60,7 @@ def dead_stock(
     demand = lines.groupBy("material_id").agg(F.sum("remaining_quantity").alias("demand"))
     latest_prices = (
         usable_prices(tables["sp99"])
-        .groupBy("plant_id", "material_id")
+        .groupBy("material_id", "plant_id")
         .agg(F.max_by("unit_price_euro", "month_of_stock").alias("unit_price_euro"))
     )
     return (
