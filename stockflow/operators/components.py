@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockflow.operators.frames import union_all
 from stockflow.operators.skew import join_summary
 from stockflow.session import task_rows
-from stockflow.sources.scratch import materialize
+from stockflow.sources.scratch import WorkingCopies, materialize
 
 
 def with_component(members: DataFrame, links: DataFrame, member: str, name: str) -> DataFrame:
@@ -36,18 +36,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "In-database connected component analysis", 2020). Nodes without a proper edge are left out.
     """
     limit = task_rows(edges.sparkSession)
-    edges = _simple_graph(edges)
+    graphs, labellings = WorkingCopies(), WorkingCopies()
+    edges = graphs.advance(_simple_graph(edges))
     merges: list[DataFrame] = []
     while edges.count() > limit:
         merge = _merge_into_neighbours(edges, seed=len(merges))
-        edges = _simple_graph(_relabel(_relabel(edges, "a", merge), "b", merge))
+        edges = graphs.advance(_simple_graph(_relabel(_relabel(edges, "a", merge), "b", merge)))
         merges.append(merge)
 
-    labels = materialize(_label_small_graph(edges))
+    labels = labellings.advance(_label_small_graph(edges))
+    graphs.release()
     if not merges:
         return labels
     for merge in reversed(merges):
-        labels = materialize(_relabel(merge, "label", labels))
+        labels = labellings.advance(_relabel(merge, "label", labels))
     lowest = labels.groupBy("label").agg(F.min("node").alias("lowest"))
     return join_summary(labels, lowest, ["label"]).select("node", F.col("lowest").alias("label"))
 
@@ -55,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simple_graph(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     oriented = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(oriented.distinct())
+    return oriented.distinct()
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:

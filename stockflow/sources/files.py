@@ -36,13 +36,6 @@ class Folder:
     def make(self, name: str = ".") -> None:
         self._fs.mkdirs(self._resolve(name))
 
-    def make_temporary(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that goes away when the application ends."""
-        subfolder = self._resolve(unique_name(prefix))
-        self._fs.mkdirs(subfolder)
-        self._fs.deleteOnExit(subfolder)
-        return subfolder.toString()
-
     def names(self, name: str = ".") -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
         if not self.exists(name):
@@ -82,6 +75,19 @@ class Folder:
         self.rename(partial, name)
 
 
+class TemporaryFolder(Folder):
+    """A new, uniquely named subfolder that goes away when the application ends, or on request."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{unique_name(prefix)}")
+        self._fs.mkdirs(self._base)
+        self._fs.deleteOnExit(self._base)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._base)
+        self._fs.delete(self._base, True)
+
+
 def unique_name(prefix: str) -> str:
     """A file or folder name that no other run will choose."""
     return f"{prefix}-{uuid.uuid4().hex}"

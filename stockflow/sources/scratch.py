@@ -7,7 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.sources.files import Folder, unique_name
+from stockflow.sources.files import TemporaryFolder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -25,7 +25,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 @cache
 def _run_folder(spark: SparkSession, root: str) -> str:
-    return Folder(spark, root).make_temporary("stockflow")
+    return TemporaryFolder(spark, root, "stockflow").path
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -38,7 +38,31 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the copy can be pruned by column and has a size that Spark can plan with.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    return _written(rows, scratch_path(rows.sparkSession, "step"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class WorkingCopies:
+    """The successive states of a loop, of which only the newest takes up space."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, and then remove the copy that this one supersedes."""
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, _run_folder(spark, checkpoint_root(spark)), "loop")
+        copy = _written(rows, f"{folder.path}/rows")
+        self.release()
+        self._folder = folder
+        return copy
+
+    def release(self) -> None:
+        """Remove the newest copy too. Nothing may read it afterwards."""
+        if self._folder:
+            self._folder.remove()
+            self._folder = None
