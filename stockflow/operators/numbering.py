@@ -1,30 +1,36 @@
-"""Numbering rows without gaps, and without sending them through one task."""
+"""Numbering rows without gaps, and without sending them through one task.
+
+Rows are counted within runs of about a task's size, and each run is shifted by the rows before it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.operators.frames import local_frame
+from stockflow.operators.skew import settle
+from stockflow.session import task_rows
 from stockflow.sources.scratch import materialize
 
 
 def number_runs(rows: DataFrame, run: Sequence[str], counter: str, name: str) -> DataFrame:
     """Number stored rows from 1, given a ``counter`` that has no gaps within each ``run``.
 
-    A run is what one task read or wrote, so there are few. They follow in the order of their keys.
+    A run is what one task read or wrote. The runs follow in the order of their keys.
     """
-    extents = rows.groupBy(*run).agg(F.min(counter).alias("_offset"), F.count("*").alias("_rows"))
-    offsets, next_number = [], 1
-    for *key, lowest, count in sorted(extents.collect()):
-        offsets.append((*key, next_number - lowest))
-        next_number += count
-    shifts = local_frame(rows.sparkSession, offsets, extents.drop("_rows").schema)
+    extents = rows.groupBy(*run).agg(F.min(counter).alias("_lowest"), F.count("*").alias("count"))
+    offset = (_rows_before(run) + 1 - F.col("_lowest")).alias("_offset")
+    shifted = rows.join(settle(extents.coalesce(1).select(*run, offset)), list(run), "left")
     number = F.col(counter) + F.col("_offset")
-    shifted = rows.join(shifts, list(run), "left").withColumn(name, number)
-    return shifted.drop(*run, counter, "_offset")
+    return shifted.withColumn(name, number).drop(*run, counter, "_offset")
+
+
+def _rows_before(run: Sequence[str]) -> Column:
+    """Over a table with one row per run, the ``count`` of all earlier runs."""
+    through = Window.partitionBy(F.lit(0)).orderBy(*run).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("count").over(through) - F.col("count")
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -37,6 +43,15 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return number_runs(placed, ["_partition"], "_place", name)
 
 
-def assign_ids(rows: DataFrame, name: str, after: int, order_by: str) -> DataFrame:
-    """Number the rows ``after + 1``, ``after + 2``, ... along a unique column."""
-    return with_rank(rows, [order_by], name).withColumn(name, F.col(name) + after)
+def assign_ids(rows: DataFrame, name: str, after: Column | int, order_by: str) -> DataFrame:
+    """Number the rows ``after + 1``, ``after + 2``, ... along a unique integer column.
+
+    A run is a fixed range of that column, so nothing is sorted globally or written, and an id
+    follows from the values alone, however often a task is retried.
+    """
+    placed = rows.withColumn("_run", F.expr(f"{order_by} div {task_rows(rows.sparkSession)}"))
+    sizes = placed.groupBy("_run").count().coalesce(1)
+    offsets = sizes.select("_run", (_rows_before(["_run"]) + after).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_run").orderBy(order_by))
+    numbered = placed.join(offsets, "_run").withColumn(name, F.col("_offset") + place)
+    return numbered.drop("_run", "_offset")

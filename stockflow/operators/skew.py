@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockflow.functions.values import or_default
@@ -19,8 +19,8 @@ _SALT = "_salt"
 
 # Keys are counted on a sample in which one that just fills a task has this many rows.
 _SAMPLED_ROWS = 100
-# Up to this many hot keys become part of the plan; more are written out as a table.
-_FEW_KEYS = 1000
+# Up to this many rows become part of a plan; more are written out as a table.
+_FEW_ROWS = 1000
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
@@ -37,10 +37,30 @@ def _keys_over(rows: DataFrame, key: Sequence[str], per_task: float) -> DataFram
     tasks = F.ceil(F.count("*") / per_task).cast("int").alias(TASKS)
     hot = rows.groupBy(*key).agg(tasks).where(F.col(TASKS) > 1)
     numbered = hot.withColumn(KEY_NUMBER, F.monotonically_increasing_id())
-    first = numbered.take(_FEW_KEYS + 1)
-    if len(first) > _FEW_KEYS:
+    first = numbered.take(_FEW_ROWS + 1)
+    if len(first) > _FEW_ROWS:
         return materialize(numbered)
-    return local_frame(rows.sparkSession, first, numbered.schema) if first else None
+    # Shuffling rows to these few keys would gather just what they are meant to spread.
+    return F.broadcast(local_frame(rows.sparkSession, first, numbered.schema)) if first else None
+
+
+def is_hottest(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Whether a row has one of the 1,000 hottest keys, which are found only when the plan runs.
+
+    Any other key fits a task, or has less than a thousandth of the rows.
+    """
+    sizes = rows.groupBy(F.struct(*key).alias("key")).count()
+    hot = sizes.where(F.col("count") > task_rows(rows.sparkSession))
+    hottest = hot.orderBy(F.desc("count"), "key").limit(_FEW_ROWS).agg(F.collect_list("key"))
+    return F.array_contains(hottest.scalar(), F.struct(*key))
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Compute a result that is probably small now, so that Spark can plan with its true size."""
+    first = rows.take(_FEW_ROWS + 1)
+    if len(first) > _FEW_ROWS:
+        return materialize(rows)
+    return local_frame(rows.sparkSession, first, rows.schema)
 
 
 def is_small(rows: DataFrame) -> bool:
