@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.values import not_negative, or_zero
 from stockflow.operators.filters import timed_receipts
+from stockflow.operators.keys import distinct_keys
 from stockflow.operators.lookups import lookup
+from stockflow.operators.skew import join_summary
 from stockflow.schema import LOCATION_KEY, STOCK_KEY
 from stockflow.sources.scratch import materialize
 from stockflow.sources.warehouse import Tables, open_tables
@@ -75,8 +77,13 @@ def predict_lead_time(tables: Tables, cut_off: datetime.date = CUT_OFF) -> DataF
     """Predicted and actual lead times of the receipts from the cut-off on, learned from earlier."""
     receipts = timed_receipts(tables["mb51"])
     model = fit_lead_times(receipts.where(F.col("entry_date") < cut_off), tables)
-    newest = _with_factors(receipts.where(F.col("entry_date") >= cut_off), tables)
-    return model.with_estimate(newest).select(
+    newest = receipts.where(F.col("entry_date") >= cut_off)
+    # As a struct, the key also matches where the warehouse is null.
+    cell = F.struct(*STOCK_KEY).alias("cell")
+    cells = _with_factors(distinct_keys(newest, STOCK_KEY), tables)
+    estimates = model.with_estimate(cells).select(cell, "log_days")
+    scored = newest.select("movement_id", "plant_id", "material_id", "lead_days", cell)
+    return join_summary(scored, estimates, ["cell"]).select(
         "movement_id",
         "plant_id",
         "material_id",

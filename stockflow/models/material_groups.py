@@ -7,10 +7,13 @@ vocabulary nor the number of groups is limited.
 from __future__ import annotations
 
 import datetime
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.values import not_negative
+from stockflow.operators.frames import union_all
 from stockflow.operators.skew import join_summary
 from stockflow.schema import UNKNOWN_GROUP
 from stockflow.sources.scratch import materialize
@@ -18,20 +21,30 @@ from stockflow.sources.warehouse import Tables, open_tables
 
 CUT_OFF = datetime.date(2020, 1, 1)
 
-# Every description counts as having the empty word, whose rows carry the groups' prior shares.
-_ANY = ""
 # A word's groups are smoothed as if it had been seen this often more, in the prior proportions.
 _SMOOTHING = 10.0
 # On a scale from chance (0) to certainty (1), how well a word must tell the group to be used.
 _MIN_AGREEMENT = 0.1
 
 
+@dataclass(frozen=True)
+class GroupModel:
+    """Each ``group`` with its ``prior`` share, and the votes of the telling words.
+
+    A vote has the positive ``evidence``, in log odds, that a ``word`` gives for a ``group``, and
+    that group's ``prior``.
+    """
+
+    priors: DataFrame
+    votes: DataFrame
+
+
 def _each_word() -> Column:
-    pieces = F.split(F.lower("material_description"), r"[^\p{L}\p{N}]+")
-    return F.explode(F.array_union(pieces, F.lit([_ANY]))).alias("word")
+    words = F.regexp_extract_all(F.lower("material_description"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.explode(F.array_distinct(words)).alias("word")
 
 
-def _telling_words(counts: DataFrame) -> DataFrame:
+def _telling_words(counts: DataFrame, sizes: DataFrame) -> DataFrame:
     """Words for which two descriptions that have them share a group more often than by chance.
 
     The others, such as sizes and colours, occur in all groups. They would add only noise, and a
@@ -39,41 +52,46 @@ def _telling_words(counts: DataFrame) -> DataFrame:
     """
     seen, total = F.col("count").cast("double"), F.sum("count").cast("double")
     same_group = (F.sum(seen * (seen - 1)) + 1) / (total * (total - 1) + 1)
-    chance = counts.where(F.col("word") == _ANY).agg(same_group).scalar()
+    chance = sizes.agg(same_group).scalar()
     agreements = counts.groupBy("word").agg(same_group.alias("same_group"))
     telling = F.col("same_group") >= _MIN_AGREEMENT + (1 - _MIN_AGREEMENT) * chance
-    return agreements.where(telling | (F.col("word") == _ANY)).select("word")
+    return agreements.where(telling).select("word")
 
 
-def fit_groups(materials: DataFrame) -> DataFrame:
-    """The ``evidence``, in log odds, that each telling ``word`` gives for each ``group``."""
-    seen = materials.select(F.col("material_group").alias("group"), _each_word())
-    counts = materialize(seen.groupBy("group", "word").count())
-    sizes = counts.where(F.col("word") == _ANY)
+def fit_groups(materials: DataFrame) -> GroupModel:
+    """Count the materials of each group, and those among them that have each word."""
+    group = F.col("material_group").alias("group")
+    sizes = materialize(materials.groupBy(group).count())
+    counts = materialize(materials.select(group, _each_word()).groupBy("group", "word").count())
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    lift = F.log1p(F.col("count") / (_SMOOTHING * F.col("prior")))
-    evidence = F.when(F.col("word") == _ANY, F.log("prior")).otherwise(lift)
-    return (
-        counts.join(_telling_words(counts), "word", "left_semi")
-        .join(sizes.select("group", share.alias("prior")), "group")
-        .select("word", "group", evidence.alias("evidence"))
-    )
+    priors = sizes.select("group", share.alias("prior"))
+    evidence = F.log1p(F.col("count") / (_SMOOTHING * F.col("prior"))).alias("evidence")
+    telling = counts.join(_telling_words(counts, sizes), "word", "left_semi").join(priors, "group")
+    return GroupModel(priors, telling.select("word", "group", "prior", evidence))
 
 
-def classify(materials: DataFrame, model: DataFrame) -> DataFrame:
-    """Each material's likeliest group, with its probability as ``confidence``."""
+def classify(materials: DataFrame, model: GroupModel) -> DataFrame:
+    """Each material's likeliest group, with its probability as ``confidence``.
+
+    Of the groups that get no vote, only the commonest can win. It runs for every material, and the
+    others count together as what is left of the prior.
+    """
+    votes = join_summary(materials.select("material_id", _each_word()), model.votes, ["word"])
+    for group, prior in model.priors.orderBy(F.desc("prior"), "group").take(1):
+        default = {"group": F.lit(group), "prior": F.lit(prior), "evidence": F.lit(0.0)}
+        votes = union_all([votes, materials.select("material_id").withColumns(default)])
     # Summed as decimals, the scores do not depend on the order of the rows, so ties are stable.
-    score = F.sum(F.col("evidence").cast("decimal(18, 9)")).cast("double").alias("score")
-    votes = join_summary(materials.select("material_id", _each_word()), model, ["word"])
-    behind = F.max("score").over(Window.partitionBy("material_id")) - F.col("score")
+    evidence = F.sum(F.col("evidence").cast("decimal(18, 9)")).cast("double")
+    best, behind = F.col("best"), F.col("best") - F.col("score")
+    unvoted = not_negative(1 - F.sum("prior")) * F.exp(-F.max(best))
     return (
-        votes.groupBy("material_id", "group")
-        .agg(score)
-        .withColumn("behind", behind)
+        votes.groupBy("material_id", "group", "prior")
+        .agg((evidence + F.log("prior")).alias("score"))
+        .withColumn("best", F.max("score").over(Window.partitionBy("material_id")))
         .groupBy("material_id")
         .agg(
-            F.min(F.struct("behind", "group"))["group"].alias("suggested_group"),
-            (1 / F.sum(F.exp(-F.col("behind")))).alias("confidence"),
+            F.min(F.struct(behind, "group"))["group"].alias("suggested_group"),
+            (1 / (F.sum(F.exp(-behind)) + unvoted)).alias("confidence"),
         )
     )
 
