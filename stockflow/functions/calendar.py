@@ -29,6 +29,12 @@ def month_number(month: str) -> Column:
     return F.when(is_month(month), year.cast("int") * 12 + month_of_year.cast("int"))
 
 
+def month_text(number: str) -> Column:
+    """The yyyy-MM of a :func:`month_number`."""
+    months = F.col(number) - 1
+    return F.format_string("%04d-%02d", F.floor(months / 12), months % 12 + 1)
+
+
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))

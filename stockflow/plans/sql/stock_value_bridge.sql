@@ -15,6 +15,7 @@ SELECT plant_id, strftime(first_day, '%Y-%m') AS month_of_stock,
     coalesce(sum(-old_euros) FILTER (euros IS NULL), 0) AS ended_euro,
     coalesce(sum(coalesce(quantity * old_price, euros) - old_euros), 0) AS volume_euro,
     coalesce(sum(euros - quantity * old_price), 0) AS price_euro,
-    sum(euros) AS closing_euro
+    coalesce(sum(euros), 0) AS closing_euro
 FROM valued FULL JOIN opening USING (plant_id, warehouse_id, material_id, first_day)
-GROUP BY ALL HAVING count(euros) > 0
+WHERE first_day <= (SELECT max(first_day) FROM calendar_balances)
+GROUP BY ALL

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.calendar import month_text
 from stockflow.functions.values import or_zero, sum_or_zero, to_cents, to_euro
 from stockflow.operators.filters import calendar_months, in_stock, latest_months
 from stockflow.operators.lookups import lookup, with_currency_rate, with_exchange_rate
@@ -128,7 +129,7 @@ def stock_value_bridge(tables: Tables) -> DataFrame:
 
     The opening value plus four effects is the closing value: of balances that ``started`` or
     ``ended``, of changes in ``volume`` at last month's prices, and of changes in ``price``. Only
-    balances with a quantity and a euro value take part.
+    balances with a quantity and a euro value take part. Each month opens as the one before closed.
     """
     series = monthly_series("month_number")
     month, quantity, euros = F.col("month_number"), F.col("stock_quantity"), F.col("euros")
@@ -146,25 +147,31 @@ def stock_value_bridge(tables: Tables) -> DataFrame:
             }
         )
     )
-    totals = balances.groupBy("plant_id", "month_of_stock", month).agg(
-        sum_or_zero("before").alias("carried"),
-        sum_or_zero(F.when(F.col("before").isNull(), euros)).alias("started_euro"),
-        sum_or_zero(F.when(~F.col("goes_on"), -euros)).alias("ending"),
-        sum_or_zero(F.col("at_old_price") - F.col("before")).alias("volume_euro"),
-        sum_or_zero(euros - F.col("at_old_price")).alias("price_euro"),
+    totals = balances.groupBy("plant_id", month).agg(
+        F.sum("before").alias("carried"),
+        F.sum(F.when(F.col("before").isNull(), euros)).alias("started_euro"),
+        F.sum(F.when(~F.col("goes_on"), -euros)).alias("ending"),
+        F.sum(F.col("at_old_price") - F.col("before")).alias("volume_euro"),
+        F.sum(euros - F.col("at_old_price")).alias("price_euro"),
         F.sum(euros).alias("closing_euro"),
     )
-    months = Window.partitionBy("plant_id").orderBy(month)
-    ended = or_zero(F.when(F.lag(month).over(months) == month - 1, F.lag("ending").over(months)))
-    return totals.select(
-        "plant_id",
-        "month_of_stock",
-        (F.col("carried") - ended).alias("opening_euro"),
-        "started_euro",
-        ended.alias("ended_euro"),
-        "volume_euro",
-        "price_euro",
-        "closing_euro",
+
+    def own(effect: str) -> Column:
+        return sum_or_zero(F.when(F.col("booked") == month, F.col(effect))).alias(effect)
+
+    # What ends with a month is booked in the next, even if the plant has no balance then.
+    ended = sum_or_zero(F.when(F.col("booked") > month, F.col("ending")))
+    last_month = calendar_months(tables["mcba"]).agg(F.max(month)).scalar()
+    return (
+        totals.withColumn("booked", F.explode(F.array(month, month + 1)))
+        .where(F.col("booked") <= last_month)
+        .groupBy("plant_id", month_text("booked").alias("month_of_stock"))
+        .agg(
+            (own("carried") - ended).alias("opening_euro"),
+            own("started_euro"),
+            ended.alias("ended_euro"),
+            *map(own, ["volume_euro", "price_euro", "closing_euro"]),
+        )
     )
 
 
