@@ -13,17 +13,17 @@ from stockflow.catalog import named_queries, options, summary, with_options
 from stockflow.jobs.derived import update_derived_tables
 from stockflow.jobs.initial import initial_load
 from stockflow.jobs.load_log import load_log
-from stockflow.jobs.loading import quarantined_lines
+from stockflow.jobs.loading import RefusedDimension, quarantined_lines
 from stockflow.jobs.position_report import position_report
-from stockflow.jobs.refresh import refresh
+from stockflow.jobs.refresh import UnreadableSnapshot, refresh
 from stockflow.jobs.repair import adopt_tables, repair_warehouse, stored_violations
+from stockflow.jobs.serving import open_warehouse
 from stockflow.jobs.stock_versions import stock_versions
 from stockflow.jobs.strict_refresh import refresh_all_or_nothing, stored_objections
 from stockflow.jobs.supplement import supplement_master
 from stockflow.jobs.worklist import read_worklist
 from stockflow.plans import extract_quality
 from stockflow.plans.integrity import describe_violations
-from stockflow.plans.views import publish_views
 from stockflow.schema import ARCHIVE_TABLE, SEEDED_TABLES
 from stockflow.session import build_session
 from stockflow.sources.deliveries import read_lines
@@ -77,7 +77,7 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     if not args.all_or_nothing:
-        refresh(spark, args.extracts, args.delivery, args.warehouse)
+        refresh(spark, args.extracts, args.delivery, args.warehouse, args.guard_snapshots)
         return
     verdict = refresh_all_or_nothing(spark, args.extracts, args.delivery, args.warehouse)
     if not verdict.published:
@@ -117,10 +117,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    tables = open_tables(spark, args.tables)
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    publish_views(tables)
+    open_warehouse(spark, args.tables)
     _emit(spark.sql(args.statement), args)
 
 
@@ -162,6 +159,9 @@ def _parser() -> argparse.ArgumentParser:
     inspect.add_argument("extracts", nargs="+", help="folders of CSV extracts, oldest first")
     apply = command("refresh", _refresh, "apply a delivery", delivery)
     apply.add_argument("--all-or-nothing", action="store_true", help="refuse it over any bad line")
+    apply.add_argument(
+        "--guard-snapshots", action="store_true", help="refuse it if a snapshot has no sound line"
+    )
     command("supplement", _supplement, "merge requested master records", delivery)
     repair = command("repair", _repair, "backfill the dimensions and check all keys", warehouse)
     repair.add_argument("--locations", help="first replace the locations with this table")
@@ -192,4 +192,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
         logging.getLogger("stockflow").setLevel(logging.INFO)
-        args.action(build_session(), args)
+        try:
+            args.action(build_session(), args)
+        except (RefusedDimension, UnreadableSnapshot) as refusal:
+            raise SystemExit(str(refusal)) from refusal

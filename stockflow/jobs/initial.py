@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.jobs.load_log import close_delivery, load_log
-from stockflow.jobs.loading import create_tables, load_delivery, seed_dimension
-from stockflow.plans.views import publish_views
+from stockflow.jobs.loading import create_tables, seed_dimension
+from stockflow.jobs.refresh import load_resumably
+from stockflow.jobs.serving import describe_columns, open_warehouse
 from stockflow.schema import EXTRACTED_TABLES, file_of
 from stockflow.session import together
 from stockflow.sources.archive import Archive
-from stockflow.sources.deliveries import read_delivery
 from stockflow.sources.files import Folder
 from stockflow.sources.scratch import scratch_path
 from stockflow.sources.warehouse import Snapshot, Warehouse, open_tables
@@ -29,21 +29,21 @@ def initial_load(
     """Create or reset the warehouse at ``root`` from CSV extracts and two hand-kept dimensions.
 
     Rejected lines go to the quarantine, missing materials to the worklist, and the dimensions are
-    repaired. The result appears as one new version, over which the nine views are published.
+    repaired. A hand-kept dimension with a bad row stops the load. The result appears as one new
+    version, and the warehouse is opened in the session, so its views follow all later loads.
     """
     draft = create_tables(Warehouse(spark, root))
-    delivery, *seeds = together(
+    loads, *seeds = together(
         spark,
-        lambda: read_delivery(spark, extract_dir, delivery_no, _INITIAL_FILES),
+        lambda: load_resumably(draft, extract_dir, delivery_no, _INITIAL_FILES, kind="initial"),
         lambda: seed_dimension(draft, "locations", locations),
         lambda: seed_dimension(draft, "movement_types", movement_types),
     )
-    built = close_delivery(draft, delivery_no, [*seeds, *load_delivery(draft, delivery)])
-    publish_views(built)
-    return built
+    close_delivery(draft, delivery_no, [*seeds, *loads])
+    return open_warehouse(spark, root)
 
 
-def _build_from_archive(spark: SparkSession, data_dir: str) -> Snapshot:
+def _build_from_archive(spark: SparkSession, data_dir: str) -> str:
     tables = open_tables(spark, data_dir)
     restored = Archive.beside(tables, _INITIAL_FILES).first().restore()
     if not restored:
@@ -51,15 +51,23 @@ def _build_from_archive(spark: SparkSession, data_dir: str) -> Snapshot:
         Folder(spark, restored[1]).make()
     [(number, folder)] = restored.items()
     root = scratch_path(spark, "warehouse")
-    return initial_load(spark, folder, tables["locations"], tables["movement_types"], root, number)
+    initial_load(spark, folder, tables["locations"], tables["movement_types"], root, number)
+    return root
 
 
 def run_initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from the first archived delivery and report what each table got."""
-    return load_log(_build_from_archive(spark, data_dir)).drop("delivery_no")
+    return load_log(open_tables(spark, _build_from_archive(spark, data_dir))).drop("delivery_no")
 
 
 def run_extracts_to_stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from the first archived delivery and ask it for the stock valuation."""
     _build_from_archive(spark, data_dir)
     return spark.sql("SELECT * FROM mcba_current_view")
+
+
+def run_reopen_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse, open it in a new session and describe every column that SQL finds."""
+    root, client = _build_from_archive(spark, data_dir), spark.newSession()
+    open_warehouse(client, root)
+    return describe_columns(client)

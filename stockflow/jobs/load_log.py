@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.jobs.loading import Load
 from stockflow.jobs.repair import backfill_dimensions, record_violations
-from stockflow.operators.frames import count_rows, local_frame
-from stockflow.schema import TABLES
+from stockflow.operators.frames import count_rows, local_frame, union_all
+from stockflow.schema import MONTHLY_TABLES, TABLES
 from stockflow.session import together
 from stockflow.sources.warehouse import Draft, Snapshot, read_folders
 
@@ -57,12 +59,24 @@ def _log_delivery(
 
 
 def _folder_sizes(draft: Draft, folders: set[str]) -> dict[str, int]:
-    """The rows in each folder. Folders never change, so each is counted once and remembered."""
-    known = draft.manifest.row_counts
-    new = {path: read_folders(draft.spark, [path], "line_no long") for path in folders - set(known)}
-    sizes = known | count_rows(new)
-    draft.manifest.row_counts = {folder: sizes[folder] for folder in sorted(folders)}
-    return draft.manifest.row_counts
+    """The rows in each folder. Folders never change, so each is measured once and remembered."""
+    manifest, new = draft.manifest, sorted(folders - set(draft.manifest.row_counts))
+    monthly = {folder for table in MONTHLY_TABLES for folder in draft.folders(table)}
+
+    def tagged(at: int, folder: str) -> DataFrame:
+        month = "month_of_stock" if folder in monthly else "string(NULL)"
+        rows = read_folders(draft.spark, [folder], "month_of_stock string")
+        return rows.selectExpr(f"{at} AS at", f"{month} AS month")
+
+    sizes = manifest.row_counts | dict.fromkeys(new, 0)
+    newest = manifest.newest_month | dict.fromkeys(new, "")
+    if new:
+        measures = union_all(starmap(tagged, enumerate(new))).groupBy("at")
+        for at, rows, month in measures.agg(F.count("*"), F.max("month")).collect():
+            sizes[new[at]], newest[new[at]] = rows, month or ""
+    manifest.row_counts = {folder: sizes[folder] for folder in sorted(folders)}
+    manifest.newest_month = {folder: newest[folder] for folder in sorted(monthly & set(newest))}
+    return manifest.row_counts
 
 
 def load_log(tables: Snapshot) -> DataFrame:

@@ -5,18 +5,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stockflow.functions.rules import is_placeholder
+from stockflow.functions.values import or_zero
+from stockflow.operators.filters import max_period
 from stockflow.operators.frames import union_all
 from stockflow.operators.numbering import assign_ids
 from stockflow.plans.admission import REPLACED, admit
-from stockflow.schema import EXTRACTS, SNAPSHOT_TABLES, TABLES, TableSpec
+from stockflow.plans.integrity import offending_rows
+from stockflow.schema import EXTRACTS, MONTHLY_TABLES, SNAPSHOT_TABLES, TABLES, TableSpec
 from stockflow.session import together
 from stockflow.sources.deliveries import Delivery
 from stockflow.sources.files import Folder
-from stockflow.sources.parsing import QUARANTINE_SCHEMA, rejected, sound
+from stockflow.sources.parsing import QUARANTINE_SCHEMA, rejected, sound, without_sound_text
 from stockflow.sources.warehouse import Draft, Snapshot, Warehouse, provisional, read_folders
 
 QUARANTINE = "quarantine"
@@ -32,6 +35,14 @@ class Load:
     datasets: dict[str, list[str]]
 
 
+class RefusedDimension(ValueError):
+    """A hand-kept dimension has bad rows. ``offences`` lists each with its ``fault``."""
+
+    def __init__(self, table: str, offences: DataFrame, examples: list[Row]):
+        super().__init__(f"{table} was refused for rows such as {examples}")
+        self.offences = offences
+
+
 def create_tables(warehouse: Warehouse) -> Draft:
     """A draft with twelve empty typed tables."""
     draft = warehouse.blank_draft()
@@ -40,10 +51,17 @@ def create_tables(warehouse: Warehouse) -> Draft:
 
 
 def seed_dimension(draft: Draft, table: str, rows: DataFrame) -> Load:
-    """Make typed rows that are kept by hand the content of a table."""
+    """Make typed rows that are kept by hand the content of a table, if they all keep its rules.
+
+    Otherwise this raises :class:`RefusedDimension`: a repeated key would double every joined fact.
+    """
+    spec = TABLES[table]
+    folder = draft.write(table, rows.to(spec.schema))
+    offences = offending_rows(read_folders(draft.spark, [folder], spec.schema), spec)
+    if examples := offences.take(3):
+        raise RefusedDimension(table, offences, examples)
     _truncate(draft, table)
-    written = {provisional(table): draft.write(table, rows.to(TABLES[table].schema))}
-    return _finish(draft, table, written)
+    return _finish(draft, table, {folder: provisional(table)})
 
 
 def replace_load(draft: Draft, table: str, lines: DataFrame) -> Load:
@@ -58,13 +76,15 @@ def append_load(draft: Draft, table: str, lines: DataFrame) -> Load:
     Real rows that the table holds are left alone. Movements must be those of a single delivery.
     """
     spec = TABLES[table]
-    admitted = admit(lines, spec, draft[table] if draft.folders(table) else None)
-    text_if_rejected = F.when(F.col("fault").isNotNull(), F.col("line_text"))
-    admitted = admitted.withColumn("line_text", text_if_rejected)
+    held = draft[table] if draft.folders(table) else None
+    admitted = without_sound_text(admit(lines, spec, held))
     if spec.has_serial_key:
         numbered = assign_ids(sound(admitted), spec.key[0], _highest_id(draft, spec), "line_no")
         admitted = union_all([numbered, rejected(admitted)])
-    written = _write_sorted_out(draft, spec, admitted)
+    earlier = None
+    if table in MONTHLY_TABLES:
+        earlier = F.col(spec.period) < max_period(sound(lines)).scalar()
+    written = _write_sorted_out(draft, spec, admitted, earlier)
     if spec.placeholder and draft.folders(provisional(table)):
         _drop_replaced_placeholders(draft, spec, written)
     return _finish(draft, table, written)
@@ -91,7 +111,12 @@ def quarantined_lines(tables: Snapshot) -> DataFrame:
 
 def _datasets(table: str) -> dict[str, str]:
     """The dataset that takes each sort of line."""
-    return {"real": table, "placeholder": provisional(table), "rejected": f"{QUARANTINE}/{table}"}
+    return {
+        "earlier": table,
+        "real": table,
+        "placeholder": provisional(table),
+        "rejected": f"{QUARANTINE}/{table}",
+    }
 
 
 def _truncate(draft: Draft, table: str) -> None:
@@ -101,20 +126,24 @@ def _truncate(draft: Draft, table: str) -> None:
         draft.manifest.seen.clear()
 
 
-def _highest_id(draft: Draft, spec: TableSpec) -> int:
+def _highest_id(draft: Draft, spec: TableSpec) -> Column:
     """Ids only rise and empty loads add no folder, so the newest folder has the highest."""
     newest = read_folders(draft.spark, draft.folders(spec.name)[-1:], spec.schema)
-    return newest.agg(F.max(spec.key[0])).first()[0] or 0
+    return or_zero(newest.agg(F.max(spec.key[0])).scalar())
 
 
-def _write_sorted_out(draft: Draft, spec: TableSpec, lines: DataFrame) -> dict[str, str]:
-    """Write real rows, placeholders and rejected lines apart; returns each dataset's new folder.
+def _write_sorted_out(
+    draft: Draft, spec: TableSpec, lines: DataFrame, earlier: Column | None = None
+) -> dict[str, str]:
+    """Write real rows, placeholders and rejected lines apart; returns each new folder's dataset.
 
-    A history is written in date order, so that a reader of some months can skip the others.
+    A history is written in date order, so that a reader of some months can skip the others. Rows
+    that are ``earlier`` than the load's newest month get a folder that current reports never open.
     """
     sort = (
         F.when(F.col("fault").isNotNull(), "rejected")
         .when(is_placeholder(spec), "placeholder")
+        .when(F.lit(False) if earlier is None else earlier, "earlier")
         .otherwise("real")
     )
     target = Folder(draft.spark, draft.new_folder(spec.name))
@@ -122,14 +151,14 @@ def _write_sorted_out(draft: Draft, spec: TableSpec, lines: DataFrame) -> dict[s
     sorted_out = lines.withColumn("sort", sort).sortWithinPartitions(*order)
     sorted_out.write.parquet(target.path, partitionBy="sort")
     return {
-        dataset: f"{target.path}/sort={name}"
+        f"{target.path}/sort={name}": dataset
         for name, dataset in _datasets(spec.name).items()
         if target.exists(f"sort={name}")
     }
 
 
 def _table_folders(written: dict[str, str]) -> list[str]:
-    return [folder for dataset, folder in written.items() if not dataset.startswith(QUARANTINE)]
+    return [folder for folder, dataset in written.items() if not dataset.startswith(QUARANTINE)]
 
 
 def _drop_replaced_placeholders(draft: Draft, spec: TableSpec, written: dict[str, str]) -> None:
@@ -147,14 +176,14 @@ def _drop_replaced_placeholders(draft: Draft, spec: TableSpec, written: dict[str
 
 
 def _list_folders(draft: Draft, written: dict[str, str]) -> None:
-    for dataset, folder in written.items():
+    for folder, dataset in written.items():
         draft.manifest.folders.setdefault(dataset, []).append(folder)
 
 
 def _finish(draft: Draft, table: str, written: dict[str, str]) -> Load:
     _list_folders(draft, written)
     loaded = _table_folders(written)
-    quarantined = [folder for folder in written.values() if folder not in loaded]
+    quarantined = [folder for folder in written if folder not in loaded]
     folders = draft.manifest.folders
     datasets = {name: list(folders.setdefault(name, [])) for name in _datasets(table).values()}
     return Load(table, loaded, quarantined, datasets)

@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockflow.jobs.loading import load_delivery
-from stockflow.operators.lookups import last_movement
-from stockflow.plans.views import stock_position
-from stockflow.schema import PLANNING_KEY, file_of
+from stockflow.plans.views import LAST_MOVEMENTS, POSITION_JOB, last_movements, stock_position
+from stockflow.schema import file_of
 from stockflow.sources.archive import Archive
 from stockflow.sources.warehouse import Draft, Snapshot, open_tables, scratch_warehouse
 
 _REPORT = "stock_position"
-_LAST_MOVEMENTS = "last_movements"
 
 
 def update_position_report(draft: Draft) -> None:
@@ -22,13 +19,9 @@ def update_position_report(draft: Draft) -> None:
     Last movements are kept for all materials, stocked or not, so that a stock row that appears
     later is still dated by the whole history.
     """
-    dates = last_movement(draft.unseen("mb51", _REPORT))
-    if draft.has_seen(_REPORT):
-        both = dates.unionByName(draft.read(_LAST_MOVEMENTS, dates.schema))
-        dates = both.groupBy(*PLANNING_KEY).agg(F.max("last_movement").alias("last_movement"))
-    draft.replace(_LAST_MOVEMENTS, dates)
-    draft.mark_seen(["mb51"], _REPORT)
-    draft.replace(_REPORT, stock_position(draft, draft.read(_LAST_MOVEMENTS, dates.schema)))
+    draft.replace(LAST_MOVEMENTS, last_movements(draft))
+    draft.mark_seen(["mb51"], POSITION_JOB)
+    draft.replace(_REPORT, stock_position(draft))
 
 
 def position_report(tables: Snapshot) -> DataFrame:

@@ -15,7 +15,7 @@ from stockflow.jobs.loading import Load, load_delivery, load_extract
 from stockflow.jobs.repair import complete_scratch_warehouse, report_and_backfill_materials
 from stockflow.jobs.worklist import read_worklist
 from stockflow.operators.frames import local_frame, union_all
-from stockflow.schema import HISTORY_TABLES, MATERIAL_USERS, SNAPSHOT_TABLES, file_of
+from stockflow.schema import EXTRACTS, HISTORY_TABLES, MATERIAL_USERS, SNAPSHOT_TABLES, file_of
 from stockflow.session import in_parallel, together
 from stockflow.sources.archive import Archive
 from stockflow.sources.deliveries import fingerprint, present_extracts, read_extract
@@ -26,12 +26,23 @@ _log = logging.getLogger(__name__)
 REFRESHED_FILES = [file_of(table) for table in (*HISTORY_TABLES, *SNAPSHOT_TABLES)]
 
 
-def refresh(spark: SparkSession, extract_dir: str, delivery_no: int, root: str) -> Snapshot:
+class UnreadableSnapshot(ValueError):
+    """A snapshot has data lines but no sound one, so loading it would erase its table."""
+
+
+def refresh(
+    spark: SparkSession,
+    extract_dir: str,
+    delivery_no: int,
+    root: str,
+    guard_snapshots: bool = False,
+) -> Snapshot:
     """Apply the delivery in ``extract_dir`` to the warehouse at ``root``, exactly once.
 
     Lines that cannot load are quarantined and the rest goes in. Readers see nothing until all of
     it is there. After a crash, call this again: finished tables are not loaded twice. A delivery
-    whose number has been applied before changes nothing.
+    whose number has been applied before changes nothing. With ``guard_snapshots``, an
+    :class:`UnreadableSnapshot` refuses the delivery, which can then be corrected and sent again.
     """
     warehouse = Warehouse(spark, root)
     draft = warehouse.draft()
@@ -39,6 +50,9 @@ def refresh(spark: SparkSession, extract_dir: str, delivery_no: int, root: str)
         _log.info("delivery %d has been applied before; nothing to do", delivery_no)
         return warehouse.snapshot()
     loads = load_resumably(draft, extract_dir, delivery_no, files_to_apply(draft, delivery_no))
+    unread = (load.table for load in loads if load.rejected and not load.loaded)
+    if guard_snapshots and (erased := sorted(set(unread).intersection(SNAPSHOT_TABLES))):
+        raise UnreadableSnapshot(f"no sound line in {', '.join(map(file_of, erased))}")
     return close_delivery(draft, delivery_no, loads)
 
 
@@ -50,14 +64,18 @@ def files_to_apply(tables: Snapshot, delivery_no: int) -> list[str]:
 
 
 def load_resumably(
-    draft: Draft, extract_dir: str, delivery_no: int, file_names: Sequence[str] = REFRESHED_FILES
+    draft: Draft,
+    extract_dir: str,
+    delivery_no: int,
+    file_names: Sequence[str] = REFRESHED_FILES,
+    kind: str = "delivery",
 ) -> list[Load]:
     """Load extracts side by side, leaving a receipt for each so that a later attempt can skip it.
 
-    A receipt counts only for the same warehouse version, delivery and unchanged file.
+    A receipt counts only for the same warehouse version, delivery, kind of load and unchanged file.
     """
     spark, root = draft.spark, draft.root
-    attempt = f"_receipts/v{draft.manifest.version}-delivery{delivery_no}"
+    attempt = f"_receipts/v{draft.manifest.version}-{kind}{delivery_no}"
 
     def load_once(name: str) -> Load:
         receipt = f"{attempt}/{name}-{fingerprint(spark, extract_dir, name)}.json"
@@ -66,7 +84,10 @@ def load_resumably(
             load = Load(**root.read_json(receipt))
             draft.manifest.folders.update(load.datasets)
         else:
-            load = load_extract(draft, name, read_extract(spark, extract_dir, delivery_no, name))
+            # Only a key can get a sound line rejected, and movements bring none.
+            keyed = not EXTRACTS[name].has_serial_key
+            lines = read_extract(spark, extract_dir, delivery_no, name, text_if_sound=keyed)
+            load = load_extract(draft, name, lines)
             root.create_json(receipt, asdict(load))
         return load
 

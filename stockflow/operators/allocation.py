@@ -1,20 +1,22 @@
-"""First come, first served: handing out stock to requests that are met whole or not at all.
+"""First come, first served: handing out stock to lines that are met whole or not at all.
 
-Each decision depends on all earlier ones. Independent queues are therefore replayed side by side,
-and a queue too long for one task is settled by running sums, with the same result.
+Each decision depends on all earlier ones. A queue whose whole demand fits needs no decisions, and
+contested queues are replayed side by side. A queue too long for one task is settled by running
+sums. Quantities are exact (:mod:`stockflow.functions.exact`), so all three ways agree.
 """
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockflow.functions.values import not_negative, or_default, or_zero
-from stockflow.operators.components import with_component
+from stockflow.functions import exact
+from stockflow.functions.values import or_default
 from stockflow.operators.frames import union_all
 from stockflow.operators.ordered import (
     GROUP,
@@ -22,56 +24,64 @@ from stockflow.operators.ordered import (
     SLICE,
     Frame,
     over_slices,
-    running,
-    running_sum,
+    over_windows,
+    running_count,
+    running_total,
     split_groups,
 )
 from stockflow.operators.skew import join_summary
-from stockflow.session import task_rows
-from stockflow.sources.scratch import materialize
-
-_KIT_TURN = ["due", "kit"]
-_NEED_COLUMNS = [*_KIT_TURN, "item", "quantity", "stock"]
+from stockflow.sources.scratch import WorkingCopies, materialize
 
 
 def allocate_lines(lines: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``allocated`` and ``stock_after`` to lines that take turns at their group's stock.
 
-    Each line has a positive ``quantity`` and its group's opening ``stock``. It takes its quantity
-    if that much is left; otherwise it takes nothing and later lines still get their turn.
+    Each line has a positive ``quantity`` and its group's opening ``stock``, both exact. It takes
+    its quantity if that much is left; otherwise it takes nothing and later lines still get their
+    turn. ``stock_after`` is a double.
     """
     whole, sliced = split_groups(lines, keys, order)
-    replayed = _replay_lines(whole, keys, order)
-    return replayed if sliced is None else replayed.unionByName(_allocate_sliced(sliced))
-
-
-def _replay_lines(lines: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    sums = {
+        "_turn": running_count(),
+        "_queued": running_total("quantity"),
+        "_demand": running_total("quantity", Frame.WHOLE),
+    }
+    queues = over_windows(whole, keys, order, sums)
+    ample = exact.at_most("_demand", "stock")
+    served = {"allocated": F.lit(True), "stock_after": exact.difference("stock", "_queued")}
+    contested = queues.where(~ample).drop("_queued", "_demand").sortWithinPartitions(*keys, *order)
+    parts = [queues.where(ample).withColumns(served), _replay_lines(contested)]
+    if sliced is not None:
+        parts.append(_allocate_sliced(sliced))
+    return union_all(parts).drop(*sums)
+
+
+def _replay_lines(queued: DataFrame) -> DataFrame:
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left = 0.0
+        subtract = decimal.Context(prec=38).subtract
         for batch in batches:
             allocated, stock_after = [], []
             columns = (batch[name].to_pylist() for name in ("_turn", "stock", "quantity"))
             for turn, stock, quantity in zip(*columns, strict=True):
                 if turn == 1:
-                    left = stock
-                allocated.append(quantity <= left)
-                if quantity <= left:
-                    left -= quantity
-                stock_after.append(left)
+                    digits, rest = stock.values()
+                after = subtract(digits, quantity["digits"]), rest - quantity["rest"]
+                allocated.append(float(after[0]) + after[1] >= 0)
+                if allocated[-1]:
+                    digits, rest = after
+                stock_after.append(float(digits) + rest)
             decided = batch.append_column("allocated", pa.array(allocated, pa.bool_()))
             yield decided.append_column("stock_after", pa.array(stock_after, pa.float64()))
 
-    turn = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    queued = lines.withColumn("_turn", turn).sortWithinPartitions(*keys, *order)
     schema = T.StructType(list(queued.schema)).add("allocated", "boolean")
-    return queued.mapInArrow(replay, schema.add("stock_after", "double")).drop("_turn")
+    return queued.mapInArrow(replay, schema.add("stock_after", "double"))
 
 
 def _allocate_sliced(sliced: DataFrame) -> DataFrame:
     granted = _granted_positions(sliced).withColumn("allocated", F.lit(True))
     decided = sliced.join(granted, POSITION, "left")
-    taken = running_sum(F.when(F.col("allocated"), F.col("quantity")))
-    stock_after = not_negative(F.col("stock") - or_zero("_taken"))
+    taken = running_total(F.when(F.col("allocated"), F.col("quantity")))
+    stock_after = exact.difference("stock", exact.or_zero("_taken"))
     return (
         over_slices(decided, {"_taken": taken})
         .withColumns({"allocated": or_default("allocated", False), "stock_after": stock_after})
@@ -86,107 +96,22 @@ def _granted_positions(sliced: DataFrame) -> DataFrame:
     or a large one does, exactly the small ones are served, so one running sum settles a queue up to
     that turning point. Less than half the stock remains after it, which bounds the passes.
     """
-    quantity, stock = F.col("quantity"), F.col("stock")
-    small = quantity <= stock / 2
-    left = stock - or_zero("_taken")
-    fits = quantity <= left
-    left_after = F.when(fits, left - quantity).otherwise(left).alias("stock")
+    small = exact.to_double("quantity") <= exact.to_double("stock") / 2
+    possible, fits = exact.at_most("quantity", "stock"), exact.at_most("quantity", "_left")
+    left_after = F.when(fits, exact.minus("_left", "quantity")).otherwise(F.col("_left"))
+    turning_point = F.min(F.struct(POSITION, left_after.alias("stock"))).alias("_turn")
     beyond = or_default(F.col(POSITION) > F.col("_turn")[POSITION], False)
+    taken = running_total(F.when(small, F.col("quantity")), Frame.BEFORE)
+    left = exact.minus("stock", exact.or_zero("_taken"))
     line = [GROUP, SLICE, POSITION, "quantity"]
 
-    granted = [sliced.select(POSITION).limit(0)]
-    waiting = sliced.select(*line, "stock").where(quantity <= stock)
+    copies, granted = WorkingCopies(), [sliced.select(POSITION).limit(0)]
+    waiting = sliced.select(*line, "stock").where(possible)
     while not waiting.isEmpty():
-        taken = running_sum(F.when(small, quantity), Frame.BEFORE)
-        summed = materialize(over_slices(waiting, {"_taken": taken}))
-        turning_point = F.min(F.struct(POSITION, left_after)).alias("_turn")
+        summed = copies.advance(over_slices(waiting, {"_taken": taken}).withColumn("_left", left))
         turns = summed.where(small != fits).groupBy(GROUP).agg(turning_point)
         judged = join_summary(summed, turns, [GROUP], "left")
-        granted.append(judged.where(fits & ~beyond).select(POSITION))
-        later = judged.where(beyond).select(*line, "_turn.stock")
-        waiting = materialize(later.where(quantity <= stock))
-    return materialize(union_all(granted))
-
-
-def release_kits(needs: DataFrame) -> DataFrame:
-    """``kit`` and ``released``, for kits that take all the items they need or none.
-
-    ``needs`` has one row per ``kit`` (text) and ``item``, with the kit's ``due`` date, the positive
-    ``quantity`` and the item's opening ``stock``. Kits take turns by due date, nulls first, then by
-    name. Two steps alternate: deciding the kits whose fate no other can change, and replaying the
-    front of every set of kits that still compete with each other.
-    """
-    waiting = materialize(needs.select(*_NEED_COLUMNS))
-    decided = []
-    while True:
-        for decide in (_certain_kits, _replayed_kits):
-            verdicts = materialize(decide(waiting))
-            decided.append(verdicts)
-            waiting = materialize(_still_waiting(waiting, verdicts))
-            if waiting.isEmpty():
-                return union_all(decided)
-
-
-def _certain_kits(waiting: DataFrame) -> DataFrame:
-    """Kits that fail even if no earlier one takes anything, or succeed even if all do."""
-    refused = waiting.where(F.col("quantity") > F.col("stock")).select("kit").distinct()
-    possible = join_summary(waiting, refused, ["kit"], "left_anti")
-    queues = running(possible, ["item"], _KIT_TURN, {"queued": running_sum("quantity")})
-    safe = F.bool_and(F.col("queued") <= F.col("stock")).alias("released")
-    released = queues.groupBy("kit").agg(safe).where("released")
-    return released.unionByName(refused.withColumn("released", F.lit(False)))
-
-
-def _replayed_kits(waiting: DataFrame) -> DataFrame:
-    """The first kits of each competing set, as many as fit a task, decided one by one."""
-    demand = waiting.groupBy("item", "stock").agg(F.sum("quantity").alias("demand"))
-    scarce = demand.where(F.col("demand") > F.col("stock"))
-    contested = materialize(join_summary(waiting, scarce.select("item"), ["item"], "left_semi"))
-
-    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rivals, left = None, {}
-        for batch in batches:
-            released = []
-            for kit in batch.select(["rivals", "needs"]).to_pylist():
-                if kit["rivals"] != rivals:
-                    rivals, left = kit["rivals"], {}
-                after = {
-                    need["item"]: left.get(need["item"], need["stock"]) - need["quantity"]
-                    for need in kit["needs"]
-                }
-                released.append(min(after.values()) >= 0)
-                if released[-1]:
-                    left.update(after)
-            yield pa.record_batch({"kit": batch["kit"], "released": pa.array(released, pa.bool_())})
-
-    need = F.struct(F.to_json(F.struct("item")).alias("item"), "quantity", "stock")
-    kits = (
-        _front_of_rivals(contested)
-        .repartition("rivals")
-        .groupBy("rivals", *_KIT_TURN)
-        .agg(F.collect_list(need).alias("needs"))
-    )
-    in_turn = kits.sortWithinPartitions("rivals", *_KIT_TURN)
-    return in_turn.mapInArrow(replay, "kit string, released boolean")
-
-
-def _front_of_rivals(contested: DataFrame) -> DataFrame:
-    """Needs labelled with ``rivals``: sets that share no item and each fit a task."""
-    limit = task_rows(contested.sparkSession)
-    if contested.count() <= limit:
-        return contested.withColumn("rivals", F.lit(""))
-    links = contested.select("kit", F.col("item").alias("link"))
-    kits = with_component(contested.groupBy(*_KIT_TURN).count(), links, "kit", "rivals")
-    queues = running(materialize(kits), ["rivals"], _KIT_TURN, {"needs": running_sum("count")})
-    return contested.join(queues.where(F.col("needs") <= limit).select("kit", "rivals"), "kit")
-
-
-def _still_waiting(waiting: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The needs of undecided kits, with the stock that the released ones leave.
-
-    A kit released ahead of its turn fits behind all earlier ones, so it takes nothing from them.
-    """
-    served = waiting.join(verdicts.where("released"), "kit", "left_semi")
-    taken = served.groupBy("item").agg(F.sum("quantity").alias("taken"))
-    undecided = join_summary(waiting.join(verdicts, "kit", "left_anti"), taken, ["item"], "left")
-    return undecided.withColumn("stock", F.col("stock") - or_zero("taken")).select(*_NEED_COLUMNS)
+        granted.append(materialize(judged.where(fits & ~beyond).select(POSITION)))
+        waiting = copies.advance(judged.where(beyond).select(*line, "_turn.stock").where(possible))
+    copies.release()
+    return union_all(granted)

@@ -15,9 +15,10 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stockflow.functions import exact
 from stockflow.functions.values import as_column
 from stockflow.operators.frames import union_all
-from stockflow.operators.skew import KEY_NUMBER, hot_keys, join_null_safe, spread
+from stockflow.operators.skew import KEY_NUMBER, hot_keys, is_hottest, join_null_safe, spread
 from stockflow.schema import STOCK_KEY, finest_first
 from stockflow.session import task_rows
 from stockflow.sources.scratch import materialize
@@ -39,7 +40,8 @@ class Frame(Enum):
 class Running:
     """An aggregate that skips nulls, with the way to merge its results for two runs of rows.
 
-    ``per`` names further columns that subdivide the group for this aggregate only.
+    ``per`` names further columns that subdivide the group for this aggregate only. ``parts`` names
+    the fields of a struct value, which are aggregated each by itself.
     """
 
     value: Column
@@ -47,6 +49,17 @@ class Running:
     merge: Callable[[Column, Column], Column]
     frame: Frame
     per: tuple[str, ...] = ()
+    parts: tuple[str, ...] = ()
+
+    def of(self, value: Column, window: WindowSpec | None = None) -> Column:
+        """The aggregate of a value over a window, or else over a group."""
+
+        def aggregated(part: Column) -> Column:
+            return self.aggregate(part).over(window) if window else self.aggregate(part)
+
+        if not self.parts:
+            return aggregated(value)
+        return F.struct(*(aggregated(value[part]).alias(part) for part in self.parts))
 
 
 def running_sum(
@@ -56,6 +69,13 @@ def running_sum(
     return Running(as_column(value), F.sum, _add, frame, tuple(per))
 
 
+def running_total(
+    quantity: Column | str, frame: Frame = Frame.THROUGH, per: Sequence[str] = ()
+) -> Running:
+    """The sum of exact quantities, which is the same however the group is sliced."""
+    return Running(as_column(quantity), F.sum, exact.plus, frame, tuple(per), exact.PARTS)
+
+
 def running_count(frame: Frame = Frame.THROUGH) -> Running:
     """The number of rows in the frame, by default the row's rank from 1."""
     return running_sum(F.lit(1), frame)
@@ -84,12 +104,30 @@ def running(
     each slice's rows still lie together, so it can group by keys and slice without a shuffle.
     """
     whole, sliced = split_groups(rows, keys, order)
-    parts = [_over_windows(whole, keys, order, aggregates).withColumn(SLICE, F.lit(0).cast("long"))]
+    parts = [over_windows(whole, keys, order, aggregates).withColumn(SLICE, F.lit(0).cast("long"))]
     if sliced is not None:
         parts.append(over_slices(sliced, aggregates).drop(GROUP, POSITION))
     return union_all(map(per_slice, parts) if per_slice else parts)
 
 
+def running_deferred(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggregates: Mapping[str, Running],
+    slices: Column,
+) -> DataFrame:
+    """Like :func:`running`, but a pure plan that runs no job until it is read, as a view must be.
+
+    Large groups are cut wherever ``slices`` changes, which must never fall along ``order``.
+    """
+    hot = is_hottest(rows, keys)
+    labels = {GROUP: F.struct(*keys), POSITION: F.struct(*order), SLICE: slices}
+    sliced = over_slices(rows.where(hot).withColumns(labels), aggregates, store=lambda plan: plan)
+    whole = over_windows(rows.where(~hot), keys, order, aggregates)
+    return whole.unionByName(sliced.drop(*labels))
+
+
 def split_groups(
     rows: DataFrame,
     keys: Sequence[str],
@@ -117,16 +155,20 @@ def _sliced(crowded: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def over_slices(sliced: DataFrame, aggregates: Mapping[str, Running]) -> DataFrame:
+def over_slices(
+    sliced: DataFrame,
+    aggregates: Mapping[str, Running],
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Add the aggregates to sliced rows from :func:`split_groups`, or to a selection of them."""
-    result = _over_windows(spread(sliced, SLICE), [SLICE, GROUP], [POSITION], aggregates)
+    result = over_windows(spread(sliced, SLICE), [SLICE, GROUP], [POSITION], aggregates)
     for per, named in _by_subdivision(aggregates):
         key = [SLICE, GROUP, *per]
         totals = sliced.groupBy(*key).agg(
-            *(spec.aggregate(spec.value).alias(name) for name, spec in named.items())
+            *(spec.of(spec.value).alias(name) for name, spec in named.items())
         )
         carry = F.struct(*(_carried(name, spec).alias(name) for name, spec in named.items()))
-        carries = materialize(totals.select(*key, carry.alias("_carry")))
+        carries = store(totals.select(*key, carry.alias("_carry")))
         merged = {name: _with_carry(name, spec) for name, spec in named.items()}
         result = join_null_safe(result, carries, key, "left").withColumns(merged).drop("_carry")
     return result
@@ -135,7 +177,7 @@ def over_slices(sliced: DataFrame, aggregates: Mapping[str, Running]) -> DataFra
 def _carried(name: str, spec: Running) -> Column:
     frame = Frame.WHOLE if spec.frame is Frame.WHOLE else Frame.BEFORE
     slices = Window.partitionBy(GROUP, *spec.per).orderBy(SLICE).rowsBetween(*frame.value)
-    return spec.aggregate(F.col(name)).over(slices)
+    return spec.of(F.col(name), slices)
 
 
 def _with_carry(name: str, spec: Running) -> Column:
@@ -143,17 +185,18 @@ def _with_carry(name: str, spec: Running) -> Column:
     return carried if spec.frame is Frame.WHOLE else spec.merge(carried, F.col(name))
 
 
-def _over_windows(
+def over_windows(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
     aggregates: Mapping[str, Running],
 ) -> DataFrame:
+    """Add the aggregates by plain windows, to groups that are known to fit a task."""
     for per, named in _by_subdivision(aggregates):
         window = Window.partitionBy(*finest_first(keys), *per).orderBy(*order)
         rows = rows.withColumns(
             {
-                name: spec.aggregate(spec.value).over(window.rowsBetween(*spec.frame.value))
+                name: spec.of(spec.value, window.rowsBetween(*spec.frame.value))
                 for name, spec in named.items()
             }
         )

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.functions import exact
 from stockflow.functions.calendar import month_of
 from stockflow.functions.rules import is_open_line
 from stockflow.functions.values import QUANTITY_TOLERANCE, or_default, or_zero
 from stockflow.operators.components import with_component
 from stockflow.operators.filters import open_lines
+from stockflow.operators.frames import union_all
 from stockflow.operators.keys import distinct_keys
-from stockflow.operators.lookups import lookup, with_mrp_priority, with_on_hand
-from stockflow.operators.ordered import running, running_sum
+from stockflow.operators.lookups import lookup, with_mrp_priority
+from stockflow.operators.ordered import Frame, running, running_total
 from stockflow.operators.pairs import frequent_pairs
 from stockflow.operators.skew import join_summary
 from stockflow.plans.views import with_leftovers
@@ -28,22 +30,28 @@ def material_shortages(tables: Tables) -> DataFrame:
     """Where open demand exceeds stock, by how much, and from which reservation and date on."""
     lines = open_lines(tables["zmb25"]).dropna(subset=STOCK_KEY)
     lines = lines.select(*STOCK_KEY, *SERVING_ORDER, "remaining_quantity")
-    queued = running(lines, STOCK_KEY, SERVING_ORDER, {"demand": running_sum("remaining_quantity")})
-    short = F.col("demand") > F.col("total_stock")
+    # The stock row travels with its lines, so that no join gathers a sliced material again.
+    rows = union_all([lines, tables["mb52"].select(*STOCK_KEY, "unrestricted").dropna()])
+    sums = {
+        "stock": running_total(exact.of(or_zero("unrestricted")), Frame.WHOLE),
+        "demand": running_total(exact.of("remaining_quantity")),
+    }
     return (
-        with_on_hand(queued, tables["mb52"])
-        .groupBy(*STOCK_KEY, "total_stock")
+        running(rows, STOCK_KEY, SERVING_ORDER, sums)
+        .where(F.isnotnull("remaining_quantity") & ~exact.at_most("demand", "stock"))
+        .groupBy(*STOCK_KEY)
         .agg(
-            F.max("demand").alias("open_quantity"),
-            F.count_if(short).alias("short_lines"),
-            F.min(F.when(short, F.struct(*SERVING_ORDER))).alias("first_short"),
+            F.max(exact.to_double("demand")).alias("open_quantity"),
+            F.max(exact.to_double("stock")).alias("total_stock"),
+            F.max(exact.difference("demand", "stock")).alias("shortage"),
+            F.count("*").alias("short_lines"),
+            F.min(F.struct(*SERVING_ORDER)).alias("first_short"),
         )
-        .where(F.col("short_lines") > 0)
         .select(
             *STOCK_KEY,
             "open_quantity",
             "total_stock",
-            (F.col("open_quantity") - F.col("total_stock")).alias("shortage"),
+            "shortage",
             "short_lines",
             F.col("first_short.reservation_id").alias("first_short_reservation_id"),
             F.col("first_short.due_date").alias("first_short_date"),

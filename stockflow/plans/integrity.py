@@ -9,22 +9,24 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import is_month
 from stockflow.operators.frames import union_all
-from stockflow.plans.admission import with_categories
-from stockflow.schema import FOREIGN_KEYS, TABLES, Field, Kind, TableSpec, finest_first
+from stockflow.plans.admission import REPEATED_KEY, with_categories
+from stockflow.schema import FOREIGN_KEYS, TABLES, Field, ForeignKey, Kind, TableSpec, finest_first
 from stockflow.sources.parsing import BAD_VALUE, MISSING, TOO_LONG
 from stockflow.sources.warehouse import Tables, open_tables
 
 VIOLATION_SCHEMA = "constraint_name string, key array<string>, child_rows bigint"
 
 
-def foreign_key_violations(tables: Tables, children: Tables | None = None) -> DataFrame:
+def foreign_key_violations(
+    tables: Tables, children: Tables | None = None, constraints: Iterable[ForeignKey] = FOREIGN_KEYS
+) -> DataFrame:
     """Each child key without a parent, with its number of rows. A key with a null part passes.
 
     ``children`` may narrow the tables and rows to check. Keys are counted before they meet their
     parent, so a hot one costs nothing extra.
     """
     children = tables if children is None else children
-    checked = [constraint for constraint in FOREIGN_KEYS if constraint.child in children]
+    checked = [constraint for constraint in constraints if constraint.child in children]
     rows = {name: children[name] for name in {constraint.child for constraint in checked}}
 
     def violations_of(parent: str) -> DataFrame:
@@ -112,6 +114,15 @@ def check_domains(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
+def offending_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The typed rows that share a key or break a column's rule, once for each kind of ``fault``."""
+    faults = [F.when(bad, rule) for field in spec.fields for rule, bad in _field_faults(field)]
+    repeated = F.when(F.col("count") > 1, REPEATED_KEY)
+    fault = F.explode(F.array_distinct(F.array_compact(F.array(repeated, *faults))))
+    counted = rows.join(check_primary_key(rows, spec), spec.key, "left")
+    return counted.select(*spec.columns, fault.alias("fault"))
+
+
 def audit_tables(tables: Tables) -> DataFrame:
     """Check tables that did not come through a load against their declarations.
 
@@ -122,7 +133,7 @@ def audit_tables(tables: Tables) -> DataFrame:
     def audit(spec: TableSpec) -> DataFrame:
         rows = tables[spec.name]
         surplus = F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("violations")
-        repeats = check_primary_key(rows, spec).agg(F.lit("repeated_key").alias("rule"), surplus)
+        repeats = check_primary_key(rows, spec).agg(F.lit(REPEATED_KEY).alias("rule"), surplus)
         found = union_all([check_domains(rows, spec), repeats])
         return found.select(F.lit(spec.name).alias("table_name"), "*")
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions import exact
 from stockflow.functions.values import NEGLIGIBLE_QUANTITY, not_negative, sum_or_zero
-from stockflow.operators.allocation import allocate_lines, release_kits
+from stockflow.operators.allocation import allocate_lines
 from stockflow.operators.filters import open_lines
 from stockflow.operators.frames import union_all
+from stockflow.operators.kits import release_kits
 from stockflow.operators.lookups import POOL_KEY, lookup, with_material_category, with_on_hand
 from stockflow.operators.ordered import Frame, top_per_group
 from stockflow.operators.skew import join_summary, joined_once
@@ -30,19 +32,19 @@ def similar_stock_pools(tables: Tables) -> DataFrame:
 
 
 def _stock_and_demand(tables: Tables) -> DataFrame:
-    """``total_stock`` and open ``demand`` per location and material, 0 where there is none."""
+    """``total_stock`` and exact open ``demand`` per location and material; 0 for none."""
     stock = tables["mb52"].select(*STOCK_KEY, "unrestricted")
     lines = open_lines(tables["zmb25"]).dropna(subset=STOCK_KEY)
     both = union_all([stock, lines.select(*STOCK_KEY, "remaining_quantity")])
     return both.groupBy(*STOCK_KEY).agg(
         sum_or_zero("unrestricted").alias("total_stock"),
-        sum_or_zero("remaining_quantity").alias("demand"),
+        exact.total(exact.of("remaining_quantity")).alias("demand"),
     )
 
 
 def _available() -> Column:
     """What can physically be handed out: negative book stock gives nothing."""
-    return not_negative("total_stock")
+    return exact.of(not_negative("total_stock"))
 
 
 def substitute_suggestions(tables: Tables, choices: int = 3) -> DataFrame:
@@ -52,8 +54,8 @@ def substitute_suggestions(tables: Tables, choices: int = 3) -> DataFrame:
     """
     pool = [*LOCATION_KEY, "pic_number"]
     balances = _stock_and_demand(tables).join(tables["picps"], "material_id")
-    surplus = F.col("total_stock") - F.col("demand")
-    shortages = balances.where((F.col("demand") > 0) & (surplus < 0)).select(
+    surplus = exact.difference(exact.of("total_stock"), "demand")
+    shortages = balances.where((exact.to_double("demand") > 0) & (surplus < 0)).select(
         *pool, "material_id", (-surplus).alias("shortage")
     )
     spares = balances.where(surplus > 0).select(
@@ -79,7 +81,7 @@ def transfer_plan(tables: Tables) -> DataFrame:
     A material's line has at most one point per known location.
     """
     market = ["material_id", "country_code"]
-    surplus = _available() - F.col("demand")
+    surplus = exact.difference(_available(), "demand")
     parties = (
         lookup(_stock_and_demand(tables), tables["locations"], LOCATION_KEY, "country_code")
         .where(F.col("country_code").isNotNull() & (surplus != 0))
@@ -117,18 +119,13 @@ def transfer_plan(tables: Tables) -> DataFrame:
 
 def allocate_whole_lines(tables: Tables) -> DataFrame:
     """Hand out stock to open lines in due order; an oversized line does not block smaller ones."""
-    lines = with_on_hand(open_lines(tables["zmb25"]), tables["mb52"]).select(
-        *STOCK_KEY,
-        *SERVING_ORDER,
-        F.col("remaining_quantity").alias("quantity"),
-        _available().alias("stock"),
+    lines = with_on_hand(open_lines(tables["zmb25"]), tables["mb52"])
+    stocked = lines.select(*STOCK_KEY, *SERVING_ORDER, "remaining_quantity", "total_stock")
+    queued = joined_once(stocked, tables["mb52"]).withColumns(
+        {"quantity": exact.of("remaining_quantity"), "stock": _available()}
     )
-    return allocate_lines(joined_once(lines, tables["mb52"]), STOCK_KEY, SERVING_ORDER).select(
-        *RESERVATION_KEY,
-        *STOCK_KEY,
-        F.col("quantity").alias("remaining_quantity"),
-        "allocated",
-        "stock_after",
+    return allocate_lines(queued, STOCK_KEY, SERVING_ORDER).select(
+        *RESERVATION_KEY, *STOCK_KEY, "remaining_quantity", "allocated", "stock_after"
     )
 
 
@@ -139,13 +136,13 @@ def release_complete_orders(tables: Tables) -> DataFrame:
         F.min("due_date").alias("due_date"), F.count("*").alias("open_lines")
     )
     wanted = lines.groupBy("maintenance_order", *STOCK_KEY).agg(
-        F.sum("remaining_quantity").alias("quantity")
+        exact.total(exact.of("remaining_quantity")).alias("quantity")
     )
     dated = join_summary(wanted, orders, ["maintenance_order"])
     needs = with_on_hand(dated, tables["mb52"]).select(
         F.col("maintenance_order").alias("kit"),
         F.col("due_date").alias("due"),
-        F.struct(*STOCK_KEY).alias("item"),
+        F.to_json(F.array(*STOCK_KEY)).alias("item"),
         "quantity",
         _available().alias("stock"),
     )

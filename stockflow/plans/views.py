@@ -3,32 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.functions import exact
 from stockflow.functions.rules import due_date, open_quantity
 from stockflow.functions.values import label, location_id, or_zero, to_euro, value_at_plant_price
 from stockflow.operators import lookups
 from stockflow.operators.filters import in_stock, latest_period
 from stockflow.operators.frames import union_all
 from stockflow.operators.keys import orphan_keys, union_keys
-from stockflow.operators.ordered import Frame, running, running_sum
+from stockflow.operators.ordered import Frame, running, running_deferred, running_total
 from stockflow.operators.skew import joined_once
-from stockflow.schema import MATERIAL_USERS, RESERVATION_KEY, STOCK_KEY, STOCK_STATES
+from stockflow.schema import MATERIAL_USERS, PLANNING_KEY, RESERVATION_KEY, STOCK_KEY, STOCK_STATES
 from stockflow.session import in_parallel
-from stockflow.sources.warehouse import Tables, open_tables
+from stockflow.sources.warehouse import Snapshot, Tables, open_tables, stop_following
 
+# The dataset in which a job keeps the last movements, and the name of that job.
+LAST_MOVEMENTS, POSITION_JOB = "last_movements", "stock_position"
 
-def stock_position(tables: Tables, last_movements: DataFrame | None = None) -> DataFrame:
-    """Current stock per location and material, its planning priority and when it last moved.
 
-    ``last_movements`` may supply those dates ready-made, which spares the scan of all movements.
-    """
-    if last_movements is None:
-        last_movements = lookups.last_movement(tables["mb51"])
+def last_movements(tables: Tables) -> DataFrame:
+    """When each material last really moved. Where dates are kept, only newer movements are read."""
+    if not (isinstance(tables, Snapshot) and tables.has_seen(POSITION_JOB)):
+        return lookups.last_movement(tables["mb51"])
+    newer = lookups.last_movement(tables.unseen("mb51", POSITION_JOB))
+    both = newer.unionByName(tables.read(LAST_MOVEMENTS, newer.schema))
+    return both.groupBy(*PLANNING_KEY).agg(F.max("last_movement").alias("last_movement"))
+
+
+def stock_position(tables: Tables) -> DataFrame:
+    """Current stock per location and material, its planning priority and when it last moved."""
     stock = lookups.with_mrp_priority(tables["mb52"], tables["zmrp"])
-    return lookups.with_last_movement(stock, last_movements).select(
+    return lookups.with_last_movement(stock, last_movements(tables)).select(
         location_id(), "material_id", *STOCK_STATES, "mrp_priority", "last_movement"
     )
 
@@ -47,14 +56,17 @@ def with_euro_values(balances: DataFrame, tables: Tables) -> DataFrame:
 
 def current_balances(tables: Tables) -> DataFrame:
     """The latest month's positive balances with their euro values and last movements."""
-    history = tables["mcba"]
+    history, valuations = (
+        tables.recent(name, as_of="mcba") if isinstance(tables, Snapshot) else tables[name]
+        for name in ("mcba", "sp99")
+    )
     current = {
         "locations": tables["locations"],
         "zfi": tables["zfi"],
-        "sp99": latest_period(tables["sp99"], of=history),
+        "sp99": latest_period(valuations, of=history),
     }
     valued = with_euro_values(in_stock(latest_period(history)), current)
-    return lookups.with_last_movement(valued, lookups.last_movement(tables["mb51"]))
+    return lookups.with_last_movement(valued, last_movements(tables))
 
 
 def current_stock_valuation(tables: Tables) -> DataFrame:
@@ -71,7 +83,9 @@ def current_stock_valuation(tables: Tables) -> DataFrame:
     )
 
 
-def with_leftovers(lines: DataFrame, mb52: DataFrame, picps: DataFrame) -> DataFrame:
+def with_leftovers(
+    lines: DataFrame, mb52: DataFrame, picps: DataFrame, deferred: bool = False
+) -> DataFrame:
     """Add the stock that remains once a reservation line and all lines due before it are served.
 
     ``leftover_stock`` counts the line's own material and ``leftover_similar_stock`` its whole
@@ -83,28 +97,37 @@ def with_leftovers(lines: DataFrame, mb52: DataFrame, picps: DataFrame) -> DataF
     # Stock rows travel with the lines, and a material has one category. So a single shuffle by
     # pool yields both stock totals and both running demands.
     rows = union_all([demand, mb52.select(*STOCK_KEY, "unrestricted").dropna()])
-    queued = running(
-        joined_once(lookups.with_material_category(rows, picps), picps),
-        lookups.POOL_KEY,
-        ["delivery_date", *RESERVATION_KEY],
-        {
-            "total_similar_stock": running_sum(or_zero("unrestricted"), Frame.WHOLE),
-            "pool_demand": running_sum("corrected_remaining_quantity"),
-            "total_stock": running_sum(or_zero("unrestricted"), Frame.WHOLE, per=["material_id"]),
-            "own_demand": running_sum("corrected_remaining_quantity", per=["material_id"]),
-        },
-    )
+    rows = lookups.with_material_category(rows, picps)
+    stock, wanted = exact.of(or_zero("unrestricted")), exact.of("corrected_remaining_quantity")
+    order = ["delivery_date", *RESERVATION_KEY]
+    sums = {
+        "pool_stock": running_total(stock, Frame.WHOLE),
+        "pool_demand": running_total(wanted),
+        "own_stock": running_total(stock, Frame.WHOLE, per=["material_id"]),
+        "own_demand": running_total(wanted, per=["material_id"]),
+    }
+    if deferred:
+        slices = F.struct("delivery_date", F.substring("reservation_id", 1, 3).alias("leading"))
+        queued = running_deferred(rows, lookups.POOL_KEY, order, sums, slices)
+    else:
+        queued = running(joined_once(rows, picps), lookups.POOL_KEY, order, sums)
     return queued.where(F.col("unrestricted").isNull()).withColumns(
         {
-            "leftover_stock": F.col("total_stock") - F.col("own_demand"),
-            "leftover_similar_stock": F.col("total_similar_stock") - F.col("pool_demand"),
+            "total_stock": exact.to_double("own_stock"),
+            "total_similar_stock": exact.to_double("pool_stock"),
+            "leftover_stock": exact.difference("own_stock", "own_demand"),
+            "leftover_similar_stock": exact.difference("pool_stock", "pool_demand"),
         }
     )
 
 
-def reservation_coverage(tables: Tables) -> DataFrame:
-    """Every reservation line with what is left for it of its own material and of similar ones."""
-    covered = with_leftovers(tables["zmb25"], tables["mb52"], tables["picps"])
+def reservation_coverage(tables: Tables, deferred: bool = False) -> DataFrame:
+    """Every reservation line with what is left for it of its own material and of similar ones.
+
+    Crowded pools are found and cut evenly at once. If ``deferred``, nothing runs until the result
+    is read, and they are cut by due date and reservation number. The rows are the same.
+    """
+    covered = with_leftovers(tables["zmb25"], tables["mb52"], tables["picps"], deferred)
     return lookups.with_mrp_priority(covered, tables["zmrp"]).select(
         location_id(),
         *RESERVATION_KEY,
@@ -204,7 +227,7 @@ def missing_materials(tables: Tables) -> DataFrame:
 VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
     "mb52_view": stock_position,
     "mcba_current_view": current_stock_valuation,
-    "zmb25_view": reservation_coverage,
+    "zmb25_view": partial(reservation_coverage, deferred=True),
     "mb51_view": movement_ledger,
     "zmm001_view": material_catalog,
     "mcba_view": stock_history,
@@ -215,8 +238,14 @@ VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
 
 
 def publish_views(tables: Tables) -> list[str]:
-    """Make the views queryable by name in the session's SQL, replacing any of the same names."""
-    views = in_parallel(tables["locations"].sparkSession, lambda name: VIEWS[name](tables), VIEWS)
+    """Name the views of just these tables in the session's SQL, replacing any of the same names.
+
+    Nothing is read until a view is queried. For views that follow a warehouse from load to load,
+    see :func:`stockflow.jobs.serving.open_warehouse`.
+    """
+    spark = tables["locations"].sparkSession
+    stop_following(spark)
+    views = in_parallel(spark, lambda name: VIEWS[name](tables), VIEWS)
     for name, view in views.items():
         view.createOrReplaceTempView(name)
     return list(views)

@@ -270,6 +270,7 @@ TABLES = {spec.name: spec for spec in _SPECS}
 
 SEEDED_TABLES = ["locations", "movement_types"]
 HISTORY_TABLES = ["mb51", "mcba", "sp99"]
+MONTHLY_TABLES = ["mcba", "sp99"]
 SNAPSHOT_TABLES = ["mb52", "zmrp", "zfi", "zmb25"]
 FACT_TABLES = ["mb51", "mb52", "mcba", "zmb25"]
 MATERIAL_USERS = [*FACT_TABLES, "zmrp"]

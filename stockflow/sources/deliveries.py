@@ -17,7 +17,7 @@ from stockflow.operators.numbering import number_runs
 from stockflow.schema import ARCHIVE_SCHEMA, EXTRACTS
 from stockflow.session import in_parallel, together
 from stockflow.sources.files import Folder
-from stockflow.sources.parsing import coerce_types, data_lines
+from stockflow.sources.parsing import coerce_types, data_lines, without_sound_text
 from stockflow.sources.scratch import materialize
 
 # The judged, typed lines of each file that a delivery holds, by file name.
@@ -46,13 +46,18 @@ def read_delivery(
     return in_parallel(spark, lambda name: read_extract(spark, folder, delivery_no, name), present)
 
 
-def read_extract(spark: SparkSession, folder: str, delivery_no: int, file_name: str) -> DataFrame:
+def read_extract(
+    spark: SparkSession, folder: str, delivery_no: int, file_name: str, text_if_sound: bool = True
+) -> DataFrame:
     """The numbered data lines of an extract, judged and typed by its table's declaration.
 
     The file is cut into lines before it is cut into fields. So it can be read in parallel, and an
-    unclosed quote cannot swallow the lines after it.
+    unclosed quote cannot swallow the lines after it. Without ``text_if_sound``, only faulty lines
+    keep their ``line_text``, which halves the staged copy.
     """
     parsed = coerce_types(_placed_lines(spark, folder, file_name), EXTRACTS[file_name])
+    if not text_if_sound:
+        parsed = without_sound_text(parsed)
     return data_lines(_numbered(parsed, delivery_no, file_name), file_name)
 
 

@@ -66,6 +66,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("fault").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
+def without_sound_text(parsed: DataFrame) -> DataFrame:
+    """The judged lines, with their raw text only where they have a fault."""
+    return parsed.withColumn("line_text", F.when(F.isnotnull("fault"), F.col("line_text")))
+
+
 def field_states(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Add ``states``, one letter per field as in :data:`STATE_LETTERS`; null for a shape fault.
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import copy
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -49,7 +50,8 @@ class Manifest:
     """One version: its datasets' folders, the deliveries in it and what each job has seen.
 
     ``newest_delivery`` is the highest number that has fed each table. ``row_counts`` remembers the
-    sizes of folders, so that history is not counted again.
+    sizes of folders, so that history is not counted again, and ``newest_month`` how far those of
+    the monthly histories reach, so that old ones need not be opened.
     """
 
     version: int = 0
@@ -58,6 +60,12 @@ class Manifest:
     newest_delivery: dict[str, int] = field(default_factory=dict)
     seen: dict[str, list[str]] = field(default_factory=dict)
     row_counts: dict[str, int] = field(default_factory=dict)
+    newest_month: dict[str, str] = field(default_factory=dict)
+
+
+# Is given a session, and the root and new version of the warehouse that the session follows.
+Follower = Callable[[SparkSession, str, Manifest], None]
+_followers: WeakKeyDictionary[SparkSession, tuple[str, Follower]] = WeakKeyDictionary()
 
 
 class Snapshot(Tables):
@@ -101,6 +109,13 @@ class Snapshot(Tables):
             self._opened[key] = read_folders(self.spark, folders, schema)
         return self._opened[key]
 
+    def recent(self, table: str, as_of: str) -> DataFrame:
+        """A monthly history without the folders that end before the latest month of another."""
+        newest = self.manifest.newest_month
+        reached = max((newest.get(path, "") for path in self.folders(as_of)), default="")
+        folders = [path for path in self.folders(table) if newest.get(path, reached) >= reached]
+        return self._open(folders, SCHEMAS[table]) if table in self else self[table]
+
     def with_lineage(self, dataset: str) -> DataFrame:
         """A table or a section, with the delivery, line and kind of change behind each row."""
         return self.read(dataset, T.StructType([*TABLES[_table_of(dataset)].schema, *LINEAGE]))
@@ -126,10 +141,10 @@ class Draft(Snapshot):
     def new_folder(self, dataset: str) -> str:
         return f"{self.root.path}/{dataset}/{unique_name(f'v{self.manifest.version}')}"
 
-    def write(self, dataset: str, rows: DataFrame) -> str:
+    def write(self, dataset: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Write rows to a new folder, which no dataset lists yet."""
         folder = self.new_folder(dataset)
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, partitionBy=partition_by)
         return folder
 
     def append(self, dataset: str, rows: DataFrame) -> DataFrame:
@@ -161,6 +176,9 @@ class Draft(Snapshot):
         """Make the draft current. Raises ``FileExistsError`` if another writer was first."""
         self.root.create_json(_manifest_name(self.manifest.version), asdict(self.manifest))
         _log.info("published version %d of %s", self.manifest.version, self.root.path)
+        for session, (root, follower) in list(_followers.items()):
+            if root == self.root.path and session.sparkContext is self.spark.sparkContext:
+                follower(session, root, copy.deepcopy(self.manifest))
         return self.freeze()
 
 
@@ -183,6 +201,10 @@ class Warehouse:
             raise FileNotFoundError(f"no published warehouse version {version} in {self.root.path}")
         return Snapshot(self.spark, Manifest(**self.root.read_json(_manifest_name(version))))
 
+    def follow(self, follower: Follower) -> None:
+        """Hear of each version that this process publishes. A session follows one warehouse."""
+        _followers[self.spark] = (self.root.path, follower)
+
     def draft(self) -> Draft:
         """A draft that starts as the current version."""
         manifest = self.snapshot().manifest
@@ -202,6 +224,11 @@ class Warehouse:
         return draft
 
 
+def stop_following(spark: SparkSession) -> None:
+    """Undo :meth:`Warehouse.follow` for a session."""
+    _followers.pop(spark, None)
+
+
 def _table_of(dataset: str) -> str:
     return dataset.split("/")[0]
 

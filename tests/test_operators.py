@@ -11,10 +11,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from stockflow.operators.allocation import allocate_lines, release_kits
+from stockflow.functions import exact
+from stockflow.operators.allocation import allocate_lines
 from stockflow.operators.components import connected_components
 from stockflow.operators.frames import local_frame
 from stockflow.operators.keys import orphan_keys
+from stockflow.operators.kits import release_kits
 from stockflow.operators.numbering import assign_ids, with_rank
 from stockflow.operators.ordered import (
     SLICE,
@@ -185,6 +187,10 @@ def test_similar_sets_of_every_length(spark, limit, rng, threshold, min_size):
     assert_rows(similar_sets(frame, threshold, min_size), expected)
 
 
+def with_exact_quantities(rows):
+    return rows.withColumns({name: exact.of(name) for name in ("quantity", "stock")})
+
+
 def test_lines_are_allocated_as_if_one_by_one(spark, limit, rng):
     opening = defaultdict(lambda: 6.0, {"hot": 700.0, None: 0.0})
     left, rows, expected = {}, [], []
@@ -195,7 +201,8 @@ def test_lines_are_allocated_as_if_one_by_one(spark, limit, rng):
         rows.append((key, turn, quantity, opening[key]))
         expected.append((turn, fits, left[key]))
     schema = "key string, turn int, quantity double, stock double"
-    allocated = allocate_lines(local_frame(spark, reversed(rows), schema), ["key"], ["turn"])
+    lines = with_exact_quantities(local_frame(spark, reversed(rows), schema))
+    allocated = allocate_lines(lines, ["key"], ["turn"])
     assert_rows(allocated.select("turn", "allocated", "stock_after"), expected)
 
 
@@ -218,4 +225,4 @@ def test_kits_are_released_as_if_one_by_one(spark, limit, rng):
         for item, quantity in needs.items()
     ]
     schema = "kit string, due int, item string, quantity double, stock double"
-    assert_rows(release_kits(local_frame(spark, rows, schema)), expected)
+    assert_rows(release_kits(with_exact_quantities(local_frame(spark, rows, schema))), expected)

@@ -1,30 +1,43 @@
 """Loading and refreshing a warehouse. The extracts, faulty lines included, are made up."""
 
+import re
+from functools import partial
+from urllib.parse import unquote
+
 import pytest
 
 from stockflow.jobs import refresh as refresh_module
+from stockflow.jobs.dimensions import replace_dimension
 from stockflow.jobs.initial import initial_load
 from stockflow.jobs.load_log import load_log, table_sizes
-from stockflow.jobs.loading import create_tables, quarantined_lines, seed_dimension
-from stockflow.jobs.refresh import load_resumably, refresh
-from stockflow.jobs.repair import repair_integrity, stored_violations
+from stockflow.jobs.loading import (
+    RefusedDimension,
+    create_tables,
+    quarantined_lines,
+    seed_dimension,
+)
+from stockflow.jobs.refresh import UnreadableSnapshot, load_resumably, refresh
+from stockflow.jobs.repair import repair_integrity, repair_warehouse, stored_violations
+from stockflow.jobs.serving import open_warehouse
 from stockflow.jobs.strict_refresh import Verdict, refresh_all_or_nothing, stored_objections
 from stockflow.jobs.supplement import supplement_master
 from stockflow.jobs.worklist import read_worklist
 from stockflow.operators.frames import count_rows
 from stockflow.plans.integrity import check_foreign_keys, describe_violations
+from stockflow.plans.views import current_stock_valuation, publish_views
 from stockflow.schema import MASTER_SUPPLEMENT, TABLES
 from stockflow.sources.warehouse import Warehouse
-from tests.building import table, write_extracts
+from tests.building import table, tables, write_extracts
 from tests.comparing import assert_rows
+from tests.measuring import tasks_run
 
 
 def movement(material="F1", plant="P001", movement_type="101"):
     return f"9,{plant},W001,{material},1,{movement_type},1/2/2021,,5,"
 
 
-def recorded_violations(tables):
-    return describe_violations(stored_violations(tables))
+def recorded_violations(snapshot):
+    return describe_violations(stored_violations(snapshot))
 
 
 def dimensions(spark):
@@ -177,3 +190,71 @@ def test_of_two_writers_only_the_first_publishes(warehouse):
     first.publish()
     with pytest.raises(FileExistsError):
         second.publish()
+
+
+def test_views_opened_once_follow_every_kind_of_job(spark, warehouse, deliver, tmp_path):
+    root, client = warehouse.root.path, spark.newSession()
+    open_warehouse(client, root)
+    assert_rows(client.sql("SELECT * FROM mb52_view"), [])
+    for number, job in enumerate([refresh, refresh_all_or_nothing], start=1):
+        deliver(number, {"mb52.csv": [f"P001,W001,F{number},1,,,"]}, job)
+        for name in ("mb52", "mb52_view"):
+            assert_rows(client.sql(f"SELECT material_id FROM {name}"), [(f"F{number}",)])
+
+    files = {MASTER_SUPPLEMENT: ["F1,Bolt,G,,,z1,1/1/2020,1/1/2020"]}
+    supplement_master(spark, {3: write_extracts(tmp_path / "extra", files)}, root)
+    assert_rows(client.sql("SELECT material FROM zmm001_view"), [("F1 - Bolt",), ("F2 - ",)])
+    repair_warehouse(spark, root, {"locations": table(spark, "locations", "project", ("Dam",))})
+    assert_rows(client.sql("SELECT project FROM locations_view"), [("Dam",)])
+
+    publish_views(tables(client))
+    replace_dimension("locations", dimensions(spark)["locations"], root)
+    assert_rows(client.sql("SELECT * FROM locations_view"), [])
+
+
+def test_opening_a_warehouse_runs_no_job(spark, awkward_dir):
+    client = spark.newSession()
+    client.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with tasks_run(client) as tasks:
+        open_warehouse(client, awkward_dir)
+    assert not tasks and client.catalog.tableExists("zmb25_view")
+
+
+def test_a_bad_dimension_is_refused_before_anything_is_published(spark, warehouse, tmp_path):
+    root, version = warehouse.root.path, warehouse.latest_version()
+    plants = zip(["P001", "P001", "P002", None, "P0003"])
+    bad = dimensions(spark) | {"locations": table(spark, "locations", "plant_id", *plants)}
+    with pytest.raises(RefusedDimension) as refusal:
+        replace_dimension("locations", bad["locations"], root)
+    assert_rows(
+        refusal.value.offences.select("plant_id", "fault"),
+        [("P001", "repeated_key")] * 2 + [(None, "missing"), ("P0003", "too_long")],
+    )
+    with pytest.raises(RefusedDimension):
+        initial_load(spark, write_extracts(tmp_path / "first", {}), root=root, **bad)
+    assert warehouse.latest_version() == version
+
+
+def test_the_guard_refuses_a_snapshot_without_a_sound_line(warehouse, deliver):
+    guarded, version = partial(refresh, guard_snapshots=True), warehouse.latest_version()
+    wrong_line_ends = {"mb52.csv": ["P001,W001,F1,1,,,\r"]}
+    with pytest.raises(UnreadableSnapshot, match="mb52.csv"):
+        deliver(1, wrong_line_ends, guarded)
+    assert warehouse.latest_version() == version
+    partly_sound = {"mb52.csv": ["P001,W001,F1,1,,,", "broken"], "zfi.csv": [], "mb51.csv": ["bad"]}
+    assert deliver(1, partly_sound, guarded)["mb52"].count() == 1
+    assert deliver(2, wrong_line_ends)["mb52"].isEmpty()
+
+
+def test_the_current_valuation_opens_no_file_of_an_old_month(spark, deliver):
+    def months(*numbers):
+        return {
+            "mcba.csv": [f"P001,F1,W001,,2021-0{n},,,{n},,," for n in numbers],
+            "sp99.csv": [f"F1,1,,10,,P001,2021-0{n}" for n in numbers[1:]],
+        }
+
+    deliver(1, months(2, 3))
+    current = current_stock_valuation(deliver(2, months(1, 4, 5)))
+    assert_rows(current.select("month_of_stock", "stock_sp_value_euro"), [("2021-05", 50.0)])
+    opened = [unquote(file) for file in current.inputFiles() if re.search("/(mcba|sp99)/", file)]
+    assert_rows(spark.read.parquet(*opened).select("month_of_stock"), [("2021-05",)] * 2)

@@ -2,8 +2,13 @@
 
 import copy
 
+import pytest
+
+from stockflow.jobs.initial import run_reopen_warehouse
 from stockflow.jobs.refresh import run_periodic_refresh, run_refresh_restart
 from stockflow.jobs.strict_refresh import run_refresh_all_or_nothing
+from stockflow.jobs.view_totals import run_views_follow_loads
+from stockflow.plans.views import VIEWS
 from stockflow.schema import FACT_TABLES, HISTORY_TABLES, MATERIAL_USERS, SNAPSHOT_TABLES, TABLES
 from stockflow.sql_specs import spec_sql
 from tests.comparing import assert_rows, query
@@ -110,3 +115,43 @@ def test_all_or_nothing(spark, data_dir):
         sizes = [model.sizes()[name] for name in ("mb51", "mb52")]
         expected.append((number, faulty, conflicts, unknown, published, *sizes))
     assert_rows(run_refresh_all_or_nothing(spark, data_dir), expected)
+
+
+def test_a_new_session_finds_what_the_first_load_built(spark, awkward_dir):
+    found = run_reopen_warehouse(spark, awkward_dir).collect()
+    built = query(awkward_dir, spec_sql("initial_load"))
+    sizes = {row["table_name"]: row["rows_final"] for row in built}
+    assert_rows(
+        [row[:-1] for row in found if row.object_kind == "table"],
+        [
+            (name, "table", field.name, position, field.data_type.simpleString(), sizes[name])
+            for name, spec in TABLES.items()
+            for position, field in enumerate(spec.fields, start=1)
+        ],
+    )
+    assert {row.object_name for row in found if row.object_kind == "view"} == set(VIEWS)
+    valued = query(awkward_dir, spec_sql("extracts_to_stock_valuation"))
+    for row in (row for row in found if row.object_name == "mcba_current_view"):
+        assert row[-2:] == (len(valued), sum(each[row.column_name] is None for each in valued))
+
+
+def test_views_show_the_tables_of_every_moment(spark, awkward_dir):
+    seen = {row[:3]: row for row in run_views_follow_loads(spark, awkward_dir).collect()}
+    assert all(seen["empty", None, view][3:] == (0, 0.0) for view in VIEWS)
+    coverage = query(awkward_dir, spec_sql("reservation_coverage"))
+    leftovers = sum(abs(row["leftover_stock"] or 0) for row in coverage)
+    assert seen["loaded", None, "zmb25_view"].control_total == pytest.approx(leftovers)
+
+    def assert_sizes(stage, number=None):
+        for name in [*FACT_TABLES, "zmm001"]:
+            assert seen[stage, number, f"{name}_view"].row_count == model.sizes()[name]
+
+    model = Model(awkward_dir)
+    assert_sizes("loaded")
+    model.apply({})
+    assert_sizes("repaired")
+    for number, files in deliveries(awkward_dir).items():
+        model.apply(files)
+        assert_sizes("refreshed", number)
+    with_unit = seen["supplemented", None, "zmm001_view"].control_total
+    assert with_unit > seen["refreshed", number, "zmm001_view"].control_total

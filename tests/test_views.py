@@ -2,9 +2,10 @@
 
 from stockflow.plans import views
 from stockflow.plans.integrity import audit_tables
+from stockflow.sources.warehouse import open_tables
 from stockflow.sql_specs import spec_sql
 from tests.building import day, tables
-from tests.comparing import assert_rows, query
+from tests.comparing import assert_matches_spec, assert_rows, query
 
 
 def test_reservations_use_up_own_and_pooled_stock_in_due_order(spark):
@@ -124,11 +125,19 @@ def test_published_views_replace_earlier_ones_and_answer_by_name(spark, empty_di
     views.run_publish_views(spark, empty_dir)
     expected = []
     for name, view in views.VIEWS.items():
-        rows = query(awkward_dir, spec_sql(view.__name__))
+        rows = query(awkward_dir, spec_sql(getattr(view, "func", view).__name__))
         expected.append((name, len(rows), ",".join(sorted(rows[0]))))
     assert_rows(views.run_publish_views(spark, awkward_dir), expected)
 
 
+def test_the_deferred_coverage_cuts_crowded_pools_without_changing_a_row(
+    spark, awkward_dir, limit_task_rows
+):
+    limit_task_rows(4)
+    coverage = views.reservation_coverage(open_tables(spark, awkward_dir), deferred=True)
+    assert_matches_spec(coverage, "reservation_coverage", awkward_dir)
+
+
 def test_audit_finds_what_a_load_would_have_refused(spark):
     given = tables(
         spark,
