@@ -1,12 +1,15 @@
 """Pairing two streams: reservation lines and the outflows posted against them.
 
 Either side may come first and no row is ever too late, so nothing could be evicted from the state
-of a stream-to-stream join. Both sides are kept as Parquet instead. Each batch joins its new rows
-to the other side, reading only the dates that can match, and splits a crowded key.
+of a stream-to-stream join. Both sides are kept as Parquet instead, in buckets of dates. Each batch
+joins its new rows to just those buckets of the other side that they can match. The bucket is part
+of the join key, and a crowded key is split.
 """
 
 from __future__ import annotations
 
+from collections.abc import Container, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +17,17 @@ from pyspark.sql.streaming import StreamingQuery
 from stockflow.operators.frames import union_all
 from stockflow.operators.skew import tiled_join
 from stockflow.schema import RESERVATION_KEY
-from stockflow.sources.warehouse import Draft
-from stockflow.streaming.tables import Sink, append_batch, stream_table
-
-_LINES, _ISSUES, _PAIRS = "lines", "issues", "pairs"
+from stockflow.sources.warehouse import Draft, read_folders
+from stockflow.streaming.tables import (
+    Sink,
+    append_batch,
+    append_partitioned,
+    list_parts,
+    stream_table,
+)
+
+_ARRIVALS, _LINES, _ISSUES, _PAIRS = "arrivals", "lines", "issues", "pairs"
+_BUCKET_DAYS = 64
 _MATCH_KEY = ["reservation_id", "material_id"]
 _SCHEMAS = {
     _LINES: (
@@ -42,32 +52,49 @@ def start_reservation_issues(
     outflows = movements.where(F.col("quantity") < 0)
     issues = outflows.select(*_MATCH_KEY, "movement_id", "quantity", "entry_date").dropna()
 
+    side = F.when(F.isnull("movement_id"), _LINES).otherwise(_ISSUES)
+    part = F.concat(side, _bucket(F.coalesce("creation_date", "entry_date")))
+    reach = range(-(-max_days // _BUCKET_DAYS) + 1)
+
     def write(draft: Draft, arrived: DataFrame) -> None:
-        earlier = draft.freeze()
-        new_lines = append_batch(draft, _LINES, arrived.select(*lines.columns).dropna())
-        new_issues = append_batch(draft, _ISSUES, arrived.select(*issues.columns).dropna())
-        all_issues = draft.read(_ISSUES, _SCHEMAS[_ISSUES])
-
-        after_new_lines = _near(F.col("entry_date"), new_lines, "creation_date", 0, max_days)
-        pairs = [_pairs(new_lines, all_issues.where(after_new_lines), max_days)]
-        if _LINES in earlier:
-            in_reach = _near(F.col("creation_date"), new_issues, "entry_date", -max_days, 0)
-            old_lines = earlier.read(_LINES, _SCHEMAS[_LINES]).where(in_reach)
-            pairs.append(_pairs(old_lines, new_issues, max_days))
-        append_batch(draft, _PAIRS, union_all(pairs))
+        spark, earlier = draft.spark, draft.folders(_ARRIVALS)
+        new = [append_partitioned(draft, _ARRIVALS, arrived, part)]
+        later = {bucket + step for bucket, _ in _stored(spark, new, _LINES) for step in reach}
+        sooner = {bucket - step for bucket, _ in _stored(spark, new, _ISSUES) for step in reach}
+        sides = [(_read(spark, new, _LINES), _read(spark, earlier + new, _ISSUES, later))]
+        if earlier:
+            sides.append((_read(spark, earlier, _LINES, sooner), _read(spark, new, _ISSUES)))
+        append_batch(draft, _PAIRS, union_all(_pairs(*both, max_days) for both in sides))
 
     return sink.start(union_all([lines, issues]), write)
 
 
-def _near(day: Column, rows: DataFrame, date: str, earliest: int, latest: int) -> Column:
-    """Whether ``day`` lies in the span of the rows' dates, with its ends moved by so many days."""
-    span = rows.agg(F.date_add(F.min(date), earliest), F.date_add(F.max(date), latest)).first()
-    return day.between(*span)
+def _bucket(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / _BUCKET_DAYS)
+
+
+def _stored(spark: SparkSession, folders: Sequence[str], side: str) -> list[tuple[int, str]]:
+    """The bucket and path of each part that holds rows of one side."""
+    parts = list_parts(spark, folders)
+    return [(int(name.removeprefix(side)), path) for name, path in parts if name.startswith(side)]
+
+
+def _read(
+    spark: SparkSession, folders: Sequence[str], side: str, buckets: Container[int] | None = None
+) -> DataFrame:
+    stored = _stored(spark, folders, side)
+    paths = [path for bucket, path in stored if buckets is None or bucket in buckets]
+    return read_folders(spark, paths, _SCHEMAS[side])
 
 
 def _pairs(lines: DataFrame, issues: DataFrame, max_days: int) -> DataFrame:
-    days = F.datediff("entry_date", "creation_date")
-    matching = tiled_join(lines, issues, _MATCH_KEY).where(days.between(0, max_days))
+    created, days = F.col("creation_date"), F.datediff("entry_date", "creation_date")
+    in_reach = F.sequence(_bucket(created), _bucket(F.date_add(created, max_days)))
+    matching = tiled_join(
+        lines.withColumn("bucket", F.explode(in_reach)),
+        issues.withColumn("bucket", _bucket(F.col("entry_date"))),
+        [*_MATCH_KEY, "bucket"],
+    ).where(days.between(0, max_days))
     return matching.select(
         *RESERVATION_KEY,
         "movement_id",
@@ -82,7 +109,8 @@ def read_reservation_issues(sink: Sink) -> DataFrame:
     written = sink.snapshot()
     pairs = written.read(_PAIRS, _SCHEMAS[_PAIRS])
     served = pairs.select(*RESERVATION_KEY).distinct()
-    unserved = written.read(_LINES, _SCHEMAS[_LINES]).join(served, RESERVATION_KEY, "left_anti")
+    lines = _read(written.spark, written.folders(_ARRIVALS), _LINES)
+    unserved = lines.join(served, RESERVATION_KEY, "left_anti")
     return union_all([pairs, unserved.drop("creation_date")])
 
 

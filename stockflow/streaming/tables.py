@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -95,12 +95,45 @@ def append_batch(draft: Draft, dataset: str, rows: DataFrame) -> DataFrame:
     of times that a row is rewritten grow only with the logarithm of the stream's age.
     """
     written = draft.append(dataset, rows)
+
+    def merge(folders: list[str]) -> str:
+        return draft.write(dataset, read_folders(draft.spark, folders, rows.schema))
+
+    _merge_youngest(draft, dataset, merge)
+    return written
+
+
+def _merge_youngest(draft: Draft, dataset: str, merge: Callable[[list[str]], str]) -> None:
     folders, batches = draft.manifest.folders[dataset], draft.manifest.version
     while batches % _MERGE_AT == 0:
-        youngest = read_folders(draft.spark, folders[-_MERGE_AT:], rows.schema)
-        folders[-_MERGE_AT:] = [draft.write(dataset, youngest)]
+        folders[-_MERGE_AT:] = [merge(folders[-_MERGE_AT:])]
         batches //= _MERGE_AT
-    return written
+
+
+def append_partitioned(draft: Draft, dataset: str, rows: DataFrame, part: Column) -> str:
+    """Like :func:`append_batch`, with a subfolder for each ``part``. Returns the batch's folder."""
+
+    def write(batch: DataFrame) -> str:
+        gathered = batch.withColumn("part", part).hint("rebalance", "part")
+        return draft.write(dataset, gathered, partition_by="part")
+
+    def merge(folders: list[str]) -> str:
+        paths = [path for _, path in list_parts(draft.spark, folders)]
+        return write(read_folders(draft.spark, paths, rows.schema))
+
+    draft.manifest.folders.setdefault(dataset, []).append(folder := write(rows))
+    _merge_youngest(draft, dataset, merge)
+    return folder
+
+
+def list_parts(spark: SparkSession, folders: Sequence[str]) -> list[tuple[str, str]]:
+    """The name and path of each part in folders that :func:`append_partitioned` wrote."""
+    return [
+        (name.removeprefix("part="), f"{folder}/{name}")
+        for folder in folders
+        for name in Folder(spark, folder).names()
+        if name.startswith("part=")
+    ]
 
 
 class KeyedTable:

@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stockflow.sources.warehouse import Draft, Warehouse, open_tables
+from stockflow.sources.warehouse import Draft, Warehouse, open_tables, read_folders
 from stockflow.sql_specs import spec_sql
-from stockflow.streaming import extracts
+from stockflow.streaming import extracts, reservations
 from stockflow.streaming import tables as stream_tables
 from stockflow.streaming.inbox import STREAMS
 from stockflow.streaming.tables import Sink, append_batch, stream_table
+from tests import building
+from tests.building import day
 from tests.comparing import assert_matches_spec, assert_rows, query
 
 ARRIVING = ["extract_lines", "mb51", "mb52", "zmb25"]
@@ -97,3 +99,28 @@ def test_faulty_lines_are_set_aside_with_their_reason(spark, awkward_dir, tmp_pa
     extracts.start_movement_ingest(lines, open_tables(spark, awkward_dir), sink).awaitTermination()
     faulty = f"FROM ({spec_sql('quarantine_faulty_lines')}) WHERE file_name = 'mb51.csv'"
     assert_rows(extracts.read_quarantine(sink), map(dict.values, query(awkward_dir, faulty)))
+
+
+def test_a_late_issue_opens_only_the_lines_that_it_can_match(spark, tmp_path, monkeypatch):
+    def arrive(name, columns, *rows):
+        arrived = building.table(spark, name, f"reservation_id material_id {columns}", *rows)
+        arrived.write.parquet(f"{tmp_path}/{name}.parquet", mode="append")
+
+    def recording(session, paths, schema):
+        rows = read_folders(session, paths, schema)
+        if "creation_date" in rows.columns:
+            opened.update(row.creation_date.year for row in rows.collect())
+        return rows
+
+    stream, sink, opened = STREAMS["reservation_issues"], Sink(spark, f"{tmp_path}/sink"), set()
+    lines = [("7", "A", year, day(f"{year}-03-01")) for year in range(2015, 2021)]
+    arrive("zmb25", "reservation_item_id creation_date", *lines)
+    arrive("mb51", "")
+    stream.follow(spark, str(tmp_path), {}, sink).awaitTermination()
+    issues = [("7", "A", year, -1.0, day(f"{year}-05-30")) for year in (2016, 2020)]
+    arrive("mb51", "movement_id quantity entry_date", *issues)
+    monkeypatch.setattr(reservations, "read_folders", recording)
+    stream.follow(spark, str(tmp_path), {}, sink).awaitTermination()
+    assert opened == {2016, 2020}
+    paired = stream.read(sink).select("reservation_item_id", "days_to_issue").dropna()
+    assert_rows(paired, [(2016, 90), (2020, 90)])
