@@ -16,6 +16,8 @@ from stockflow.schema import TableSpec
 # Opening balances, count differences and revaluations: postings by which nothing moves.
 BOOKKEEPING_TYPES = ("561", "562", "565", "951", "952", "998", "999")
 RECEIPT_TYPE = "101"
+ISSUE_TYPES = ("201", "221", "261")
+TRANSFER_TYPES = ("301", "311")
 # Each reversing movement type with the type that it cancels.
 REVERSED_TYPES = {"102": "101", "202": "201", "222": "221", "262": "261"}
 # First characters of the ids for which the source system can supply a master record.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once.
+
+    An expression named inside a lambda would otherwise be computed again at every mention.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def location_id(plant: str = "plant_id", warehouse: str = "warehouse_id") -> Column:
     """The one-column location key of the reports; a null part counts as empty."""
     return F.concat_ws("", plant, warehouse).alias("location_id")

@@ -66,6 +66,12 @@ def usable_prices(sp99: DataFrame) -> DataFrame:
     return valued.select(*VALUATION_KEY, plant_price().alias("unit_price_euro"))
 
 
+def latest_prices(sp99: DataFrame) -> DataFrame:
+    """The last usable ``unit_price_euro`` of each material at each plant."""
+    priced = usable_prices(sp99).groupBy("material_id", "plant_id")
+    return priced.agg(F.max_by("unit_price_euro", "month_of_stock").alias("unit_price_euro"))
+
+
 def physical_locations(locations: DataFrame) -> DataFrame:
     """Locations other than the default warehouse, which every plant has in name only."""
     return locations.where(F.col("warehouse_id") != DEFAULT_WAREHOUSE)

@@ -16,12 +16,12 @@ from stockflow.functions.values import (
     sum_or_zero,
     value_at_plant_price,
 )
-from stockflow.operators.filters import open_lines, usable_prices
+from stockflow.operators.filters import latest_prices, open_lines
 from stockflow.operators.frames import union_all
 from stockflow.operators.keys import distinct_keys
-from stockflow.operators.lookups import last_movement, with_last_movement
+from stockflow.operators.lookups import with_last_movement
 from stockflow.operators.ordered import Frame, running, running_count
-from stockflow.plans.views import current_balances
+from stockflow.plans.views import current_balances, last_movements
 from stockflow.schema import LOCATION_KEY, STOCK_KEY
 from stockflow.sources.warehouse import Tables, open_tables
 
@@ -58,17 +58,12 @@ def dead_stock(
     stock = tables["mb52"].where(F.col("unrestricted") > 0)
     lines = open_lines(tables["zmb25"])
     demand = lines.groupBy("material_id").agg(F.sum("remaining_quantity").alias("demand"))
-    latest_prices = (
-        usable_prices(tables["sp99"])
-        .groupBy("material_id", "plant_id")
-        .agg(F.max_by("unit_price_euro", "month_of_stock").alias("unit_price_euro"))
-    )
     return (
-        with_last_movement(stock, last_movement(tables["mb51"]))
+        with_last_movement(stock, last_movements(tables))
         .withColumn("idle_days", _idle_days(report_day))
         .where(F.col("idle_days") > idle_limit)
         .join(distinct_keys(lines, STOCK_KEY), STOCK_KEY, "left_anti")
-        .join(latest_prices, ["plant_id", "material_id"], "left")
+        .join(latest_prices(tables["sp99"]), ["plant_id", "material_id"], "left")
         .join(demand, "material_id", "left")
         .select(
             *STOCK_KEY,

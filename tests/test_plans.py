@@ -1,34 +1,61 @@
 """Properties of the physical plans that decide whether a report scales."""
 
 import re
+from collections import defaultdict
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stockflow.catalog import named_queries
+from stockflow.session import in_parallel
 from stockflow.sources.scratch import checkpoint_root, materialize
 
-REPORTS = named_queries("plans")
+QUERIES = named_queries()
+JOBS = ["initial_load", "append_movements", "merge_plant_valuations", "stock_snapshot_versions"]
+CHECKED = [*JOBS, *named_queries("models", "plans")]
 # A window's description starts with its partition columns, or else with its order or frame.
 UNPARTITIONED_WINDOW = r"windowspecdefinition\((?:\w+#\w+ (?:ASC|DESC)|specifiedwindowframe)"
 
 
-@pytest.fixture
-def plan(spark, sample_dir, capsys):
-    def plan(name):
-        REPORTS[name](spark, sample_dir).explain("formatted")
-        return capsys.readouterr().out
+def described(rows):
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(rows._jdf.queryExecution(), "formatted")
 
-    return plan
+
+@pytest.fixture(scope="module")
+def steps(spark, sample_dir):
+    """Call with a query's name for the plans of all that it writes, and then of its result."""
+    written, parquet = defaultdict(list), DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        written[writer._spark].append(described(writer._df))
+        parquet(writer, *args, **kwargs)
+
+    def steps(name, broadcast_threshold="10m"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
+        result = described(QUERIES[name](session, sample_dir))
+        return [*written.pop(session, []), result]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield steps
+
+
+@pytest.fixture(scope="module")
+def without_broadcasts(spark, steps):
+    return in_parallel(spark, lambda name: "\n".join(steps(name, "-1")), CHECKED)
 
 
 def shuffles(plan_text):
     return len(re.findall(r"^\(\d+\) Exchange", plan_text, re.MULTILINE))
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_forced_broadcast_cross_join_global_window_or_row_udf(plan, setting, name):
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    text = plan(name)
+@pytest.mark.parametrize("name", CHECKED)
+def test_no_step_has_a_forced_broadcast_cross_join_global_window_or_row_udf(
+    without_broadcasts, name
+):
+    text = without_broadcasts[name]
     assert not re.findall("Broadcast|CartesianProduct|BatchEvalPython", text)
     assert not re.findall(UNPARTITIONED_WINDOW, text)
 
@@ -36,23 +63,25 @@ def test_no_forced_broadcast_cross_join_global_window_or_row_udf(plan, setting,
 @pytest.mark.parametrize(
     "name, expected",
     [
-        ("movement_ledger", 0),
-        ("fifo_stock_layers", 1),
-        ("intermittent_demand_rate", 1),
-        ("match_reversals", 1),
-        ("missing_material_impact", 1),
-        ("moving_average_cost", 1),
-        ("running_stock_balance", 1),
-        ("stockout_spells", 1),
-        ("reservation_coverage", 1),
+        ("movement_ledger", [0]),
+        ("fifo_stock_layers", [1]),
+        ("intermittent_demand_rate", [1]),
+        ("match_reversals", [1, 1]),
+        ("material_shortages", [1]),
+        ("missing_material_impact", [1]),
+        ("moving_average_cost", [1]),
+        ("running_stock_balance", [1]),
+        ("stockout_spells", [1]),
+        ("reservation_coverage", [1]),
     ],
 )
-def test_shuffles_are_shared(plan, name, expected):
-    assert shuffles(plan(name)) == expected
+def test_shuffles_are_shared_in_every_step(steps, name, expected):
+    assert list(map(shuffles, steps(name))) == expected
 
 
-def test_stock_position_reads_only_what_it_needs_of_the_movements(plan):
-    [scan] = [part for part in plan("stock_position").split("\n\n") if "mb51.parquet" in part]
+def test_stock_position_reads_only_what_it_needs_of_the_movements(steps):
+    [plan] = steps("stock_position")
+    [scan] = [part for part in plan.split("\n\n") if "mb51.parquet" in part]
     assert "Not(In(movement_type" in scan
     columns = "warehouse_id:string,material_id:string,movement_type:string,entry_date:date"
     assert f"struct<{columns}>" in scan

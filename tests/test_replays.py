@@ -2,17 +2,21 @@
 
 import datetime
 import math
+import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 import pytest
 
 from stockflow.plans.costing import run_moving_average_cost
+from stockflow.plans.replenishment import run_simulate_replenishment
 from stockflow.plans.stock import stock_count_sample
 from stockflow.plans.supply import run_release_complete_orders
 from stockflow.schema import STOCK_KEY
 from stockflow.session import DEFAULT_TASK_ROWS
 from stockflow.sources.warehouse import open_tables
 from stockflow.sql_specs import spec_sql
+from tests.building import write_tables
 from tests.comparing import assert_rows, query
 
 
@@ -38,6 +42,26 @@ def test_moving_average_cost(spark, data_dir, limit_task_rows, limit):
 
 
 def test_release_complete_orders(spark, data_dir):
+    assert_orders_released_one_by_one(spark, data_dir)
+
+
+def test_orders_that_all_want_one_scarce_material(spark, tmp_path, limit_task_rows):
+    draw, place = random.Random(2), {"plant_id": "P001", "warehouse_id": "W001"}
+    stock = {"hot": 60.0} | {f"part{n}": 4.0 for n in range(16)}
+    lines = [
+        {"maintenance_order": f"O{n:02d}", "material_id": material, "remaining_quantity": quantity}
+        for n in range(90)
+        for material, quantity in [("hot", 2.0), (f"part{n // 6}", draw.choice([1.0, 2.0, 3.0]))]
+    ]
+    rows = {
+        "mb52": [place | {"material_id": name, "unrestricted": n} for name, n in stock.items()],
+        "zmb25": [place | line for line in lines],
+    }
+    limit_task_rows(20)
+    assert_orders_released_one_by_one(spark, write_tables(tmp_path, rows))
+
+
+def assert_orders_released_one_by_one(spark, data_dir):
     stock = query(data_dir, "FROM mb52 WHERE unrestricted > 0")
     left = Counter({stock_key(row): row["unrestricted"] for row in stock})
     orders = defaultdict(list)
@@ -83,3 +107,35 @@ def test_count_sample_is_exact_in_size_fair_and_repeatable(spark, large_dir, lim
     assert set(stock_count_sample({"mb52": mb52}, seed=1).collect()) != set(drawn)
     limit_task_rows(50)
     assert_rows(stock_count_sample({"mb52": mb52.repartition(7)}), drawn)
+
+
+def test_replenishment_equals_a_replay_of_every_day(spark, data_dir):
+    issues = "FROM mb51 WHERE movement_type IN ('201', '221', '261') AND quantity < 0"
+    demands = defaultdict(Counter)
+    for row in query(data_dir, f"{issues} AND year(entry_date) = 2020"):
+        today = row["entry_date"].timetuple().tm_yday
+        demands[stock_key(row)][today] -= Decimal(repr(row["quantity"]))
+
+    def replay(point, demand):
+        total = sum(demand.values())
+        if point["reorder_point"] is None:
+            return None, None, float(total), None, None, None, None, None
+        least = math.ceil(round(point["reorder_point"], 6))
+        stock = most = least + math.ceil(round(point["monthly_demand"], 6))
+        due, served, short_days, orders, evenings = {}, 0, 0, 0, 0
+        for today in range(1, 367):
+            stock += due.pop(today, 0)
+            given = min(stock, demand[today])
+            stock, served = stock - given, served + given
+            short_days += given < demand[today]
+            if (position := stock + sum(due.values())) < least:
+                due[today + max(1, math.ceil(point["lead_days"]))] = most - position
+                orders += 1
+            evenings += stock
+        levels = map(float, (least, most, total, served))
+        fill_rate = float(served / total) if total else None
+        return *levels, fill_rate, short_days, orders, float(evenings / 366)
+
+    points = query(data_dir, spec_sql("reorder_points"))
+    expected = [stock_key(point) + replay(point, demands[stock_key(point)]) for point in points]
+    assert_rows(run_simulate_replenishment(spark, data_dir), expected)

@@ -16,6 +16,7 @@ SPLITTING = [
     "abc_classes",
     "allocate_whole_lines",
     "append_movements",
+    "avoidable_purchases",
     "fifo_stock_layers",
     "match_reversals",
     "material_families",
@@ -23,6 +24,7 @@ SPLITTING = [
     "materials_reserved_together",
     "merge_plant_valuations",
     "mismatched_group_units",
+    "month_close_delays",
     "movements_at_plant_price",
     "near_duplicate_materials",
     "price_outliers",
@@ -57,7 +59,8 @@ def check(session, name, data_dir, settings):
         assert_matches_spec(result, name, data_dir)
     else:
         # Queries without SQL meet only the empty tables here.
-        counts = [value for row in result.collect() for value in row if isinstance(value, int)]
+        rows = result.drop("column_position").collect()
+        counts = [value for row in rows for value in row if isinstance(value, int)]
         assert not any(counts)
 
 
