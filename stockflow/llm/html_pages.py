@@ -17,14 +17,16 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_ODD_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses numbers of thousands of digits; eight already lie beyond every character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+$|\d{3,}")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
     "address article blockquote caption center dd details div dl dt fieldset figcaption figure "
-    "form header hgroup li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "form header hgroup li main ol p pre section summary table tbody td tfoot th thead tr "
+    "ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PAGE = frozenset(["html", "head", "body"])
@@ -34,12 +36,15 @@ _CONTROLS = frozenset("audio button canvas label object select svg video".split(
 _CHROME_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-_CHROME_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disqus foot footer gdpr login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply respond share "
-    "sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_CHROME_WORDS = _ADVERT_WORDS | frozenset(
+    "alert aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies "
+    "copyright discussion foot footer gdpr login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup related replies reply respond responses share "
+    "sharing side sidebar signup social subscribe toolbar topbar widget".split()
 )
+# A class such as "has-sidebar" or "tag-cookies" does not say what the element is.
+_MODIFIERS = ("has-", "with-", "without-", "no-", "tag-", "category-")
 # The open elements that a start tag ends, since their end tags are optional.
 _ENDS = {
     "li": {"li"},
@@ -98,12 +103,13 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if not self._muted_depth:
-            self._pieces.append(unescape(raw))
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             self._link_chars += len(self._pieces[-1]) * self._in_link
 
     def end_text(self) -> None:
         if self._pieces:
-            text = _ODD_SPACE.sub(" ", "".join(self._pieces)).strip(" ")
+            # As bytes, only ASCII white space separates, and a no-break space stays.
+            text = b" ".join("".join(self._pieces).encode().split()).decode()
             if text and not text.isspace():
                 linked = min(self._link_chars, len(text))
                 self.path[-1].children.append(Block(TEXT, text=text, link_chars=linked))
@@ -114,7 +120,7 @@ class _Reader:
             if tag in ("br", "hr"):
                 self.end_text()
             return
-        name, hint = _describe(tag, attributes)
+        name, hint = _describe(tag, attributes) if attributes else _BARE.get(tag, ("", ""))
         if tag not in _BLOCKS and tag not in _CHROME_BLOCKS:
             self._open_inline(tag, hint, attributes)
             return
@@ -171,7 +177,10 @@ def _describe(tag: str, attributes: str) -> tuple[str, str]:
         return name, "chrome"
     if "hidden" in values or "style" in values and _INVISIBLE.search(values["style"]):
         return name, "chrome"
-    parts = {part.lower() for each in names for part in _NAME_PARTS.findall(each)}
+    telling = (each for each in names if not each.startswith(_MODIFIERS))
+    parts = {part.lower() for each in telling for part in _NAME_PARTS.findall(each)}
+    if tag not in _BLOCKS and not parts.isdisjoint(_ADVERT_WORDS):
+        return name, "chrome"
     if tag == "main" or role == "main":
         return name, "main"
     if tag == "form" or not parts.isdisjoint(_CHROME_WORDS):
@@ -179,3 +188,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, str]:
     if tag == "header" or "header" in parts:
         return name, "header"
     return name, "article" if "article" in (tag, role) else ""
+
+
+# Most tags have no attributes.
+_BARE = {tag: _describe(tag, "") for tag in _BLOCKS | _CHROME_BLOCKS | _CONTROLS}

@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from stockflow.llm.html_pages import HEADINGS, TEXT, Block
 from stockflow.llm.wrappers import GROUP, Term
 
-# A text is part of the template once it has been the same on this many pages.
+# A text is part of the template once it has been the same on this many pages, and on most of
+# its host's. What fewer pages share may just be an article that was published several times.
 TEMPLATE_PAGES = 3
 
 # A slot is a menu if more than this share of its text is links.
@@ -19,8 +20,16 @@ _LAYOUT = frozenset("article center div form main section table tbody td tr".spl
 
 def main_text(page: Block, terms: Term) -> str:
     """The texts of the article's slots, in page order, one block a line."""
+    for term in terms.walk():
+        if 2 * term.pages <= terms.pages:
+            term.constant = 0
     _clear_suspects(terms)
     region = _region(terms)
+    if region.hint == "article":
+        # HTML uses articles within an article for reader comments.
+        for term in region.walk():
+            if term.hint == "article" and term is not region:
+                term.hint = "chrome"
     slots = list(_content(region, spare_template=False))
     if all(slot.constant for slot in slots):
         # Nothing here is known to vary, so these pages are copies of one article.
@@ -47,11 +56,11 @@ def _visible(term: Term, hidden: tuple[str, ...] = ("chrome", "suspect")) -> Ite
 
 
 def _clear_suspects(term: Term) -> None:
-    """A form or a ``with-sidebar`` that encloses the article is layout, whatever its name."""
+    """A form or a ``sidebar-layout`` that encloses the article is layout, whatever its name."""
     if term.hint == "suspect":
         inside = list(_visible(term, hidden=("chrome",)))
-        tags = {each.tag for each in inside if each.repeated or each.tag == "h1"}
-        if not ({"h1", "p"} <= tags or any(each.hint == "main" for each in inside)):
+        has_body = any(one.tag == "article" or one.tag == "p" and one.repeated for one in inside)
+        if not any(each.hint == "main" or has_body and each.tag == "h1" for each in inside):
             return
         term.hint = "article" if term.tag == "article" else ""
     for child in term.children:
@@ -122,7 +131,12 @@ def _content(
         within = "heading"
     elif term.tag == "p":
         within = "body" if term.repeated else "paragraph"
-    for child in term.children:
-        # An article's own headline stays, even if all pages of the host share it.
-        spared = spare_template or term.hint == "article" and child.tag == "h1"
-        yield from _content(child, spared, in_header or term.hint == "header", within)
+    in_header |= term.hint == "header"
+    leads_into_text = False
+    for child in reversed(term.children):
+        # An article's headline, and a subheading over its text, stay even if all pages share them.
+        spared = term.hint == "article" if child.tag == "h1" else leads_into_text
+        spared = spare_template or spared and child.tag in HEADINGS
+        slots = list(_content(child, spared, in_header, within))
+        leads_into_text = bool(slots)
+        yield from slots

@@ -22,7 +22,7 @@ LAYOUTS = {
     "bare": f"<div>{MENU}</div><div><h1>{{title}}</h1><div>Sign up for our letter</div>{{body}}"
     f"{MENU}</div><div>{{other}}</div><div>Example Press, since 1900</div>",
     "table": f"<table><tr><td>{MENU}<td><h1>{{title}}</h1>{{body}}<td><div>{{other}}</div></table>",
-    "named": '<form><div class="page with-sidebar"><div id="header"><h1>Site</h1></div>'
+    "named": '<form><div class="page sidebar-layout"><div id="header"><h1>Site</h1></div>'
     '<div class="cookieNotice">{other}</div><div class="post post-{number}"><h1>{title}</h1>'
     '<div class="entry">{body}<div class="ad-slot">{other}</div></div></div>'
     '<div id="comments"><p>{long}</p><p>{other}</p></div></div></form>',
@@ -82,18 +82,27 @@ def test_copies_of_one_page_are_not_mistaken_for_a_template():
     assert extracted(*[page] * 5) == "Title\nOnly paragraph"
 
 
+def test_a_republished_quotation_and_a_shared_subheading_stay():
+    page = "<article><h2>Summary</h2><p>{}</p>{}<h3>Comments</h3><article>Nice!</article></article>"
+    copies = [page.format("copy", "<blockquote>Quote</blockquote>")] * 3
+    others = [page.format(number, "") for number in range(4)]
+    assert extracted(*copies, *others) == "Summary\ncopy\nQuote"
+
+
 @pytest.mark.parametrize(
     "inner, text",
     [
         ("<p>a &amp;amp; &lt;b&gt; &#233;&#xE9;&nbsp;z", "a &amp; <b> éé\xa0z"),
+        (f"<p>&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
         ("<p> a \n\t b<b>c</b> <i> d </i></p><P>e<br>f<p><b>g<br><p>h", "a bc d\ne\nf\ng\nh"),
         ('<script>x="</p><p>no"</script><!-- <p>no --><p title="a>b">1 < 2<style>p{}', "1 < 2"),
         ("<p>a<button>Buy <b>now</b></button> b<p hidden>no<p><a href=x>link</a>", "a b\nlink"),
         ("a<h2>b</h2><p>c<h2>d</h2><p>e<ul><li>f<li>g</ul>h</div>", "a\nb\nc\nd\ne\nf\ng\nh"),
+        ('<div class="tag-cookies"><p>a <span class="ad">Buy</span>b</div>', "a b"),
         ("<p>same<p>same<p>other<p>same", "same\nsame\nother\nsame"),
         ("<div>a" * 3000 + "</div>b" * 3000, "\n".join("a" * 3000 + "b" * 3000)),
     ],
-    ids=["references", "blocks", "raw text", "controls", "mixed", "repeats", "deep"],
+    ids="references digits blocks raw controls mixed classes repeats deep".split(),
 )
 def test_text_is_decoded_and_joined_by_block(inner, text):
     assert extracted(f"<title>no</title><article>{inner}").split("\n") == text.split("\n")
