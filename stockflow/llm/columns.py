@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +24,6 @@ def word_count() -> Column:
     return F.size(words(text_or_empty())).cast("long")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once per row.
-
-    An expression named inside a lambda would otherwise be computed again for every element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def quoted(name: str) -> Column:
     """The column of exactly this name, which may hold dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.columns import let, word_count
+from stockflow.functions.values import let
+from stockflow.llm.columns import word_count
 from stockflow.llm.lottery import draw_lots
 from stockflow.operators.skew import join_null_safe
 from stockflow.sources.scratch import materialize

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.columns import WORD, let, text_or_empty, words
+from stockflow.functions.values import let
+from stockflow.llm.columns import WORD, text_or_empty, words
 from stockflow.operators.skew import join_null_safe
 from stockflow.sources.scratch import materialize
 

@@ -72,7 +72,8 @@ def test_the_plan_does_not_grow_with_the_counts():
 
 def test_encoding_distinct_words_gives_the_tokenizers_own_ids():
     parts = [
-        *"the THE É é ß İ Σ ς ǅ 日本 한 's 'S 't n't ' . !? < = 1 ½ - _ @ ` <|endoftext|>".split(),
+        *"the THE É é ß İ Σ ς ǅ 日本 한".split(),
+        *"'s 'S 't n't ' . !? < = 1 ½ - _ @ ` <|endoftext|>".split(),
         *["<|ENDOFTEXT|>", " ", " ", " ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\x00"],
         # Combining marks, letters that normalising splits or joins, odd spaces and an emoji.
         *map(chr, [0x301, 0x338, 0x958, 0x1100, 0x1161, 0x2003, 0x200B, 0x1F600]),
