@@ -80,7 +80,7 @@ def fit(
     feature_count: int,
     updates: int = 300,
     batch: int = 256,
-    dropout: float = 0.25,
+    dropout: float = 0.5,
     seed: int = 0,
 ) -> Crf:
     """Maximise the likelihood of ``tags[chain, token]`` given ``features[kind, chain, token]``.
@@ -89,7 +89,9 @@ def fit(
     0, so that the model learns to recognise a span from any part of the evidence.
     """
     random = np.random.default_rng(seed)
-    model = Crf(np.zeros((len(TAGS), feature_count), np.float32), np.zeros((len(TAGS), len(TAGS))))
+    seen = np.union1d(0, features)
+    features = np.searchsorted(seen, features)
+    model = Crf(np.zeros((len(TAGS), len(seen)), np.float32), np.zeros((len(TAGS), len(TAGS))))
     model.steps[OUTSIDE, INSIDE] = _BARRED
     squares = [np.ones_like(part) for part in model]
     for _ in range(updates):
@@ -101,7 +103,9 @@ def fit(
             square += slope * slope
             part += 0.5 * slope / np.sqrt(square)
         model.weights[:, 0] = 0
-    return model
+    weights = np.zeros((len(TAGS), feature_count), np.float32)
+    weights[:, seen] = model.weights
+    return Crf(weights, model.steps)
 
 
 def gradient(model: Crf, features: np.ndarray, tags: np.ndarray) -> Crf:

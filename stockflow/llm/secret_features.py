@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Every kind of feature has a block of this many numbers; block 0 is left for hidden features.
-_BLOCK_BITS = 14
+_BLOCK_BITS = 16
 _KINDS = 9
 FEATURE_COUNT = (_KINDS + 1) << _BLOCK_BITS
 
@@ -87,7 +87,8 @@ def tokenize(texts: list[bytes]) -> Tokens:
 
     kinds = [
         mix * 16 + band,
-        ((mix & _DIGIT) > 0) * 16 + band,
+        # A coarser shape, through which what is learned carries over to unseen kinds of key.
+        ((mix & _DIGIT) > 0) * 4 + np.minimum((end - start) // 5, 3),
         _hashed(leading & _LEADING_BYTES[4]),
         gap_before,
         gap_after,

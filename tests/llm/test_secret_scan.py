@@ -103,6 +103,12 @@ def test_the_tagger_finds_secrets_that_no_pattern_does(tagger):
     assert len(set(found) & set(secrets)) >= 45
 
 
+def test_the_tagger_finds_unseen_kinds_of_key_without_any_lead_in(tagger):
+    keys = [f"{made_up(n, MIXED, 22 + n)}7" for n in range(30)]
+    texts = [f"{prose(n, 20)} {key} {prose(n + 50, 20)}".encode() for n, key in enumerate(keys)]
+    assert sum(map(bool, tagged_spans(tagger, texts))) >= 27
+
+
 def test_the_tagger_leaves_clean_texts_alone(tagger):
     texts = [f"{prose(n, 200)} call 555-0199 in 1999".encode() for n in range(5000, 5100)]
     assert not any(tagged_spans(tagger, texts))
