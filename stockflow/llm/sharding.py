@@ -18,9 +18,10 @@ from stockflow.llm.lottery import draw_lots, sum_before
 from stockflow.operators.skew import spread
 from stockflow.sources.scratch import materialize
 
-BUCKET_BYTES = 8 << 20
+# A bucket is also the least that goes into one file, so it should not be much smaller.
+BUCKET_BYTES = 64 << 20
 # What a record takes in memory besides its text.
-_RECORD_BYTES = 128
+_RECORD_BYTES = 256
 # Small inputs get this many buckets all the same, so that they keep a cluster evenly busy.
 _LEAST_BUCKETS = 1024
 
