@@ -31,7 +31,11 @@ def table_sizes(tables: Snapshot, names: Iterable[str] = TABLES) -> dict[str, in
 def close_delivery(draft: Draft, delivery_no: int, loads: Sequence[Load]) -> Snapshot:
     """Repair the loaded draft, log the delivery and make all its changes visible together."""
     unrepaired = {folder for table in TABLES for folder in draft.folders(table)}
-    repair = backfill_dimensions(draft, delivery_no)
+    repair, _ = together(
+        draft.spark,
+        lambda: backfill_dimensions(draft, delivery_no),
+        lambda: _folder_sizes(draft, unrepaired),
+    )
     together(
         draft.spark,
         lambda: record_violations(draft, repair),

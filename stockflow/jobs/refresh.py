@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from stockflow.operators.frames import local_frame, union_all
 from stockflow.schema import EXTRACTS, HISTORY_TABLES, MATERIAL_USERS, SNAPSHOT_TABLES, file_of
 from stockflow.session import in_parallel, together
 from stockflow.sources.archive import Archive
-from stockflow.sources.deliveries import fingerprint, present_extracts, read_extract
+from stockflow.sources.deliveries import Delivery, fingerprint, present_extracts, read_extract
 from stockflow.sources.warehouse import Draft, Snapshot, Warehouse, open_tables, scratch_warehouse
 
 _log = logging.getLogger(__name__)
@@ -36,6 +37,7 @@ def refresh(
     delivery_no: int,
     root: str,
     guard_snapshots: bool = False,
+    staged: Delivery | None = None,
 ) -> Snapshot:
     """Apply the delivery in ``extract_dir`` to the warehouse at ``root``, exactly once.
 
@@ -43,19 +45,45 @@ def refresh(
     it is there. After a crash, call this again: finished tables are not loaded twice. A delivery
     whose number has been applied before changes nothing. With ``guard_snapshots``, an
     :class:`UnreadableSnapshot` refuses the delivery, which can then be corrected and sent again.
+    ``staged`` may hold extracts of this delivery that have been read already.
     """
     warehouse = Warehouse(spark, root)
     draft = warehouse.draft()
     if delivery_no in draft.manifest.deliveries:
         _log.info("delivery %d has been applied before; nothing to do", delivery_no)
         return warehouse.snapshot()
-    loads = load_resumably(draft, extract_dir, delivery_no, files_to_apply(draft, delivery_no))
+    file_names = files_to_apply(draft, delivery_no)
+    loads = load_resumably(draft, extract_dir, delivery_no, file_names, staged=staged)
     unread = (load.table for load in loads if load.rejected and not load.loaded)
     if guard_snapshots and (erased := sorted(set(unread).intersection(SNAPSHOT_TABLES))):
         raise UnreadableSnapshot(f"no sound line in {', '.join(map(file_of, erased))}")
     return close_delivery(draft, delivery_no, loads)
 
 
+def refresh_in_turn(spark: SparkSession, extract_dirs: Mapping[int, str], root: str) -> Snapshot:
+    """Work off a backlog of deliveries by number, reading each while the one before is applied."""
+    warehouse = Warehouse(spark, root)
+    waiting = sorted(set(extract_dirs) - set(warehouse.snapshot().manifest.deliveries))
+
+    def stage(number: int | None) -> Delivery:
+        if number is None:
+            return {}
+        present = present_extracts(spark, extract_dirs[number], REFRESHED_FILES)
+        return in_parallel(spark, partial(_stage, spark, extract_dirs[number], number), present)
+
+    staged: Delivery = {}
+    for number, following in pairwise([*waiting, None]):
+        apply = partial(refresh, spark, extract_dirs[number], number, root, staged=staged)
+        _, staged = together(spark, apply, partial(stage, following))
+    return warehouse.snapshot()
+
+
+def _stage(spark: SparkSession, extract_dir: str, delivery_no: int, name: str) -> DataFrame:
+    # Only its key can get a sound line rejected, and movements bring none.
+    keyed = not EXTRACTS[name].has_serial_key
+    return read_extract(spark, extract_dir, delivery_no, name, text_if_sound=keyed)
+
+
 def files_to_apply(tables: Snapshot, delivery_no: int) -> list[str]:
     """A delivery that comes late still adds to the histories, but displaces no newer snapshot."""
     newest = tables.manifest.newest_delivery
@@ -69,6 +97,7 @@ def load_resumably(
     delivery_no: int,
     file_names: Sequence[str] = REFRESHED_FILES,
     kind: str = "delivery",
+    staged: Delivery | None = None,
 ) -> list[Load]:
     """Load extracts side by side, leaving a receipt for each so that a later attempt can skip it.
 
@@ -84,9 +113,7 @@ def load_resumably(
             load = Load(**root.read_json(receipt))
             draft.manifest.folders.update(load.datasets)
         else:
-            # Only a key can get a sound line rejected, and movements bring none.
-            keyed = not EXTRACTS[name].has_serial_key
-            lines = read_extract(spark, extract_dir, delivery_no, name, text_if_sound=keyed)
+            lines = (staged or {}).get(name) or _stage(spark, extract_dir, delivery_no, name)
             load = load_extract(draft, name, lines)
             root.create_json(receipt, asdict(load))
         return load
@@ -109,9 +136,7 @@ def prepare_rehearsal(
 def run_periodic_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the archived deliveries in turn and report what each did to each table."""
     warehouse, folders = prepare_rehearsal(spark, data_dir)
-    for number, folder in folders.items():
-        refresh(spark, folder, number, warehouse.root.path)
-    return load_log(warehouse.snapshot())
+    return load_log(refresh_in_turn(spark, folders, warehouse.root.path))
 
 
 def run_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockflow.jobs.loading import replace_load, seed_dimension
 from stockflow.jobs.worklist import export_worklist
 from stockflow.operators.frames import count_rows, local_frame
-from stockflow.operators.keys import orphan_keys
+from stockflow.operators.keys import orphan_keys, union_keys
 from stockflow.plans import integrity
 from stockflow.plans.admission import BACKFILLED
 from stockflow.plans.views import missing_materials
@@ -75,15 +75,16 @@ def backfill_materials(draft: Draft, missing: DataFrame | None = None) -> DataFr
     return _insert(draft, "zmm001", missing.dropna(), **TABLES["zmm001"].placeholder)
 
 
-def backfill_similarity_groups(draft: Draft) -> DataFrame:
-    """Make every material without a group of similar materials a group of its own."""
-    return insert_missing(draft, "picps", draft["zmm001"], pic_number=F.col("material_id"))
+def backfill_similarity_groups(draft: Draft, materials: DataFrame | None = None) -> DataFrame:
+    """Make every material, by default of the master, that has no group a group of its own."""
+    materials = draft["zmm001"] if materials is None else materials
+    return insert_missing(draft, "picps", materials, pic_number=F.col("material_id"))
 
 
-def backfill_categories(draft: Draft) -> DataFrame:
-    """Give every material without a category the default one."""
-    master = draft["zmm001"]
-    return insert_missing(draft, "monos_categories", master, monos_category=DEFAULT_CATEGORY)
+def backfill_categories(draft: Draft, materials: DataFrame | None = None) -> DataFrame:
+    """Give every material, by default of the master, that has no category the default one."""
+    materials = draft["zmm001"] if materials is None else materials
+    return insert_missing(draft, "monos_categories", materials, monos_category=DEFAULT_CATEGORY)
 
 
 def backfill_valuations(draft: Draft) -> DataFrame:
@@ -96,18 +97,21 @@ def backfill_planning(draft: Draft) -> DataFrame:
     return insert_missing(draft, "zmrp", draft["mb52"])
 
 
-def backfill_from_master(draft: Draft) -> dict[str, DataFrame]:
-    """Give all materials of the master a similarity group and a category."""
+def backfill_from_master(draft: Draft, materials: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Give all materials, by default of the master, a similarity group and a category."""
     backfills = {"picps": backfill_similarity_groups, "monos_categories": backfill_categories}
-    return in_parallel(draft.spark, lambda table: backfills[table](draft), backfills)
+    return in_parallel(draft.spark, lambda table: backfills[table](draft, materials), backfills)
 
 
-def report_and_backfill_materials(draft: Draft, delivery_no: int | None = None) -> DataFrame:
+def report_and_backfill_materials(
+    draft: Draft, delivery_no: int | None = None, missing: DataFrame | None = None
+) -> DataFrame:
     """Write the worklist and only then backfill, since a placeholder hides what is missing.
 
     Between deliveries, the last worklist stays current unless more materials are missing.
     """
-    missing = materialize(missing_materials(unrepaired(draft)).dropna())
+    if missing is None:
+        missing = materialize(missing_materials(unrepaired(draft)).dropna())
     if delivery_no is not None or not missing.isEmpty():
         export_worklist(draft, missing, delivery_no)
     return backfill_materials(draft, missing)
@@ -116,23 +120,25 @@ def report_and_backfill_materials(draft: Draft, delivery_no: int | None = None)
 def backfill_dimensions(draft: Draft, delivery_no: int | None = None) -> Repair:
     """Check all foreign keys, export the worklist and backfill five tables.
 
-    The check also tells which valuations and planning rows are lacking, which spares a second
-    join of the two largest keyed tables.
+    The check also tells which materials, valuations and planning rows are lacking, so the facts
+    are scanned once and the backfills can all run side by side.
     """
-    before, added = draft.freeze(), {}
-
-    def mend_materials() -> None:
-        added["zmm001"] = report_and_backfill_materials(draft, delivery_no)
-        added.update(backfill_from_master(draft))
-
-    def check_and_mend_the_rest() -> DataFrame:
-        found = materialize(_all_violations(before))
-        for table in ("sp99", "zmrp"):
-            added[table] = _insert(draft, table, integrity.wanted_keys(found, table))
-        return found
-
-    found, _ = together(draft.spark, check_and_mend_the_rest, mend_materials)
-    return Repair(found, added)
+    before, key = draft.freeze(), ["material_id"]
+    # Planning rows use materials too, although no constraint ties them to the master.
+    found, only_planned = together(
+        draft.spark,
+        lambda: materialize(_all_violations(before)),
+        lambda: materialize(orphan_keys(before["zmrp"], before["zmm001"], key).dropna()),
+    )
+    missing = union_keys([integrity.wanted_keys(found, "zmm001"), only_planned], key)
+    master, valuations, planning, grouped = together(
+        draft.spark,
+        lambda: report_and_backfill_materials(draft, delivery_no, missing),
+        lambda: _insert(draft, "sp99", integrity.wanted_keys(found, "sp99")),
+        lambda: _insert(draft, "zmrp", integrity.wanted_keys(found, "zmrp")),
+        lambda: backfill_from_master(draft, before["zmm001"].select(key).union(missing)),
+    )
+    return Repair(found, {"zmm001": master, "sp99": valuations, "zmrp": planning, **grouped})
 
 
 def _all_violations(tables: Snapshot) -> DataFrame:

@@ -6,7 +6,7 @@ from stockflow.jobs.loading import append_load
 from stockflow.jobs.repair import complete_scratch_warehouse, repair_integrity, stored_violations
 from stockflow.plans import views
 from stockflow.plans.integrity import check_foreign_keys, describe_violations
-from stockflow.schema import TABLES, file_of
+from stockflow.schema import MONTHLY_TABLES, TABLES, file_of
 from stockflow.sources.archive import Archive
 from stockflow.sources.warehouse import open_tables, scratch_warehouse
 from tests.comparing import assert_matches_spec, assert_rows
@@ -53,6 +53,9 @@ def test_appending_the_same_lines_again_changes_nothing(stored, table):
 def test_history_files_are_in_date_order(spark, stored, table):
     lines = Archive.beside(stored).first().parsed(file_of(table))
     load = append_load(scratch_warehouse(stored).draft(), table, lines)
-    for file in spark.read.parquet(*load.loaded).inputFiles():
-        dates = spark.read.parquet(file).select(TABLES[table].period).dropna().collect()
-        assert len(set(dates)) > 1 and dates == sorted(dates)
+    files = map(spark.read.parquet, spark.read.parquet(*load.loaded).inputFiles())
+    dated = sorted(file.select(TABLES[table].period).dropna().collect() for file in files)
+    if table in MONTHLY_TABLES:
+        [newest_month] = set(dated.pop())
+        assert all(max(dates) < newest_month for dates in dated)
+    assert dated and all(len(set(dates)) > 1 and dates == sorted(dates) for dates in dated)
