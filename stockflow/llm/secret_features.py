@@ -8,7 +8,7 @@ import numpy as np
 
 # Every kind of feature has a block of this many numbers; block 0 is left for hidden features.
 _BLOCK_BITS = 16
-_KINDS = 9
+_KINDS = 10
 FEATURE_COUNT = (_KINDS + 1) << _BLOCK_BITS
 
 # Classes of byte, one bit each. Tokens are runs of the first six; gaps consist of the others.
@@ -79,6 +79,7 @@ def tokenize(texts: list[bytes]) -> Tokens:
     gap_after[lasts] = 0
     gap_before = neighbour(gap_after, 1)
     band = _LENGTH_BAND.take(end - start, mode="clip")
+    rough_length = np.minimum((end - start) // 6, 2)
     eight_bytes = np.ndarray(len(stream) - 7, "<u8", stream, strides=1)
     leading = eight_bytes[start] & _LEADING_BYTES.take(end - start, mode="clip")
     word = _hashed(leading | np.uint64(0x2020202020202020))
@@ -87,8 +88,9 @@ def tokenize(texts: list[bytes]) -> Tokens:
 
     kinds = [
         mix * 16 + band,
-        # A coarser shape, through which what is learned carries over to unseen kinds of key.
-        ((mix & _DIGIT) > 0) * 4 + np.minimum((end - start) // 5, 3),
+        # Coarser shapes, through which what is learned carries over to unseen kinds of key.
+        mix * 4 + rough_length,
+        ((mix & _DIGIT) > 0) * 4 + rough_length,
         _hashed(leading & _LEADING_BYTES[4]),
         gap_before,
         gap_after,
