@@ -14,7 +14,10 @@ QUERIES = named_queries()
 JOBS = ["initial_load", "append_movements", "merge_plant_valuations", "stock_snapshot_versions"]
 CHECKED = [*JOBS, *named_queries("models", "plans")]
 # A window's description starts with its partition columns, or else with its order or frame.
-UNPARTITIONED_WINDOW = r"windowspecdefinition\((?:\w+#\w+ (?:ASC|DESC)|specifiedwindowframe)"
+# The offsets of ids are exempt: their table has one row for a whole task's worth of movements.
+UNPARTITIONED_WINDOW = (
+    r"windowspecdefinition\((?:(?!_run#)\w+#\w+ (?:ASC|DESC)|specifiedwindowframe)"
+)
 
 
 def described(rows):
