@@ -37,16 +37,17 @@ class Lottery:
         """
         tasks = self.ledger.count() // task_rows(self.ledger.sparkSession)
         bits = max(_LEAST_CELL_BITS, (8 * tasks).bit_length())
-        cell = F.struct(key, F.shiftright("draw", 64 - bits).alias("range")).alias("cell")
+        leading = F.shiftright("draw", 64 - bits).alias("range")
+        # One plain column, so that the join and the window can share a partitioning.
+        cell = F.to_json(F.struct("range", key)).alias("cell")
 
-        cells = self.ledger.groupBy(cell).agg(F.sum(value).alias(value))
-        carried = sum_before(value, f"cell.{key}", "cell.range").alias("carried")
-        carries = cells.select("cell", f"cell.{key}", carried)
+        cells = self.ledger.groupBy(key, leading).agg(F.sum(value).alias(value))
+        carries = cells.select(cell, key, sum_before(value, key, "range").alias("carried"))
         if facts is not None:
             carries = join_null_safe(carries, facts, [key])
-        placed = self.rows.select("*", cell).join(carries.drop(key), "cell")
+        placed = self.rows.select("*", leading).select("*", cell).join(carries.drop(key), "cell")
         before = F.col("carried") + sum_before(value, "cell", "draw")
-        return placed.withColumn("before", before).drop("cell", "carried")
+        return placed.withColumn("before", before).drop("range", "cell", "carried")
 
 
 def draw_lots(records: DataFrame, seed: int, **measures: Column) -> Lottery:

@@ -78,6 +78,13 @@ def test_the_stream_follows_the_schedules_at_every_time(spark):
         assert given["s3"] == 0
 
 
+def test_the_texts_are_shuffled_once_before_they_are_sorted(odd_docs, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stream = mix(odd_docs, queries.annealing_schedules(odd_docs))
+    plan = stream._jdf.queryExecution().executedPlan().toString()
+    assert plan[: plan.index("FileScan")].count("Exchange hashpartitioning") == 1
+
+
 def test_a_source_cannot_have_two_schedules(spark, odd_docs):
     twice = schedules(spark, web=[1.0]).union(schedules(spark, web=[2.0]))
     with pytest.raises(ValueError, match="more than one schedule"):
