@@ -110,6 +110,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         bits = np.concatenate([model.code_lengths(some) for some in bundles(utf8_texts(texts))])
+        pa.default_memory_pool().release_unused()
         scores = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
         best = pa.array(languages).take(bits.argmin(axis=1))
         return pa.StructArray.from_arrays([best, pa.array(scores)], ["lang", "score"])

@@ -61,6 +61,8 @@ def tokenize_into_pieces(
             doc_ids = iter(batch["doc_id"].to_pylist())
             for documents in bundles(ended):
                 yield _pieces(zip(documents, doc_ids, strict=False), capacity)
+            # The worker is reused, and would otherwise hold on to the batch's word tables.
+            pa.default_memory_pool().release_unused()
 
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
     return docs.select(doc_id, text_or_empty().alias("text")).mapInArrow(cut, _PIECES)
