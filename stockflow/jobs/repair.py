@@ -9,18 +9,26 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.jobs.loading import replace_load, seed_dimension
 from stockflow.jobs.worklist import export_worklist
-from stockflow.operators.frames import count_rows, local_frame
-from stockflow.operators.keys import orphan_keys, union_keys
+from stockflow.operators.frames import count_rows, local_frame, union_all
+from stockflow.operators.keys import orphan_keys
 from stockflow.plans import integrity
 from stockflow.plans.admission import BACKFILLED
 from stockflow.plans.views import missing_materials
-from stockflow.schema import DEFAULT_CATEGORY, FOREIGN_KEYS, TABLES, file_of
+from stockflow.schema import (
+    DEFAULT_CATEGORY,
+    FOREIGN_KEYS,
+    SEEDED_TABLES,
+    TABLES,
+    ForeignKey,
+    file_of,
+)
 from stockflow.session import in_parallel, together
 from stockflow.sources.archive import Archive
 from stockflow.sources.scratch import materialize, scratch_path
@@ -40,6 +48,8 @@ Backfill = Callable[[Draft], DataFrame]
 
 _JOB = "repair"
 _APPENDED_CHILDREN = ["mb51", "mcba"]
+# No constraint demands it, but a material that is only planned needs a master record too.
+_PLANNED_MATERIALS = ForeignKey("zmrp", "zmm001", ["material_id"])
 
 
 @dataclass(frozen=True)
@@ -121,32 +131,47 @@ def backfill_dimensions(draft: Draft, delivery_no: int | None = None) -> Repair:
     """Check all foreign keys, export the worklist and backfill five tables.
 
     The check also tells which materials, valuations and planning rows are lacking, so the facts
-    are scanned once and the backfills can all run side by side.
+    are scanned once. Each of those parents is checked and mended beside the others.
     """
-    before, key = draft.freeze(), ["material_id"]
-    # Planning rows use materials too, although no constraint ties them to the master.
-    found, only_planned = together(
-        draft.spark,
-        lambda: materialize(_all_violations(before)),
-        lambda: materialize(orphan_keys(before["zmrp"], before["zmm001"], key).dropna()),
-    )
-    missing = union_keys([integrity.wanted_keys(found, "zmm001"), only_planned], key)
-    master, valuations, planning, grouped = together(
-        draft.spark,
-        lambda: report_and_backfill_materials(draft, delivery_no, missing),
-        lambda: _insert(draft, "sp99", integrity.wanted_keys(found, "sp99")),
-        lambda: _insert(draft, "zmrp", integrity.wanted_keys(found, "zmrp")),
-        lambda: backfill_from_master(draft, before["zmm001"].select(key).union(missing)),
-    )
-    return Repair(found, {"zmm001": master, "sp99": valuations, "zmrp": planning, **grouped})
-
-
-def _all_violations(tables: Snapshot) -> DataFrame:
+    before, added = draft.freeze(), {}
+
+    def check(*parents: str) -> DataFrame:
+        constraints = [key for key in (*FOREIGN_KEYS, _PLANNED_MATERIALS) if key.parent in parents]
+        return materialize(_violations(before, constraints))
+
+    def mend_materials() -> DataFrame:
+        found = check("zmm001")
+        wanted = found.select(F.col("key")[0].alias("material_id"))
+        materials = before["zmm001"].select("material_id").union(wanted)
+        added["zmm001"], grouped = together(
+            draft.spark,
+            lambda: report_and_backfill_materials(draft, delivery_no, wanted.distinct()),
+            lambda: backfill_from_master(draft, materials),
+        )
+        added.update(grouped)
+        return found.where(F.col("constraint_name") != _PLANNED_MATERIALS.name)
+
+    def mend(table: str) -> DataFrame:
+        found = check(table)
+        added[table] = _insert(draft, table, integrity.wanted_keys(found, table))
+        return found
+
+    others = set(TABLES) - {"zmm001", "sp99", "zmrp"}
+    steps = mend_materials, partial(mend, "sp99"), partial(mend, "zmrp"), partial(check, *others)
+    return Repair(union_all(together(draft.spark, *steps)), dict(sorted(added.items())))
+
+
+def _violations(tables: Snapshot, constraints: list[ForeignKey]) -> DataFrame:
     """Only new history is checked. Its parents never lose keys, so the older findings stand."""
-    found = integrity.foreign_key_violations(tables, children=unrepaired(tables))
-    if not tables.has_seen(_JOB):
+    found = integrity.foreign_key_violations(tables, unrepaired(tables), constraints)
+    of_history = [
+        key.name
+        for key in constraints
+        if key.child in _APPENDED_CHILDREN and key.parent in SEEDED_TABLES
+    ]
+    # Of a parent that is backfilled, an earlier repair has left no findings.
+    if not (of_history and tables.has_seen(_JOB)):
         return found
-    of_history = [key.name for key in FOREIGN_KEYS if key.child in _APPENDED_CHILDREN]
     known = stored_violations(tables).where(F.col("constraint_name").isin(of_history))
     keys = found.unionByName(known).groupBy("constraint_name", "key")
     return keys.agg(F.sum("child_rows").alias("child_rows"))
