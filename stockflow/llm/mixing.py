@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.values import let
 from stockflow.llm.columns import word_count
-from stockflow.llm.lottery import draw_lots
+from stockflow.llm.lottery import Lottery, draw_lots
+from stockflow.operators.ordered import top_per_group
 from stockflow.operators.skew import join_null_safe
 from stockflow.sources.scratch import materialize
 
 MAX_EPOCHS = 3
+# When a source's next document would pass its target, this many in line compete for what is left.
+CLOSING_CHOICES = 256
 _PLAN_COLUMNS = ["size", "source_size", "target", "copies", "positions"]
 
 
@@ -55,11 +58,14 @@ def plan_mix(
     Sources share ``budget_share`` of the corpus's ``size`` (by default in words) by mean weight. No
     ``target`` exceeds ``max_epochs`` times the ``source_size``; the excess goes to the others.
 
-    A source is read in a seeded random order, again and again, and ends at the document boundary
-    nearest to its target, so texts of any length stay whole. A null source is a source like any
-    other, and one without a schedule gives nothing. Null and empty texts have size 0 and no
-    copies. Repeated rows count as documents of their own. The result also has ``doc_id`` and
-    ``source``; other columns only feed the random order. No rows give no rows.
+    A source is read in a seeded random order, again and again. Texts of any length stay whole: one
+    that would pass the target gives way to shorter ones behind it, and the target is missed by at
+    most half the shortest that did not fit.
+
+    A null source is a source like any other, and one without a schedule gives nothing. Null and
+    empty texts have size 0 and no copies. Repeated rows count as documents of their own. The result
+    also has ``doc_id`` and ``source``; other columns only feed the random order. No rows give no
+    rows.
     """
     planned = _planned(docs, schedules, size, budget_share, max_epochs, seed)
     return planned.select("doc_id", "source", *_PLAN_COLUMNS)
@@ -78,14 +84,17 @@ def _planned(
     measured = F.greatest(word_count() if size is None else size, F.lit(0)).cast("long")
     lots = draw_lots(docs, seed, doc_id=F.col("doc_id"), source=F.col("source"), size=measured)
     sizes = lots.ledger.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = _with_targets(_with_demand(sizes, schedules), budget_share, max_epochs)
+    targets = _with_targets(_with_demand(sizes, schedules), budget_share, max_epochs)
+    sources = materialize(_with_closing(targets, lots.ledger))
 
     def middle(epoch: Column) -> Column:
-        """How much its source has given when a copy is half read."""
-        return epoch * F.col("source_size") + F.col("before") + F.col("size") / 2
+        """How much its source has given when a copy is half read; null if it is not taken."""
+        start, own = epoch * F.col("source_size") + F.col("before"), F.col("size")
+        moved_up = F.when(epoch == F.col("last_epoch"), F.try_element_at("closing", "before"))
+        return F.when(start + own <= F.col("target"), start).otherwise(moved_up) + own / 2
 
     middles = F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), middle)
-    wanted = F.filter(middles, lambda given: (given < F.col("target")) & (F.col("size") > 0))
+    wanted = F.filter(middles, lambda given: given.isNotNull() & (F.col("size") > 0))
     positions = F.transform(wanted, lambda given: _time_of_demand(given / F.col("target")))
     placed = lots.with_total_before("source", "size", sources).withColumn("positions", positions)
     return placed.withColumn("copies", F.size("positions"))
@@ -134,6 +143,48 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
         level, exhausted = (budget_share * total - (given or 0)) / open_weight, now_exhausted
 
 
+def _with_closing(sources: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add ``last_epoch``, in which a source reaches its target, and the documents ``closing`` it.
+
+    That is a map from each one's ``before`` to how much the source has given when its turn comes.
+    Only sizes are read for it, and each task passes on just the first in line of every source.
+    """
+    sources = sources.withColumn("last_epoch", F.floor(F.try_divide("target", "source_size")))
+    earlier_epochs = (F.col("last_epoch") * F.col("source_size")).alias("earlier_epochs")
+    sized = ledger.select("source", "size", "draw").where("size > 0")
+    unfitting = (
+        Lottery(sized, sized)
+        .with_total_before("source", "size", sources.select("source", "target", earlier_epochs))
+        .withColumn("start", F.col("earlier_epochs") + F.col("before"))
+        .where("start + size > target")
+    )
+    in_line = top_per_group(unfitting, ["source"], ["before"], CLOSING_CHOICES, "place")
+    line = F.sort_array(F.collect_list(F.struct("before", "size", "start"))).alias("line")
+    lines = in_line.groupBy("source", "target").agg(line)
+    closing = lines.select("source", _close_gap(F.col("line"), F.col("target")).alias("closing"))
+    return join_null_safe(sources, closing, ["source"], "left")
+
+
+def _close_gap(line: Column, target: Column) -> Column:
+    """Take each document in line that fits, then the shortest other if that comes nearer still."""
+
+    def take_if(wanted: Column, state: Column, document: Column) -> Column:
+        turns = F.map_concat(state["turns"], F.create_map(document["before"], state["given"]))
+        taken = F.struct((state["given"] + document["size"]).alias("given"), turns.alias("turns"))
+        return F.when(wanted, taken).otherwise(state)
+
+    def first_fit(state: Column, document: Column) -> Column:
+        return take_if(state["given"] + document["size"] <= target, state, document)
+
+    def round_off(state: Column) -> Column:
+        passed = F.filter(line, lambda one: ~F.map_contains_key(state["turns"], one["before"]))
+        shortest = F.get(passed, F.array_position(passed["size"], F.array_min(passed["size"])) - 1)
+        return take_if(state["given"] + shortest["size"] / 2 < target, state, shortest)["turns"]
+
+    none = F.create_map().cast("map<long, long>").alias("turns")
+    return F.aggregate(line, F.struct(line[0]["start"].alias("given"), none), first_fit, round_off)
+
+
 def _time_of_demand(share: Column) -> Column:
     """When, from 0 to 1, a source has been asked for this share of its target."""
     schedule, demand = F.col("schedule"), F.col("demand")

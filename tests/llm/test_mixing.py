@@ -63,6 +63,25 @@ def test_excess_is_shared_again_and_reruns_agree(spark, limit_task_rows):
     assert again.orderBy("doc_id").collect() == rows
 
 
+def test_even_small_sources_come_close_to_their_targets(spark, sample_dir):
+    mixed = queries.mix_sources(spark, sample_dir)
+    totals = mixed.groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert all(row.taken == pytest.approx(row.target, rel=0.02) for row in totals)
+
+
+@pytest.mark.parametrize(("budget", "long_copies"), [(300, 0), (100_800, 1)])
+def test_a_long_document_gives_way_to_those_behind_it(spark, budget, long_copies):
+    docs = spark.range(101).selectExpr("id AS doc_id", "'web' AS source")
+    size = F.when(F.col("doc_id") == 0, 100_000).otherwise(5)
+    for seed in range(3):
+        planned = plan_mix(docs, schedules(spark, web=[1.0]), size, budget / 100_500, seed=seed)
+        rows = planned.orderBy("doc_id").collect()
+        assert rows[0].copies == long_copies
+        turns = sorted((at * budget, row.size) for row in rows for at in row.positions)
+        middles, sizes = np.array(turns).T
+        assert sizes.sum() == budget and middles == pytest.approx(sizes.cumsum() - sizes / 2)
+
+
 def test_the_stream_follows_the_schedules_at_every_time(spark):
     weights = {"s0": [4.0, 0.0], "s1": [0.0, 0.0, 6.0, 3.0], "s2": [1.0]}
     docs = spark.range(4000).selectExpr("id AS doc_id", "concat('s', id % 4) AS source")
