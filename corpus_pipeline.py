@@ -18,7 +18,7 @@ from stockflow.sources.scratch import materialize
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one of the corpus's languages."""
+    """Keep the documents in one of the corpus's languages; gibberish and unknown scripts go."""
     return keep_identified(docs, queries.language_model(docs))
 
 

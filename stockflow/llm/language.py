@@ -1,4 +1,7 @@
-"""Language identification: the language whose PPM model codes a text in the fewest bits."""
+"""Language identification: the language whose PPM model codes a text in the fewest bits.
+
+Texts are learned and coded with A-Z lower-cased, so that one in capitals keeps its language.
+"""
 
 from __future__ import annotations
 
@@ -18,6 +21,8 @@ from stockflow.operators.frames import local_frame
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
+# A text that even its best model cannot code in fewer bits than it has is in no known language.
+MAX_BITS_PER_BYTE = 8.0
 
 
 @dataclass(frozen=True)
@@ -57,7 +62,7 @@ def fit_languages(
         for batch in batches:
             for lang in batch["lang"].unique():
                 own = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for texts in bundles(utf8_texts(own)):
+                for texts in _folded_bundles(own):
                     for window, _ in ppm.gram_windows(texts, order):
                         grams, counts = np.unique(window, return_counts=True)
                         langs = pa.repeat(lang, len(grams))
@@ -79,6 +84,10 @@ def fit_languages(
     return LanguageModel(order, {lang: tree(lang) for lang in languages})
 
 
+def _folded_bundles(texts: pa.Array) -> Iterator[list[bytes]]:
+    return bundles(map(bytes.lower, utf8_texts(texts)))
+
+
 def _sample(labelled: DataFrame, documents: int) -> DataFrame:
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), "text").dropna(subset="lang")
     sizes = rows.groupBy("lang").count().take(MAX_LANGUAGES + 1)
@@ -96,39 +105,53 @@ def has_letter() -> Column:
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, its probability if all languages were equally likely.
+    """Add ``lang_pred``, its ``score``, and the ``bits_per_byte`` in which it codes the text.
+
+    The score is the language's probability among the known ones, all equally likely beforehand. It
+    is high even for a text in none of them, which shows in its bits per byte instead.
 
     Only the text is looked at, and all of it. A null text, a text without a letter, and any text
-    under a model of no languages get ``und`` and score 0. A tie goes to the first language by name.
-    Every row is judged by itself, repeated or not. Other columns pass through, and ones of these
-    two names are replaced.
+    under a model of no languages get ``und``, score 0 and null bits. A tie goes to the first
+    language by name. Every row is judged by itself, repeated or not. Other columns pass through,
+    and ones of these three names are replaced.
     """
     languages = list(model.trees)
+    unknown = {
+        "lang_pred": F.lit(UNDETERMINED),
+        "score": F.lit(0.0),
+        "bits_per_byte": F.lit(None).cast("double"),
+    }
     if not languages:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns(unknown)
+    names = list(unknown)
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
     def predict(texts: pa.Array) -> pa.Array:
-        bits = np.concatenate([model.code_lengths(some) for some in bundles(utf8_texts(texts))])
+        bits = np.concatenate([model.code_lengths(some) for some in _folded_bundles(texts)])
         pa.default_memory_pool().release_unused()
         scores = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
         best = pa.array(languages).take(bits.argmin(axis=1))
-        return pa.StructArray.from_arrays([best, pa.array(scores)], ["lang", "score"])
+        rates = bits.min(axis=1) / np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), 1)
+        return pa.StructArray.from_arrays([best, pa.array(scores), pa.array(rates)], names)
 
     # Spark would run a deterministic function once more for a filter on its result.
     predicted = docs.withColumn("lang_pred", predict.asNondeterministic()("text"))
-    unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    verdict = F.when(has_letter(), F.col("lang_pred")).otherwise(unknown)
-    return predicted.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
+    verdict = F.when(has_letter(), F.col("lang_pred"))
+    return predicted.withColumns({name: F.coalesce(verdict[name], unknown[name]) for name in names})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose language is identified with at least ``min_score``.
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    max_bits_per_byte: float = MAX_BITS_PER_BYTE,
+) -> DataFrame:
+    """The rows, unchanged, that one known language fits well enough and better than the others.
 
     A model of no languages has no grounds to reject anything but texts without a letter.
     """
     if not model.trees:
         return docs.where(has_letter())
     judged = identify_language(docs.select(F.struct("*").alias("record"), "text"), model)
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    accepted = (F.col("bits_per_byte") <= max_bits_per_byte) & (F.col("score") >= min_score)
     return judged.where(accepted).select("record.*")

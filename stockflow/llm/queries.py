@@ -79,7 +79,8 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, predicted by a model that has not seen those held out."""
     docs = read_table(spark, data_dir)
     predicted = identify_language(docs, language_model(docs))
-    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    verdict = ["lang_pred", "score", "bits_per_byte"]
+    return predicted.select("doc_id", held_out().alias("held_out"), *verdict)
 
 
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

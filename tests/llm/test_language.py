@@ -87,6 +87,21 @@ def test_a_tie_goes_to_the_first_name_and_is_too_unsure_to_keep(spark):
     assert keep_identified(docs, model).isEmpty()
 
 
+def test_unknown_scripts_and_gibberish_go_but_capitals_and_quotations_stay(spark):
+    labelled = [(n, prose(n, 300, lang), lang, "web") for n in range(8) for lang in ("en", "de")]
+    model = fit_languages(documents(spark, labelled))
+    known = [prose(20, 50), prose(21, 50, "de").upper(), prose(22, 50) + " 日本語"]
+    # Both texts are made up for the test.
+    strange = ["съешь ещё этих мягких булок " * 5, "Xq9+Jy7/Qx0=Zj4;Yq2_Kx8" * 5]
+    docs = documents(spark, list(enumerate(known + strange)))
+    rows = identify_language(docs, model).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in rows[:3]] == ["en", "de", "en"]
+    coded = [row.text.encode().lower() for row in rows]
+    rates = model.code_lengths(coded).min(axis=1) / list(map(len, coded))
+    assert [row.bits_per_byte for row in rows] == pytest.approx(rates)
+    assert sorted(row.text for row in keep_identified(docs, model).collect()) == sorted(known)
+
+
 def test_of_the_odd_rows_only_those_without_letters_are_undetermined(odd_docs):
     model = fit_languages(odd_docs)
     rows = identify_language(odd_docs, model).collect()
