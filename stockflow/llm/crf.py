@@ -47,7 +47,9 @@ def viterbi(emissions: np.ndarray, steps: np.ndarray, opens_chain: np.ndarray) -
     lengths = np.diff(firsts, append=len(unsettled))
     best = emissions[:, unsettled].T.astype(np.float64)
     best[firsts] += steps[OUTSIDE]
-    columns = [firsts[lengths > at] + at for at in range(1, lengths.max())]
+    longest_first = firsts[np.argsort(-lengths)]
+    longer_than = len(lengths) - np.cumsum(np.bincount(lengths))
+    columns = [longest_first[: longer_than[at]] + at for at in range(1, lengths.max())]
     for rows in columns:
         best[rows] += (best[rows - 1, :, None] + steps).max(axis=1)
     chosen = (best + steps[:, OUTSIDE]).argmax(axis=1)
