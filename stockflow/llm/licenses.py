@@ -23,6 +23,7 @@ UNKNOWN = "unknown"
 _SENTENCE_END = r"\.(?<!\bv\.)\s|\n[^\n\p{L}\p{N}]*+\n"
 # A tag has its line to itself, with or without a full stop.
 _TAG_LINE = r"(?m)^[^\n\p{L}]*+((?:spdx-license-identifier|licen[cs]e):.*)$"
+_SPDX_TAG = "spdx-license-identifier:"
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -30,9 +31,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     ``sentences`` are the identifiers of the licence sentences in the whole text, in order.
     ``licenses`` are the sorted names of all that match, and ``terms`` is the most restrictive kind
-    among them. Without a licence, ``terms`` is ``unknown`` if an unknown one seems to be named and
-    otherwise ``none``, as for a null or empty text. Repeated rows and null ids each get a row,
-    other columns are ignored, and no rows give no rows.
+    among them, also where an SPDX tag offers a choice. Without a licence, ``terms`` is ``unknown``
+    if an unknown one seems to be named and otherwise ``none``, as for a null or empty text.
+    Repeated rows and null ids each get a row, other columns are ignored, and no rows give no rows.
     """
     verdict = let(sentence_ids(text_or_empty()), _verdict)
     return docs.select("doc_id", F.inline(F.array(verdict)))
@@ -43,7 +44,8 @@ def sentence_ids(text: Column) -> Column:
 
     def of_lowered(lowered: Column) -> Column:
         sentences = F.split(F.regexp_replace(lowered, _TAG_LINE, "\n\n$1\n\n"), _SENTENCE_END)
-        found = F.transform(F.filter(sentences, _has_cue), lambda one: let(_normal(one), _identify))
+        statements = F.flatten(F.transform(F.filter(sentences, _has_cue), _statements))
+        found = F.transform(statements, lambda one: let(_normal(one), _identify))
         return F.when(_has_cue(lowered), F.flatten(found)).otherwise(F.array())
 
     return let(F.lower(text), of_lowered)
@@ -53,6 +55,13 @@ def _has_cue(lowered: Column) -> Column:
     return F.greatest(*(lowered.contains(cue) for cue in catalog.CUES))
 
 
+def _statements(sentence: Column) -> Column:
+    """An SPDX tag as one tag for each licence in its expression; any other sentence as it is."""
+    spelled_out = F.replace(sentence, F.lit("+"), F.lit("-or-later"))
+    tags = F.split(F.regexp_replace(spelled_out, r"\s(?:or|and)\s", f"\n{_SPDX_TAG} "), "\n")
+    return F.when(sentence.rlike(rf"^\s*+{_SPDX_TAG}"), tags).otherwise(F.array(sentence))
+
+
 def _normal(sentence: Column) -> Column:
     spaced = F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
     return F.replace(spaced, F.lit("licence"), F.lit("license"))

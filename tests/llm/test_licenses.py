@@ -31,6 +31,10 @@ CASES = [
     ("Distributed under the GNU Lesser General Public Licence v2.1", ["LGPL-2.1"], "weak_copyleft"),
     ("Released under the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("// SPDX-License-Identifier: MIT\nint main", ["MIT"], "permissive"),
+    ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"], "permissive"),
+    ("x\n# SPDX-License-Identifier: (GPL-2.0+ OR ISC)\ny", ["GPL-2.0-or-later", "ISC"], "copyleft"),
+    ("/* SPDX-License-Identifier: Zlib AND MPL-2.0 */", ["MPL-2.0", "Zlib"], "weak_copyleft"),
+    ("SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1-or-later"], "weak_copyleft"),
     ("No full stop\nLicensed under CC BY-NC-SA 4.0", ["CC-BY-NC-SA-4.0"], "non_commercial"),
     ("Available under a Creative Commons Attribution 3.0 licence.", ["CC-BY-3.0"], "permissive"),
     ("This file is dedicated to the public domain.", ["Public-Domain"], "public_domain"),
