@@ -141,7 +141,7 @@ def unusual_movements(tables: Tables) -> DataFrame:
         F.sqrt(sum(score * score for score in scores.values())).alias("score"),
         F.greatest(*labelled)["name"].alias("reason"),
     )
-    return with_rank(materialize(scored), [F.desc("score"), "movement_id"], "audit_rank")
+    return with_rank(scored, [F.desc("score"), "movement_id"], "audit_rank")
 
 
 def run_unusual_movements(spark: SparkSession, data_dir: str) -> DataFrame:

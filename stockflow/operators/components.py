@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockflow.operators.frames import union_all
 from stockflow.operators.skew import join_summary
 from stockflow.session import task_rows
-from stockflow.sources.scratch import WorkingCopies, materialize
+from stockflow.sources.scratch import WorkingCopies
 
 
 def with_component(members: DataFrame, links: DataFrame, member: str, name: str) -> DataFrame:
@@ -38,18 +38,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     limit = task_rows(edges.sparkSession)
     graphs, labellings = WorkingCopies(), WorkingCopies()
     edges = graphs.advance(_simple_graph(edges))
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, WorkingCopies]] = []
     while edges.count() > limit:
-        merge = _merge_into_neighbours(edges, seed=len(merges))
+        stored = WorkingCopies()
+        merge = stored.advance(_merge_into_neighbours(edges, seed=len(merges)))
         edges = graphs.advance(_simple_graph(_relabel(_relabel(edges, "a", merge), "b", merge)))
-        merges.append(merge)
+        merges.append((merge, stored))
 
     labels = labellings.advance(_label_small_graph(edges))
     graphs.release()
     if not merges:
         return labels
-    for merge in reversed(merges):
+    for merge, stored in reversed(merges):
         labels = labellings.advance(_relabel(merge, "label", labels))
+        stored.release()
     lowest = labels.groupBy("label").agg(F.min("node").alias("lowest"))
     return join_summary(labels, lowest, ["label"]).select("node", F.col("lowest").alias("label"))
 
@@ -68,7 +70,7 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     offers = union_all(
         edges.select(F.col(end).alias("node"), F.least(*draws).alias("offer")) for end in ("a", "b")
     )
-    return materialize(offers.groupBy("node").agg(F.min("offer")["label"].alias("label")))
+    return offers.groupBy("node").agg(F.min("offer")["label"].alias("label"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

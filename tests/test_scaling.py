@@ -4,15 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.functions import exact
+from stockflow.models.anomalies import unusual_movements
 from stockflow.models.lead_time import predict_lead_time
 from stockflow.models.material_groups import suggest_material_group
 from stockflow.operators import kits
+from stockflow.operators.components import connected_components
 from stockflow.plans.demand import material_shortages
 from stockflow.plans.views import VIEWS
 from stockflow.schema import TABLES
 from stockflow.session import TASK_ROWS_SETTING
 from stockflow.sources.files import Folder
-from stockflow.sources.scratch import WorkingCopies, materialize
+from stockflow.sources.scratch import CHECKPOINT_SETTING, WorkingCopies, materialize
 from tests.building import tables
 from tests.measuring import tasks_run
 
@@ -97,6 +99,25 @@ def test_a_chain_of_kits_twice_as_long_writes_twice_the_rows(spark, limit_task_r
     assert len(labellings) == 2 and 1.8 < written[1] / written[0] < 2.3
 
 
+def test_scored_movements_are_written_once(spark):
+    movements = {"movement_id": "id", "material_id": "id % 10", "quantity": "id % 97"}
+    given = generated(spark, "mb51", ROWS, **movements)
+    with tasks_run(spark) as tasks:
+        ranks = [row.audit_rank for row in unusual_movements(given).collect()]
+    assert sorted(ranks) == list(range(1, ROWS + 1))
+    assert ROWS <= sum(task.written for task in tasks) < 1.1 * ROWS
+
+
+def test_connected_components_leave_only_their_labels_in_storage(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_SETTING, str(tmp_path))
+    session.conf.set(TASK_ROWS_SETTING, "100")
+    chain = session.range(300).selectExpr("string(id) AS a", "string(id + 1) AS b")
+    assert dict(connected_components(chain).collect()) == {str(n): "0" for n in range(301)}
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 1
+
+
 def test_a_loop_keeps_only_its_newest_copy(spark):
     copies = WorkingCopies()
     first = copies.advance(spark.range(3))
