@@ -18,7 +18,7 @@ from stockflow.operators.skew import join_null_safe
 from stockflow.sources.scratch import materialize
 
 MAX_EPOCHS = 3
-# When a source's next document would pass its target, this many in line compete for what is left.
+# When a source's next document would pass its target, up to this many in line compete for the rest.
 CLOSING_CHOICES = 256
 _PLAN_COLUMNS = ["size", "source_size", "target", "copies", "positions"]
 
@@ -83,7 +83,9 @@ def _planned(
         raise ValueError("budget_share must not be negative, and max_epochs must be at least 1")
     measured = F.greatest(word_count() if size is None else size, F.lit(0)).cast("long")
     lots = draw_lots(docs, seed, doc_id=F.col("doc_id"), source=F.col("source"), size=measured)
-    sizes = lots.ledger.groupBy("source").agg(F.sum("size").alias("source_size"))
+    reach = F.max("size") + CLOSING_CHOICES * F.avg(F.nullif("size", F.lit(0)))
+    totals = F.sum("size").alias("source_size"), reach.alias("reach")
+    sizes = lots.ledger.groupBy("source").agg(*totals)
     targets = _with_targets(_with_demand(sizes, schedules), budget_share, max_epochs)
     sources = materialize(_with_closing(targets, lots.ledger))
 
@@ -147,16 +149,17 @@ def _with_closing(sources: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add ``last_epoch``, in which a source reaches its target, and the documents ``closing`` it.
 
     That is a map from each one's ``before`` to how much the source has given when its turn comes.
-    Only sizes are read for it, and each task passes on just the first in line of every source.
+    Only the sizes of those within ``reach`` of the target are gathered, however large the source.
     """
     sources = sources.withColumn("last_epoch", F.floor(F.try_divide("target", "source_size")))
     earlier_epochs = (F.col("last_epoch") * F.col("source_size")).alias("earlier_epochs")
     sized = ledger.select("source", "size", "draw").where("size > 0")
+    facts = sources.select("source", "target", "reach", earlier_epochs)
     unfitting = (
         Lottery(sized, sized)
-        .with_total_before("source", "size", sources.select("source", "target", earlier_epochs))
+        .with_total_before("source", "size", facts)
         .withColumn("start", F.col("earlier_epochs") + F.col("before"))
-        .where("start + size > target")
+        .where("start + size > target AND start < target + reach")
     )
     in_line = top_per_group(unfitting, ["source"], ["before"], CLOSING_CHOICES, "place")
     line = F.sort_array(F.collect_list(F.struct("before", "size", "start"))).alias("line")
