@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 Encoder = Callable[[pa.Array], Iterator[np.ndarray]]
 
@@ -25,9 +26,10 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
-# A word's leading letters, if the last stays a letter when normalised and nothing but a digit or
-# ASCII punctuation comes next.
-_STEM = r"(?s)^(?P<stem>\pL*[\p{Ll}A-Z])(?P<rest>[!-@].*|)$"
+# A stem is a word's leading letters, if the last stays a letter when normalised and nothing but
+# these digits and marks come after.
+_STEM = r"^\pL*[\p{Ll}A-Z]$"
+_AFTER_STEM = "!\"#$%&'()*+,-./0123456789:;<=>?@"
 _WORDS_PER_CALL = 256
 _ID_LISTS = pa.list_(pa.uint32())
 
@@ -62,11 +64,16 @@ def word_encoder(definition: str) -> Encoder:
     ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
     ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
+    # Runs of a-z reach the model unchanged, so they can skip the steps before it.
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+
     def one_by_one(parts: list[str]) -> pa.Array:
         return pa.array([_ids(tokenizer, part) for part in parts], _ID_LISTS)
 
     def in_one_call(stems: list[str]) -> pa.Array:
-        ids = np.array(_ids(tokenizer, " ".join(stems)), np.uint32)
+        joined = " ".join(stems)
+        ids = np.array(_ids(bare if joined.isascii() else tokenizer, joined), np.uint32)
         bounds = np.concatenate([[0], np.flatnonzero(ends_word[ids]) + 1])
         # Normalising can break a few letters in two, and then the word ends are no guide.
         if len(bounds) != len(stems) + 1:
@@ -75,10 +82,9 @@ def word_encoder(definition: str) -> Encoder:
 
     def encode(texts: pa.Array) -> Iterator[np.ndarray]:
         bounds, words = _coded_words(texts)
-        parts = pc.extract_regex(words.dictionary, _STEM)
-        stems = _encode_distinct(pc.ascii_lower(pc.struct_field(parts, "stem")), in_one_call)
-        rests = pc.coalesce(pc.struct_field(parts, "rest"), words.dictionary)
-        ids_of_word = _side_by_side(stems, _encode_distinct(rests, one_by_one))
+        stems, rests = _stems_and_rests(words.dictionary)
+        stem_ids = _encode_distinct(pc.ascii_lower(stems), in_one_call)
+        ids_of_word = _side_by_side(stem_ids, _encode_distinct(rests, one_by_one))
         for first, end in pairwise(bounds):
             yield ids_of_word.take(words.indices[first:end]).flatten().to_numpy()
 
@@ -102,13 +108,28 @@ def _coded_words(texts: pa.Array) -> tuple[list[int], pa.DictionaryArray]:
     return words.offsets.to_pylist(), words.values.dictionary_encode()
 
 
+def _stems_and_rests(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word's stem, or null if it has none, and all that is left of the word."""
+    trimmed = pc.ascii_rtrim(words, _AFTER_STEM)
+    stems = pc.if_else(pc.match_substring_regex(trimmed, _STEM), trimmed, None)
+    _, offsets, data = words.cast(pa.large_string()).buffers()
+    cuts = np.frombuffer(offsets, np.int64, len(words) + 1).repeat(2)[:-1]
+    cuts[1::2] += pc.binary_length(stems).fill_null(0).to_numpy()
+    halves = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), data)
+    return stems, halves[1::2]
+
+
 def _encode_distinct(parts: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.Array:
+    """The ids of each part. Those in ASCII are kept together, so that they share their calls."""
     coded = parts.dictionary_encode()
+    order = pc.sort_indices(pc.string_is_ascii(coded.dictionary))
+    distinct = coded.dictionary.take(order)
     encoded = [
-        encode(coded.dictionary[at : at + _WORDS_PER_CALL].to_pylist())
-        for at in range(0, len(coded.dictionary), _WORDS_PER_CALL)
+        encode(distinct[at : at + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist())
+        for at in range(0, len(distinct), _WORDS_PER_CALL)
     ]
-    return pa.chunked_array(encoded, _ID_LISTS).combine_chunks().take(coded.indices)
+    places = pc.sort_indices(order).take(coded.indices)
+    return pa.chunked_array(encoded, _ID_LISTS).combine_chunks().take(places)
 
 
 def _side_by_side(left: pa.Array, right: pa.Array) -> pa.Array:
