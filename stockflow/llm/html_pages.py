@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
 
 TEXT = "#text"
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(script|style|title|textarea|noscript|template|iframe)(?![\w-]).*?(?:</\1\s*>|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(script|style|title|textarea|noscript|noembed|noframes|template|iframe)(?![\w-])
+        .*?(?:</\1(?![\w-])[^>]*(?:>|\Z)|\Z)
       | <(/?)([a-z][\w:-]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)
-      | <[!?][^>]*(?:>|\Z)""",
+      | <[!?/][^>]*(?:>|\Z)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -32,17 +35,21 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _PAGE = frozenset(["html", "head", "body"])
 # Elements, roles, and words in class names and ids, that mark what surrounds an article.
 _CHROME_BLOCKS = frozenset("aside dialog footer menu nav".split())
-_CONTROLS = frozenset("audio button canvas label object select svg video".split())
+_CONTROLS = frozenset("audio button canvas datalist label object select svg video".split())
 _CHROME_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
-_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split()
+)
 _CHROME_WORDS = _ADVERT_WORDS | frozenset(
     "alert aside banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies "
     "copyright discussion foot footer gdpr login masthead menu modal nav navbar navigation "
     "newsletter notice pager pagination popup related replies reply respond responses share "
     "sharing side sidebar signup social subscribe toolbar topbar widget".split()
 )
+# With one of these in its name, a header belongs to the article and not to the site.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class such as "has-sidebar" or "tag-cookies" does not say what the element is.
 _MODIFIERS = ("has-", "with-", "without-", "no-", "tag-", "category-")
 # The open elements that a start tag ends, since their end tags are optional.
@@ -64,7 +71,7 @@ class Block:
     """A block-level element, or with the tag ``#text`` the text between two block boundaries.
 
     ``hint`` is what the markup says of an element: ``chrome`` (never main text), ``suspect`` (named
-    like chrome), ``header``, ``article``, ``main`` or nothing.
+    like chrome), ``header``, ``title`` (an article's own header), ``article``, ``main`` or nothing.
     """
 
     tag: str
@@ -77,7 +84,7 @@ class Block:
 
 def read_page(html: str) -> Block:
     """The blocks of a whole page, without scripts, styles, comments and inline markup."""
-    reader, at = _Reader(), 0
+    reader, at = _Reader(html), 0
     for match in _MARKUP.finditer(html):
         if match.start() > at:
             reader.add_text(html[at : match.start()])
@@ -93,14 +100,29 @@ def read_page(html: str) -> Block:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, html: str) -> None:
         self.path = [Block("body")]
+        self._html = html
         self._open_tags: dict[str, int] = {}
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
         # An inline control or advert that is being skipped, and how deep within it the reader is.
         self._muted_tag, self._muted_depth = "", 0
 
+    @cached_property
+    def _unclosed(self) -> Counter[str]:
+        """By how many each tag's start tags outnumber its end tags in the page."""
+        balance: Counter[str] = Counter()
+        for match in _MARKUP.finditer(self._html):
+            _, closing, tag, attributes = match.groups()
+            if tag and not attributes.endswith("/"):
+                balance[tag.lower()] += -1 if closing else 1
+        return balance
+
+    def _skips_blocks(self) -> bool:
+        """Whether a skipped element takes its blocks along. One that may lack its end does not."""
+        return self._muted_depth > 0 and self._unclosed[self._muted_tag] <= 0
+
     def add_text(self, raw: str) -> None:
         if not self._muted_depth:
             self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
@@ -117,13 +139,17 @@ class _Reader:
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in _PAGE:
-            if tag in ("br", "hr"):
+            if tag in ("br", "hr") and not self._muted_depth:
                 self.end_text()
             return
-        name, hint = _describe(tag, attributes) if attributes else _BARE.get(tag, ("", ""))
-        if tag not in _BLOCKS and tag not in _CHROME_BLOCKS:
+        is_custom = "-" in tag
+        described = attributes or is_custom
+        name, hint = _describe(tag, attributes) if described else _BARE.get(tag, ("", ""))
+        if not (tag in _BLOCKS or tag in _CHROME_BLOCKS or is_custom and hint):
             self._open_inline(tag, hint, attributes)
             return
+        if self._skips_blocks() or is_custom and attributes.endswith("/"):
+            return
         self.end_text()
         self._muted_depth = 0
         while self.path[-1].tag == "p" or self.path[-1].tag in _ENDS.get(tag, ()):
@@ -146,13 +172,14 @@ class _Reader:
             self._muted_depth -= 1
         elif tag in HEADINGS and self.path[-1].tag in HEADINGS:
             tag = self.path[-1].tag
-        if self._open_tags.get(tag):
-            self.end_text()
+        is_open = self._open_tags.get(tag)
+        if not (is_open or tag in ("p", "br")) or self._skips_blocks():
+            return
+        self.end_text()
+        if is_open:
             self._muted_depth, self._in_link = 0, False
             while self._pop() != tag:
                 pass
-        elif tag == "p":
-            self.end_text()
 
     def _push(self, block: Block) -> None:
         self.path[min(len(self.path), _MAX_DEPTH) - 1].children.append(block)
@@ -171,6 +198,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, str]:
     """An element's name, which pages of one template share, and its hint."""
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     names = [*values.get("class", "").split(), *values.get("id", "").split()]
+    if "-" in tag:
+        # A custom element, such as "cookie-notice", says in its tag what others say in a class.
+        names.append(tag)
     name = _SERIAL_NUMBER.sub("", names[0]) if names else ""
     role = values.get("role", "").lower()
     if tag in _CHROME_BLOCKS or tag in _CONTROLS or role in _CHROME_ROLES:
@@ -186,7 +216,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, str]:
     if tag == "form" or not parts.isdisjoint(_CHROME_WORDS):
         return name, "suspect"
     if tag == "header" or "header" in parts:
-        return name, "header"
+        return name, "header" if parts.isdisjoint(_ARTICLE_WORDS) else "title"
     return name, "article" if "article" in (tag, role) else ""
 
 

@@ -15,6 +15,7 @@ TEMPLATE_PAGES = 3
 _MENU_LINK_SHARE = 0.7
 # An unmarked container is entered if it holds this share of its parent's prose.
 _DOMINANT_SHARE = 0.5
+_HEADERS = ("header", "title")
 _LAYOUT = frozenset("article center div form main section table tbody td tr".split())
 
 
@@ -73,7 +74,7 @@ def _is_template(slot: Term) -> bool:
 
 def _prose(term: Term) -> float:
     """The characters outside links that a term's slots hold on an average page."""
-    slots = (each for each in _visible(term, ("chrome", "suspect", "header")) if each.tag == TEXT)
+    slots = (each for each in _visible(term, ("chrome", "suspect", *_HEADERS)) if each.tag == TEXT)
     return sum(
         (slot.chars - slot.link_chars) / slot.pages * (1e-6 if _is_template(slot) else 1)
         for slot in slots
@@ -131,7 +132,7 @@ def _content(
         within = "heading"
     elif term.tag == "p":
         within = "body" if term.repeated else "paragraph"
-    in_header |= term.hint == "header"
+    in_header |= term.hint in _HEADERS
     leads_into_text = False
     for child in reversed(term.children):
         # An article's headline, and a subheading over its text, stay even if all pages share them.

@@ -30,6 +30,11 @@ LAYOUTS = {
     "<h1>{title}</h1><p>{other}</p></header>{body}<aside>{other}</aside><form><label>Mail</label>"
     '</form></article><section><article class="comment"><p>{long}</article></section></main>'
     "<footer>{other}</footer>",
+    "titled": '<div class="site-header"><h1>{other}</h1></div><div><div class="post-header">'
+    '<h1>{title}</h1><p>{other}</p></div><div class="body">{body}</div></div>',
+    "custom": "<sidebar-layout><site-menu>{other}</site-menu><article><h1>{title}</h1><share-bar/>"
+    "{body}<amp-ad><p>{other}</p></amp-ad><comment-list><p>{long}</p></comment-list></article>"
+    "</sidebar-layout><cookie-notice>{other}</cookie-notice>",
 }
 
 
@@ -108,6 +113,34 @@ def test_text_is_decoded_and_joined_by_block(inner, text):
     assert extracted(f"<title>no</title><article>{inner}").split("\n") == text.split("\n")
 
 
+@pytest.mark.parametrize(
+    "inner, text",
+    [
+        ("<p>a<button><div>Buy<br>now</div></button> b", "a b"),
+        ("<div>a <video><div><p>Cannot play</p></div></video>b</div><p>c", "a b\nc"),
+        ('<p>a</p><ins class="adsbygoogle"><div><ins>Buy</ins> now</div></ins><p>b', "a\nb"),
+        ("<p>a<label>Mail<p>b</p><label>Name</label><p>c", "a\nb\nc"),
+        ("<p>a<noembed>no</noembed><noframes>no</noframes><datalist><option>no</datalist>", "a"),
+    ],
+    ids="button fallback advert unclosed unshown".split(),
+)
+def test_a_control_takes_its_blocks_along_unless_it_is_never_closed(inner, text):
+    assert extracted(f"<article>{inner}</article>") == text
+
+
+@pytest.mark.parametrize(
+    "inner, text",
+    [
+        ("<p>a<!-->b<!--->c<!-- no --!>d<!-- no -->", "abcd"),
+        ("<p>a</ p>b</>c</3>d</br>e", "abcd\ne"),
+        ('<p>a<script>no</scripts>no</script type="x">b<style>no</style/>c', "abc"),
+    ],
+    ids="comments end_tags raw_ends".split(),
+)
+def test_malformed_markup_ends_where_a_browser_ends_it(inner, text):
+    assert extracted(f"<article>{inner}</article>") == text
+
+
 SOUP = st.lists(
     st.sampled_from("<p> </p> <div> </div> <li> <h2> </h2> <b> <td> <br> {} {} {}".split()),
     max_size=50,
@@ -140,7 +173,8 @@ def test_wrappers_ignore_partitioning_and_a_hot_host_is_split(spark, setting, li
     made = [(n, f"https://{layout}.example/{n}", *laid_out(layout, n)) for n, layout in layouts]
     pages = local_frame(spark, [row[:3] for row in made], PAGES)
     inferred = sorted(infer_wrappers(pages.coalesce(1)).collect())
-    assert len(inferred) == 4 and inferred == sorted(infer_wrappers(pages.repartition(5)).collect())
+    assert len(inferred) == len(LAYOUTS)
+    assert inferred == sorted(infer_wrappers(pages.repartition(5)).collect())
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     limit_task_rows(10)
     assert_rows(extract_main_text(pages), [(*row[:2], row[3]) for row in made])
