@@ -3,6 +3,9 @@
 Operators take documents with an integer ``doc_id`` and a ``text``. Several read their input more
 than once, so it must give the same rows each time, as a stored table does. Nothing else in the
 library depends on this package.
+
+Bytes that are not valid UTF-8 stop no operator. Digests and fingerprints take them as they are,
+everything else reads them as U+FFFD, and documents that pass through keep them.
 """
 
 import sys

@@ -14,6 +14,14 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def decodable(name: str = "text") -> Column:
+    """A text column that Python can decode: null is empty, and broken UTF-8 becomes U+FFFD.
+
+    Spark does not validate the strings that it reads, and a crawl always holds some broken ones.
+    """
+    return F.coalesce(F.make_valid_utf8(F.col(name)), F.lit("")).alias(name)
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm import wrappers
+from stockflow.llm.columns import decodable
 from stockflow.llm.html_pages import read_page
 from stockflow.llm.main_text import main_text
 from stockflow.llm.wrappers import Term
@@ -53,7 +54,7 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
         held: dict[str, Term] = {}
         texts = []
         for html, wrapper in zip(htmls, stored, strict=True):
-            page = read_page(html.as_py() or "")
+            page = read_page(html.as_py())
             terms = wrappers.wrapper_of(page)
             if written := wrapper.as_py():
                 if written not in held:
@@ -67,12 +68,12 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
         host_wrappers = materialize(infer_wrappers(pages))
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     wrapped = join_summary(hosted, host_wrappers.select("host", "wrapper"), ["host"], "left")
-    return wrapped.select("page_id", "url", extract("html", "wrapper").alias("text"))
+    return wrapped.select("page_id", "url", extract(decodable("html"), "wrapper").alias("text"))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per ``host`` with its ``wrapper``, which :func:`wrappers.from_json` reads."""
-    hosted = pages.select(host_of(F.col("url")).alias("host"), F.col("html").alias("html"))
+    hosted = pages.select(host_of(F.col("url")).alias("host"), decodable("html"))
     partial = hosted.mapInArrow(lambda batches: _batched(_by_shape(batches)), _PARTIAL)
     for shares in SHARES:
         dealt = partial.withColumn("share", F.pmod("key", F.lit(shares)))
@@ -85,7 +86,7 @@ def _by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Ter
     held: dict[tuple[str, int], Term] = {}
     size = 0
     for host, html in _rows(batches, "host", "html"):
-        sample = wrappers.wrapper_of(read_page(html or ""))
+        sample = wrappers.wrapper_of(read_page(html))
         shape = wrappers.shape(sample)
         known = held.setdefault((host, xxhash.xxh64_intdigest(shape.encode()) >> 1), sample)
         if known is not sample:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm import ppm
 from stockflow.llm.batches import bundles, utf8_texts
-from stockflow.llm.columns import text_or_empty
+from stockflow.llm.columns import decodable, text_or_empty
 from stockflow.operators.frames import local_frame
 
 UNDETERMINED = "und"
@@ -96,7 +96,7 @@ def _sample(labelled: DataFrame, documents: int) -> DataFrame:
     languages = local_frame(rows.sparkSession, sizes, "lang string, n long")
     sized = rows.join(F.broadcast(languages), "lang")
     drawn = F.pmod(F.xxhash64("text"), "n") < documents
-    return sized.where(drawn & has_letter()).select("lang", "text").distinct()
+    return sized.where(drawn & has_letter()).select("lang", decodable()).distinct()
 
 
 def has_letter() -> Column:
@@ -135,7 +135,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays([best, pa.array(scores), pa.array(rates)], names)
 
     # Spark would run a deterministic function once more for a filter on its result.
-    predicted = docs.withColumn("lang_pred", predict.asNondeterministic()("text"))
+    predicted = docs.withColumn("lang_pred", predict.asNondeterministic()(decodable()))
     verdict = F.when(has_letter(), F.col("lang_pred"))
     return predicted.withColumns({name: F.coalesce(verdict[name], unknown[name]) for name in names})
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.batches import bundles
-from stockflow.llm.columns import text_or_empty
+from stockflow.llm.columns import decodable
 from stockflow.llm.lottery import draw_lots
 from stockflow.llm.tokens import encodes_words_alone, text_encoder, word_encoder
 from stockflow.operators.frames import local_frame
@@ -65,7 +65,7 @@ def tokenize_into_pieces(
             pa.default_memory_pool().release_unused()
 
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return docs.select(doc_id, text_or_empty().alias("text")).mapInArrow(cut, _PIECES)
+    return docs.select(doc_id, decodable()).mapInArrow(cut, _PIECES)
 
 
 def _pieces(documents: Iterator[tuple[np.ndarray, int | None]], capacity: int) -> pa.RecordBatch:
