@@ -48,6 +48,17 @@ _CHROME_WORDS = _ADVERT_WORDS | frozenset(
     "newsletter notice pager pagination popup related replies reply respond responses share "
     "sharing side sidebar signup social subscribe toolbar topbar widget".split()
 )
+# Headings that announce reader comments or further reading.
+_APPENDIX_HEADING = re.compile(
+    r"""[\W\d]*
+        (?: (?:(?:no|one|reader|readers|user|your)\W+)?(?:comments?|replies|responses)
+          | (?:add|leave|post)\ a\ (?:comment|reply)
+          | (?:more|popular|related)\ (?:articles|posts|stories)
+        )[\W\d]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# Comments and teasers come in these, whereas an article's own section goes on with paragraphs.
+_BOXES = _CHROME_BLOCKS | frozenset("article div form ol section ul".split())
 # With one of these in its name, a header belongs to the article and not to the site.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # A class such as "has-sidebar" or "tag-cookies" does not say what the element is.
@@ -96,9 +107,30 @@ def read_page(html: str) -> Block:
             reader.open(tag.lower(), attributes)
     reader.add_text(html[at:])
     reader.end_text()
+    _mark_appendices(reader.path[0])
     return reader.path[0]
 
 
+def _mark_appendices(block: Block) -> None:
+    """Mark as chrome a heading such as "3 comments", if only boxes follow it, and those boxes."""
+    for at in reversed(range(len(block.children))):
+        child = block.children[at]
+        if _announces_appendix(child):
+            for appended in block.children[at:]:
+                appended.hint = "chrome"
+        elif child.tag not in _BOXES or any(inner.tag == "h1" for inner in child.children):
+            break
+    for child in block.children:
+        if child.children and child.hint != "chrome":
+            _mark_appendices(child)
+
+
+def _announces_appendix(block: Block) -> bool:
+    if block.tag not in HEADINGS or block.tag == "h1":
+        return False
+    return bool(_APPENDIX_HEADING.fullmatch(" ".join(part.text for part in block.children)))
+
+
 class _Reader:
     def __init__(self, html: str) -> None:
         self.path = [Block("body")]
@@ -154,6 +186,8 @@ class _Reader:
         self._muted_depth = 0
         while self.path[-1].tag == "p" or self.path[-1].tag in _ENDS.get(tag, ()):
             self._pop()
+        if hint == "header" and self.path[-1].hint == "main":
+            hint = "title"
         if len(self.path) > _MAX_DEPTH and self.path[-1].hint in ("chrome", "suspect"):
             hint = self.path[-1].hint
         self._push(Block(tag, name, hint))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 from stockflow.llm.html_pages import HEADINGS, TEXT, Block
 from stockflow.llm.wrappers import GROUP, Term
@@ -15,6 +17,9 @@ TEMPLATE_PAGES = 3
 _MENU_LINK_SHARE = 0.7
 # An unmarked container is entered if it holds this share of its parent's prose.
 _DOMINANT_SHARE = 0.5
+# Repeated boxes that all open with a line of at most this length, such as a name, are a thread.
+_BYLINE_CHARS = 40
+_LEAD_NAME = re.compile(r"\b(?:abstract|intro|introduction|lead|lede|standfirst|summary)\b")
 _HEADERS = ("header", "title")
 _LAYOUT = frozenset("article center div form main section table tbody td tr".split())
 
@@ -24,7 +29,7 @@ def main_text(page: Block, terms: Term) -> str:
     for term in terms.walk():
         if 2 * term.pages <= terms.pages:
             term.constant = 0
-    _clear_suspects(terms)
+    _clear_suspects(terms, last_resort=_prose(terms) < 1)
     region = _region(terms)
     if region.hint == "article":
         # HTML uses articles within an article for reader comments.
@@ -35,8 +40,8 @@ def main_text(page: Block, terms: Term) -> str:
     if all(slot.constant for slot in slots):
         # Nothing here is known to vary, so these pages are copies of one article.
         slots = list(_content(region, spare_template=True))
-    if not any(term.tag == "h1" for term in _visible(region)) and not region.hint:
-        slots += _headline(terms)
+    if not any(term.tag == "h1" for term in _visible(region)):
+        slots += _outer_headline(terms, region)
     chosen = {id(block) for slot in slots for block in slot.blocks}
     return "\n".join(block.text for block in _texts(page) if id(block) in chosen)
 
@@ -56,16 +61,27 @@ def _visible(term: Term, hidden: tuple[str, ...] = ("chrome", "suspect")) -> Ite
             yield from _visible(child, hidden)
 
 
-def _clear_suspects(term: Term) -> None:
+def _clear_suspects(term: Term, last_resort: bool) -> None:
     """A form or a ``sidebar-layout`` that encloses the article is layout, whatever its name."""
     if term.hint == "suspect":
-        inside = list(_visible(term, hidden=("chrome",)))
-        has_body = any(one.tag == "article" or one.tag == "p" and one.repeated for one in inside)
-        if not any(each.hint == "main" or has_body and each.tag == "h1" for each in inside):
+        if not _encloses_article(term, last_resort):
             return
         term.hint = "article" if term.tag == "article" else ""
+        last_resort = last_resort and _prose(term) < 1
     for child in term.children:
-        _clear_suspects(child)
+        _clear_suspects(child, last_resort)
+
+
+def _encloses_article(term: Term, last_resort: bool) -> bool:
+    """That takes a headline and a body, but less where the page has no other prose."""
+    inside = list(_visible(term, hidden=("chrome",)))
+    if any(one.hint == "main" for one in inside):
+        return True
+    has_headline = any(one.tag == "h1" for one in inside)
+    has_body = any(one.tag == "article" or one.tag == "p" and one.repeated for one in inside)
+    if last_resort:
+        return has_headline or term.tag == "form" and any(one.tag == "article" for one in inside)
+    return has_headline and has_body
 
 
 def _is_template(slot: Term) -> bool:
@@ -73,12 +89,23 @@ def _is_template(slot: Term) -> bool:
 
 
 def _prose(term: Term) -> float:
-    """The characters outside links that a term's slots hold on an average page."""
-    slots = (each for each in _visible(term, ("chrome", "suspect", *_HEADERS)) if each.tag == TEXT)
-    return sum(
-        (slot.chars - slot.link_chars) / slot.pages * (1e-6 if _is_template(slot) else 1)
-        for slot in slots
-    )
+    """The characters outside links that a term's slots hold on an average page.
+
+    Templates and threads weigh so little that they only decide where there is nothing else.
+    """
+    if term.hint in ("chrome", "suspect", *_HEADERS):
+        return 0.0
+    if term.tag == TEXT:
+        return (term.chars - term.link_chars) / term.pages * (1e-6 if _is_template(term) else 1)
+    return sum(map(_prose, term.children)) * (1e-3 if _is_thread(term) else 1)
+
+
+def _is_thread(term: Term) -> bool:
+    if not (term.repeated and term.tag in ("div", "li") and len(term.children) > 1):
+        return False
+    opening = term.children[0]
+    lines = (block.text for slot in opening.walk() for block in slot.blocks)
+    return opening.tag not in HEADINGS and all(len(line) <= _BYLINE_CHARS for line in lines)
 
 
 def _region(root: Term) -> Term:
@@ -97,13 +124,27 @@ def _region(root: Term) -> Term:
         inner = max(headed or layout, key=_prose, default=None)
         if inner is None or not headed and _prose(inner) <= _DOMINANT_SHARE * _prose(root):
             return root
-        # Where paragraphs stand beside a container, that is a table or a box within the article.
-        beside = (child for child in root.children if child.tag in ("p", GROUP))
-        if not headed and any(_prose(child) >= 1 for child in beside):
+        if not headed and _goes_on_beside(inner, root):
             return root
         root = inner
 
 
+def _goes_on_beside(inner: Term, parent: Term) -> bool:
+    """Whether a container is only a part of the article, such as a table or one of its sections.
+
+    Paragraphs beside it show that. Under the headline, so do quotations, a lead and its own kind.
+    """
+    under_headline = any(child.tag == "h1" or child.hint == "title" for child in parent.children)
+
+    def continues(other: Term) -> bool:
+        akin = other.tag == inner.tag and (other.tag == "section" or other.name == inner.name != "")
+        is_text = other.tag in (TEXT, "blockquote", "pre") or bool(_LEAD_NAME.search(other.name))
+        return other.tag in ("p", GROUP) or under_headline and (akin or is_text)
+
+    others = (child for child in parent.children if child is not inner)
+    return any(continues(other) and _prose(other) >= 1 for other in others)
+
+
 def _has_paragraphs(term: Term) -> bool:
     return _prose(term) > 2 * sum(slot.chars / slot.pages for slot in _headline(term))
 
@@ -116,6 +157,16 @@ def _headline(term: Term) -> list[Term]:
     return []
 
 
+def _outer_headline(root: Term, region: Term) -> list[Term]:
+    """The headline of a region without one: the page's, or else a heading directly before it."""
+    if region.hint:
+        mains = (term for term in _visible(root) if term.hint == "main")
+        return next(map(_headline, mains), [])
+    neighbours = (pair for term in _visible(root) for pair in pairwise(term.children))
+    headings = (first for first, second in neighbours if second is region and first.tag in HEADINGS)
+    return _headline(root) or [slot for one in headings for slot in _content(one, False)]
+
+
 def _content(
     term: Term, spare_template: bool, in_header: bool = False, within: str = ""
 ) -> Iterator[Term]:

@@ -24,7 +24,7 @@ MAX_TERMS = 4000
 
 _LONGEST_GROUP = 4
 # Without a name, these say nothing of their purpose, so they are told apart by what they hold.
-_ANONYMOUS = frozenset(["div", "section", "table", "tr", "td", "ul"])
+_ANONYMOUS = frozenset(["article", "div", "section", "table", "tr", "td", "ul"])
 
 
 @dataclass

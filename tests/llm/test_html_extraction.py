@@ -36,6 +36,27 @@ LAYOUTS = {
     "{body}<amp-ad><p>{other}</p></amp-ad><comment-list><p>{long}</p></comment-list></article>"
     "</sidebar-layout><cookie-notice>{other}</cookie-notice>",
 }
+# Arrangements of an article of {title}, {lead} and {rest}, beside a thread of unmarked comments.
+ARRANGEMENTS = {
+    "lead": '<div><h1>{title}</h1><div class="lead">{lead}</div><div class="b">{rest}</div></div>',
+    "quotation": "<div><h1>{title}</h1><blockquote>{lead}</blockquote><div>{rest}</div></div>",
+    "loose_text": "<div><h1>{title}</h1>{lead}<div>{rest}</div></div><div>{other}</div>",
+    "sections": '<main><h1>{title}</h1><section id="a"><p>{lead}</section>'
+    '<section id="b">{rest}</section></main>',
+    "split_by_advert": '<div><h1>{title}</h1><div class="t"><p>{lead}</div>'
+    '<div class="ad">{other}</div><div class="t">{rest}</div></div>',
+    "headline_outside": "<main><h1>{title}</h1><article><p>{lead}{rest}</article></main>",
+    "header_in_main": "<main><header><h1>{title}</h1>{other}</header><div><p>{lead}{rest}</main>",
+    "second_level_title": "<h1>Site</h1><div><h2>{title}</h2><div><p>{lead}{rest}</div></div>",
+    "announced_comments": "<article><h1>{title}</h1><p>{lead}{rest}"
+    "<section><h2>Comments ({number})</h2>{thread}</section></article>",
+    "long_thread": '<div class="a"><h2>{title}</h2><p>{lead}{rest}</div><div>{thread}</div>',
+    "teasers": "<article><h1>{title}</h1><p>{lead}{rest}</article>"
+    + "<article><h3>{other}</h3><p>{other}</article>" * 2,
+    "named_like_a_sidebar": '<div class="content-sidebar"><div><h1>{title}</h1>{lead}<br>{lines}'
+    '</div><div class="sidebar"><h1>{other}</h1></div></div>',
+    "within_a_form": "<form><article><h2>{title}</h2><p>{lead}{rest}</article></form>",
+}
 
 
 def wrapper_for(*pages):
@@ -76,6 +97,37 @@ def test_the_article_is_found_in_any_layout(layout):
     assert tuple(extracted(page, *pages) for page in pages) == articles
 
 
+@pytest.mark.parametrize("arrangement", ARRANGEMENTS)
+def test_all_parts_of_an_article_are_found_and_no_comments(arrangement):
+    def arranged(number):
+        title, lead, *rest = (prose(100 * number + at, 8 + 10 * at) for at in range(4 + number % 3))
+        comment = f"<div><div>{prose(number, 2)}</div><p>{prose(number + 8000, 300)}</p></div>"
+        inner = ARRANGEMENTS[arrangement].format(
+            title=title,
+            lead=lead,
+            rest="".join(f"<p>{block}</p>" for block in rest),
+            lines="<br>".join(rest),
+            thread=comment * (number % 4),
+            other=prose(number + 7000, 5),
+            number=number,
+        )
+        page = f"{MENU.format(other=number)}{inner}<center>Example Press, since 1900</center>"
+        return page, "\n".join([title, lead, *rest])
+
+    pages, articles = zip(*map(arranged, range(1, 7)), strict=True)
+    assert tuple(extracted(page, *pages) for page in pages) == articles
+
+
+def test_an_articles_own_section_on_comments_stays():
+    page = "<article><h1>Comments</h1><p>a<h2>Comments</h2><p>b<div>c</div></article>"
+    assert extracted(page) == "Comments\na\nComments\nb\nc"
+
+
+def test_a_page_of_nothing_but_notices_and_comments_has_no_text():
+    page = '<div class="cookies"><p>a<p>b</div><div id="comments"><article>c</article></div>'
+    assert extracted(page) == ""
+
+
 def test_only_the_hosts_other_pages_reveal_unmarked_template_text():
     (page, _), *others = (laid_out("bare", number) for number in range(1, 4))
     assert "Sign up" in extracted(page)
