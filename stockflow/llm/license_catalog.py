@@ -29,12 +29,20 @@ class Rule(NamedTuple):
 
 
 # Words that put a work under a licence, unless they are negated. A mere mention has none.
+_GRANT = (
+    r"(?<!not )(?<!not be )(?<!never )(?<!no longer )(?<!n t )"
+    r"(?:(?:licensed|licenses this file|released|distributed|published|provided|available|covered"
+    r"|modify it)(?: to you)? under|(?:covered|governed) by) "
+)
 _UNDER = (
-    r"(?:(?<!not )(?<!not be )(?<!never )(?<!no longer )(?<!n t )"
-    r"(?:licensed|released|distributed|published|provided|available|covered|governed|modify it)"
-    r"(?: to you)? (?:under|by) (?:the terms (?:and conditions )?of )?(?:the |an? )?"
+    rf"(?:{_GRANT}(?:the terms (?:and conditions )?of )?(?:either (?:of )?)?(?:the |an? )?"
     r"|spdx license identifier |^license )"
 )
+# A name also counts as a further one after such words, and in "is MIT licensed".
+_BEFORE_NAME = (
+    rf"(?:{_UNDER}|(?:and|or) (?<={_GRANT}.{{1,200}})(?:under )?(?:the |an? )?"
+    r"|(?:is|are) (?=(?:\w+ ){1,4}licensed))"
+)
 _VERSION = r" ?(?:license )?(?:as published by the free software foundation )?(?:either )?"
 _NUMBER = r"(?:version |v ?)?"
 _CC_BY = r"(?:cc by|creative commons attribution)"
@@ -42,21 +50,32 @@ _NC, _SA, _ND = r"(?:nc|non ?commercial)", r"(?:sa|share ?alike)", r"(?:nd|no ?d
 
 
 def _named(name: str, version: str = "") -> str:
-    return f"{_UNDER}(?:{name})" + (f"{_VERSION}{_NUMBER}{version}" if version else "")
+    if version:
+        name = f"(?:{name}){_VERSION}{_NUMBER}{version}|version {version}(?: 0)? of the (?:{name})"
+    return f"{_BEFORE_NAME}(?:{name})"
+
+
+def _commons(elements: str, version: str) -> str:
+    """A Creative Commons licence by a grant, by its address or, with a version, by its mark."""
+    mark = f"|(?<!under )(?<!under a )(?<!under the )cc by{elements}{version}" if version else ""
+    address = f"creativecommons org licenses by{elements}{version}"
+    return f"{_named(_CC_BY + elements + version)}|{address}{mark}"
 
 
 _GPL = "(?:gnu )?(?:general public license(?: gpl)?|gpl)"
 _LGPL = "(?:gnu )?(?:(?:lesser|library) general public license(?: lgpl)?|lgpl)"
 _AGPL = "(?:gnu )?(?:affero general public license(?: agpl)?|agpl)"
+_APACHE_ADDRESS = "apache org licenses license 2 0"
+_CC0_ADDRESS = "creativecommons org publicdomain zero"
 
 # Notices that name a licence in one sentence. Of two that begin at one word, the first counts.
 _NOTICES = [
-    ("Apache-2.0", "permissive", _named("apache(?: software)?", "2")),
-    ("MIT", "permissive", _named("mit (?:style )?license|mit$|expat license")),
-    ("ISC", "permissive", _named("isc license|isc$")),
+    ("Apache-2.0", "permissive", _named("apache(?: software)?", "2") + f"|{_APACHE_ADDRESS}"),
+    ("MIT", "permissive", _named("mit (?:style )?license[ds]?|mit(?=$| and | or )|expat license")),
+    ("ISC", "permissive", _named("isc licensed?|isc(?=$| and | or )")),
     ("BSD-3-Clause", "permissive", _named("bsd 3 clause|(?:3 clause|new|modified|revised) bsd")),
     ("BSD-2-Clause", "permissive", _named("bsd 2 clause|(?:2 clause|simplified) bsd")),
-    ("BSD", "permissive", _named("bsd (?:style )?license")),
+    ("BSD", "permissive", _named("bsd (?:style )?license[ds]?")),
     ("Zlib", "permissive", _named("zlib license|zlib$")),
     ("BSL-1.0", "permissive", _named("boost software license|bsl 1 0")),
     ("MPL-2.0", "weak_copyleft", _named("mozilla public license|mpl", "2")),
@@ -71,10 +90,10 @@ _NOTICES = [
     ("GPL-2.0", "copyleft", _named(_GPL, "2")),
     ("GPL", "copyleft", _named(_GPL)),
     ("GFDL", "copyleft", _named("gnu free documentation license|gfdl")),
-    ("CC0-1.0", "public_domain", _named("cc0|creative commons (?:cc0|zero)")),
+    ("CC0-1.0", "public_domain", _named("cc0|creative commons (?:cc0|zero)") + f"|{_CC0_ADDRESS}"),
     ("Unlicense", "public_domain", _named("unlicense")),
     *(
-        (f"CC-BY{suffix}{version}", terms, _named(f"{_CC_BY}{elements}{digits}"))
+        (f"CC-BY{suffix}{version}", terms, _commons(elements, digits))
         for suffix, terms, elements in [
             ("-NC-ND", "non_commercial", f" {_NC} {_ND}"),
             ("-NC-SA", "non_commercial", f" {_NC} {_SA}"),
@@ -104,8 +123,10 @@ SENTENCES = {
     "gpl2-title": "gnu general public license version 2 june 1991",
     "later-version": "or (?:at your option )?(?:any )?later",
     "unencumbered": "this is free and unencumbered software released into the public domain",
-    "dedication": "(?<!not )(?:released into|dedicated to|placed in(?:to)?) the public domain",
-    "rights-reserved": "(?<!not )all rights reserved",
+    "dedication": "(?<!not )(?:released into|dedicated to|placed in(?:to)?"
+    "|this (?:code|file|image|software|text|work) is in) the public domain",
+    "rights-reserved": "(?<!not )all rights reserved|alle rechte vorbehalten"
+    "|tous droits réservés|todos los derechos reservados",
 }
 # Every known sentence holds one of these, so sentences without any need no closer look.
 CUES = [
@@ -124,6 +145,11 @@ CUES = [
     "governed",
     "modify",
     "later",
+    "cc by",
+    "cc-by",
+    "vorbehalten",
+    "réservés",
+    "reservados",
 ]
 # A sentence like this that matches nothing known deserves a person's look.
 UNKNOWN_TERMS = rf"{_UNDER}(?:\w+ ){{0,6}}license|^license\b|spdx license identifier"

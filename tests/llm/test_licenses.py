@@ -39,6 +39,19 @@ CASES = [
     ("Available under a Creative Commons Attribution 3.0 licence.", ["CC-BY-3.0"], "permissive"),
     ("This file is dedicated to the public domain.", ["Public-Domain"], "public_domain"),
     (f"{LONG_TEXT} released under GPLv3.", ["GPL-3.0"], "copyleft"),
+    ("Licensed under the MIT License or the GPL, version 2.", ["GPL-2.0", "MIT"], "copyleft"),
+    ("Dual licensed under the MIT and GPL licenses.", ["GPL", "MIT"], "copyleft"),
+    ("Licensed under either of Apache 2.0 or MIT license.", ["Apache-2.0", "MIT"], "permissive"),
+    ("X licenses this file to you under the Apache License 2.0.", ["Apache-2.0"], "permissive"),
+    ("Licensed under version 3 of the GNU General Public License.", ["GPL-3.0"], "copyleft"),
+    ("This project is MIT-licensed.", ["MIT"], "permissive"),
+    ("See https://creativecommons.org/licenses/by-nc/4.0/", ["CC-BY-NC-4.0"], "non_commercial"),
+    ("Photo: A. Person, CC BY-SA 4.0", ["CC-BY-SA-4.0"], "copyleft"),
+    ("This work is in the public domain.", ["Public-Domain"], "public_domain"),
+    ("Tous droits réservés.", ["All-Rights-Reserved"], "reserved"),
+    ("Alle Rechte vorbehalten.", ["All-Rights-Reserved"], "reserved"),
+    ("The study was published by MIT.", [], "none"),
+    ("It is not licensed under CC BY 4.0 or the GPL, and she is a licensed nurse.", [], "none"),
     ("Licensed under the Example Community License.", [], "unknown"),
     ("This is not licensed under the MIT License.", [], "none"),
     ("They compared the MIT License with a driving licence, sooner or later.", [], "none"),
