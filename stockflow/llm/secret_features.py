@@ -90,7 +90,7 @@ def tokenize(texts: list[bytes]) -> Tokens:
         mix * 16 + band,
         # Coarser shapes, through which what is learned carries over to unseen kinds of key.
         mix * 4 + rough_length,
-        ((mix & _DIGIT) > 0) * 4 + rough_length,
+        (((mix & _DIGIT) > 0) & (mix != _DIGIT)) * 4 + rough_length,
         _hashed(leading & _LEADING_BYTES[4]),
         gap_before,
         gap_after,

@@ -109,6 +109,20 @@ def test_the_tagger_finds_unseen_kinds_of_key_without_any_lead_in(tagger):
     assert sum(map(bool, tagged_spans(tagger, texts))) >= 27
 
 
+def test_a_tagger_of_the_sample_finds_prefixed_keys_but_no_numbers_or_names(spark, sample_dir):
+    learned = fit_tagger(queries.read_table(spark, sample_dir))
+    clean = [doc["text"] for doc in stored_rows(sample_dir) if not plain_spans(doc["text"])][:60]
+
+    def flagged(inserts):
+        texts = [f"{text} {insert} {text}" for text, insert in zip(clean, inserts, strict=True)]
+        return sum(map(bool, tagged_spans(learned, [text.encode() for text in texts])))
+
+    leads = ["key_", "sk-", "Bearer "] * 20
+    assert flagged(lead + made_up(n, MIXED, 20 + n) for n, lead in enumerate(leads)) >= 54
+    assert flagged(f"ISBN {made_up(n, '0123456789', 13)}" for n in range(60)) == 0
+    assert flagged(f"anotherperson{1950 + n}@example.com" for n in range(60)) == 0
+
+
 def test_the_tagger_leaves_clean_texts_alone(tagger):
     texts = [f"{prose(n, 200)} call 555-0199 in 1999".encode() for n in range(5000, 5100)]
     assert not any(tagged_spans(tagger, texts))
