@@ -3,6 +3,9 @@
 Each task first merges its pages of the same host and shape. A host's shapes are then aligned one
 after another in many separate shares, and the shares' wrappers with each other, level by level. So
 no task sees a large host whole, and the order of alignment follows from the shapes alone.
+
+A wrapper has no limit on its size. It lacks only elements whose name a count over the whole host
+finds on a single page, such as headings with an id of their own.
 """
 
 from __future__ import annotations
@@ -74,7 +77,8 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per ``host`` with its ``wrapper``, which :func:`wrappers.from_json` reads."""
     hosted = pages.select(host_of(F.col("url")).alias("host"), decodable("html"))
-    partial = hosted.mapInArrow(lambda batches: _batched(_by_shape(batches)), _PARTIAL)
+    shapes = hosted.mapInArrow(lambda batches: _batched(_by_shape(batches)), _PARTIAL)
+    partial = _without_lone_terms(materialize(shapes))
     for shares in SHARES:
         dealt = partial.withColumn("share", F.pmod("key", F.lit(shares)))
         ordered = dealt.repartition("host", "share").sortWithinPartitions("host", "share", "key")
@@ -101,6 +105,35 @@ def _by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Ter
     yield from ((*key, wrapper) for key, wrapper in held.items())
 
 
+def _without_lone_terms(shapes: DataFrame) -> DataFrame:
+    """The shapes without the named elements that only one page of their host has."""
+
+    @F.arrow_udf("pages long, labels array<string>")
+    def named(stored: pa.Array) -> pa.Array:
+        pages, labels = [], []
+        for written in stored:
+            wrapper = wrappers.from_json(written.as_py())
+            pages.append(wrapper.pages)
+            labels.append(sorted({term.label() for term in wrapper.walk() if term.name}))
+        fields = [pa.array(pages, pa.int64()), pa.array(labels, pa.list_(pa.string()))]
+        return pa.StructArray.from_arrays(fields, ["pages", "labels"])
+
+    def abridged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Term]]:
+        for host, key, written, labels in _rows(batches, "host", "key", "wrapper", "lone"):
+            wrapper = wrappers.from_json(written)
+            if labels:
+                wrappers.abridge(wrapper, set(labels))
+            yield host, key, wrapper
+
+    # Spark would run a deterministic function again for each use of its result.
+    listed = shapes.withColumn("named", named.asNondeterministic()("wrapper"))
+    uses = listed.select("host", "key", "named.pages", F.explode("named.labels").alias("label"))
+    counts = uses.groupBy("host", "label").agg(F.sum("pages").alias("n"), F.min("key").alias("key"))
+    lone = counts.where("n = 1").groupBy("host", "key").agg(F.collect_list("label").alias("lone"))
+    marked = shapes.join(lone, ["host", "key"], "left")
+    return marked.mapInArrow(lambda batches: _batched(abridged(batches)), _PARTIAL)
+
+
 def _by_share(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Term]]:
     rows = _rows(batches, "host", "share", "key", "wrapper")
     for (host, share), members in groupby(rows, itemgetter(0, 1)):
@@ -114,8 +147,7 @@ def _by_share(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Ter
 def _merged(samples: Iterator[Term]) -> Term:
     wrapper = next(samples)
     for sample in samples:
-        has_room = sum(1 for _ in wrapper.walk()) < wrappers.MAX_TERMS
-        wrappers.generalise(wrapper, sample, grow=has_room)
+        wrappers.generalise(wrapper, sample)
     return wrapper
 
 

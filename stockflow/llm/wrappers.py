@@ -18,9 +18,6 @@ import xxhash
 from stockflow.llm.html_pages import TEXT, Block
 
 GROUP = "#group"
-# A wrapper of this many terms takes in no new ones. Parts of a page that it lacks are not lost:
-# they are judged on that page's evidence alone.
-MAX_TERMS = 4000
 
 _LONGEST_GROUP = 4
 # Without a name, these say nothing of their purpose, so they are told apart by what they hold.
@@ -32,7 +29,8 @@ class Term:
     """One term, with the evidence gathered for it from the ``pages`` that have it.
 
     ``constant`` is the hash of a text that was the same every time, and 0 for a slot. ``blocks``
-    are the texts that the term stands for in the page at hand; they are not stored.
+    are the texts that the term stands for in the page at hand; they are not stored. ``abridged``
+    says that it also held terms of a single page, which :func:`abridge` has left to that page.
     """
 
     tag: str
@@ -44,6 +42,7 @@ class Term:
     chars: int = 0
     link_chars: int = 0
     constant: int = 0
+    abridged: bool = False
     children: list[Term] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
@@ -58,7 +57,7 @@ class Term:
         if self.name or self.tag not in _ANONYMOUS:
             return self.label()
         held = " ".join(sorted({child.likeness() for child in self.children}))
-        return f"{self.label()}[{held}]"
+        return f"{self.label()}[{held}]" + "+" * self.abridged
 
     def walk(self) -> Iterator[Term]:
         """This term and all within it."""
@@ -117,10 +116,27 @@ def _grouped(terms: list[Term]) -> Term:
     return Term(GROUP, pages=max(term.pages for term in terms), children=terms)
 
 
-def generalise(wrapper: Term, sample: Term, same_page: bool = False, grow: bool = True) -> None:
+def abridge(wrapper: Term, lone: set[str]) -> None:
+    """Take out the terms with a ``lone`` label, which no other page of the host has.
+
+    Nothing can be aligned with them, so their page holds all the evidence that there is for them.
+    """
+
+    def is_lone(term: Term) -> bool:
+        return any(map(is_lone, term.children)) if term.tag == GROUP else term.label() in lone
+
+    shared = [child for child in wrapper.children if not is_lone(child)]
+    wrapper.abridged |= len(shared) < len(wrapper.children)
+    wrapper.children = shared
+    for child in shared:
+        abridge(child, lone)
+
+
+def generalise(wrapper: Term, sample: Term, same_page: bool = False) -> None:
     """Change ``wrapper`` so that it also matches what ``sample`` does. The sample is used up."""
     wrapper.optional |= sample.optional
     wrapper.repeated |= sample.repeated
+    wrapper.abridged |= sample.abridged
     wrapper.pages += 0 if same_page else sample.pages
     wrapper.chars += sample.chars
     wrapper.link_chars += sample.link_chars
@@ -131,11 +147,10 @@ def generalise(wrapper: Term, sample: Term, same_page: bool = False, grow: bool
     merged = []
     for known, new in align(wrapper.children, sample.children):
         if known and new:
-            generalise(known, new, same_page, grow)
+            generalise(known, new, same_page)
         else:
             (known or new).optional = True
-        if known or grow:
-            merged.append(known or new)
+        merged.append(known or new)
     wrapper.children = merged
 
 
@@ -200,7 +215,8 @@ def to_json(wrapper: Term) -> str:
 
     def fields(term: Term) -> list:
         own = [term.tag, term.name, term.hint, term.optional, term.repeated, term.pages]
-        return [*own, term.chars, term.link_chars, term.constant, list(map(fields, term.children))]
+        own += [term.chars, term.link_chars, term.constant, term.abridged]
+        return [*own, list(map(fields, term.children))]
 
     return json.dumps(fields(wrapper), separators=(",", ":"))
 

@@ -12,6 +12,7 @@ from stockflow.llm.html_extraction import extract_main_text, infer_wrappers
 from stockflow.llm.html_pages import read_page
 from stockflow.llm.main_text import main_text
 from stockflow.operators.frames import local_frame
+from stockflow.sources.scratch import materialize
 from tests.comparing import assert_rows
 from tests.llm.corpus import LONG_TEXT, prose, stored_rows
 
@@ -232,6 +233,33 @@ def test_wrappers_ignore_partitioning_and_a_hot_host_is_split(spark, setting, li
     assert_rows(extract_main_text(pages), [(*row[:2], row[3]) for row in made])
 
 
+@pytest.mark.parametrize("pages_per_id", [1, 2])
+def test_a_hosts_template_is_learned_beside_thousands_of_rare_terms(spark, pages_per_id):
+    def manual(number):
+        ids = (f"s{number // pages_per_id}x{at}x" for at in range(60))
+        return "<main>" + "".join(f'<h2 id="{one}">{number}</h2>' for one in ids)
+
+    articles = [laid_out("bare", 4 * number) for number in range(1, 201)]
+    htmls = [page for page, _ in articles] + [*map(manual, range(90 * pages_per_id))]
+    made = [(n, f"https://a.example/{n}", page) for n, page in enumerate(htmls)]
+    pages = local_frame(spark, made, PAGES)
+    inferred = materialize(infer_wrappers(pages))
+    texts = [row.text for row in sorted(extract_main_text(pages, inferred).collect())]
+    assert sum("Sign up" in text for text in texts) == 0
+    assert texts[:200] == [text for _, text in articles]
+    assert texts[200:] == ["\n".join([str(n)] * 60) for n in range(90 * pages_per_id)]
+    terms = wrappers.from_json(inferred.first().wrapper).walk()
+    shared_headings = [2] * 90 * 60 if pages_per_id == 2 else []
+    assert [term.pages for term in terms if term.tag == "h2"] == shared_headings
+
+
+def test_an_abridged_container_is_not_mistaken_for_a_plain_one():
+    page = wrapper_for('<div>Own words<h2 id="own">Own heading</h2></div><div>Notice</div>')
+    wrappers.abridge(page, {"h2.own."})
+    wrappers.generalise(page, wrapper_for("<div>Notice</div>"))
+    assert [term.pages for term in page.children] == [1, 2]
+
+
 def test_odd_pages_each_get_a_text(spark):
     made = [
         (1, None, "<p>no url", "no url"),
