@@ -169,7 +169,7 @@ def _pairs(
 ) -> Iterator[tuple[Term | None, Term | None]]:
     """Terms that hold alike things are paired first, and the rest between them by label."""
     keys = (list(map(Term.likeness if closely else Term.label, side)) for side in (left, right))
-    for verdict, a, a_end, b, b_end in SequenceMatcher(None, *keys).get_opcodes():
+    for verdict, a, a_end, b, b_end in SequenceMatcher(None, *keys, autojunk=False).get_opcodes():
         if verdict == "equal":
             yield from zip(left[a:a_end], right[b:b_end], strict=True)
         elif verdict == "replace" and closely:

@@ -92,6 +92,15 @@ def test_mismatches_become_slots_options_and_repeats():
     )
 
 
+@pytest.mark.parametrize("children", [199, 200, 600])
+def test_common_blocks_get_their_evidence_from_a_node_of_any_width(children):
+    tags = ["p", "h2", "pre"]
+    known = [wrappers.Term(tags[at % 3], pages=9) for at in range(children)]
+    page = wrappers.Term("body", children=[wrappers.Term(tags[at % 3]) for at in range(1, 24)])
+    wrappers.consult(page, wrappers.Term("body", pages=9, children=known))
+    assert sum(term.pages == 9 for term in page.children) == 23
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
     pages, articles = zip(*(laid_out(layout, number) for number in range(1, 7)), strict=True)
