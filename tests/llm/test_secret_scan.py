@@ -123,6 +123,15 @@ def test_a_tagger_of_the_sample_finds_prefixed_keys_but_no_numbers_or_names(spar
     assert flagged(f"anotherperson{1950 + n}@example.com" for n in range(60)) == 0
 
 
+def test_a_rare_match_trains_a_tagger_however_small_the_sample(spark):
+    clean = [prose(n, 20) for n in range(1000)]
+    too_short = [f"token={made_up(n, MIXED, 20)}" for n in range(1000)]
+    digits_alone = [f"{prose(n, 20)} {made_up(n, '0123456789', 20)}" for n in range(1000)]
+    rare = f"{prose(1, 20)} password={made_up(1, MIXED, 20)} {prose(2, 20)}"
+    docs = documents(spark, enumerate([*clean, *too_short, *digits_alone, rare]))
+    assert fit_tagger(docs, sample_documents=20, max_windows=10) is not None
+
+
 def test_the_tagger_leaves_clean_texts_alone(tagger):
     texts = [f"{prose(n, 200)} call 555-0199 in 1999".encode() for n in range(5000, 5100)]
     assert not any(tagged_spans(tagger, texts))
