@@ -47,13 +47,16 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, order: int = 4, sample_documents: int = 4000, max_grams: int = 500_000
+    labelled: DataFrame, order: int = 4, sample_documents: int = 4000, max_grams: int | None = None
 ) -> LanguageModel:
     """Learn contexts of up to ``order`` bytes from ``text`` and ``lang``.
 
     Each language is learned from a hash sample of about ``sample_documents`` whole texts, in which
-    copies count once. The model holds at most ``max_grams`` longest grams: those that make up the
-    largest share of their language. Rows without a label or without a letter teach nothing.
+    copies count once. Rows without a label or without a letter teach nothing.
+
+    The model holds every gram of the sample. To send a smaller one to the workers, ``max_grams``
+    keeps only so many longest grams: those that make up the largest share of their language.
+    Shorter grams and the weight of each context are counted before that.
     """
     if not 0 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"order must be from 0 to {ppm.MAX_ORDER}")
@@ -71,17 +74,26 @@ def fit_languages(
     sample = _sample(labelled, sample_documents)
     partial = sample.mapInArrow(count, "lang string, gram long, n long")
     counts = partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    shares = counts.join(F.broadcast(totals), "lang")
-    kept = shares.orderBy(-F.col("n") / F.col("total"), "lang", "gram").limit(max_grams)
-    table = kept.select("lang", "gram", "n").toArrow()
+    table = counts.toArrow()
 
     def tree(lang: str) -> list[ppm.Level]:
         own = table.filter(pc.equal(table["lang"], lang))
         return ppm.context_tree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
 
     languages = sorted(table["lang"].unique().to_pylist())
-    return LanguageModel(order, {lang: tree(lang) for lang in languages})
+    trees = {lang: tree(lang) for lang in languages}
+    if max_grams is not None and len(table) > max_grams:
+        trees = _pruned(trees, max_grams)
+    return LanguageModel(order, trees)
+
+
+def _pruned(trees: dict[str, list[ppm.Level]], max_grams: int) -> dict[str, list[ppm.Level]]:
+    shares = [tree[-1].counts / tree[-1].counts.sum() for tree in trees.values()]
+    ends = np.cumsum([len(own) for own in shares])
+    kept = np.zeros(ends[-1], bool)
+    kept[np.argsort(-np.concatenate(shares), kind="stable")[:max_grams]] = True
+    by_language = zip(trees, np.split(kept, ends[:-1]), strict=True)
+    return {lang: ppm.prune(trees[lang], own) for lang, own in by_language}
 
 
 def _folded_bundles(texts: pa.Array) -> Iterator[list[bytes]]:

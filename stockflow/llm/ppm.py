@@ -23,6 +23,7 @@ class Level(NamedTuple):
 
     Per context: how often it occurs, how many kinds of byte follow it, and how much of the next
     shorter context's total those kinds make up, which is what an escape from it rules out.
+    Grams that were pruned count in none of these. Their weight is in ``pruned``, and escapes.
     """
 
     grams: np.ndarray
@@ -31,6 +32,7 @@ class Level(NamedTuple):
     totals: np.ndarray
     kinds: np.ndarray
     ruled_out: np.ndarray
+    pruned: np.ndarray | None = None
 
 
 def gram_windows(texts: list[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -54,17 +56,31 @@ def context_tree(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Leve
     levels: list[Level] = []
     for depth in range(order + 1):
         own, owner = np.unique(_newest(grams, depth + 1), return_inverse=True)
-        own_counts = np.bincount(owner, counts)
-        contexts, starts, kinds = np.unique(own >> 8, return_index=True, return_counts=True)
-        # Below the empty context, every byte counts once.
-        shorter = np.ones(len(own))
-        if levels:
-            shorter = levels[-1].counts[np.searchsorted(levels[-1].grams, _newest(own, depth))]
-        totals, ruled_out = (np.add.reduceat(each, starts) for each in (own_counts, shorter))
-        levels.append(Level(own, own_counts, contexts, totals, kinds, ruled_out))
+        levels.append(_level(own, np.bincount(owner, counts), levels))
     return levels
 
 
+def prune(tree: list[Level], kept: np.ndarray) -> list[Level]:
+    """The tree with only the ``kept`` of its longest grams, which cost what they did before.
+
+    The others are coded by the shorter contexts, which keep all their counts.
+    """
+    *lower, whole = tree
+    top = _level(whole.grams[kept], whole.counts[kept], lower)
+    weights = (whole.totals + whole.kinds)[np.searchsorted(whole.contexts, top.contexts)]
+    return [*lower, top._replace(pruned=weights - top.totals - top.kinds)]
+
+
+def _level(grams: np.ndarray, counts: np.ndarray, lower: list[Level]) -> Level:
+    contexts, starts, kinds = np.unique(grams >> 8, return_index=True, return_counts=True)
+    # Below the empty context, every byte counts once.
+    shorter = np.ones(len(grams))
+    if lower:
+        shorter = lower[-1].counts[np.searchsorted(lower[-1].grams, _newest(grams, len(lower)))]
+    totals, ruled_out = (np.add.reduceat(each, starts) for each in (counts, shorter))
+    return Level(grams, counts, contexts, totals, kinds, ruled_out)
+
+
 def code_lengths(tree: list[Level], grams: np.ndarray) -> np.ndarray:
     """The bits that each gram's newest byte costs, given the bytes before it.
 
@@ -75,10 +91,14 @@ def code_lengths(tree: list[Level], grams: np.ndarray) -> np.ndarray:
     waiting = np.ones(len(grams), bool)
     passed_total, passed_kinds = np.zeros(len(grams)), np.zeros(len(grams))
     for depth, level in reversed(list(enumerate(tree))):
+        if not len(level.grams):
+            continue
         rows = np.flatnonzero(waiting)
         node, known = _find(level.contexts, _newest(grams[rows], depth + 1) >> 8)
         rows, node = rows[known], node[known]
         kinds = level.kinds[node] - passed_kinds[rows]
+        if level.pruned is not None:
+            kinds += level.pruned[node]
         weight = level.totals[node] - passed_total[rows] + kinds
         entry, seen = _find(level.grams, _newest(grams[rows], depth + 1))
         # A context that offers nothing new is escaped from for free.

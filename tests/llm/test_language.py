@@ -80,6 +80,30 @@ def test_the_model_stays_within_its_bound(odd_docs):
     assert sum(len(tree[-1].grams) for tree in model.trees.values()) == 300
 
 
+def test_every_gram_of_a_varied_sample_is_learned(spark):
+    # Random letters, made up for the test, give over half a million distinct grams.
+    letters = np.random.default_rng(0).integers(97, 123, (2, 300_000), np.uint8)
+    texts = {"aa": letters[0].tobytes(), "bb": letters[1].tobytes()}
+    model = fit_languages(documents(spark, [(1, texts[one].decode(), one, "web") for one in texts]))
+    whole = LanguageModel(4, {lang: tree_of([text], 4) for lang, text in texts.items()})
+    sizes = [sum(len(tree[-1].grams) for tree in each.trees.values()) for each in (model, whole)]
+    assert sizes[0] == sizes[1] > 500_000
+    coded = list(texts.values())
+    assert model.code_lengths(coded) == pytest.approx(whole.code_lengths(coded))
+
+
+@pytest.mark.parametrize("max_grams", [0, 50])
+def test_pruning_spares_shorter_grams_and_the_cost_of_those_kept(spark, max_grams):
+    docs = documents(spark, [(1, text.decode(), "de", "web") for text in TRAINING])
+    tree, whole = fit_languages(docs, max_grams=max_grams).trees["de"], tree_of(TRAINING, 4)
+    assert [list(one.counts) for one in tree[:-1]] == [list(one.counts) for one in whole[:-1]]
+    kept = tree[-1].grams
+    assert ppm.code_lengths(tree, kept) == pytest.approx(ppm.code_lengths(whole, kept))
+    for context in whole[-1].contexts:
+        bits = ppm.code_lengths(tree, (context << 8) + np.arange(256))
+        assert np.exp2(-bits).sum() == pytest.approx(1)
+
+
 def test_a_tie_goes_to_the_first_name_and_is_too_unsure_to_keep(spark):
     model = LanguageModel(2, dict.fromkeys(["aa", "bb", "cc"], tree_of(TRAINING, 2)))
     docs = documents(spark, [(1, "sch")])
