@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+# What normalisation turns into one space.
+SEPARATOR = r"[^\p{L}\p{N}]+"
+
 # Kinds of terms, from the least to the most restrictive.
 TERMS = [
     "public_domain",
@@ -128,7 +131,8 @@ SENTENCES = {
     "rights-reserved": "(?<!not )all rights reserved|alle rechte vorbehalten"
     "|tous droits réservés|todos los derechos reservados",
 }
-# Every known sentence holds one of these, so sentences without any need no closer look.
+# Every known sentence holds one of these or the mark below, so others need no closer look. Cues are
+# sought before normalisation, and so must lie within one word.
 CUES = [
     "licen",
     "permission",
@@ -145,12 +149,11 @@ CUES = [
     "governed",
     "modify",
     "later",
-    "cc by",
-    "cc-by",
     "vorbehalten",
     "réservés",
     "reservados",
 ]
+COMMONS_MARK = f"cc{SEPARATOR}by"
 # A sentence like this that matches nothing known deserves a person's look.
 UNKNOWN_TERMS = rf"{_UNDER}(?:\w+ ){{0,6}}license|^license\b|spdx license identifier"
 

@@ -52,7 +52,8 @@ def sentence_ids(text: Column) -> Column:
 
 
 def _has_cue(lowered: Column) -> Column:
-    return F.greatest(*(lowered.contains(cue) for cue in catalog.CUES))
+    has_word = F.greatest(*(lowered.contains(cue) for cue in catalog.CUES))
+    return has_word | lowered.rlike(catalog.COMMONS_MARK)
 
 
 def _statements(sentence: Column) -> Column:
@@ -63,7 +64,7 @@ def _statements(sentence: Column) -> Column:
 
 
 def _normal(sentence: Column) -> Column:
-    spaced = F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
+    spaced = F.trim(F.regexp_replace(sentence, catalog.SEPARATOR, " "))
     return F.replace(spaced, F.lit("licence"), F.lit("license"))
 
 

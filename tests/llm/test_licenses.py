@@ -79,6 +79,13 @@ def test_the_sentences_are_reported_in_order(verdicts):
     assert verdicts[2].sentences == ["rights-reserved", "bsd-grant", "bsd-binary", "bsd-source"]
 
 
+def test_a_commons_mark_is_found_whatever_separates_its_words(spark):
+    gaps = [" ", "-", "\n", "\N{NO-BREAK SPACE}", "_", "  ", "\N{EN DASH}", "\r\n * "]
+    docs = documents(spark, enumerate(f"Photo: A. Person, CC{gap}BY-SA 4.0" for gap in gaps))
+    found = [(row.licenses, row.terms) for row in scan_licenses(docs).collect()]
+    assert found.count((["CC-BY-SA-4.0"], "copyleft")) == len(gaps)
+
+
 def test_rules_use_only_known_sentences():
     used = {name.rstrip("?") for rule in license_catalog.RULES for name in rule.sentences.split()}
     assert used | {license_catalog.LAST_RESORT.sentences} == set(license_catalog.SENTENCES)
