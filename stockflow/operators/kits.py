@@ -5,6 +5,10 @@ sets of rivals that share no scarce item with another set. A set that competes f
 plain queue. The others are replayed side by side, a bounded stretch of each at a time, and what a
 stretch leaves of an item is handed to the next stretch that needs it. Every need is thus written a
 fixed number of times, however long the chain that it is part of.
+
+An item that has run out no longer ties kits together. The replay then stops, and the kits that
+remain are swept and split anew. Each replay runs twice as long as the last before it may stop, so
+the number of new starts grows only with the logarithm of the number of stretches.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ _NEED_COLUMNS = [*_TURN, "item", "quantity", "stock"]
 # A replay's output: verdicts, which are filed under this stretch, and stock for later stretches.
 _OUTCOME = f"rivals string, kit string, released boolean, item string, stock {exact.TYPE}"
 _VERDICTS = -1
+# Filed under this stretch are items that have run out while several later kits still need them.
+_RUN_OUT = -2
 
 
 def release_kits(needs: DataFrame) -> DataFrame:
@@ -44,20 +50,27 @@ def release_kits(needs: DataFrame) -> DataFrame:
     positive ``quantity`` and the item's opening ``stock``, both exact.
     """
     copies, decided = WorkingCopies(), []
-    waiting = copies.advance(needs.select(*_NEED_COLUMNS))
-    size = waiting.count()
-    # The first sweep uses up scarce stock, so the second can often refuse most of what remains.
-    for sweep in count():
-        decided.append(materialize(_certain_kits(waiting)))
-        waiting = copies.advance(_still_waiting(waiting, decided[-1]))
-        size, earlier_size = waiting.count(), size
-        if not size or sweep and 2 * size > earlier_size:
+    for start in count():
+        waiting = copies.advance(needs.select(*_NEED_COLUMNS))
+        size = waiting.count()
+        # The first sweep uses up scarce stock, so the second can often refuse most of what remains.
+        for sweep in count():
+            decided.append(materialize(_certain_kits(waiting)))
+            waiting = copies.advance(_still_waiting(waiting, decided[-1]))
+            size, earlier_size = waiting.count(), size
+            if not size or sweep and 2 * size > earlier_size:
+                break
+        if not size:
             break
-    if size:
         contested = materialize(_among_rivals(waiting))
         queued = allocate_lines(contested.where("one_item"), ["item"], _TURN)
         decided.append(queued.select("kit", F.col("allocated").alias("released")))
-        decided += _replay_in_stretches(contested.where("NOT one_item"))
+        entangled = contested.where("NOT one_item")
+        verdicts, finished = _replay_in_stretches(entangled, least_passes=2**start)
+        decided += verdicts
+        if finished:
+            break
+        needs = _still_waiting(entangled, decided[-1])
     copies.release()
     return union_all(decided)
 
@@ -105,11 +118,25 @@ def _among_rivals(waiting: DataFrame) -> DataFrame:
     return join_summary(contested, placed, ["kit"])
 
 
-def _replay_in_stretches(needs: DataFrame) -> list[DataFrame]:
-    """The verdicts, if there are any. A pass reads only its stretch and the stock sent to it."""
-    spark = needs.sparkSession
-    onward = F.lead("stretch").over(Window.partitionBy("item").orderBy("stretch"))
-    visits = needs.select("rivals", "item", "stretch").distinct().withColumn("onward", onward)
+def _visits(needs: DataFrame) -> DataFrame:
+    """Each stretch of an item, the ``onward`` one, and the mean of its later needs, if several."""
+    quantity = F.col("quantity.digits").cast("double") + F.col("quantity.rest")
+    sums = F.count("*").alias("needs"), F.sum(quantity).alias("asked")
+    backwards = Window.partitionBy("item").orderBy(F.desc("stretch"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    number, asked = (F.sum(name).over(later) for name in ("needs", "asked"))
+    notes = {"onward": F.min("stretch").over(later), "usual": F.when(number > 1, asked / number)}
+    visits = needs.groupBy("rivals", "item", "stretch").agg(*sums)
+    return visits.withColumns(notes).drop("needs", "asked")
+
+
+def _replay_in_stretches(needs: DataFrame, least_passes: int) -> tuple[list[DataFrame], bool]:
+    """The verdicts, if there are any, and whether every kit has one.
+
+    A pass reads only its stretch and the stock sent to it. After ``least_passes``, the replay stops
+    if an item has run out and more than one pass is still to come.
+    """
+    spark, visits = needs.sparkSession, _visits(needs)
     # Rows without a kit tell a stretch where to send an item, or what has been sent to it.
     filed = union_all([needs.drop("one_item"), visits.dropna(subset="onward")])
     stretches, outcomes = (Folder(spark, scratch_path(spark, name)) for name in ("needs", "replay"))
@@ -119,25 +146,31 @@ def _replay_in_stretches(needs: DataFrame) -> list[DataFrame]:
         name, reader = f"stretch={stretch}", spark.read.schema(_OUTCOME)
         return [reader.parquet(f"{outcomes.path}/{name}")] if outcomes.exists(name) else []
 
-    for stretch in sorted(int(name.split("=")[1]) for name in stretches.names() if "=" in name):
+    numbers = sorted(int(name.split("=")[1]) for name in stretches.names() if "=" in name)
+    finished = True
+    for passes, stretch in enumerate(numbers, 1):
         own = spark.read.schema(filed.drop("stretch").schema)
         rows = union_all([own.parquet(f"{stretches.path}/stretch={stretch}"), *outcome(stretch)])
         _replay(rows).write.partitionBy("stretch").parquet(outcomes.path, mode="append")
-    return [verdicts.select("kit", "released") for verdicts in outcome(_VERDICTS)]
+        if least_passes <= passes < len(numbers) - 1 and outcomes.exists(f"stretch={_RUN_OUT}"):
+            finished = False
+            break
+    return [verdicts.select("kit", "released") for verdicts in outcome(_VERDICTS)], finished
 
 
 def _replay(stretch: DataFrame) -> DataFrame:
     def decide(rows: Iterator[dict]) -> Iterator[dict]:
-        subtract, left, onward = decimal.Context(prec=38).subtract, {}, {}
+        subtract, left, onward, usual = decimal.Context(prec=38).subtract, {}, {}, {}
 
         def after(need: dict) -> tuple[decimal.Decimal, float]:
-            digits, rest = left.get(need["item"]) or need["stock"].values()
+            digits, rest = left.setdefault(need["item"], [*need["stock"].values()])
             return subtract(digits, need["quantity"]["digits"]), rest - need["quantity"]["rest"]
 
         for kit, own in groupby(rows, itemgetter("kit")):
             if kit is None:
                 notes = list(own)
                 onward = {note["item"]: note["onward"] for note in notes if note["onward"]}
+                usual = {note["item"]: note["usual"] for note in notes if note["usual"]}
                 left = {note["item"]: [*note["stock"].values()] for note in notes if note["stock"]}
                 continue
             remaining = {need["item"]: after(need) for need in own}
@@ -146,7 +179,10 @@ def _replay(stretch: DataFrame) -> DataFrame:
                 left.update(remaining)
             yield {"kit": kit, "released": released, "stretch": _VERDICTS}
         for item in onward.keys() & left.keys():
-            yield {"item": item, "stock": tuple(left[item]), "stretch": onward[item]}
+            digits, rest = left[item]
+            yield {"item": item, "stock": (digits, rest), "stretch": onward[item]}
+            if item in usual and float(digits) + rest < usual[item]:
+                yield {"item": item, "stretch": _RUN_OUT}
 
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         needs = (row for batch in batches for row in batch.to_pylist())

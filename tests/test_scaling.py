@@ -9,6 +9,7 @@ from stockflow.models.lead_time import predict_lead_time
 from stockflow.models.material_groups import suggest_material_group
 from stockflow.operators import kits
 from stockflow.operators.components import connected_components
+from stockflow.operators.frames import local_frame
 from stockflow.plans.demand import material_shortages
 from stockflow.plans.views import VIEWS
 from stockflow.schema import TABLES
@@ -99,6 +100,25 @@ def test_a_chain_of_kits_twice_as_long_writes_twice_the_rows(spark, limit_task_r
     assert len(labellings) == 2 and 1.8 < written[1] / written[0] < 2.3
 
 
+def test_rivals_part_once_the_item_that_joined_them_runs_out(spark, limit_task_rows, monkeypatch):
+    passes, replay = [], kits._replay
+    monkeypatch.setattr(kits, "_replay", lambda rows: passes.append(1) or replay(rows))
+    limit_task_rows(40)
+    wanted = []
+    for chain in range(30):
+        wanted += [[f"{chain}-{link}", f"{chain}-{link + 1}"] for link in range(8)]
+        wanted.append([f"{chain}-8", "hot"])
+    taken, expected = set(), {}
+    for turn, items in enumerate(wanted):
+        expected[str(turn)] = taken.isdisjoint(items)
+        taken.update(items if expected[str(turn)] else [])
+    rows = [(str(turn), turn, item) for turn, items in enumerate(wanted) for item in items]
+    needs, one = local_frame(spark, rows, "kit string, due long, item string"), exact.of(F.lit(1.0))
+    verdicts = kits.release_kits(needs.withColumns({"quantity": one, "stock": one}))
+    assert sorted(verdicts.collect()) == sorted(expected.items())
+    assert len(passes) == 1
+
+
 def test_scored_movements_are_written_once(spark):
     movements = {"movement_id": "id", "material_id": "id % 10", "quantity": "id % 97"}
     given = generated(spark, "mb51", ROWS, **movements)
