@@ -249,7 +249,9 @@ def test_a_hosts_template_is_learned_beside_thousands_of_rare_terms(spark, pages
         return "<main>" + "".join(f'<h2 id="{one}">{number}</h2>' for one in ids)
 
     articles = [laid_out("bare", 4 * number) for number in range(1, 201)]
-    htmls = [page for page, _ in articles] + [*map(manual, range(90 * pages_per_id))]
+    # With this footer, the articles' shape has a hash that is merged after most of the others.
+    htmls = [f"{page}<footer>Imprint" for page, _ in articles]
+    htmls += map(manual, range(90 * pages_per_id))
     made = [(n, f"https://a.example/{n}", page) for n, page in enumerate(htmls)]
     pages = local_frame(spark, made, PAGES)
     inferred = materialize(infer_wrappers(pages))
