@@ -20,7 +20,7 @@ HEX, MIXED = "0123456789abcdef", "0123456789abcdefxyzABCDEFXYZ"
 
 def plain_spans(text):
     found = [
-        (match.start(group), order, match.end(group), kind)
+        (match.start(), order, match.end(), kind)
         for order, (kind, pattern, group, least) in enumerate(KINDS)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -149,6 +149,19 @@ def test_matches_stay_and_are_placed_in_code_points(spark, tagger):
         assert [span.start for span in row.secrets] == sorted(span.start for span in row.secrets)
 
 
+def test_an_assignment_spans_its_keyword_and_is_judged_by_its_value(spark, tmp_path):
+    texts = [f'é Token = "{HEX}"', f"password={'x' * 11}", f"api_key:AKIA{'Z' * 14}"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (0, 1, 0, 1, "assign:2:27,hex:11:27"),
+        (1, 0, 0, 0, ""),
+        (2, 1, 1, 0, "assign:0:26,access:8:26"),
+    ]
+    assert sorted(queries.find_secrets(spark, str(tmp_path)).collect()) == [
+        (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected
+    ]
+
+
 def test_the_sample_matches_plain_patterns_and_gains_few_spans(spark, sample_dir):
     found = {row.doc_id: row for row in queries.find_secrets(spark, sample_dir).collect()}
     for doc in stored_rows(sample_dir):
