@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from stockflow.operators.frames import union_all
+from stockflow.operators.skew import join_side
 
 
 def distinct_keys(rows: DataFrame, key: list[str]) -> DataFrame:
@@ -21,4 +22,4 @@ def union_keys(frames: Iterable[DataFrame], key: list[str]) -> DataFrame:
 
 def orphan_keys(child: DataFrame, parent: DataFrame, key: list[str]) -> DataFrame:
     """Each key of ``child`` that ``parent`` lacks, once. A key with a null is always an orphan."""
-    return distinct_keys(child, key).join(parent, key, "left_anti")
+    return distinct_keys(child, key).join(join_side(parent, key), key, "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.values import or_default
 from stockflow.operators.frames import local_frame
-from stockflow.session import task_rows
+from stockflow.session import broadcast_bytes, task_rows
 from stockflow.sources.scratch import materialize
 
 # Columns that describe a hot key: how many tasks its rows need, and a number of its own.
@@ -21,6 +21,8 @@ _SALT = "_salt"
 _SAMPLED_ROWS = 100
 # Up to this many rows become part of a plan; more are written out as a table.
 _FEW_ROWS = 1000
+# A hash table of keys takes about this many times the bytes that they take in Parquet.
+_EXPANSION = 32
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
@@ -64,9 +66,31 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size lets it broadcast them."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    """Whether Spark's estimate of the rows' size lets it broadcast them, and the driver can."""
+    affordable = broadcast_bytes(rows.sparkSession) // _EXPANSION
+    return _estimated_bytes(rows) <= min(_broadcast_threshold(rows), affordable)
+
+
+def join_side(table: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
+    """A table's key and ``columns`` for the right of a join, shuffled if too large for the driver.
+
+    Spark judges a stored table by its share of compressed files, and would build a hash table of a
+    million keys on the driver. Such a table is hashed by partition on the executors instead. One
+    that is large even by Spark's estimate needs no hint, and keeps a join that can spill.
+    """
+    side = table.select(*key, *columns)
+    # Spark prunes the columns that a query does not use, so the key alone may be what it judges.
+    if is_small(side) or _estimated_bytes(side.select(*key)) > _broadcast_threshold(side):
+        return side
+    return side.hint("shuffle_hash")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:

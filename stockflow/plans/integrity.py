@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.calendar import is_month
 from stockflow.operators.frames import union_all
+from stockflow.operators.skew import join_side
 from stockflow.plans.admission import REPEATED_KEY, with_categories
 from stockflow.schema import FOREIGN_KEYS, TABLES, Field, ForeignKey, Kind, TableSpec, finest_first
 from stockflow.sources.parsing import BAD_VALUE, MISSING, TOO_LONG
@@ -40,7 +41,7 @@ def foreign_key_violations(
             if constraint.parent == parent
         )
         counted = pointers.dropna().groupBy("constraint_name", *key).count()
-        orphans = counted.join(tables[parent], finest_first(key), "left_anti")
+        orphans = counted.join(join_side(tables[parent], key), finest_first(key), "left_anti")
         return orphans.select("constraint_name", F.array(*key).alias("key"), "count")
 
     parents = dict.fromkeys(constraint.parent for constraint in checked)
@@ -67,7 +68,8 @@ def unmended(violations: DataFrame, added: Tables) -> DataFrame:
         )
         for parent, rows in added.items()
     )
-    return violations.join(mended, ["constraint_name", "key"], "left_anti")
+    key = ["constraint_name", "key"]
+    return violations.join(join_side(mended, key), key, "left_anti")
 
 
 def describe_violations(violations: DataFrame) -> DataFrame:

@@ -1,16 +1,20 @@
-"""Session set-up and the one tuning setting that the library reads."""
+"""Session set-up and the two tuning settings that the library reads."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TASK_ROWS_SETTING = "spark.stockflow.taskRows"
 DEFAULT_TASK_ROWS = 200_000
+BROADCAST_BYTES_SETTING = "spark.stockflow.broadcastBytes"
+# Jobs run side by side, and the driver holds each of their broadcasts in several forms at once.
+_BROADCASTS_PER_HEAP = 32
 
 # These can only be chosen before a session starts.
 STARTUP_SETTINGS = {
@@ -58,6 +62,19 @@ def task_rows(spark: SparkSession) -> int:
     return rows
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """How much of the driver's memory one broadcast table may take; by default a share of it."""
+    chosen = spark.conf.get(BROADCAST_BYTES_SETTING, None)
+    if chosen is not None:
+        return int(chosen)
+    return _driver_heap(spark.sparkContext) // _BROADCASTS_PER_HEAP
+
+
+@cache
+def _driver_heap(context: SparkContext) -> int:
+    return context._jvm.Runtime.getRuntime().maxMemory()
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -28,3 +28,18 @@ def tasks_run(session):
             read, sent = metrics.shuffleReadMetrics(), metrics.shuffleWriteMetrics()
             written = metrics.outputMetrics().recordsWritten()
             tasks.append(Task(read.recordsRead(), sent.recordsWritten(), written))
+
+
+@contextmanager
+def broadcasts_run(session):
+    """Gives a list that afterwards has the rows read for each broadcast that this thread caused."""
+    context, group, sizes = session.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield sizes
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for job in tracker.getJobIdsForGroup(group):
+        if "broadcast exchange" in store.job(job).jobTags().toString():
+            stage = store.lastStageAttempt(max(tracker.getJobInfo(job).stageIds))
+            sizes.append(stage.inputRecords() + stage.shuffleReadRecords())
