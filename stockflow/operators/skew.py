@@ -21,8 +21,8 @@ _SALT = "_salt"
 _SAMPLED_ROWS = 100
 # Up to this many rows become part of a plan; more are written out as a table.
 _FEW_ROWS = 1000
-# A hash table of keys takes about this many times the bytes that they take in Parquet.
-_EXPANSION = 32
+# A hash table of keys takes up to this many times the bytes that they take in Parquet.
+_EXPANSION = 64
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
@@ -122,6 +122,7 @@ def join_summary(
         if not is_small(summary) and (hot := hot_keys(rows, key)) is not None:
             rows, summary = _salted(rows, summary, key, hot)
             key = [*key, _SALT]
+        summary = join_side(summary, key, *(name for name in summary.columns if name not in key))
     renamed = summary.withColumnsRenamed({name: f"_other_{name}" for name in key})
     matches = [F.col(name) == F.col(f"_other_{name}") for name in key]
     joined = rows.join(renamed, matches if where is None else [*matches, where], how)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.rules import is_placeholder
 from stockflow.operators.frames import union_all
 from stockflow.operators.keys import distinct_keys
-from stockflow.operators.skew import join_summary
+from stockflow.operators.skew import join_side, join_summary
 from stockflow.schema import EXTRACTS, FOREIGN_KEYS, SEEDED_TABLES, TableSpec, file_of, finest_first
 from stockflow.sources.archive import Archive
 from stockflow.sources.parsing import QUARANTINE_COLUMNS, sound
@@ -53,7 +53,7 @@ def _contested_keys(lines: DataFrame, spec: TableSpec, held: DataFrame | None) -
         if spec.period:
             held = held.where(F.col(spec.period) >= lines.agg(F.min(spec.period)).scalar())
         # A delivery is small beside the history, so Spark can often spare the history a shuffle.
-        claimed = held.join(distinct_keys(lines, key), key, "left_semi")
+        claimed = held.join(join_side(distinct_keys(lines, key), key), key, "left_semi")
         claims.append(claimed.select(*key, is_placeholder(spec).alias("_replaceable")))
     keys = union_all(claims).groupBy(*key)
     summary = keys.agg(

@@ -6,8 +6,9 @@ import pytest
 
 from stockflow.jobs.load_log import table_sizes
 from stockflow.jobs.repair import complete_scratch_warehouse, repair_warehouse, stored_violations
+from stockflow.jobs.strict_refresh import Verdict, refresh_all_or_nothing
 from stockflow.sources.warehouse import open_tables
-from tests.building import write_tables
+from tests.building import write_extracts, write_tables
 from tests.measuring import broadcasts_run
 
 MATERIALS = [hashlib.sha256(b"%d" % n).hexdigest()[:20].upper() for n in range(8000)]
@@ -16,6 +17,10 @@ PLACE = {"plant_id": "P001", "warehouse_id": "W001", "month_of_stock": "2021-01"
 FEW_ROWS = 100
 
 
+def valuations(materials):
+    return [f"{name},2,PC,5,EUR,P001,2021-01" for name in materials]
+
+
 @pytest.fixture
 def session(spark):
     """A session whose driver has room for a few rows only."""
@@ -45,3 +50,11 @@ def test_a_repair_broadcasts_neither_large_parents_nor_their_new_rows(session, w
     assert table_sizes(repaired, parents) == dict.fromkeys(parents, len(MATERIALS))
     assert stored_violations(repaired).isEmpty()
     assert 0 < max(sizes) <= FEW_ROWS
+
+
+def test_a_strict_refresh_does_not_broadcast_many_conflicts(session, warehouse, tmp_path):
+    folder = write_extracts(tmp_path / "delivery", {"sp99.csv": valuations(UNKNOWN * 2)})
+    with broadcasts_run(session) as sizes:
+        verdict = refresh_all_or_nothing(session, folder, 1, warehouse.root.path)
+    assert verdict == Verdict(key_conflicts=len(UNKNOWN))
+    assert max(sizes, default=0) <= FEW_ROWS
