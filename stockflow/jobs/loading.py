@@ -13,6 +13,7 @@ from stockflow.functions.values import or_zero
 from stockflow.operators.filters import max_period
 from stockflow.operators.frames import union_all
 from stockflow.operators.numbering import assign_ids
+from stockflow.operators.skew import join_side, settle
 from stockflow.plans.admission import REPLACED, admit
 from stockflow.plans.integrity import offending_rows
 from stockflow.schema import EXTRACTS, MONTHLY_TABLES, SNAPSHOT_TABLES, TABLES, TableSpec
@@ -166,10 +167,10 @@ def _drop_replaced_placeholders(draft: Draft, spec: TableSpec, written: dict[str
     section = provisional(spec.name)
     held = draft.with_lineage(section)
     arrived = read_folders(draft.spark, _table_folders(written), held.schema)
-    replacements = arrived.where(F.col("origin") == REPLACED)
+    replacements = settle(arrived.where(F.col("origin") == REPLACED).select(*spec.key))
     if replacements.isEmpty():
         return
-    staying = held.join(replacements, spec.key, "left_anti")
+    staying = held.join(join_side(replacements, spec.key), spec.key, "left_anti")
     rewritten = _write_sorted_out(draft, spec, staying.selectExpr("*", "string(NULL) AS fault"))
     draft.manifest.folders[section] = []
     _list_folders(draft, rewritten)

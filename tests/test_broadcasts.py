@@ -5,6 +5,7 @@ import hashlib
 import pytest
 
 from stockflow.jobs.load_log import table_sizes
+from stockflow.jobs.refresh import refresh_in_turn
 from stockflow.jobs.repair import complete_scratch_warehouse, repair_warehouse, stored_violations
 from stockflow.jobs.strict_refresh import Verdict, refresh_all_or_nothing
 from stockflow.sources.warehouse import open_tables
@@ -58,3 +59,11 @@ def test_a_strict_refresh_does_not_broadcast_many_conflicts(session, warehouse,
         verdict = refresh_all_or_nothing(session, folder, 1, warehouse.root.path)
     assert verdict == Verdict(key_conflicts=len(UNKNOWN))
     assert max(sizes, default=0) <= FEW_ROWS
+
+
+def test_a_refresh_does_not_broadcast_many_replaced_placeholders(session, warehouse, tmp_path):
+    folder = write_extracts(tmp_path / "delivery", {"sp99.csv": valuations(KNOWN)})
+    with broadcasts_run(session) as sizes:
+        sp99 = refresh_in_turn(session, {1: folder}, warehouse.root.path)["sp99"]
+    assert dict(sp99.groupBy("quantity").count().collect()) == {2: len(KNOWN), None: len(UNKNOWN)}
+    assert 0 < max(sizes) <= FEW_ROWS
