@@ -1,7 +1,7 @@
 """Many-to-one lookups that enrich fact rows and keep every one of them.
 
 No lookup forces a broadcast. Each joins a pruned table, so Spark broadcasts it if its measured size
-allows and otherwise shuffles, splitting the partitions of hot keys.
+and the driver's memory allow, and otherwise shuffles, splitting the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.rules import NEVER_MOVED
 from stockflow.functions.values import or_default, or_zero, plant_price
 from stockflow.operators.filters import physical_locations, real_movements
+from stockflow.operators.skew import join_side
 from stockflow.schema import LOCATION_KEY, PLANNING_KEY, STOCK_KEY, VALUATION_KEY, finest_first
 
 POOL_KEY = [*LOCATION_KEY, "material_category"]
@@ -21,7 +22,7 @@ POOL_KEY = [*LOCATION_KEY, "material_category"]
 
 def lookup(rows: DataFrame, table: DataFrame, key: list[str], *columns: str) -> DataFrame:
     """Add ``columns`` of the table row with the same key; null where there is none."""
-    return rows.join(table.select(*key, *columns), key, "left")
+    return rows.join(join_side(table, key, *columns), key, "left")
 
 
 def with_mrp_priority(rows: DataFrame, zmrp: DataFrame) -> DataFrame:

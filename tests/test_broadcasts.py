@@ -7,7 +7,9 @@ import pytest
 from stockflow.jobs.load_log import table_sizes
 from stockflow.jobs.refresh import refresh_in_turn
 from stockflow.jobs.repair import complete_scratch_warehouse, repair_warehouse, stored_violations
+from stockflow.jobs.serving import open_warehouse
 from stockflow.jobs.strict_refresh import Verdict, refresh_all_or_nothing
+from stockflow.jobs.view_totals import control_totals
 from stockflow.sources.warehouse import open_tables
 from tests.building import write_extracts, write_tables
 from tests.measuring import broadcasts_run
@@ -67,3 +69,12 @@ def test_a_refresh_does_not_broadcast_many_replaced_placeholders(session, wareho
         sp99 = refresh_in_turn(session, {1: folder}, warehouse.root.path)["sp99"]
     assert dict(sp99.groupBy("quantity").count().collect()) == {2: len(KNOWN), None: len(UNKNOWN)}
     assert 0 < max(sizes) <= FEW_ROWS
+
+
+def test_the_views_do_not_broadcast_large_lookup_tables(session, warehouse):
+    open_warehouse(session, warehouse.root.path)
+    with broadcasts_run(session) as sizes:
+        counts = {view.view_name: view.row_count for view in control_totals(session).collect()}
+    assert counts["mb52_view"] == counts["mcba_view"] == len(MATERIALS)
+    assert counts["missing_materials"] == len(UNKNOWN)
+    assert 0 < max(sizes) <= FEW_ROWS
