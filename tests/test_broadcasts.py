@@ -5,7 +5,7 @@ import hashlib
 import pytest
 
 from stockflow.jobs.load_log import table_sizes
-from stockflow.jobs.refresh import refresh_in_turn
+from stockflow.jobs.refresh import load_resumably, refresh, refresh_in_turn
 from stockflow.jobs.repair import complete_scratch_warehouse, repair_warehouse, stored_violations
 from stockflow.jobs.serving import open_warehouse
 from stockflow.jobs.strict_refresh import Verdict, refresh_all_or_nothing
@@ -78,3 +78,14 @@ def test_the_views_do_not_broadcast_large_lookup_tables(session, warehouse):
     assert counts["mb52_view"] == counts["mcba_view"] == len(MATERIALS)
     assert counts["missing_materials"] == len(UNKNOWN)
     assert 0 < max(sizes) <= FEW_ROWS
+
+
+def test_a_resumed_refresh_broadcasts_no_large_table(session, warehouse, tmp_path):
+    movements = [f"9,P001,W001,{name},1,,1/2/2021,,5," for name in UNKNOWN]
+    files = {"mb51.csv": movements, "sp99.csv": valuations(KNOWN)}
+    folder = write_extracts(tmp_path / "delivery", files)
+    load_resumably(warehouse.draft(), folder, 1, ["mb51.csv"])
+    with broadcasts_run(session) as sizes:
+        resumed = refresh(session, folder, 1, warehouse.root.path)
+    assert table_sizes(resumed, ["mb51", "sp99"]) == {"mb51": len(UNKNOWN), "sp99": len(MATERIALS)}
+    assert 0 < max(sizes) <= FEW_ROWS
