@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,23 +65,43 @@ def _folder_sizes(draft: Draft, folders: set[str]) -> dict[str, int]:
     """The rows in each folder. Folders never change, so each is measured once and remembered."""
     manifest, new = draft.manifest, sorted(folders - set(draft.manifest.row_counts))
     monthly = {folder for table in MONTHLY_TABLES for folder in draft.folders(table)}
-
-    def tagged(at: int, folder: str) -> DataFrame:
-        month = "month_of_stock" if folder in monthly else "string(NULL)"
-        rows = read_folders(draft.spark, [folder], "month_of_stock string")
-        return rows.selectExpr(f"{at} AS at", f"{month} AS month")
-
     sizes = manifest.row_counts | dict.fromkeys(new, 0)
     newest = manifest.newest_month | dict.fromkeys(new, "")
-    if new:
-        measures = union_all(starmap(tagged, enumerate(new))).groupBy("at")
-        for at, rows, month in measures.agg(F.count("*"), F.max("month")).collect():
-            sizes[new[at]], newest[new[at]] = rows, month or ""
+    for folder, rows, month in _measure_folders(draft, new, monthly):
+        sizes[folder], newest[folder] = rows, month or ""
     manifest.row_counts = {folder: sizes[folder] for folder in sorted(folders)}
     manifest.newest_month = {folder: newest[folder] for folder in sorted(monthly & set(newest))}
     return manifest.row_counts
 
 
+def _measure_folders(
+    draft: Draft, folders: Sequence[str], monthly: set[str]
+) -> list[tuple[str, int, str | None]]:
+    """Each folder that has rows, with their number and, if it is ``monthly``, their newest month.
+
+    Every scan costs the driver megabytes, so the warehouse's own folders share two, in which the
+    unique ends of their paths tell them apart. An adopted table has any layout and is read alone.
+    """
+    homes = tuple(f"{draft.root.path}/{table}/" for table in TABLES)
+    own = {"/".join(path.split("/")[-2:]): path for path in folders if path.startswith(homes)}
+    adopted = {str(at): path for at, path in enumerate(folders) if not path.startswith(homes)}
+
+    def tagged(tag: str, paths: list[str]) -> DataFrame:
+        month = "month_of_stock" if monthly.issuperset(paths) else "string(NULL)"
+        rows = read_folders(draft.spark, paths, "month_of_stock string")
+        return rows.selectExpr(f"{tag} AS tag", f"{month} AS month")
+
+    path_end = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)"
+    kinds = set(own.values()) & monthly, set(own.values()) - monthly
+    scans = [tagged(path_end, sorted(paths)) for paths in kinds if paths]
+    scans += [tagged(f"'{tag}'", [path]) for tag, path in adopted.items()]
+    if not scans:
+        return []
+    measures = union_all(scans).groupBy("tag").agg(F.count("*"), F.max("month"))
+    named = own | adopted
+    return [(named[tag], rows, month) for tag, rows, month in measures.collect()]
+
+
 def load_log(tables: Snapshot) -> DataFrame:
     """Per delivery and table: rows loaded, lines rejected, rows backfilled and rows afterwards."""
     return tables.read(_LOAD_LOG, _LOAD_LOG_SCHEMA)

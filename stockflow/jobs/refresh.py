@@ -17,7 +17,7 @@ from stockflow.jobs.repair import complete_scratch_warehouse, report_and_backfil
 from stockflow.jobs.worklist import read_worklist
 from stockflow.operators.frames import local_frame, union_all
 from stockflow.schema import EXTRACTS, HISTORY_TABLES, MATERIAL_USERS, SNAPSHOT_TABLES, file_of
-from stockflow.session import in_parallel, together
+from stockflow.session import in_parallel, release_driver_memory, together
 from stockflow.sources.archive import Archive
 from stockflow.sources.deliveries import Delivery, fingerprint, present_extracts, read_extract
 from stockflow.sources.warehouse import Draft, Snapshot, Warehouse, open_tables, scratch_warehouse
@@ -57,7 +57,10 @@ def refresh(
     unread = (load.table for load in loads if load.rejected and not load.loaded)
     if guard_snapshots and (erased := sorted(set(unread).intersection(SNAPSHOT_TABLES))):
         raise UnreadableSnapshot(f"no sound line in {', '.join(map(file_of, erased))}")
-    return close_delivery(draft, delivery_no, loads)
+    release_driver_memory(spark)
+    published = close_delivery(draft, delivery_no, loads)
+    release_driver_memory(spark)
+    return published
 
 
 def refresh_in_turn(spark: SparkSession, extract_dirs: Mapping[int, str], root: str) -> Snapshot:

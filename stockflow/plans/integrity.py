@@ -60,7 +60,11 @@ def wanted_keys(violations: DataFrame, parent: str) -> DataFrame:
 
 
 def unmended(violations: DataFrame, added: Tables) -> DataFrame:
-    """The violations that remain after the parent tables have gained the ``added`` rows."""
+    """The violations that remain after the parent tables have gained the ``added`` rows.
+
+    These rows are never broadcast: they grow with the delivery, and as arrays their keys take over
+    a hundred times the memory that Spark estimates.
+    """
     mended = union_all(
         rows.select(
             F.explode(F.lit(_constraints_on(parent))).alias("constraint_name"),
@@ -68,8 +72,7 @@ def unmended(violations: DataFrame, added: Tables) -> DataFrame:
         )
         for parent, rows in added.items()
     )
-    key = ["constraint_name", "key"]
-    return violations.join(join_side(mended, key), key, "left_anti")
+    return violations.join(mended.hint("merge"), ["constraint_name", "key"], "left_anti")
 
 
 def describe_violations(violations: DataFrame) -> DataFrame:

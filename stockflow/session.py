@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import gc
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import Any, TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 TASK_ROWS_SETTING = "spark.stockflow.taskRows"
 DEFAULT_TASK_ROWS = 200_000
 BROADCAST_BYTES_SETTING = "spark.stockflow.broadcastBytes"
@@ -75,6 +80,35 @@ def _driver_heap(context: SparkContext) -> int:
     return context._jvm.Runtime.getRuntime().maxMemory()
 
 
+def release_driver_memory(spark: SparkSession) -> None:
+    """Give the memory that finished jobs took on the driver back to the system.
+
+    The JVM grows for each burst of planning and seldom shrinks by itself, so hundreds of jobs in a
+    row outgrow a driver that has room for any of them. A local session is left alone, as its heap
+    is also the working memory of its tasks.
+    """
+    context = spark.sparkContext
+    if context.master.partition("[")[0] == "local":
+        return
+    gc.collect()
+    context._jvm.System.gc()
+    try:
+        _trim_native_heap(context)
+    except Py4JJavaError as error:
+        _log.info("this JVM cannot give back native memory: %s", error.java_exception)
+
+
+def _trim_native_heap(context: SparkContext) -> None:
+    """Do what ``jcmd System.trim_native_heap`` does. Py4J reaches it by reflection only."""
+    jvm = context._jvm
+    methods = jvm.Class.forName("javax.management.MBeanServer").getDeclaredMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    arguments = context._gateway.new_array(jvm.Object, invoke.getParameterCount())
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -43,3 +43,11 @@ def broadcasts_run(session):
         if "broadcast exchange" in store.job(job).jobTags().toString():
             stage = store.lastStageAttempt(max(tracker.getJobInfo(job).stageIds))
             sizes.append(stage.inputRecords() + stage.shuffleReadRecords())
+
+
+def count_broadcasts(session, work):
+    """How many values the driver sent out during ``work``; each scan and each stage is one."""
+    context = session.sparkContext._jsc
+    first = context.broadcast(0).id()
+    work()
+    return context.broadcast(0).id() - first - 1
